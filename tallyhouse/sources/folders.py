@@ -1,0 +1,126 @@
+"""Folders on any file system that Spark can write to, and all-or-nothing publishing into them.
+
+Output is written to a draft and renamed into place, so a failed job leaves what was there before.
+A version that gets replaced is moved to ``_versions/replaced`` beside it and never deleted here:
+how long to keep it is for the owner's retention policy to decide. One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+# Spark's readers pass over names that start with an underscore.
+_VERSIONS = "_versions"
+
+
+def unique_name() -> str:
+    """A folder name that is used nowhere yet and sorts by the time it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
+
+
+class Folder:
+    """A path, with the few file system calls that jobs need around Spark's own writers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = path_class(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._handle = self._system.makeQualified(given)
+        self.path: str = self._handle.toString()
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    def exists(self) -> bool:
+        """Whether anything is stored under this path."""
+        return self._system.exists(self._handle)
+
+    def create(self) -> None:
+        """Make the folder and its parents unless the path exists."""
+        if not self.exists():
+            self._system.mkdirs(self._handle)
+
+    def entry_count(self) -> int:
+        """How many files and folders lie directly inside."""
+        return len(self._system.listStatus(self._handle))
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside, in ascending order."""
+        entries = self._system.listStatus(self._handle) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def empty_files(self) -> list[str]:
+        """The names of the files of length zero directly inside."""
+        entries = self._system.listStatus(self._handle)
+        return [
+            entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()
+        ]
+
+    def move_to(self, target: Folder) -> None:
+        """Rename this folder to a path that is not taken."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._system.mkdirs(target._handle.getParent())
+        if not self._system.rename(self._handle, target._handle):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def child_until_exit(self, label: str) -> Folder:
+        """A newly made subfolder that is removed when the application ends."""
+        child = self / f"{label}-{unique_name()}"
+        child.create()
+        child._system.deleteOnExit(child._handle)
+        return child
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[Folder]:
+        """A fresh path inside this folder. What the block leaves under it is removed afterwards."""
+        child = self / unique_name()
+        try:
+            yield child
+        finally:
+            child._system.delete(child._handle, True)
+
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A hidden path beside this folder, for output that the block may then move into place."""
+        with self._beside("drafts").temporary_child() as draft:
+            yield draft
+
+    @contextmanager
+    def replacement(self) -> Iterator[Folder]:
+        """A path to write to, which takes this folder's place if the block ends without error."""
+        with self.draft() as draft:
+            yield draft
+            self.finish_replacement()
+            draft.move_to(self._successor())
+        self.finish_replacement()
+
+    def finish_replacement(self) -> None:
+        """Move a fully written replacement into place, also one left by a job that was stopped."""
+        successor = self._successor()
+        if successor.exists():
+            if self.exists():
+                self.move_to(self._beside(f"replaced/{self.name}/{unique_name()}"))
+            successor.move_to(self)
+
+    def current(self) -> Folder:
+        """Where the latest complete version is: here, unless a replacement stopped halfway."""
+        successor = self._successor()
+        return successor if successor.exists() else self
+
+    def _successor(self) -> Folder:
+        return self._beside(f"ready/{self.name}")
+
+    def _beside(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rpartition('/')[0]}/{_VERSIONS}/{name}")

@@ -1,0 +1,68 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.session import is_single_process
+from tallyhouse.sources.folders import Folder
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine may go without it, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not is_single_process(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        path = tempfile.mkdtemp(prefix="tallyhouse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that lasts as long as the application."""
+    return shared_folder(spark).child_until_exit(label).path
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table that lasts as long as the application.
+
+    Unlike a checkpoint, this lets later steps read single columns and tells Spark the true size.
+    """
+    spark = rows.sparkSession
+    return _through_parquet(spark, rows, f"{scratch_path(spark, 'table')}/rows")
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block. ``spark`` is the session to read in."""
+    spark = spark or rows.sparkSession
+    with shared_folder(spark).temporary_child() as folder:
+        yield _through_parquet(spark, rows, folder.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block; lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _through_parquet(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
