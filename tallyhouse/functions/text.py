@@ -10,8 +10,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Anything but a space or a cased letter. The ASCII test comes first as it settles most characters.
-_UNCASED = r"[[^A-Za-z ]&&[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]]"
+# The text up to and including the next character that is neither a space nor a cased letter.
+# Searching for that character with a negated class is 15 times slower once tasks share a Java 17 JVM.
+_THROUGH_UNCASED = r"(?s)\G(?:[A-Za-z ]++|\p{IsLowercase}|\p{IsUppercase}|\p{IsTitlecase})*+."
 _WORD_BREAK = "\x01 "
 
 
@@ -27,7 +28,7 @@ def title_case(text: Column) -> Column:
     marked space goes in behind every other uncased character and comes out again afterwards. The
     mark is itself uncased, so text that happens to contain it is restored too.
     """
-    spaced = F.regexp_replace(text, _UNCASED, f"$0{_WORD_BREAK}")
+    spaced = F.regexp_replace(text, _THROUGH_UNCASED, f"$0{_WORD_BREAK}")
     return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
 
 

@@ -20,6 +20,7 @@ from tallyhouse.functions.money import line_total, order_size, round_money, sum_
 from tallyhouse.functions.numbers import finite, fits_64_bits, is_finite, truncated
 from tallyhouse.functions.text import clean_text
 from tallyhouse.operators.dedup import ROW_ORDER, first_per_key, position
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.quantiles import FENCE_WIDTH, Fences, sequential_fences
 from tallyhouse.schemas import CLOCK_TIME, LINE_KEY, RAW_COLUMNS
 
@@ -101,7 +102,8 @@ def fill_descriptions(raw: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataF
     """
     is_described = F.col("description").isNotNull()
     own = raw.where(is_described).withColumn("origin", F.lit("own"))
-    borrowed = raw.where(~is_described).join(description_donors(raw, order), "stock_code", "left")
+    donors = description_donors(raw, order)
+    borrowed = lookup(raw.where(~is_described), donors, ["stock_code"], "left")
     filled = {
         "description": F.coalesce("donated", F.lit(UNKNOWN_PRODUCT)),
         "origin": F.when(F.col("donated").isNull(), "unknown").otherwise("donor"),

@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.metrics import revenue, with_sales_month
 from tallyhouse.operators.ranking import group_total
+from tallyhouse.sources.scratch import checkpoint
 
 
 def first_purchases(sales: DataFrame) -> DataFrame:
@@ -39,6 +40,9 @@ def monthly_activity(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             ratio(F.sum("total_price"), F.count("*")).alias("clv"),
         )
     )
+    if not by:
+        # The grand total is a subquery, which would otherwise join and sum all sales a second time.
+        months = checkpoint(months)
     share = ratio(F.col("new_customers") * 100, group_total(months, "new_customers", by))
     return months.withColumn("retention_rate", share)
 
@@ -51,7 +55,7 @@ def monthly_curves(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def cohort_table(sales: DataFrame) -> DataFrame:
     """For each month's new customers and each month since: how many bought, and their spend so far."""
-    active = (
+    active = checkpoint(
         _customer_months(sales)
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active_customers"), F.sum("total_price").alias("spent"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.dedup import ROW_ORDER, position
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import Numbered, number_rows
 from tallyhouse.schemas import TEXT, TYPED_COLUMNS, VARIANT
 
@@ -33,13 +34,6 @@ def loadable_lines(lines: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFr
     return lines.select(position(order).alias("arrival"), *columns)
 
 
-def join_members(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on columns in which null is a value like any other: a nameless country is a country."""
-    theirs = {name: f"_member_{name}" for name in key}
-    matches = [F.col(ours).eqNullSafe(F.col(their)) for ours, their in theirs.items()]
-    return rows.join(members.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
-
-
 def distinct_members(lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The distinct combinations of ``attributes``, each with its first ``arrival``."""
     return lines.groupBy(*attributes).agg(F.min("arrival").alias("arrival"))
@@ -53,7 +47,7 @@ def unseen_members(
     known = stored.select(*key)
     if set(key) != set(attributes):
         known = known.distinct()
-    return join_members(distinct_members(lines, attributes), known, key, "left_anti")
+    return lookup(distinct_members(lines, attributes), known, key, "left_anti", lines)
 
 
 def highest_id(id_column: str, *tables: DataFrame) -> Column:
@@ -79,5 +73,5 @@ def customer_candidates(lines: DataFrame, customers: DataFrame, countries: DataF
     unseen = pairs.join(customers, "customer_id", "left_anti")
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("arrival")) == 1
     decided = unseen.withColumn("status", F.when(is_first, "inserted").otherwise("rejected"))
-    with_ids = join_members(decided, countries, ["country"], "left")
+    with_ids = lookup(decided, countries, ["country"], "left", lines)
     return with_ids.select("customer_id", "country", "country_id", "status")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import trend_and_season, whole_days
 from tallyhouse.functions.money import booked_total, ratio
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import CLOCK_TIME, DOUBLE, INT, LONG, MONEY_SUM, schema_of
 
 CUSTOMER_FEATURES = schema_of(
@@ -25,29 +26,27 @@ def build_features(facts: DataFrame, times: DataFrame) -> DataFrame:
     """Spend, purchases, lifetime and frequency of each customer, from the facts with a known time.
 
     Facts are summed per visit first. The join with the time dimension then moves one row per
-    invoice instead of one per line, and a single huge invoice cannot unbalance it.
+    invoice instead of one per line.
     """
     visits = facts.groupBy("customer_id", "time_id").agg(
         F.sum("total_price").alias("total_price"), F.count("*").alias("transaction_count")
     )
-    return features_from_visits(visits, times)
+    moment = F.col("invoice_date")
+    dated = lookup(visits, times.select("time_id", moment), ["time_id"], source=facts)
+    return combine_features(dated.withColumns({"first_purchase": moment, "last_purchase": moment}))
 
 
-def features_from_visits(visits: DataFrame, times: DataFrame) -> DataFrame:
-    """The features from any partial sums per customer and time, in a batch or on a stream.
+def combine_features(parts: DataFrame) -> DataFrame:
+    """The features from any partial ones, such as those of single visits or of separate batches.
 
     ``transaction_count`` counts fact rows, not invoices. ``month`` and ``year`` are those of the first
     purchase. The lifetime is in whole days and at least 1, so that the frequency always exists.
     """
-    totals = (
-        visits.join(times.select("time_id", "invoice_date"), "time_id")
-        .groupBy("customer_id")
-        .agg(
-            F.sum("total_price").cast(MONEY_SUM).alias("total_price"),
-            F.sum("transaction_count").alias("transaction_count"),
-            F.min("invoice_date").alias("first_purchase"),
-            F.max("invoice_date").alias("last_purchase"),
-        )
+    totals = parts.groupBy("customer_id").agg(
+        F.sum("total_price").cast(MONEY_SUM).alias("total_price"),
+        F.sum("transaction_count").alias("transaction_count"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
     )
     first, count = F.col("first_purchase"), F.col("transaction_count")
     lifetime = F.greatest(whole_days(first, F.col("last_purchase")), F.lit(1))

@@ -2,13 +2,33 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.ranking import number_rows
+from tallyhouse.schemas import DATE, DOUBLE, INT, LONG, MONEY, TEXT, schema_of
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Star
 
+SALES = schema_of(
+    customer_id=LONG,
+    product_description=TEXT,
+    unit_price=DOUBLE,
+    quantity=LONG,
+    total_price=MONEY,
+    invoice_no=TEXT,
+    time_id=LONG,
+    invoice_date=DATE,
+    year=INT,
+    month=INT,
+    day=INT,
+    country=TEXT,
+)
+
 ALL = "All"
 
 
@@ -21,18 +41,20 @@ class Selection:
     first_day: date | None = None
     last_day: date | None = None
 
+    def conditions(self) -> dict[str, Column]:
+        """The filters that are on, by the column of the sales table that each one looks at."""
+        picked = {"country": self.country, "product_description": self.product}
+        conditions = {
+            name: F.col(name) == value for name, value in picked.items() if value not in (ALL, None)
+        }
+        if self.first_day or self.last_day:
+            days = [str(self.first_day or date.min), str(self.last_day or date.max)]
+            conditions["invoice_date"] = F.col("invoice_date").between(*days)
+        return conditions
+
     def matches(self) -> Column:
         """Whether a sale is selected."""
-        selected = F.lit(True)
-        if self.country not in (ALL, None):
-            selected &= F.col("country") == self.country
-        if self.product not in (ALL, None):
-            selected &= F.col("product_description") == self.product
-        if self.first_day:
-            selected &= F.col("invoice_date") >= self.first_day
-        if self.last_day:
-            selected &= F.col("invoice_date") <= self.last_day
-        return selected
+        return reduce(and_, self.conditions().values(), F.lit(True))
 
 
 EVERYTHING = Selection()
@@ -41,29 +63,29 @@ EVERYTHING = Selection()
 def select_sales(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     """The selected facts whose country, time and product all resolve, with those spelt out.
 
-    The country is the sale's, not the customer's home. Filters reach the dimensions before the joins,
-    and the product comes last so that its long description rides through no other shuffle.
+    The country is the sale's, not the customer's home. Dimensions that are small, or that the
+    selection makes small, are joined first, so that they thin the facts out before any shuffle.
+    Otherwise the product comes last, and its long description rides through no other shuffle.
     """
-    joined = (
-        star.facts.join(star.countries, "country_id")
-        .join(star.times, "time_id")
-        .join(star.products, "product_id")
-    )
-    sales = joined.select(
-        "customer_id",
-        F.col("description").alias("product_description"),
-        "unit_price",
-        "quantity",
-        "total_price",
-        "invoice_no",
-        "time_id",
-        F.col("invoice_date").cast("date"),
-        "year",
-        "month",
-        "day",
-        "country",
-    )
-    return sales.where(selection.matches())
+    dimensions = {
+        "country_id": star.countries,
+        "time_id": star.times.withColumn("invoice_date", F.col("invoice_date").cast("date")),
+        "product_id": star.products.withColumnRenamed("description", "product_description"),
+    }
+    selected = {key: _narrowed(members, selection) for key, members in dimensions.items()}
+    sales = star.facts
+    for key in sorted(selected, key=lambda key: not fits_broadcast(selected[key])):
+        sales = lookup(sales, selected[key], [key], source=star.facts)
+    return sales.select(*SALES.names)
+
+
+def _narrowed(members: DataFrame, selection: Selection) -> DataFrame:
+    """The selected members. Spark learns how few of a large dimension remain only once they are stored."""
+    for name, condition in selection.conditions().items():
+        if name in members.columns:
+            members = members.where(condition)
+            return members if fits_broadcast(members) else materialize(members)
+    return members
 
 
 def with_text_ids(rows: DataFrame) -> DataFrame:
@@ -93,7 +115,7 @@ def selection_choices(sales: DataFrame) -> DataFrame:
         .agg(F.min("invoice_date").alias("min_date"), F.max("invoice_date").alias("max_date"))
         .dropna(subset=["min_date", "max_date"])
     )
-    # Both halves read the same shuffle, so the star is joined once.
+    # The filter drops nothing. It keeps the days in both halves, which then share one shuffle.
     days = choices.agg(
         F.min("min_date").cast("string").alias("min_date"),
         F.max("max_date").cast("string").alias("max_date"),

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import CleaningRules, clean_lines, rejected_lines
 from tallyhouse.operators.dedup import ROW_ORDER
+from tallyhouse.schemas import INT, LONG, TEXT, TYPED_COLUMNS, schema_of
 from tallyhouse.session import run_together
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.staging_csv import write_staging_csv
+from tallyhouse.sources.staging_csv import read_staging_csv, staging_csv_header, write_staging_csv
 from tallyhouse.sources.tables import publish
 from tallyhouse.sources.workbooks import (
     decode_workbooks,
@@ -65,6 +66,19 @@ def clean_export(
     return batch
 
 
+def read_cleaned(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[str]]:
+    """The lines in the CSV output of either cleaning job, and the columns that order them."""
+    header = staging_csv_header(spark, path)
+    kinds = TYPED_COLUMNS | {"row_id": LONG, "sheet_row": INT}
+    lines = read_staging_csv(spark, path, schema_of(**{name: kinds.get(name, TEXT) for name in header}))
+    return lines, order_of(lines)
+
+
+def order_of(lines: DataFrame) -> Sequence[str]:
+    """The columns that order lines: their ``row_id`` if they have one, else their place in a file."""
+    return ROW_ORDER if "row_id" in lines.columns else WORKBOOK_ORDER
+
+
 def quarantine_rejects(
     raw: DataFrame,
     quarantine: str,

@@ -12,12 +12,14 @@ from tallyhouse.functions.dates import month_label
 from tallyhouse.operators import cohorts, metrics, sketches
 from tallyhouse.operators.sales import (
     EVERYTHING,
+    SALES,
     Selection,
     listing,
     select_sales,
     selection_choices,
     with_text_ids,
 )
+from tallyhouse.session import small_table
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import publish, publish_together
@@ -108,8 +110,9 @@ class MonthlyExport:
 
     def read(self) -> DataFrame:
         """The stored sales. A filter on ``sales_month`` (``yyyy-MM``) skips the other folders."""
-        reader = self.warehouse.spark.read.schema(self._sales().schema)
-        return reader.parquet(self.folder.current().path)
+        spark = self.warehouse.spark
+        schema = _as_exported(small_table(spark, [], SALES)).schema
+        return spark.read.schema(schema).parquet(self.folder.current().path)
 
     def contents(self) -> DataFrame:
         """What each month's folder holds: rows, units, revenue, and the first and last day."""
@@ -126,5 +129,8 @@ class MonthlyExport:
         )
 
     def _sales(self, selection: Selection = EVERYTHING) -> DataFrame:
-        sales = with_text_ids(select_sales(self.warehouse.read(), selection))
-        return sales.withColumn(_MONTH_FOLDER, month_label(F.col("invoice_date")))
+        return _as_exported(select_sales(self.warehouse.read(), selection))
+
+
+def _as_exported(sales: DataFrame) -> DataFrame:
+    return with_text_ids(sales).withColumn(_MONTH_FOLDER, month_label(F.col("invoice_date")))

@@ -43,7 +43,7 @@ class DeliveryIntake:
 
 def take_in_deliveries(spark: SparkSession, inbox: Inbox, quarantine: str) -> DeliveryIntake:
     """Read each delivery once, and list those that are refused in ``quarantine`` with the reason."""
-    decoded = materialize(decode_deliveries(inbox.read(spark)))
+    decoded = materialize(decode_deliveries(inbox, inbox.read(spark)))
     refused = publish(delivery_verdicts(decoded).dropna(subset="reason").drop("digest"), quarantine)
     return DeliveryIntake(delivered_lines(decoded, refused), refused)
 
@@ -71,7 +71,7 @@ def load_deliveries(spark: SparkSession, inbox: Inbox, root: str) -> DataFrame:
 
     load_id = unique_name()
     with (
-        staged(decode_deliveries(files)) as decoded,
+        staged(decode_deliveries(inbox, files)) as decoded,
         staged(_with_status(delivery_verdicts(decoded), known)) as verdicts,
     ):
         accepted = delivered_lines(decoded, verdicts.where(F.col("status") != "loaded"))

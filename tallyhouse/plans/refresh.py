@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import CleaningRules
 from tallyhouse.operators.metrics import kpis, with_sales_month
 from tallyhouse.operators.sales import select_sales
-from tallyhouse.plans.clean import clean_batch
+from tallyhouse.plans.clean import clean_batch, order_of
 from tallyhouse.plans.load import MERGE, Outcome, load_batch
 from tallyhouse.sources.tables import publish
 from tallyhouse.sources.warehouse import Warehouse
@@ -16,7 +16,7 @@ def clean_and_merge(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules | None = None
 ) -> list[Outcome]:
     """Clean an export, stage it and merge it in. Safe to run again after a stop at any point."""
-    batch = clean_batch(raw, rules)
+    batch = clean_batch(raw, rules, order_of(raw))
     return load_batch(batch.lines, warehouse, MERGE, batch.order)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import sampling, segments, spend
 from tallyhouse.operators.features import newcomer_features, with_calendar_inputs, with_recency
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scaling import Scaler
 from tallyhouse.operators.segments import SPEND_AND_COUNT, SPEND_FREQUENCY_RECENCY
 from tallyhouse.plans.mining import load_segment_model, mine, save_segment_model, warehouse_features
@@ -128,7 +129,7 @@ def forecast_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """That forecast for each home country with ten or more customers, from a model of its own."""
     tables = star(spark, data_dir)
-    homes = tables.customers.join(tables.countries, "country_id")
+    homes = lookup(tables.customers, tables.countries, ["country_id"])
     customers = customer_features(spark, data_dir).join(homes, "customer_id")
     return spend.forecast_per_group(customers, by="country")
 

@@ -17,10 +17,9 @@ from tallyhouse.queries.inputs import (
     invoice_lines,
     output_path,
     staged_lines,
-    star,
     workbook_files,
 )
-from tallyhouse.schemas import FACT_KEY, LINE_KEY, RAW_LINES, STAGED_LINES, WORKBOOK_LINES
+from tallyhouse.schemas import FACT_KEY, RAW_LINES, STAGED_LINES, WORKBOOK_LINES
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import UNUSABLE_FILES
@@ -46,7 +45,8 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _new_table(spark, "lines", STAGED_LINES)
     job = partial(intake.drop_repeated_lines, output=kept)
     replay_table(staged_lines(spark, data_dir), "row_id", job)
-    return kept.read().select("row_id", *LINE_KEY, "invoice_no", "quantity", "unit_price")
+    key = "customer_id", "invoice_date", "stock_code"
+    return kept.read().select("row_id", *key, "invoice_no", "quantity", "unit_price")
 
 
 def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_table(staged_lines(spark, data_dir), "row_id", partial(intake.load_lines, root=root))
     loaded = Warehouse.at(spark, root).read()
     sums = [F.sum(name).alias(name) for name in ("quantity", "total_price")]
-    return spelt_out(loaded.facts.groupBy(*FACT_KEY).agg(*sums), loaded)
+    return spelt_out(loaded.facts.groupBy(*FACT_KEY).agg(*sums), loaded, loaded.facts)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,20 +76,20 @@ def stream_country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each month's ten best-selling products current as facts are appended."""
-    tables = star(spark, data_dir)
-    totals = figures.product_totals_table(spark, output_path(spark, "totals"))
+    warehouse = Warehouse.open(spark, data_dir)
+    totals = _new_table(spark, "totals", figures.PRODUCT_TOTALS)
     ranking = _new_table(spark, "ranking", figures.MONTHLY_RANKING)
-    job = partial(figures.track_top_products, dimensions=tables, totals=totals, ranking=ranking)
-    replay_table(tables.facts, "time_id", job)
+    job = partial(figures.track_top_products, warehouse=warehouse, totals=totals, ranking=ranking)
+    replay_table(warehouse.facts.read(), "time_id", job)
     return ranking.read()
 
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer features current as facts are appended."""
-    tables = star(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     features = figures.feature_table(spark, output_path(spark, "features"))
-    job = partial(figures.track_customer_features, times=tables.times, features=features)
-    replay_table(tables.facts, "time_id", job)
+    job = partial(figures.track_customer_features, warehouse=warehouse, features=features)
+    replay_table(warehouse.facts.read(), "time_id", job)
     return features.read().drop("month", "year")
 
 

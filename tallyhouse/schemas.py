@@ -85,7 +85,8 @@ SALES_FACT = schema_of(
 )
 REJECTED_CUSTOMERS = schema_of(customer_id=LONG, country=TEXT, country_id=LONG, reason=TEXT)
 
-# Two lines with the same key are the same sale, whatever their invoice numbers say.
-LINE_KEY = ("customer_id", "invoice_date", "stock_code")
+# Two lines with the same key are the same sale, whatever their invoice numbers say. The most varied
+# column leads, because sorting by a key settles most comparisons on its first column.
+LINE_KEY = ("invoice_date", "customer_id", "stock_code")
 VARIANT = ("stock_code", "description", "unit_price")
 FACT_KEY = ("customer_id", "country_id", "time_id", "invoice_no", "product_id")

@@ -57,7 +57,7 @@ def embedded_database(spark: SparkSession) -> Database:
     folder = scratch_path(spark, "database").removeprefix("file:")
     system = getattr(spark._jvm, "java.lang.System")
     system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/warehouse;create=true", connections=4)
+    return Database(f"jdbc:derby:{folder}/warehouse;create=true")
 
 
 def read_query(spark: SparkSession, database: Database, query: str) -> DataFrame:

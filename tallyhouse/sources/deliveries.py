@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_timestamp
 from tallyhouse.functions.numbers import finite
 from tallyhouse.functions.text import empty_to_null
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import EXPORT_HEADINGS, TYPED_COLUMNS
+from tallyhouse.sources.inbox import Inbox
+from tallyhouse.sources.split_records import split_records
+
+# A file of up to this many bytes is read by one task, without any shuffle. A larger one is split,
+# and for that it must not have a lone quote in an unquoted field; it is refused if it does.
+LARGEST_UNSPLIT_FILE = 32 * 2**20
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -26,13 +33,18 @@ _INTEGER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def decode_deliveries(files: DataFrame) -> DataFrame:
-    """One row per record: its typed values and, if something is wrong with it, the ``problem``.
+def decode_deliveries(inbox: Inbox, files: DataFrame) -> DataFrame:
+    """One row per record of some files of an inbox: its typed values, or else its ``problem``.
 
     Every file has a row with ``record_no`` 0, which stands for the header and carries a ``digest``
     of the file. Take the result apart with :func:`delivery_verdicts` and :func:`delivered_lines`.
     """
-    return _judge(_records(files))
+    is_large = F.col("length") > LARGEST_UNSPLIT_FILE
+    records = _records(files.where(~is_large))
+    large = [file.file_name for file in files.where(is_large).select("file_name").collect()]
+    if large:
+        records = records.unionByName(split_records(inbox.read_lines(files.sparkSession, large)))
+    return _judge(records)
 
 
 def delivery_verdicts(decoded: DataFrame) -> DataFrame:
@@ -49,7 +61,7 @@ def delivery_verdicts(decoded: DataFrame) -> DataFrame:
 def delivered_lines(decoded: DataFrame, left_out: DataFrame) -> DataFrame:
     """The lines of all files but those whose ``file_name`` is in ``left_out``."""
     lines = decoded.where(F.col("record_no") > 0).select("file_name", "record_no", *TYPED_COLUMNS)
-    return lines.join(left_out.select("file_name"), "file_name", "left_anti")
+    return lookup(lines, left_out.select("file_name"), ["file_name"], "left_anti")
 
 
 def _records(files: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """A folder into which other systems drop whole files."""
 
+import math
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import BINARY_FILES
@@ -18,6 +20,9 @@ ship_with_tasks(__name__)
 
 _BINARY_SOURCE = "path string, modificationTime timestamp, length long, content binary"
 _HIDDEN_PREFIXES = ("_", ".")
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+_BYTES_PER_TASK = 32 * 2**20
+_BYTES_PER_OPENING = 32 * 2**10
 
 
 @dataclass(frozen=True)
@@ -35,8 +40,27 @@ class Inbox:
 
         A file is opened only if its content is selected and it passes any filter on ``modified``.
         """
-        files = self._named(spark.read.format("binaryFile").load(self.path))
-        return files.unionByName(self.empty_files(spark))
+        count, size = self._totals(spark)
+        # Spark reckons 4 MB for opening a file, and so would give each task only 32 small ones.
+        needed = math.ceil((size + count * _BYTES_PER_OPENING) / _BYTES_PER_TASK)
+        files = self._scan(spark).coalesce(max(needed, spark.sparkContext.defaultParallelism))
+        return self._named(files).unionByName(self._empty_files(spark, count))
+
+    def read_lines(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """One row per ``line`` of some files, each of them read by as many tasks as it has blocks.
+
+        Lines are ordered by ``block`` and then ``place``; ``length`` is that of their file.
+        """
+        stored = map(_escaped, names) if self.escaped_names else names
+        paths = [f"{self.path}/" + _WILDCARD.sub(r"\\\g<0>", name) for name in stored]
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        return spark.read.text(paths, lineSep="\n").select(
+            self._given_name(name),
+            F.col("_metadata.file_size").alias("length"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
 
     def watch(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The files that are not empty, as a stream with the columns of :meth:`read`."""
@@ -49,23 +73,32 @@ class Inbox:
 
     def empty_files(self, spark: SparkSession) -> DataFrame:
         """The files of length zero, which Spark's readers pass over although they need a verdict."""
+        return self._empty_files(spark, self._totals(spark)[0])
+
+    def _empty_files(self, spark: SparkSession, other_files: int) -> DataFrame:
         folder = Folder(spark, self.path)
-        all_seen = spark.read.format("binaryFile").load(self.path).count() == folder.entry_count()
-        names = [] if all_seen else folder.empty_files()
+        names = folder.empty_files() if folder.entry_count() != other_files else []
         rows = [(name, b"") for name in names if not name.startswith(_HIDDEN_PREFIXES)]
         files = small_table(spark, rows, BINARY_FILES).withColumnRenamed("file_name", "path")
         return self._named(
             files.withColumns({"modificationTime": F.current_timestamp(), "length": F.lit(0)})
         )
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format("binaryFile").load(self.path)
+
+    def _totals(self, spark: SparkSession) -> tuple[int, int]:
+        """The number and the bytes of the files that are not empty. No file is opened."""
+        listed = self._scan(spark).coalesce(spark.sparkContext.defaultParallelism)
+        count, size = listed.agg(F.count("*"), F.sum("length")).first()
+        return count, size or 0
+
     def _named(self, files: DataFrame) -> DataFrame:
-        name = F.substring_index("path", "/", -1)
-        return files.select(
-            (F.url_decode(name) if self.escaped_names else name).alias("file_name"),
-            F.col("modificationTime").alias("modified"),
-            "length",
-            "content",
-        )
+        name = self._given_name(F.substring_index("path", "/", -1))
+        return files.select(name, F.col("modificationTime").alias("modified"), "length", "content")
+
+    def _given_name(self, stored: Column) -> Column:
+        return (F.url_decode(stored) if self.escaped_names else stored).alias("file_name")
 
 
 def unpack_archive(files: DataFrame, path: str) -> Inbox:

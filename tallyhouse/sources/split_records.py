@@ -1,0 +1,102 @@
+"""The records of CSV files that are too large for one task.
+
+Spark splits a text file at line ends, but a line end may lie inside a quoted field. With quotes
+doubled, only a line that holds an odd number of them opens or closes such a field. So counting those
+lines, first per block and then within each block, tells every line whether it is a record by itself
+or which longer record it belongs to.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
+
+# A quote that is still open after this many lines was never meant to open a field.
+LONGEST_RECORD = 100_000
+
+_BLOCK = ["file_name", "block"]
+_SPAN = ["file_name", "span"]
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """Rows of ``file_name``, ``digest``, ``record_no`` and ``record``, from ``Inbox.read_lines``.
+
+    Records are numbered by the line on which they start, with 0 for the first of a file, which alone
+    carries the digest. A record whose quote does not close is passed on unfinished.
+    """
+    line = F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    numbered = materialize(_numbered(materialize(lines.withColumn("flips", quotes % 2))))
+
+    is_whole = (F.col("flips") == 0) & (F.col("flips_before") % 2 == 0)
+    whole = numbered.where(is_whole & _has_text()).select("file_name", "line_no", line)
+    records = whole.unionByName(_joined(numbered.where(~is_whole)))
+
+    files = numbered.groupBy("file_name").agg(_digest().alias("digest"))
+    headers = files.join(records.where(F.col("line_no") == 0), "file_name", "left")
+    rows = headers.unionByName(records.where(F.col("line_no") > 0), allowMissingColumns=True)
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return rows.select(
+        "file_name",
+        "digest",
+        F.coalesce("line_no", F.lit(0)).alias("record_no"),
+        F.when(F.is_valid_utf8(line), without_return).alias("record"),
+    )
+
+
+def _has_text() -> Column:
+    return ~F.col("line").isin("", "\r")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from the file's first line with text, and the number of ``flips_before``."""
+    in_file = Window.partitionBy("file_name")
+
+    def before(name: str, order: WindowSpec) -> Column:
+        return F.sum(name).over(order) - F.col(name)
+
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.count("*").alias("lines"),
+        F.sum("flips").alias("flips"),
+        F.min("place").alias("first_place"),
+        F.min(F.when(_has_text(), F.col("place"))).alias("first_text"),
+    )
+    offsets = blocks.withColumns(
+        {
+            "shift": before("lines", in_file.orderBy("block")) - F.col("first_place"),
+            "earlier_flips": before("flips", in_file.orderBy("block")),
+        }
+    )
+    header_line = F.coalesce(F.min(F.col("first_text") + F.col("shift")).over(in_file), F.lit(0))
+    offsets = offsets.select(*_BLOCK, "earlier_flips", (F.col("shift") - header_line).alias("shift"))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
+    return lines.join(offsets, _BLOCK).select(
+        "file_name",
+        "length",
+        "line",
+        "flips",
+        (F.col("place") + F.col("shift")).alias("line_no"),
+        (F.col("earlier_flips") + before("flips", in_block)).alias("flips_before"),
+    )
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """Put the lines of each longer record together. Of an endless one, only the first line is kept."""
+    parts = parts.withColumn("span", F.shiftright("flips_before", 1))
+    spans = parts.groupBy(*_SPAN).agg(F.count("*").alias("lines"))
+    endless = spans.where(F.col("lines") > LONGEST_RECORD)
+    marked = lookup(parts, endless, _SPAN, "left")
+    kept = marked.where(F.col("lines").isNull() | (F.col("flips_before") % 2 == 0))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = kept.groupBy(*_SPAN).agg(
+        F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("line")
+    )
+    return joined.drop("span")
+
+
+def _digest() -> Column:
+    """A 120-bit fingerprint of a file's length and numbered lines, which tasks can add up in any order."""
+    hashed = F.sha2(F.concat_ws(":", "length", "line_no", "line"), 256)
+    halves = [F.conv(F.substring(hashed, start, 15), 16, 10).cast("long") for start in (1, 16)]
+    return F.concat_ws(":", *map(F.bit_xor, halves))

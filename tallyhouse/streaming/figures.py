@@ -1,6 +1,8 @@
 """Streams that keep dashboard figures and customer features current.
 
 None of them has a watermark: invoices arrive up to years late and still belong to their own day.
+Streams of facts read the dimensions anew for every batch. A stream-static join would keep the files
+it saw at the start, and silently drop each fact whose timestamp was loaded since.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,22 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import booked_total
-from tallyhouse.operators.features import CUSTOMER_FEATURES, features_from_visits
+from tallyhouse.operators.features import CUSTOMER_FEATURES, build_features, combine_features
 from tallyhouse.operators.metrics import TOP_PLACES, revenue, with_sales_month
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.operators.sales import select_sales
 from tallyhouse.schemas import DATE, INT, LONG, MONEY_SUM, TEXT, schema_of
+from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import ParquetTable
-from tallyhouse.sources.warehouse import Star
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch, StreamRun
-from tallyhouse.streaming.state import UpsertTable, batch_time, first_arrivals
+from tallyhouse.streaming.state import UpsertTable, batch_time, first_arrivals, log_batch
 
 DAILY_SALES = schema_of(invoice_date=DATE, line_count=LONG, total_price=MONEY_SUM)
 COUNTRY_KPIS = schema_of(
     country=TEXT, total_sales=MONEY_SUM, total_orders=LONG, unique_customers=LONG
 )
 MONTHLY_RANKING = schema_of(month=DATE, place=INT, product_description=TEXT, total_price=MONEY_SUM)
-_PRODUCT_TOTALS = schema_of(month=DATE, product_description=TEXT, total_price=MONEY_SUM)
+PRODUCT_TOTALS = schema_of(month=DATE, product_description=TEXT, total_price=MONEY_SUM)
 
 
 def feature_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -31,11 +34,6 @@ def feature_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, CUSTOMER_FEATURES, ["customer_id"])
 
 
-def product_totals_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The revenue per month and product that :func:`track_top_products` ranks."""
-    return UpsertTable(spark, path, _PRODUCT_TOTALS, ["month", "product_description"])
-
-
 def track_daily_sales(lines: DataFrame, run: StreamRun, output: ParquetTable) -> StreamingQuery:
     """Keep the lines and revenue of each day in ``output``. A late line corrects its own day."""
     days = (
@@ -43,7 +41,7 @@ def track_daily_sales(lines: DataFrame, run: StreamRun, output: ParquetTable) ->
         .groupBy(F.col("invoice_date").cast("date").alias("invoice_date"))
         .agg(F.count("*").alias("line_count"), F.sum(booked_total()).alias("total_price"))
     )
-    return run.start(days, lambda batch: output.replace(batch.rows, batch.load_id), "complete")
+    return run.start_stateful(days, "complete", output, output.replace)
 
 
 def track_country_kpis(lines: DataFrame, run: StreamRun, output: ParquetTable) -> StreamingQuery:
@@ -77,45 +75,50 @@ def track_country_kpis(lines: DataFrame, run: StreamRun, output: ParquetTable) -
         (F.col("figure") == "customer").cast("long").alias("unique_customers"),
     )
 
-    def store(batch: Batch) -> None:
+    def store(gained: DataFrame, load_id: str) -> None:
         sums = [F.sum(name).alias(name) for name in COUNTRY_KPIS.names[1:]]
-        totals = output.read().unionByName(batch.rows).groupBy("country").agg(*sums)
-        output.replace(totals, batch.load_id)
+        output.replace(output.read().unionByName(gained).groupBy("country").agg(*sums), load_id)
 
-    return run.start(gains, store, "update")
+    return run.start_stateful(gains, "update", output, store)
 
 
 def track_top_products(
     facts: DataFrame,
     run: StreamRun,
-    dimensions: Star,
-    totals: UpsertTable,
+    warehouse: Warehouse,
+    totals: ParquetTable,
     ranking: ParquetTable,
     n: int = TOP_PLACES,
 ) -> StreamingQuery:
     """Keep each month's best-selling products in ``ranking``, ranking only changed months anew.
 
-    Facts are matched with the ``dimensions`` as they are now; restart the stream after they grow.
+    ``totals`` collects partial sums for all products, as any of them may rise into the ranking.
     """
-    sales = with_sales_month(select_sales(dimensions._replace(facts=facts)))
+
+    def per_product(sales: DataFrame) -> DataFrame:
+        return revenue(sales, "month", "product_description")
 
     def store(batch: Batch) -> None:
-        totals.upsert(batch)
-        # A batch cannot hold more months than the calendar does.
-        months = [row.month for row in batch.rows.select("month").distinct().collect()]
+        sales = with_sales_month(select_sales(warehouse.read()._replace(facts=batch.rows)))
+        with staged(per_product(sales), warehouse.spark) as gains:
+            log_batch(totals, gains, batch, per_product)
+            # A batch cannot hold more months than the calendar does.
+            months = [row.month for row in gains.select("month").distinct().collect()]
         changed = F.col("month").isin(months)
-        best = top_n(totals.read().where(changed), n, "total_price", "product_description", ["month"])
+        products = per_product(totals.read().where(changed))
+        best = top_n(products, n, "total_price", "product_description", ["month"])
         ranking.replace(ranking.read().where(~changed).unionByName(best), batch.load_id)
 
-    return run.start(revenue(sales, "month", "product_description"), store, "update")
+    return run.start(facts, store)
 
 
 def track_customer_features(
-    facts: DataFrame, run: StreamRun, times: DataFrame, features: UpsertTable
+    facts: DataFrame, run: StreamRun, warehouse: Warehouse, features: UpsertTable
 ) -> StreamingQuery:
-    """Upsert the features of the customers in each batch, without reading earlier facts again.
+    """Upsert the features of the customers in each batch, without reading earlier facts again."""
 
-    Facts are matched with ``times`` as it is now; restart the stream after that dimension grows.
-    """
-    visits = facts.withColumn("transaction_count", F.lit(1))
-    return run.start(features_from_visits(visits, times), features.upsert, "update")
+    def store(batch: Batch) -> None:
+        with staged(build_features(batch.rows, warehouse.times.read()), warehouse.spark) as recent:
+            features.upsert(recent, combine_features, batch)
+
+    return run.start(facts, store)

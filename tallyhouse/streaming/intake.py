@@ -18,7 +18,7 @@ from tallyhouse.plans.load import ids_in_use, load_dimensions
 from tallyhouse.schemas import DOUBLE, LINE_KEY, LONG, RAW_COLUMNS, TEXT, TYPED_COLUMNS, schema_of
 from tallyhouse.session import run_together
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, staged
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import decode_workbooks, unusable_workbooks, workbook_lines
@@ -35,17 +35,17 @@ def watch_workbooks(
     """Append the lines of each new spreadsheet to ``lines``, and list unusable files in ``quarantine``."""
     spark = lines.spark
 
-    def set_aside(batch: Batch) -> None:
+    def set_aside(decoded: DataFrame, load_id: str) -> None:
         empty = inbox.empty_files(spark).join(quarantine.read(), "file_name", "left_anti")
-        decoded = batch.rows if empty.isEmpty() else batch.rows.union(decode_workbooks(empty))
-        quarantine.append(unusable_workbooks(decoded), batch.load_id)
+        quarantine.append(unusable_workbooks(decoded.union(decode_workbooks(empty))), load_id)
 
     def store(batch: Batch) -> None:
-        run_together(
-            spark,
-            lambda: lines.append(workbook_lines(batch.rows), batch.load_id),
-            lambda: set_aside(batch),
-        )
+        with staged(batch.rows, spark) as decoded:
+            run_together(
+                spark,
+                lambda: lines.append(workbook_lines(decoded), batch.load_id),
+                lambda: set_aside(decoded, batch.load_id),
+            )
 
     return run.start(decode_workbooks(inbox.watch(spark)), store)
 
@@ -81,7 +81,7 @@ def drop_repeated_lines(
     values = [name for name in lines.columns if name not in LINE_KEY]
     firsts = first_arrivals(lines, LINE_KEY, line=F.min_by(F.struct(*values), position(order)))
     kept = firsts.select(*LINE_KEY, "line.*")
-    return run.start(kept, lambda batch: output.append(batch.rows, batch.load_id), "update")
+    return run.start_stateful(kept, "update", output, output.append)
 
 
 def load_lines(
@@ -97,9 +97,11 @@ def load_lines(
     highest_used = checkpoint(used.agg(*[F.max(name).alias(name) for name in used.columns]))
 
     def store(batch: Batch) -> None:
-        if not warehouse.facts.has_load(batch.load_id):
-            load_dimensions(batch.rows, warehouse, ProductMatch.VARIANT, highest_used)
-            facts = resolved_facts(batch.rows, warehouse.read(), ProductMatch.VARIANT)
+        if warehouse.facts.has_load(batch.load_id):
+            return
+        with staged(batch.rows, warehouse.spark) as arrived:
+            load_dimensions(arrived, warehouse, ProductMatch.VARIANT, highest_used)
+            facts = resolved_facts(arrived, warehouse.read(), ProductMatch.VARIANT)
             warehouse.facts.append(facts, batch.load_id)
 
     return run.start(loadable_lines(lines, order), store)

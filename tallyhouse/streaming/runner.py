@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.scratch import staged
+from tallyhouse.sources.tables import ParquetTable
 
 # No line is ever too late, so state is never dropped. RocksDB keeps it off the heap, and with a
 # changelog a batch uploads only what it changed.
@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Batch(NamedTuple):
@@ -43,23 +44,34 @@ class StreamRun:
     def start(
         self, stream: DataFrame, handle: Callable[[Batch], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Start the stream. ``handle`` must leave the same result if a batch comes twice.
-
-        Each batch is staged once. That commits the state of every partition even if ``handle`` has
-        nothing left to do, and lets it read the rows as often as it likes, with adaptive execution.
-        """
+        """Start the stream. ``handle`` must leave the same result if a batch comes twice."""
         spark = stream.sparkSession
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with staged(rows, spark) as stored:
-                handle(Batch(stored, number, f"{stream_id}-{number:09d}"))
+            handle(Batch(rows, number, f"{stream_id}-{number:09d}"))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        with _defaults(spark, _STATE_ON_DISK):
+        # Spark checks on the files of a batch with one task each, unless it is given a limit.
+        listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        with _defaults(spark, _STATE_ON_DISK | listing):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def start_stateful(
+        self, stream: DataFrame, mode: str, table: ParquetTable, store: Callable[[DataFrame, str], object]
+    ) -> StreamingQuery:
+        """Start a stream with state. ``store`` writes a batch to ``table`` under a load id."""
+
+        def handle(batch: Batch) -> None:
+            if table.has_load(batch.load_id):
+                # State advances only as the batch is computed, even when its rows are not needed.
+                batch.rows.write.format("noop").mode("append").save()
+            else:
+                store(batch.rows, batch.load_id)
+
+        return self.start(stream, handle, mode)
+
 
 def watch_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``path``, as a stream."""

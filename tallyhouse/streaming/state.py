@@ -1,16 +1,18 @@
 """Building blocks for streams that remember: first arrivals, and tables that take upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import LONG
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.streaming.runner import Batch
 
+BATCHES_PER_COMPACTION = 24
+
 
 def batch_time() -> Column:
     """A value that all rows of a batch share, no other batch has, and a repeated batch keeps."""
@@ -35,35 +37,44 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], **aggregates: Column)
     return keys.where("_is_new").drop("_is_new")
 
 
+def log_batch(
+    table: ParquetTable, rows: DataFrame, batch: Batch, condense: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add the rows of a batch to a table once, and every so often ``condense`` all that it holds."""
+    if (batch.number + 1) % BATCHES_PER_COMPACTION:
+        table.append(rows, batch.load_id)
+    else:
+        table.replace(condense(table.read().unionByName(rows)), batch.load_id)
+
+
 class UpsertTable:
     """A table with one current row per key, into which one stream upserts its changed rows.
 
-    A batch only appends its changes and a read picks each key's latest row, so the cost of a batch
-    does not grow with the table. Every ``compact_every`` batches, outdated rows are cleared out.
+    A batch appends new versions of its keys and a read picks each key's latest one, so what a batch
+    writes does not grow with the table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        compact_every: int = 24,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
         self.key = key
-        self.compact_every = compact_every
         self._versions = ParquetTable(spark, path, StructType(list(schema)).add("batch_no", LONG))
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._latest().drop("batch_no")
+        return self._latest(self._versions.read()).drop("batch_no")
+
+    def upsert(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch
+    ) -> None:
+        """Bring the keys in ``changes`` up to date, unless this batch has done so before.
 
-    def upsert(self, batch: Batch) -> None:
-        """Make the batch's rows, at most one per key, the current ones."""
-        self._versions.append(batch.rows.withColumn("batch_no", F.lit(batch.number)), batch.load_id)
-        if (batch.number + 1) % self.compact_every == 0:
-            self._versions.replace(self._latest())
+        ``combine`` gets the changes and the current rows of their keys, and returns a row per key.
+        """
+        touched = lookup(self._versions.read(), changes.select(*self.key), self.key, "left_semi")
+        updated = combine(changes.unionByName(self._latest(touched).drop("batch_no")))
+        stamped = updated.withColumn("batch_no", F.lit(batch.number))
+        log_batch(self._versions, stamped, batch, self._latest)
 
-    def _latest(self) -> DataFrame:
-        versions = self._versions.read().withColumn("_age", -F.col("batch_no"))
-        return first_per_key(versions, self.key, ["_age"]).drop("_age")
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in versions.columns if name not in self.key]
+        latest = [F.max_by(name, "batch_no").alias(name) for name in values]
+        return versions.groupBy(*self.key).agg(*latest).select(*versions.columns)
