@@ -18,10 +18,10 @@ from tallyhouse.operators.sales import ALL, Selection
 from tallyhouse.operators.sampling import SEED
 from tallyhouse.operators.segments import SEGMENTS
 from tallyhouse.plans import clean, dashboard, deliveries, load, mining, refresh, upkeep
+from tallyhouse.scratch import staged
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import ParquetTable, publish, publish_together
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import UNUSABLE_FILES
@@ -71,7 +71,8 @@ def _clean(spark: SparkSession, args: Arguments) -> None:
 
 def _clean_workbooks(spark: SparkSession, args: Arguments) -> None:
     """Clean a folder of spreadsheets, as one batch, into CSV for the loader."""
-    clean.clean_workbook_folder(spark, Inbox(args.inbox), args.output, args.quarantine, _rules(args))
+    inbox = Inbox(args.inbox)
+    clean.clean_workbook_folder(spark, inbox, args.output, args.quarantine, _rules(args))
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -87,7 +88,8 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load each new CSV delivery of a folder once, and keep a ledger of all files."""
-    return deliveries.load_deliveries(spark, Inbox(args.inbox), args.folder).groupBy("status").count()
+    ledger = deliveries.load_deliveries(spark, Inbox(args.inbox), args.folder)
+    return ledger.groupBy("status").count()
 
 
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -138,7 +140,7 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Check the warehouse for unknown ids, repeated facts and sales stored under several variants."""
+    """Check for unknown ids, repeated facts and sales stored under several variants."""
     star = _warehouse(spark, args, args.warehouse).read()
     reports = {"integrity": integrity_report(star), "fanout": fanout_report(star)}
     return publish_together(spark, reports, args.output)["integrity"]
@@ -146,7 +148,8 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
     """Remove repeated fact rows, and write a log of them."""
-    return publish(upkeep.remove_repeated_facts(_warehouse(spark, args, args.warehouse)), args.output)
+    removed = upkeep.remove_repeated_facts(_warehouse(spark, args, args.warehouse))
+    return publish(removed, args.output)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -204,12 +207,13 @@ def _stream_products(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 def _stream_customers(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep the customer features current as the warehouse gains facts."""
-    warehouse, features = Warehouse.open(spark, args.folder), figures.feature_table(spark, args.output)
+    warehouse = Warehouse.open(spark, args.folder)
+    features = figures.feature_table(spark, args.output)
     return figures.track_customer_features(_new_facts(warehouse), _run(args), warehouse, features)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail sales analytics on Spark.")
+    parser = argparse.ArgumentParser("tallyhouse", description="Retail sales analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *places: str) -> argparse.ArgumentParser:
@@ -250,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
 
     asker = command(_sql, "warehouse")
     asker.add_argument("request", help="a query in Spark SQL")
-    asker.add_argument("--output", help="folder for the whole answer; otherwise it is only previewed")
+    asker.add_argument("--output", help="folder for the whole answer; the screen shows a preview")
     command(_audit, "warehouse", "output")
     command(_repair, "warehouse", "output")
     command(_publish, "warehouse", "target")
@@ -266,8 +270,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_cleaning_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--as-of", type=datetime.fromisoformat, help="latest date kept (default: now)")
-    command.add_argument("--date-layout", action="append", help=f"default: {ISO_LAYOUT}; repeatable")
+    command.add_argument("--as-of", type=datetime.fromisoformat, help="last date kept; default now")
+    command.add_argument("--date-layout", action="append", help=f"repeatable; default {ISO_LAYOUT}")
 
 
 def _add_database_options(command: argparse.ArgumentParser) -> None:
@@ -292,7 +296,8 @@ def _warehouse(
         return in_folder(spark, location)
     # The login comes from the environment, as a command line is visible to other users.
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return Warehouse.in_database(spark, Database(location, login, column_names=dict(args.db_column)))
+    database = Database(location, login, column_names=dict(args.db_column))
+    return Warehouse.in_database(spark, database)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

@@ -35,7 +35,7 @@ def booked_total() -> Column:
 
 
 def order_size(total: Column) -> Column:
-    """``Small``, ``Medium`` or ``Large``, upper limits included; null unless the total is positive."""
+    """``Small``, ``Medium`` or ``Large``, upper limits included; null for zero or less."""
     return (
         F.when(total > MEDIUM_ORDER_LIMIT, "Large")
         .when(total > SMALL_ORDER_LIMIT, "Medium")
@@ -49,7 +49,7 @@ def sum_or_zero(amount: Column | str) -> Column:
 
 
 def ratio(part: Column, whole: Column) -> Column:
-    """A quotient in double precision, null for a zero divisor. Decimal division would round it."""
+    """A quotient in double precision, where decimals would lose digits; null for a zero divisor."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 

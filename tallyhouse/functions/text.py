@@ -11,7 +11,7 @@ WHITE_SPACE = (
 )
 
 # The text up to and including the next character that is neither a space nor a cased letter.
-# Searching for that character with a negated class is 15 times slower once tasks share a Java 17 JVM.
+# A search with a negated class is 15 times slower once several tasks share a Java 17 JVM.
 _THROUGH_UNCASED = r"(?s)\G(?:[A-Za-z ]++|\p{IsLowercase}|\p{IsUppercase}|\p{IsTitlecase})*+."
 _WORD_BREAK = "\x01 "
 

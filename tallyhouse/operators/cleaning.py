@@ -42,7 +42,7 @@ _STAGE_AFTER = {
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """The adjustable part of cleaning. Dates from ``earliest`` to ``as_of``, inclusive, are kept."""
+    """The adjustable part of cleaning. Dates from ``earliest`` through ``as_of`` are kept."""
 
     as_of: datetime | None = None
     earliest: datetime = datetime(2010, 1, 1)
@@ -127,7 +127,8 @@ def valued_lines(raw: DataFrame) -> DataFrame:
     """Add each line's ``total_price``, the ``booked_total`` in cents, and its ``order_size``."""
     total = F.col("total_price")
     totalled = null_non_finite(raw).withColumn("total_price", line_total())
-    return totalled.withColumns({"booked_total": round_money(total), "order_size": order_size(total)})
+    values = {"booked_total": round_money(total), "order_size": order_size(total)}
+    return totalled.withColumns(values)
 
 
 def dated_lines(raw: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -150,18 +151,21 @@ def screen_lines(raw: DataFrame, rules: CleaningRules, fences: Sequence[Fences]
     No line is compared with another, so this works on a stream too.
     """
     reasons = [
-        F.when(~passes.eqNullSafe(True), reason) for reason, passes in _checks(rules, fences).items()
+        F.when(~passes.eqNullSafe(True), reason)
+        for reason, passes in _checks(rules, fences).items()
     ]
     return _with_parsed_date(raw, rules).withColumn("reason", F.coalesce(*reasons))
 
 
 def typed_lines(screened: DataFrame) -> DataFrame:
-    """Screened lines with the parsed date and the whole customer number in place of the raw ones."""
+    """Screened lines with the parsed date and whole customer number in place of the raw ones."""
     typed = {"invoice_date": F.col("parsed_date"), "customer_id": truncated(F.col("customer_id"))}
     return screened.withColumns(typed).drop("parsed_date")
 
 
-def clean_lines(raw: DataFrame, rules: CleaningRules, order: Sequence[str] = ROW_ORDER) -> DataFrame:
+def clean_lines(
+    raw: DataFrame, rules: CleaningRules, order: Sequence[str] = ROW_ORDER
+) -> DataFrame:
     """Apply all the rules. ``order`` names the columns that say which of two lines came first.
 
     Columns beyond those of an export pass through. Whole lines are shuffled once, to drop repeats.
@@ -182,7 +186,7 @@ def clean_lines(raw: DataFrame, rules: CleaningRules, order: Sequence[str] = ROW
 def rejected_lines(
     raw: DataFrame, rules: CleaningRules, order: Sequence[str] = ROW_ORDER
 ) -> DataFrame:
-    """The lines that :func:`clean_lines` drops, as they came, with the first ``reason`` to do so."""
+    """The lines that :func:`clean_lines` drops, as they came, each with its first ``reason``."""
     require_export_columns(raw)
     fences = outlier_fences(raw, rules.fence_width)
     kept = _passing_lines(raw, rules, fences).groupBy(*LINE_KEY)
@@ -193,10 +197,13 @@ def rejected_lines(
     return dropped.select(*raw.columns, F.coalesce("reason", F.lit("duplicate")).alias("reason"))
 
 
-def stage_counts(raw: DataFrame, rules: CleaningRules, order: Sequence[str] = ROW_ORDER) -> DataFrame:
+def stage_counts(
+    raw: DataFrame, rules: CleaningRules, order: Sequence[str] = ROW_ORDER
+) -> DataFrame:
     """How many lines are left after each ``stage`` of cleaning.
 
-    ``cleaned`` counts the lines that are distinct in all their values, ``written`` the distinct keys.
+    ``cleaned`` counts the lines that are distinct in all their values, ``written`` the distinct
+    keys.
     """
     require_export_columns(raw)
     fences = outlier_fences(raw, rules.fence_width)

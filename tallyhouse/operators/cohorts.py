@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.metrics import revenue, with_sales_month
 from tallyhouse.operators.ranking import group_total
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 
 
 def first_purchases(sales: DataFrame) -> DataFrame:
@@ -48,13 +48,13 @@ def monthly_activity(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def monthly_curves(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``clv`` and ``retention_rate`` as the dashboard draws them: for months with a new customer."""
+    """``clv`` and ``retention_rate`` as the dashboard draws them: in months with a new customer."""
     months = monthly_activity(sales, by).where(F.col("new_customers") > 0)
     return months.select(*by, "month", "clv", "retention_rate")
 
 
 def cohort_table(sales: DataFrame) -> DataFrame:
-    """For each month's new customers and each month since: how many bought, and their spend so far."""
+    """For each month's new customers and each month since: how many bought, and spend so far."""
     active = checkpoint(
         _customer_months(sales)
         .groupBy("cohort_month", "month")
@@ -68,7 +68,7 @@ def cohort_table(sales: DataFrame) -> DataFrame:
     )
     months = F.posexplode(F.sequence(cohort, "last_month", F.expr("INTERVAL 1 MONTH")))
     calendar = cohorts.select(cohort, size, months.alias("months_since", "month"))
-    filled = calendar.join(active, ["cohort_month", "month"], "left").fillna({"active_customers": 0})
+    filled = calendar.join(active, ["cohort_month", "month"], "left").fillna(0, "active_customers")
     spent_so_far = F.sum("spent").over(Window.partitionBy(cohort).orderBy(month))
     return filled.select(
         cohort,

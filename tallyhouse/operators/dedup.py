@@ -32,7 +32,7 @@ def first_per_key(
 
 
 def collapse_copies(rows: DataFrame, order: str = "row_id") -> DataFrame:
-    """One row per set of rows that differ only in ``order``: the first, and the set's ``copies``."""
+    """The first of each set of rows that differ only in ``order``, and the set's ``copies``."""
     values = [name for name in rows.columns if name != order]
     grouped = rows.groupBy(*values).agg(F.min(order).alias(order), F.count("*").alias("copies"))
     return grouped.select(*rows.columns, "copies")

@@ -16,8 +16,8 @@ from tallyhouse.schemas import TEXT, TYPED_COLUMNS, VARIANT
 class ProductMatch(Enum):
     """The columns by which a line finds its product.
 
-    ``VARIANT`` stores each sale once. ``STOCK_CODE`` ignores new prices and names of known codes and
-    stores a sale under every variant of its code, which overstates revenue; it is there for
+    ``VARIANT`` stores each sale once. ``STOCK_CODE`` ignores new prices and names of known codes
+    and stores a sale under every variant of its code, which overstates revenue; it is there for
     warehouses that have always been loaded that way.
     """
 
@@ -26,7 +26,7 @@ class ProductMatch(Enum):
 
 
 def loadable_lines(lines: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
-    """Lines as the loader wants them: empty text as null, and their order as one ``arrival`` value."""
+    """Lines as the loader wants them: empty text as null, and their order as ``arrival``."""
     columns = [
         empty_to_null(F.col(name)).alias(name) if kind == TEXT else name
         for name, kind in TYPED_COLUMNS.items()

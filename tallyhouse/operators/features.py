@@ -39,8 +39,9 @@ def build_features(facts: DataFrame, times: DataFrame) -> DataFrame:
 def combine_features(parts: DataFrame) -> DataFrame:
     """The features from any partial ones, such as those of single visits or of separate batches.
 
-    ``transaction_count`` counts fact rows, not invoices. ``month`` and ``year`` are those of the first
-    purchase. The lifetime is in whole days and at least 1, so that the frequency always exists.
+    ``transaction_count`` counts fact rows, not invoices. ``month`` and ``year`` are those of the
+    first purchase. The lifetime is in whole days and at least 1, so that the frequency always
+    exists.
     """
     totals = parts.groupBy("customer_id").agg(
         F.sum("total_price").cast(MONEY_SUM).alias("total_price"),
@@ -61,7 +62,7 @@ def combine_features(parts: DataFrame) -> DataFrame:
 
 
 def with_recency(features: DataFrame) -> DataFrame:
-    """Add ``recency_days``: whole days from a customer's last purchase to the last one of anybody."""
+    """Add ``recency_days``: whole days from a customer's last purchase to the latest of all."""
     latest = features.agg(F.max("last_purchase")).scalar()
     return features.withColumn("recency_days", whole_days(F.col("last_purchase"), latest))
 

@@ -63,7 +63,8 @@ def _join(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str) ->
 def _pieces_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """By the digest of each key that needs it, how many pieces make it a quarter partition each."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_HOT_KEYS), F.lit(_TRACKED_KEYS))
+    sizes = F.lit(_HOT_KEYS), F.lit(_TRACKED_KEYS)
+    sketch = F.call_function("approx_top_k", F.xxhash64(*key), *sizes)
     frequent, total = rows.agg(sketch, F.count("*")).first()
     pieces = {digest: math.ceil(4 * partitions * count / total) for digest, count in frequent}
     return {digest: count for digest, count in pieces.items() if count > 1}

@@ -69,7 +69,7 @@ def converge(
     tolerance: float,
     max_steps: int = MAX_STEPS,
 ) -> list[Clustering]:
-    """Run Lloyd's algorithm from each start until a step gains at most ``tolerance`` of the inertia.
+    """Run Lloyd's algorithm until a step gains at most ``tolerance`` of a model's inertia.
 
     Decimal and integer features are summed exactly, so for them a tolerance of 0 means "until no
     row changes its group". ``rows`` is read once per step and should be checkpointed.

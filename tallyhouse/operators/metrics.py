@@ -105,7 +105,7 @@ def best_products(sales: DataFrame, by: Sequence[str] = (), n: int = TOP_PLACES)
 
 
 def best_customers(sales: DataFrame, by: Sequence[str] = (), n: int = TOP_PLACES) -> DataFrame:
-    """The customers who spent most, with their ids as text and the amount also as ``total_text``."""
+    """The customers who spent most, with their ids as text and the amount as ``total_text``."""
     customers = with_text_ids(revenue(sales, *by, "customer_id"))
     best = top_n(customers, n, "total_price", "customer_id", by)
     return best.withColumn("total_text", amount_text(F.col("total_price")))
@@ -140,7 +140,7 @@ def revenue_trend(sales: DataFrame, by: str) -> DataFrame:
 
 
 def order_sizes_by_month(sales: DataFrame) -> DataFrame:
-    """Each month's small, medium and large invoices: how many, their revenue and their mean length."""
+    """Each month's small, medium and large invoices: their number, revenue and mean length."""
     orders = sales.groupBy("invoice_no").agg(
         month_start(F.min("invoice_date")).alias("month"),
         order_size(F.sum("total_price")).alias("order_size"),

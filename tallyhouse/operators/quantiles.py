@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import DOUBLE, LONG, TEXT, schema_of
+from tallyhouse.scratch import cached
 from tallyhouse.session import small_table
-from tallyhouse.sources.scratch import cached
 
 # Values more than this many interquartile ranges outside the quartiles are outliers.
 FENCE_WIDTH = 1.5
@@ -38,7 +38,9 @@ class Fences:
     upper: float | None = None
 
     @classmethod
-    def around(cls, column: str, row_count: int, quartiles: Sequence[float], width: float) -> Fences:
+    def around(
+        cls, column: str, row_count: int, quartiles: Sequence[float], width: float
+    ) -> Fences:
         """Fences at ``width`` interquartile ranges below the first and above the third quartile."""
         if not row_count:
             return cls(column, 0)
@@ -86,10 +88,12 @@ def without_outliers(
 def estimated_fences(
     rows: DataFrame, columns: Sequence[str], width: float = FENCE_WIDTH, rank_error: float = 1e-4
 ) -> DataFrame:
-    """Fences from quantile sketches, each column on its own, with the exact number of ``outliers``."""
+    """Fences from quantile sketches, each column on its own, and its exact ``outliers``."""
     accuracy = math.ceil(1 / rank_error)
     sketches = [
-        F.struct(F.count(name), F.percentile_approx(F.col(name).cast("double"), [0.25, 0.75], accuracy))
+        F.struct(
+            F.count(name), F.percentile_approx(F.col(name).cast("double"), [0.25, 0.75], accuracy)
+        )
         for name in columns
     ]
     estimates = rows.agg(*sketches).first()
@@ -104,8 +108,8 @@ def exact_quantiles(
 ) -> tuple[int, list[float]]:
     """The total weight and the linearly interpolated quantiles of a column of finite numbers.
 
-    ``percentile`` would gather every distinct value in one task. Instead a histogram of bounded size
-    shows which bucket holds a wanted position, and that bucket is split again until it holds a
+    ``percentile`` would gather every distinct value in one task. Instead a histogram of bounded
+    size shows which bucket holds a wanted position, and that bucket is split again until it holds a
     single value. For prices and quantities the first histogram is nearly always fine enough.
     """
     value = F.col("value")
@@ -137,7 +141,7 @@ def _histogram(values: DataFrame, scale: Column) -> list[Row]:
 def _values_at(
     values: DataFrame, buckets: list[Row], positions: set[int], start: int
 ) -> dict[int, float]:
-    """The values at sorted positions, given the buckets that cover them from position ``start`` on."""
+    """The values at sorted positions, given the buckets that cover them from ``start`` on."""
     found = {}
     for low, high, weight in buckets:
         inside = {spot for spot in positions if start <= spot < start + weight}

@@ -22,7 +22,7 @@ _NOISE = 1e-12
 
 
 def moments(inputs: Sequence[str], target: str) -> list[Column]:
-    """The aggregates ``means`` and ``covariances`` (upper triangle) of the inputs and the target."""
+    """The aggregates ``means`` and ``covariances`` (upper triangle) of inputs and target."""
     values = [f"double(`{name}`)" for name in (*inputs, target)]
     means = [f"avg({value})" for value in values]
     pairs = [f"covar_pop({values[i]}, {values[j]})" for i, j in zip(*np.triu_indices(len(values)))]
@@ -33,7 +33,7 @@ def moments(inputs: Sequence[str], target: str) -> list[Column]:
 
 
 def solve(means: Sequence[float], covariances: Sequence[float]) -> list[float]:
-    """The intercept and the slopes. Of several equally good solutions, the one with least slopes."""
+    """The intercept and the slopes. Of equally good solutions, the one with the least slopes."""
     input_means, size = np.array(means[:-1]), len(means)
     matrix = np.zeros((size, size))
     matrix[np.triu_indices(size)] = covariances
@@ -71,7 +71,7 @@ def prediction(coefficients: Column, inputs: Sequence[str]) -> Column:
 
 
 def error_measures(actual: str, predicted: str) -> list[Column]:
-    """The aggregates ``mse`` and ``r2``. R squared is null if the actual values are all the same."""
+    """The aggregates ``mse`` and ``r2``. R squared is null if all actual values are the same."""
     error = F.col(actual) - F.col(predicted)
     mse = F.avg(error * error)
     r2 = F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(mse, F.var_pop(actual)))

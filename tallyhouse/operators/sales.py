@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.schemas import DATE, DOUBLE, INT, LONG, MONEY, TEXT, schema_of
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Star
+from tallyhouse.schemas import DATE, DOUBLE, INT, LONG, MONEY, TEXT, Star, schema_of
+from tallyhouse.scratch import materialize
 
 SALES = schema_of(
     customer_id=LONG,
@@ -80,7 +79,7 @@ def select_sales(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
 
 
 def _narrowed(members: DataFrame, selection: Selection) -> DataFrame:
-    """The selected members. Spark learns how few of a large dimension remain only once they are stored."""
+    """The selected members, stored if the dimension is large so that Spark sees how few remain."""
     for name, condition in selection.conditions().items():
         if name in members.columns:
             members = members.where(condition)
@@ -105,7 +104,7 @@ def listing(sales: DataFrame) -> DataFrame:
 
 
 def selection_choices(sales: DataFrame) -> DataFrame:
-    """What there is to pick from: the first and last day, and each country and product with sales."""
+    """What there is to pick: the first and last day, and each country and product with sales."""
     choice = F.explode(
         F.create_map(F.lit("country"), "country", F.lit("product"), "product_description")
     )

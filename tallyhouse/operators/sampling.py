@@ -23,13 +23,13 @@ def hold_out(rows: DataFrame, key: str, share: float = TEST_SHARE, seed: int = S
 
 
 def deal_folds(rows: DataFrame, key: str, folds: int, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 0, dealing the shuffled rows out in turn so that sizes differ by 1 at most."""
+    """Add ``fold``, from 0, dealing the shuffled rows out in turn so that the folds are even."""
     shuffled = _shuffled(rows, key, seed).rows
     return shuffled.withColumn("fold", ((F.col("_draw") - 1) % folds).cast("int")).drop("_draw")
 
 
 def draw_sample(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """``size`` rows, each with the same chance, and the size of the ``population`` they stand for."""
+    """``size`` rows, each drawn with the same chance, and the size of the ``population``."""
     drawn = rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
     return drawn.withColumn("population", rows.agg(F.count("*")).scalar())
 

@@ -1,4 +1,4 @@
-"""Z-scores by the population deviation. MLlib's ``StandardScaler`` only has the sample deviation."""
+"""Z-scores by the population deviation; MLlib's ``StandardScaler`` uses the sample deviation."""
 
 from __future__ import annotations
 
@@ -29,7 +29,8 @@ class Scaler:
         means = [F.coalesce(F.avg(F.col(name).cast("double")), F.lit(0.0)) for name in features]
         # Comparing the extremes spots a constant exactly; its deviation may come out as 1e-16.
         deviations = [
-            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in features
+            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0)
+            for name in features
         ]
         found = rows.agg(F.array(*means), F.array(*deviations), F.count("*")).first()
         return cls(tuple(features), tuple(found[0]), tuple(found[1]), found[2])

@@ -26,7 +26,7 @@ _LOCAL_STEPS = 100
 def starting_centres(
     rows: DataFrame, scaler: Scaler, sizes: Sequence[int], seed: int
 ) -> list[np.ndarray]:
-    """For each k in ``sizes``, k centres in the features' units; fewer if there are fewer points."""
+    """For each k in ``sizes``, k centres in the features' units, or one per distinct point."""
     cells, weights = grid_summary(rows, scaler)
     points = (cells - scaler.means) * scaler.factors
     starts = []
@@ -86,7 +86,7 @@ def _spread_out(
 def _settle(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray, tolerance: float
 ) -> tuple[float, np.ndarray]:
-    """Move the centres to the means of their cells until that stops paying; return cost and centres."""
+    """The cost and the centres, after moving each to the mean of its cells while that pays."""
     centres, previous = centres.copy(), np.inf
     for _ in range(_LOCAL_STEPS):
         distances = _squared_distances(points, centres)

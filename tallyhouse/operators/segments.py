@@ -20,6 +20,7 @@ from tallyhouse.session import small_table
 
 SPEND_AND_COUNT = ("total_price", "transaction_count")
 SPEND_FREQUENCY_RECENCY = ("total_price", "purchase_frequency", "recency_days")
+DESCRIBED_FEATURES = ("total_price", "transaction_count", "purchase_frequency")
 SEGMENTS = 3
 ELBOW_SIZES = range(1, 10)
 
@@ -34,8 +35,8 @@ _SEGMENT_TOLERANCE = 1e-8
 class SegmentModel:
     """Row i of ``centres`` is the mean of segment i, in the features' own units.
 
-    A customer belongs to the segment with the nearest of the ``anchors``. Once a fit has converged,
-    the anchors are the centres.
+    A customer belongs to the segment with the nearest of the ``anchors``. They are the centres,
+    except where a fit from the fixed start ran out of steps.
     """
 
     scaler: Scaler
@@ -89,7 +90,7 @@ def fit_segments(
     starts = starting_centres(customers, scaler, [k], seed)
     (found,) = converge(customers, scaler, starts, _SEGMENT_TOLERANCE)
     order = sorted(np.flatnonzero(found.sizes), key=lambda group: found.centres[group].tolist())
-    return SegmentModel(scaler, found.centres[order], found.anchors[order])
+    return SegmentModel(scaler, found.centres[order], found.centres[order])
 
 
 def fit_segments_from_fixed_start(
@@ -160,7 +161,7 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     size = F.count("*")
     segments = segmented.groupBy("segment").agg(
         size.alias("customers"),
-        *[ratio(F.sum(name), size).alias(name) for name in (*SPEND_AND_COUNT, "purchase_frequency")],
+        *[ratio(F.sum(name), size).alias(name) for name in DESCRIBED_FEATURES],
     )
     entry = F.struct((-F.col("customers")).alias("_rank"), *segments.columns)
     by_size = segments.agg(F.sort_array(F.collect_list(entry)).alias("entries"))

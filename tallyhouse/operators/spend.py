@@ -61,7 +61,7 @@ def train(split: DataFrame) -> SpendModel:
 
 
 def held_out_predictions(split: DataFrame, model: SpendModel) -> DataFrame:
-    """Held-out customers' ``actual`` and ``predicted`` spend, and the range ``lo``..``hi`` of the former."""
+    """Held-out customers' ``actual`` and ``predicted`` spend, and the range of the actual one."""
     tested = split.where("is_test")
     scored = tested.select(
         "customer_id",
@@ -87,7 +87,7 @@ def held_out_quality(split: DataFrame, model: SpendModel) -> DataFrame:
 
 
 def cross_validate(features: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """``mse`` and ``r2`` on each fold of a model fitted on the others. One pass fits all of them."""
+    """``mse`` and ``r2`` on each fold of a model fitted on the others. One pass fits them all."""
     dealt = with_calendar_inputs(deal_folds(features, "customer_id", folds, seed))
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     models = (
@@ -113,7 +113,7 @@ def baseline(features: DataFrame) -> DataFrame:
 def forecast(
     features: DataFrame, model: SpendModel, months: int = FORECAST_MONTHS, start: date | None = None
 ) -> DataFrame:
-    """The ``predicted_sales`` for each of ``months`` months from ``start`` or else the baseline's."""
+    """The ``predicted_sales`` of ``months`` months, from ``start`` or else the baseline's."""
     origin = baseline(features)
     if start:
         origin = origin.withColumn("first_month", F.lit(start))

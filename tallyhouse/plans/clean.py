@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.cleaning import CleaningRules, clean_lines, rejected_lines
 from tallyhouse.operators.dedup import ROW_ORDER
 from tallyhouse.schemas import INT, LONG, TEXT, TYPED_COLUMNS, schema_of
+from tallyhouse.scratch import materialize
 from tallyhouse.session import run_together
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.staging_csv import read_staging_csv, staging_csv_header, write_staging_csv
 from tallyhouse.sources.tables import publish
 from tallyhouse.sources.workbooks import (
@@ -60,7 +60,7 @@ def clean_export(
     rules: CleaningRules | None = None,
     order: Sequence[str] = ROW_ORDER,
 ) -> CleanedBatch:
-    """Clean raw lines into the CSV folder ``output``. On any error, earlier output stays as it was."""
+    """Clean raw lines into the CSV folder ``output``. An error leaves earlier output as it was."""
     batch = clean_batch(raw, rules, order)
     write_staging_csv(batch.lines, output)
     return batch
@@ -70,12 +70,13 @@ def read_cleaned(spark: SparkSession, path: str) -> tuple[DataFrame, Sequence[st
     """The lines in the CSV output of either cleaning job, and the columns that order them."""
     header = staging_csv_header(spark, path)
     kinds = TYPED_COLUMNS | {"row_id": LONG, "sheet_row": INT}
-    lines = read_staging_csv(spark, path, schema_of(**{name: kinds.get(name, TEXT) for name in header}))
+    schema = schema_of(**{name: kinds.get(name, TEXT) for name in header})
+    lines = read_staging_csv(spark, path, schema)
     return lines, order_of(lines)
 
 
 def order_of(lines: DataFrame) -> Sequence[str]:
-    """The columns that order lines: their ``row_id`` if they have one, else their place in a file."""
+    """The columns that order lines: ``row_id`` if they have one, else their place in a file."""
     return ROW_ORDER if "row_id" in lines.columns else WORKBOOK_ORDER
 
 
@@ -90,7 +91,7 @@ def quarantine_rejects(
 
 
 def take_in_workbooks(spark: SparkSession, inbox: Inbox, quarantine: str) -> WorkbookIntake:
-    """Open each spreadsheet once, list the unusable ones in ``quarantine`` and go on with the rest."""
+    """Open each spreadsheet once, list unusable ones in ``quarantine`` and go on with the rest."""
     decoded = materialize(decode_workbooks(inbox.read(spark)))
     unusable = publish(unusable_workbooks(decoded), quarantine).count()
     if unusable:

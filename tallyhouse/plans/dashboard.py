@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.functions.dates import month_label
 from tallyhouse.operators import cohorts, metrics, sketches
 from tallyhouse.operators.sales import (
@@ -19,9 +20,8 @@ from tallyhouse.operators.sales import (
     selection_choices,
     with_text_ids,
 )
+from tallyhouse.scratch import staged
 from tallyhouse.session import small_table
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import staged
 from tallyhouse.sources.tables import publish, publish_together
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -43,8 +43,8 @@ def refresh_panels(
 ) -> dict[str, DataFrame]:
     """Write one table per panel, and the unfiltered ``filter_options``, under ``output``.
 
-    The selected sales are joined once for all panels. The panels show one state of the warehouse and
-    replace their earlier versions together. Returns the written tables by name.
+    The selected sales are joined once for all panels. The panels show one state of the warehouse
+    and replace their earlier versions together. Returns the written tables by name.
     """
     star = warehouse.read()
     with staged(select_sales(star, selection)) as sales:
@@ -63,10 +63,11 @@ def panel_figures(panels: Mapping[str, DataFrame]) -> DataFrame:
             F.col(value).cast("double").alias("value"),
         )
 
-    headline = ["total_sales", "total_orders", "unique_customers"]
+    kpis = ["total_sales", "total_orders", "unique_customers"]
+    headline = panels["kpis"].unpivot([], kpis, "name", "figure")
     month = month_label(F.col("month"))
     parts = [
-        series("kpi", panels["kpis"].unpivot([], headline, "name", "figure"), F.col("name"), "figure"),
+        series("kpi", headline, F.col("name"), "figure"),
         series("country", panels["countries"], F.col("country"), "total_price"),
         series("top_product", panels["top_products"], F.col("product_description"), "total_price"),
         series("top_customer", panels["top_customers"], F.col("customer_id"), "total_price"),
@@ -90,7 +91,7 @@ class MonthlyExport:
         self.folder = Folder(warehouse.spark, path)
 
     def write_all(self) -> None:
-        """Export every month. A busy month is spread over several tasks, a quiet one gets one file."""
+        """Export every month. A busy one is split among tasks; a quiet one gets one file."""
         with self.folder.replacement() as draft:
             balanced = self._sales().hint("rebalance", _MONTH_FOLDER)
             balanced.write.partitionBy(_MONTH_FOLDER).parquet(draft.path)
@@ -106,7 +107,7 @@ class MonthlyExport:
     def months(self) -> list[date]:
         """The first day of each stored month, ascending."""
         parts = [name.partition("=") for name in self.folder.current().subfolders()]
-        return [date.fromisoformat(f"{month}-01") for key, _, month in parts if key == _MONTH_FOLDER]
+        return [date.fromisoformat(f"{text}-01") for key, _, text in parts if key == _MONTH_FOLDER]
 
     def read(self) -> DataFrame:
         """The stored sales. A filter on ``sales_month`` (``yyyy-MM``) skips the other folders."""

@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import unique_name
 from tallyhouse.functions.money import booked_total
 from tallyhouse.operators.dimensions import ProductMatch, loadable_lines
 from tallyhouse.operators.facts import resolved_facts
 from tallyhouse.plans.load import load_dimensions
 from tallyhouse.schemas import LONG, MONEY_SUM, TEXT, schema_of
+from tallyhouse.scratch import materialize, staged
 from tallyhouse.session import run_together
 from tallyhouse.sources.deliveries import decode_deliveries, delivered_lines, delivery_verdicts
-from tallyhouse.sources.folders import unique_name
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.scratch import materialize, staged
 from tallyhouse.sources.tables import ParquetTable, publish
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ class DeliveryIntake:
 
 
 def take_in_deliveries(spark: SparkSession, inbox: Inbox, quarantine: str) -> DeliveryIntake:
-    """Read each delivery once, and list those that are refused in ``quarantine`` with the reason."""
+    """Read each delivery once, and list the refused ones in ``quarantine`` with the reason."""
     decoded = materialize(decode_deliveries(inbox, inbox.read(spark)))
     refused = publish(delivery_verdicts(decoded).dropna(subset="reason").drop("digest"), quarantine)
     return DeliveryIntake(delivered_lines(decoded, refused), refused)
@@ -51,10 +51,10 @@ def take_in_deliveries(spark: SparkSession, inbox: Inbox, quarantine: str) -> De
 def load_deliveries(spark: SparkSession, inbox: Inbox, root: str) -> DataFrame:
     """Load the files that are new to the ledger into the Parquet warehouse at ``root``.
 
-    Returns the ledger, in which each file is ``loaded``, ``refused`` or a ``duplicate`` of a loaded one.
-    A run notes its entries as pending, stores its facts under the same id, and only then enters them
-    in the ledger. After a stop, entries whose facts did arrive are entered, and the files of the
-    others are read again.
+    Returns the ledger, in which each file is ``loaded``, ``refused`` or a ``duplicate`` of a loaded
+    one. A run notes its entries as pending, stores its facts under the same id, and only then
+    enters them in the ledger. After a stop, entries whose facts did arrive are entered, and the
+    files of the others are read again.
     """
     warehouse = Warehouse.at(spark, root)
     ledger = ParquetTable(spark, f"{root}/delivery_ledger.parquet", LEDGER)
@@ -100,7 +100,8 @@ def _with_status(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Of the files with the same content, the one with the lowest name is loaded unless one was."""
     firsts = verdicts.groupBy("digest").agg(F.min("file_name").alias("file_name"))
     originals = firsts.join(ledger.where(F.col("status") == "loaded"), "digest", "left_anti")
-    marked = verdicts.join(originals.select("file_name", F.lit(True).alias("new")), "file_name", "left")
+    flags = originals.select("file_name", F.lit(True).alias("new"))
+    marked = verdicts.join(flags, "file_name", "left")
     status = F.when(F.col("reason").isNotNull(), "refused").when(F.col("new"), "loaded")
     return marked.withColumn("status", status.otherwise("duplicate")).drop("new")
 

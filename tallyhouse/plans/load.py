@@ -23,10 +23,16 @@ from tallyhouse.operators.dimensions import (
     loadable_lines,
     unseen_members,
 )
-from tallyhouse.operators.facts import resolved_facts, unstored_facts, upsert_actions
+from tallyhouse.operators.facts import (
+    contemporaries,
+    resolved_facts,
+    unstored_facts,
+    upsert_actions,
+)
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import FACT_KEY, SALES_FACT, VARIANT
+from tallyhouse.scratch import checkpoint, materialize, staged
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import checkpoint, materialize, staged
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -62,7 +68,7 @@ def load_batch(
     policy: LoadPolicy = MERGE,
     order: Sequence[str] = ROW_ORDER,
 ) -> list[Outcome]:
-    """Load staged lines into all five tables and report on each. The lines are read several times."""
+    """Load stored lines, which are read several times, and report on each of the five tables."""
     lines = loadable_lines(lines, order)
     return [*load_dimensions(lines, warehouse, policy.match), load_facts(lines, warehouse, policy)]
 
@@ -112,7 +118,9 @@ def load_products(
     return _reported("product_dimension", added)
 
 
-def load_times(lines: DataFrame, warehouse: Warehouse, used_ids: Sequence[DataFrame] = ()) -> Outcome:
+def load_times(
+    lines: DataFrame, warehouse: Warehouse, used_ids: Sequence[DataFrame] = ()
+) -> Outcome:
     """Append the invoice timestamps that the warehouse has not seen, with their calendar values."""
     calendar = date_parts(F.col("invoice_date"))
     added = _add_members(
@@ -136,13 +144,12 @@ def load_customers(lines: DataFrame, warehouse: Warehouse) -> Outcome:
 
 
 def load_facts(lines: DataFrame, warehouse: Warehouse, policy: LoadPolicy) -> Outcome:
-    """Append the facts of lines whose members are loaded. An id that does not resolve fails the load."""
+    """Append the facts of lines whose members are loaded. An unresolved id fails the load."""
     star = warehouse.read()
     facts = resolved_facts(lines, star, policy.match)
-    if not policy.skip_stored or star.facts.isEmpty():
-        return _reported("sales_fact", warehouse.facts.append(facts))
-    with staged(facts) as incoming:
-        return _reported("sales_fact", warehouse.facts.append(unstored_facts(incoming, star.facts)))
+    if policy.skip_stored and not star.facts.isEmpty():
+        facts = unstored_facts(facts, contemporaries(lines, star))
+    return _reported("sales_fact", warehouse.facts.append(facts))
 
 
 def upsert_batch(
@@ -155,8 +162,8 @@ def upsert_batch(
     lines = loadable_lines(lines, order)
     load_dimensions(lines, warehouse, ProductMatch.VARIANT)
     star = warehouse.read()
-    with staged(resolved_facts(lines, star, ProductMatch.VARIANT)) as incoming:
-        actions = materialize(upsert_actions(incoming, star.facts))
+    incoming = resolved_facts(lines, star, ProductMatch.VARIANT)
+    actions = materialize(upsert_actions(incoming, contemporaries(lines, star)))
 
     action = F.col("action")
     changed = actions.where(action != "unchanged").select(*SALES_FACT.names)
@@ -165,7 +172,7 @@ def upsert_batch(
         if corrected.isEmpty():
             warehouse.facts.append(changed)
         else:
-            untouched = star.facts.join(corrected, list(FACT_KEY), "left_anti")
+            untouched = lookup(star.facts, corrected, FACT_KEY, "left_anti")
             warehouse.facts.replace(untouched.unionByName(changed))
     return actions
 

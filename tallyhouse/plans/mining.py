@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.operators import segments, spend
 from tallyhouse.operators.features import build_features
 from tallyhouse.operators.sampling import SEED
 from tallyhouse.operators.scaling import SCALING
 from tallyhouse.operators.segments import CENTRES, SEGMENTS, SegmentModel
 from tallyhouse.session import run_together
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import publish_together
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -26,7 +26,8 @@ def mine(
 ) -> dict[str, DataFrame]:
     """Write every mining result under ``output``, all from one segmentation and one spend model.
 
-    Returns the written tables by name. :func:`load_segment_model` reads the segments back from there.
+    Returns the written tables by name. :func:`load_segment_model` reads the segments back from
+    there.
     """
     spark = warehouse.spark
     customers = spend.split_customers(warehouse_features(warehouse), seed=seed)
@@ -63,10 +64,9 @@ def mining_report(summary: DataFrame, quality: DataFrame) -> DataFrame:
 
     clusters = summary.agg(F.count("*").alias("total_clusters"))
     sizes = summary.withColumnRenamed("customers", "count")
-    means = *segments.SPEND_AND_COUNT, "purchase_frequency"
     return (
         section("segmentation", clusters, "total_clusters")
-        .union(section("cluster_summary", sizes, "count", *means))
+        .union(section("cluster_summary", sizes, "count", *segments.DESCRIBED_FEATURES))
         .union(section("prediction", quality, "mse", "r2"))
     )
 

@@ -20,7 +20,9 @@ def clean_and_merge(
     return load_batch(batch.lines, warehouse, MERGE, batch.order)
 
 
-def first_build(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules | None = None) -> DataFrame:
+def first_build(
+    raw: DataFrame, warehouse: Warehouse, rules: CleaningRules | None = None
+) -> DataFrame:
     """Fill a new warehouse from an export, and report revenue, orders and customers by country."""
     clean_and_merge(raw, warehouse, rules)
     star = warehouse.read()
@@ -36,6 +38,6 @@ def first_build(raw: DataFrame, warehouse: Warehouse, rules: CleaningRules | Non
 def nightly_run(
     raw: DataFrame, warehouse: Warehouse, report: str, rules: CleaningRules | None = None
 ) -> DataFrame:
-    """Merge a new export in, and replace the monthly key figures at ``report`` with current ones."""
+    """Merge a new export in, and replace the monthly key figures at ``report``."""
     clean_and_merge(raw, warehouse, rules)
     return publish(kpis(with_sales_month(select_sales(warehouse.read())), ["month"]), report)

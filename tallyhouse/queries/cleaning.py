@@ -26,12 +26,13 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that cleaning drops, and return the first rule that each one failed."""
-    rejects = quarantine_rejects(invoice_lines(spark, data_dir), output_path(spark, "rejects"), RULES)
+    raw = invoice_lines(spark, data_dir)
+    rejects = quarantine_rejects(raw, output_path(spark, "rejects"), RULES)
     return rejects.select("row_id", "reason")
 
 
 def impute_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The description that each line with a customer and a date ends up with, and where it is from."""
+    """The description that each line with a customer and a date ends up with, and its origin."""
     keyed = invoice_lines(spark, data_dir).where(cleaning.has_keys())
     return cleaning.fill_descriptions(keyed).select("row_id", "stock_code", "description", "origin")
 
@@ -65,9 +66,10 @@ def normalize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's date, read in the ISO or the day-first layout, with a status and calendar values."""
+    """Each line's date, in the ISO or the day-first layout, with a status and calendar values."""
     rules = replace(RULES, date_layouts=(ISO_LAYOUT, DAY_FIRST_LAYOUT))
-    return cleaning.dated_lines(invoice_lines(spark, data_dir).select("row_id", "invoice_date"), rules)
+    dates = invoice_lines(spark, data_dir).select("row_id", "invoice_date")
+    return cleaning.dated_lines(dates, rules)
 
 
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +84,5 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first staged line of each customer, time and stock code, and how many later ones it beat."""
+    """The first staged line of each customer, time and stock code, and how many came after it."""
     return first_per_key(staged_lines(spark, data_dir), LINE_KEY, dropped_lines=F.count("*") - 1)

@@ -147,7 +147,7 @@ LINE_VALUES = f"""
                 THEN round_even(total_price * 100, 0)::BIGINT * 0.01 END::DECIMAL(18, 2)
                AS booked_total,
            {ORDER_SIZE} AS order_size
-    FROM (SELECT row_id, CASE WHEN isfinite(unit_price) THEN quantity * unit_price END AS total_price
+    FROM (SELECT row_id, if(isfinite(unit_price), quantity * unit_price, NULL) AS total_price
           FROM invoice_lines)
 """
 

@@ -1,4 +1,4 @@
-"""The sales dashboard: all panels together, each on its own, and figures for every choice at once."""
+"""The sales dashboard: all panels together, each on its own, and figures for every choice."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -31,18 +31,24 @@ KPI_SELECTIONS = {
 }
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Write the data of every panel, and return all their figures in one table."""
     warehouse = Warehouse.open(spark, data_dir)
     return panel_figures(refresh_panels(warehouse, output_path(spark, "dashboard"), selection))
 
 
-def sales_detail(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def sales_detail(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The flat sales table that every panel reads."""
     return with_text_ids(_sales(spark, data_dir, selection))
 
 
-def filtered_sales_listing(spark: SparkSession, data_dir: str, selection: Selection = HOME_MARKET) -> DataFrame:
+def filtered_sales_listing(
+    spark: SparkSession, data_dir: str, selection: Selection = HOME_MARKET
+) -> DataFrame:
     """The selected sales, sorted by customer id as text and numbered for paging."""
     return listing(_sales(spark, data_dir, selection))
 
@@ -52,27 +58,37 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection_choices(_sales(spark, data_dir))
 
 
-def sales_kpis(spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = KPI_SELECTIONS) -> DataFrame:
+def sales_kpis(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = KPI_SELECTIONS
+) -> DataFrame:
     """Revenue, orders and customers under each named selection, as numbers and as display text."""
     return metrics.with_kpi_text(metrics.kpis_per_selection(_sales(spark, data_dir), selections))
 
 
-def sales_by_country(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def sales_by_country(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Revenue per country of sale."""
     return metrics.revenue(_sales(spark, data_dir, selection), "country")
 
 
-def country_share(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def country_share(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each country's share of the revenue, with a flag on those under five percent."""
     return metrics.country_shares(_sales(spark, data_dir, selection))
 
 
-def top_products(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The ten products with the highest revenue."""
     return metrics.best_products(_sales(spark, data_dir, selection))
 
 
-def top_customers(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def top_customers(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The ten customers who spent most."""
     return metrics.best_customers(_sales(spark, data_dir, selection))
 
@@ -82,12 +98,16 @@ def daily_sales(spark: SparkSession, data_dir: str, selection: Selection = EVERY
     return metrics.daily_revenue(_sales(spark, data_dir, selection))
 
 
-def first_purchase(spark: SparkSession, data_dir: str, selection: Selection = LEAD_PRODUCT) -> DataFrame:
+def first_purchase(
+    spark: SparkSession, data_dir: str, selection: Selection = LEAD_PRODUCT
+) -> DataFrame:
     """When each customer first bought within the selection."""
     return with_text_ids(cohorts.first_purchases(_sales(spark, data_dir, selection)))
 
 
-def monthly_metrics(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def monthly_metrics(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Spend per active customer and share of new customers, for the months that won a customer."""
     return cohorts.monthly_curves(_sales(spark, data_dir, selection))
 
@@ -128,24 +148,31 @@ def sales_trend_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.revenue_trend(_sales(spark, data_dir), by="country")
 
 
-def cohort_retention(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """How many of each month's new customers keep buying, and what they have spent so far."""
     return cohorts.cohort_table(_sales(spark, data_dir, selection))
 
 
-def order_size_mix(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def order_size_mix(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Each month's mix of small, medium and large invoices."""
     return metrics.order_sizes_by_month(_sales(spark, data_dir, selection))
 
 
-def seasonal_profile(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def seasonal_profile(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Revenue by week of the year and day of the week, pooled over all years."""
     return metrics.revenue_by_season(_sales(spark, data_dir, selection))
 
 
 def approx_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per country and month, and estimate all wider figures from those alone."""
-    summaries = refresh_kpi_summaries(Warehouse.open(spark, data_dir), output_path(spark, "summaries"))
+    """Store a small summary per country and month, and estimate all wider figures from those."""
+    warehouse = Warehouse.open(spark, data_dir)
+    summaries = refresh_kpi_summaries(warehouse, output_path(spark, "summaries"))
     return sketches.kpis_from_summaries(summaries)
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.clean import WorkbookIntake, clean_workbook_folder, take_in_workbooks
 from tallyhouse.plans.deliveries import load_deliveries, take_in_deliveries
-from tallyhouse.queries.inputs import RULES, output_path, staged_lines, staging_files, workbook_files
+from tallyhouse.queries.inputs import (
+    RULES,
+    output_path,
+    staged_lines,
+    staging_files,
+    workbook_files,
+)
 from tallyhouse.schemas import STAGED_LINES
 from tallyhouse.sources.inbox import Inbox, unpack_archive
 from tallyhouse.sources.staging_csv import read_staging_csv, write_staging_csv
@@ -23,7 +29,8 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all spreadsheets as one batch, write it as CSV, and return the cleaned lines."""
     output, quarantine = output_path(spark, "cleaned"), output_path(spark, "unusable")
-    return clean_workbook_folder(spark, _workbooks(spark, data_dir), output, quarantine, RULES).lines
+    inbox = _workbooks(spark, data_dir)
+    return clean_workbook_folder(spark, inbox, output, quarantine, RULES).lines
 
 
 def scan_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:

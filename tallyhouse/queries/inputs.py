@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.operators.cleaning import CleaningRules
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.warehouse import Star, Warehouse
 
 # A fixed "now", so that the queries return the same rows on any day.
@@ -14,7 +14,7 @@ RULES = CleaningRules(as_of=datetime(2025, 1, 1))
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export with the columns that it really has, so that cleaning can tell if one is missing."""
+    """The raw export with the columns it really has, so that cleaning notices a missing one."""
     return spark.read.parquet(f"{data_dir}/invoice_lines.parquet")
 
 

@@ -64,7 +64,8 @@ _NOVELTIES = f"""
         GROUP BY ALL
     ),
     sizes AS (
-        SELECT 'sales_fact' AS table_name, count(*) AS size, coalesce(sum(total_price), 0) AS revenue
+        SELECT 'sales_fact' AS table_name, count(*) AS size,
+               coalesce(sum(total_price), 0) AS revenue
         FROM sales_fact
         UNION ALL SELECT 'country_dimension', count(*), NULL FROM country_dimension
         UNION ALL SELECT 'customer_dimension', count(*), NULL FROM customer_dimension

@@ -9,7 +9,7 @@ from tallyhouse.operators.scaling import Scaler
 from tallyhouse.operators.segments import SPEND_AND_COUNT, SPEND_FREQUENCY_RECENCY
 from tallyhouse.plans.mining import load_segment_model, mine, save_segment_model, warehouse_features
 from tallyhouse.queries.inputs import output_path, staged_lines, star
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.tables import publish
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend and transaction count as z-scores. Their means and deviations are stored for later use."""
+    """Spend and transaction count as z-scores. The means and deviations are stored for reuse."""
     customers = _customers(spark, data_dir, *SPEND_AND_COUNT)
     scaler = Scaler.fit(customers, SPEND_AND_COUNT)
     publish(scaler.to_table(spark), output_path(spark, "scaling"))
@@ -41,7 +41,7 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elbow curve with a score for each bend, and ``is_chosen`` on the best number of segments."""
+    """The elbow curve with a score for each bend, and ``is_chosen`` on the best segment count."""
     curve = segments.inertia_by_size(_customers(spark, data_dir, *SPEND_AND_COUNT))
     return segments.choice_table(spark, curve)
 
@@ -53,7 +53,7 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each customer's segment, and return the size and the typical customer of each segment."""
+    """Store each customer's segment, and return each segment's size and typical customer."""
     customers = _customers(spark, data_dir, *SPEND_AND_COUNT, "purchase_frequency")
     segmented = segments.fit_segments(customers).assign(customers)
     return segments.describe_segments(publish(segmented, output_path(spark, "segments")))
@@ -62,7 +62,8 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_customers_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments that involve no random draw, with the centre of each customer's segment."""
     customers = _customers(spark, data_dir, *SPEND_AND_COUNT)
-    return segments.fit_segments_from_fixed_start(customers).assign(customers).drop(*SPEND_AND_COUNT)
+    model = segments.fit_segments_from_fixed_start(customers)
+    return model.assign(customers).drop(*SPEND_AND_COUNT)
 
 
 def segment_with_recency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def segment_with_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the segments, then place the staged first-time customers with the saved model."""
+    """Fit and save the segments, then place staged first-time customers with the saved model."""
     saved = output_path(spark, "model")
     fitted = segments.fit_segments(_customers(spark, data_dir, *SPEND_AND_COUNT))
     save_segment_model(spark, fitted, saved)
@@ -116,7 +117,7 @@ def cross_validate_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assumptions of the forecast: its first month and the behaviour of the average customer."""
+    """The assumptions of the forecast: its first month and how the average customer behaves."""
     return spend.baseline(customer_features(spark, data_dir))
 
 

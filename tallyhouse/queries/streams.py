@@ -28,7 +28,7 @@ from tallyhouse.streaming.replay import replay_files, replay_table
 
 
 def stream_validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check raw lines as they arrive. Returns every line's status, and the typed values if it is ok."""
+    """Check raw lines as they arrive. Returns each line's status, and its typed values if ok."""
     accepted = _new_table(spark, "accepted", intake.ACCEPTED_LINES)
     quarantine = _new_table(spark, "quarantine", intake.QUARANTINED_LINES)
     job = partial(intake.validate_lines, accepted=accepted, quarantine=quarantine, rules=RULES)

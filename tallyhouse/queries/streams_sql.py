@@ -1,4 +1,4 @@
-"""What the streaming jobs have stored once all input is in, in DuckDB's SQL over the input tables."""
+"""What the streaming jobs have stored once all input is in, in DuckDB's SQL."""
 
 from tallyhouse.queries.cleaning_sql import CLEANING_STEPS, FIRST_LINE_PER_KEY
 from tallyhouse.queries.dashboard_sql import REVENUE, SALES
@@ -7,7 +7,7 @@ from tallyhouse.queries.mining_sql import CUSTOMER_FEATURES
 
 LINE_STATUSES = f"""
     WITH {CLEANING_STEPS},
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN row_id NOT IN (SELECT row_id FROM keyed) THEN 'missing_key'
                        WHEN row_id NOT IN (SELECT row_id FROM positive) THEN 'not_positive'
                        WHEN moment IS NULL THEN 'invalid_date'
@@ -16,8 +16,8 @@ LINE_STATUSES = f"""
         FROM raw
     )
     SELECT row_id, status, customer_id, moment AS invoice_date, quantity * unit_price AS total_price
-    FROM judged WHERE status = 'ok'
-    UNION ALL BY NAME SELECT row_id, status FROM judged WHERE status <> 'ok'
+    FROM checked WHERE status = 'ok'
+    UNION ALL BY NAME SELECT row_id, status FROM checked WHERE status <> 'ok'
 """
 
 FIRST_DELIVERED_LINES = f"""

@@ -1,5 +1,8 @@
 """Declared schemas of the inputs and of the star schema. No reader infers types from data."""
 
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -90,3 +93,13 @@ REJECTED_CUSTOMERS = schema_of(customer_id=LONG, country=TEXT, country_id=LONG,
 LINE_KEY = ("invoice_date", "customer_id", "stock_code")
 VARIANT = ("stock_code", "description", "unit_price")
 FACT_KEY = ("customer_id", "country_id", "time_id", "invoice_no", "product_id")
+
+
+class Star(NamedTuple):
+    """The rows of the five tables of the star schema."""
+
+    countries: DataFrame
+    customers: DataFrame
+    products: DataFrame
+    times: DataFrame
+    facts: DataFrame

@@ -6,8 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.folders import Folder
 from tallyhouse.session import is_single_process
-from tallyhouse.sources.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> Folder:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.scratch import scratch_path, shared_folder, staged
 from tallyhouse.session import is_single_process, small_table
-from tallyhouse.sources.scratch import scratch_path, staged
 
 _WRITE_ATTEMPTS = 3
 
@@ -25,9 +25,9 @@ _WRITE_ATTEMPTS = 3
 class Database:
     """How to reach a database.
 
-    ``properties`` are JDBC connection properties, such as ``user`` and ``password``. ``connections``
-    limits how many tasks read or write one table at a time. ``column_names`` maps our column names
-    to the database's wherever an existing schema spells them differently.
+    ``properties`` are JDBC connection properties, such as ``user`` and ``password``.
+    ``connections`` limits how many tasks read or write one table at a time. ``column_names`` maps
+    our column names to the database's wherever an existing schema spells them differently.
     """
 
     url: str
@@ -52,8 +52,8 @@ def embedded_database(spark: SparkSession) -> Database:
 
     Derby ships with Spark and needs no server, but only the process that opened it can see it.
     """
-    if not is_single_process(spark):
-        raise RuntimeError("executors cannot see an embedded database; name a shared one instead")
+    if not is_single_process(spark) or not shared_folder(spark).path.startswith("file:"):
+        raise RuntimeError("an embedded database needs local mode and a local disk; name another")
     folder = scratch_path(spark, "database").removeprefix("file:")
     system = getattr(spark._jvm, "java.lang.System")
     system.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
@@ -89,7 +89,10 @@ class DatabaseTable:
         key = self._quoted(stored[self.split_by])
         low, high = self._numbers(f"SELECT MIN({key}), MAX({key}) FROM {self.name}")
         reader = _reader(self.spark, self.database).options(
-            dbtable=self.name, partitionColumn=stored[self.split_by], lowerBound=low, upperBound=high
+            dbtable=self.name,
+            partitionColumn=stored[self.split_by],
+            lowerBound=low,
+            upperBound=high,
         )
         return reader.load().select(
             *[F.col(stored[col.name]).cast(col.dataType).alias(col.name) for col in self.schema]
@@ -125,7 +128,8 @@ class DatabaseTable:
     def _handover(self, work: str, keep_stored: bool) -> list[str]:
         """The statements that bring the rows of the work table into this one."""
         if not self._exists(self.name):
-            return [self._dialect().renameTable(self._identifier(work), self._identifier(self.name))]
+            old, new = self._identifier(work), self._identifier(self.name)
+            return [self._dialect().renameTable(old, new)]
         columns = ", ".join(map(self._quoted, self._stored_names().values()))
         insert = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work}"
         return [insert] if keep_stored else [f"DELETE FROM {self.name}", insert]
@@ -155,7 +159,8 @@ class DatabaseTable:
     def _exists(self, table: str) -> bool:
         with self._connection() as connection:
             name = _catalog_name(connection, table)
-            return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
+            found = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
+            return found.next()
 
     def _identifier(self, table: str) -> Any:
         identifiers = getattr(self.spark._jvm, "org.apache.spark.sql.connector.catalog.Identifier")

@@ -23,7 +23,7 @@ LARGEST_UNSPLIT_FILE = 32 * 2**20
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-# Finding where a field ends tolerates broken quoting; the record is judged afterwards.
+# Finding where a field ends tolerates broken quoting; the record is checked afterwards.
 _ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_UNQUOTED}'
 _SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"){_UNQUOTED})'
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
@@ -44,7 +44,7 @@ def decode_deliveries(inbox: Inbox, files: DataFrame) -> DataFrame:
     large = [file.file_name for file in files.where(is_large).select("file_name").collect()]
     if large:
         records = records.unionByName(split_records(inbox.read_lines(files.sparkSession, large)))
-    return _judge(records)
+    return _checked(records)
 
 
 def delivery_verdicts(decoded: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _records(files: DataFrame) -> DataFrame:
     return numbered.withColumn("digest", F.when(F.col("record_no") == 0, F.col("digest")))
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _checked(records: DataFrame) -> DataFrame:
     fields = F.col("fields")
     text = {name: _unquoted(F.get(fields, place)) for place, name in enumerate(EXPORT_HEADINGS)}
     parsed = {

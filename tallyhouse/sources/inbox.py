@@ -12,9 +12,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.schemas import BINARY_FILES
 from tallyhouse.session import ship_with_tasks, small_table
-from tallyhouse.sources.folders import Folder
 
 ship_with_tasks(__name__)
 
@@ -29,7 +29,8 @@ _BYTES_PER_OPENING = 32 * 2**10
 class Inbox:
     """The files directly inside ``path``, except uploads in progress (``_name`` and ``.name``).
 
-    ``escaped_names`` says that the names are percent-encoded, as :func:`unpack_archive` leaves them.
+    ``escaped_names`` says that the names are percent-encoded, as :func:`unpack_archive` leaves
+    them.
     """
 
     path: str
@@ -72,7 +73,7 @@ class Inbox:
         return self._named(reader.load(self.path))
 
     def empty_files(self, spark: SparkSession) -> DataFrame:
-        """The files of length zero, which Spark's readers pass over although they need a verdict."""
+        """The files of length zero, which Spark's readers pass over but which need a verdict."""
         return self._empty_files(spark, self._totals(spark)[0])
 
     def _empty_files(self, spark: SparkSession, other_files: int) -> DataFrame:

@@ -1,16 +1,16 @@
 """The records of CSV files that are too large for one task.
 
 Spark splits a text file at line ends, but a line end may lie inside a quoted field. With quotes
-doubled, only a line that holds an odd number of them opens or closes such a field. So counting those
-lines, first per block and then within each block, tells every line whether it is a record by itself
-or which longer record it belongs to.
+doubled, only a line that holds an odd number of them opens or closes such a field. So counting
+those lines, first per block and then within each block, tells every line whether it is a record by
+itself or which longer record it belongs to.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.scratch import materialize
 
 # A quote that is still open after this many lines was never meant to open a field.
 LONGEST_RECORD = 100_000
@@ -22,8 +22,8 @@ _SPAN = ["file_name", "span"]
 def split_records(lines: DataFrame) -> DataFrame:
     """Rows of ``file_name``, ``digest``, ``record_no`` and ``record``, from ``Inbox.read_lines``.
 
-    Records are numbered by the line on which they start, with 0 for the first of a file, which alone
-    carries the digest. A record whose quote does not close is passed on unfinished.
+    Records are numbered by the line on which they start, with 0 for the first of a file, which
+    alone carries the digest. A record whose quote does not close is passed on unfinished.
     """
     line = F.col("line")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
@@ -69,7 +69,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
         }
     )
     header_line = F.coalesce(F.min(F.col("first_text") + F.col("shift")).over(in_file), F.lit(0))
-    offsets = offsets.select(*_BLOCK, "earlier_flips", (F.col("shift") - header_line).alias("shift"))
+    offsets = offsets.withColumn("shift", F.col("shift") - header_line).drop("flips")
     in_block = Window.partitionBy(*_BLOCK).orderBy("place")
     return lines.join(offsets, _BLOCK).select(
         "file_name",
@@ -82,7 +82,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _joined(parts: DataFrame) -> DataFrame:
-    """Put the lines of each longer record together. Of an endless one, only the first line is kept."""
+    """Put the lines of each longer record together. An endless one keeps only its first line."""
     parts = parts.withColumn("span", F.shiftright("flips_before", 1))
     spans = parts.groupBy(*_SPAN).agg(F.count("*").alias("lines"))
     endless = spans.where(F.col("lines") > LONGEST_RECORD)
@@ -96,7 +96,7 @@ def _joined(parts: DataFrame) -> DataFrame:
 
 
 def _digest() -> Column:
-    """A 120-bit fingerprint of a file's length and numbered lines, which tasks can add up in any order."""
+    """A 120-bit fingerprint of a file's length and numbered lines, combined in any order."""
     hashed = F.sha2(F.concat_ws(":", "length", "line_no", "line"), 256)
     halves = [F.conv(F.substring(hashed, start, 15), 16, 10).cast("long") for start in (1, 16)]
     return F.concat_ws(":", *map(F.bit_xor, halves))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.folders import Folder
 
 _DIALECT = {
     "header": True,

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.folders import Folder, unique_name
 from tallyhouse.session import run_together, small_table
-from tallyhouse.sources.folders import Folder, unique_name
 
 _LOAD_PREFIX = "load="
 _REWRITTEN_MARK = "_rewritten"

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
+from tallyhouse.folders import Folder
+from tallyhouse.schemas import Star
 from tallyhouse.sources.database import Database, DatabaseTable
-from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.tables import ParquetTable, Table
 
 # In loading order: a fact is written only after the members it names.
@@ -22,31 +23,25 @@ STAR_TABLES = {
 }
 _ALL_TABLES = STAR_TABLES | {"rejected_customers": schemas.REJECTED_CUSTOMERS}
 
-
-class Star(NamedTuple):
-    """The rows of the five tables at one moment."""
-
-    countries: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    times: DataFrame
-    facts: DataFrame
+Stored = TypeVar("Stored", bound=Table)
 
 
 @dataclass(frozen=True)
-class Warehouse:
+class Warehouse(Generic[Stored]):
     """The five tables of the star schema, and the log of the customer rows that loads refused."""
 
     spark: SparkSession
-    countries: Table
-    customers: Table
-    products: Table
-    times: Table
-    facts: Table
-    rejected_customers: Table
+    countries: Stored
+    customers: Stored
+    products: Stored
+    times: Stored
+    facts: Stored
+    rejected_customers: Stored
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, copy_of: str | None = None) -> Warehouse:
+    def at(
+        cls, spark: SparkSession, root: str, copy_of: str | None = None
+    ) -> Warehouse[ParquetTable]:
         """The tables ``<root>/<name>.parquet``, which need not exist yet.
 
         With ``copy_of``, the warehouse starts as a copy of the one in that folder. The copy shares
@@ -61,25 +56,24 @@ class Warehouse:
         return cls(spark, *tables)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+    def open(cls, spark: SparkSession, root: str) -> Warehouse[ParquetTable]:
         """An existing Parquet warehouse. A mistyped folder is an error, not an empty report."""
         if not Folder(spark, root).exists():
             raise FileNotFoundError(f"no warehouse at {root}")
         return cls.at(spark, root)
 
     @classmethod
-    def in_database(cls, spark: SparkSession, database: Database) -> Warehouse:
+    def in_database(cls, spark: SparkSession, database: Database) -> Warehouse[DatabaseTable]:
         """The tables of the same names in a database, which need not exist yet."""
         # Facts are read in ranges of time, because one customer may own a large share of them.
+        split_by = {"sales_fact": "time_id"}
         tables = [
-            DatabaseTable(
-                spark, database, name, schema, "time_id" if name == "sales_fact" else schema.names[0]
-            )
+            DatabaseTable(spark, database, name, schema, split_by.get(name, schema.names[0]))
             for name, schema in _ALL_TABLES.items()
         ]
         return cls(spark, *tables)
 
-    def tables(self) -> dict[str, Table]:
+    def tables(self) -> dict[str, Stored]:
         """The five tables by name, dimensions first."""
         tables = self.countries, self.customers, self.products, self.times, self.facts
         return dict(zip(STAR_TABLES, tables))
@@ -90,7 +84,11 @@ class Warehouse:
             table.create()
 
     def read(self) -> Star:
-        """The current rows. Facts are listed first, so a running load cannot leave them dangling."""
+        """The current rows.
+
+        Parquet tables stay as they are now, and the facts are listed first, so that a running load
+        cannot leave any of them dangling. Database tables are queried whenever they are used.
+        """
         facts = self.facts.read()
         dimensions = self.countries, self.customers, self.products, self.times
         return Star(*[table.read() for table in dimensions], facts)

@@ -46,10 +46,11 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     cells = files.select("file_name", "content").mapInArrow(_decode_batches, _CELLS)
     quantity = F.col("quantity_number")
+    counted_date = _day_count_text(F.col("invoice_date_number"))
     typed = cells.withColumns(
         {
             "quantity": F.when(quantity == F.rint(quantity), truncated(quantity)),
-            "invoice_date": F.coalesce(_day_count_text(F.col("invoice_date_number")), "invoice_date"),
+            "invoice_date": F.coalesce(counted_date, "invoice_date"),
             "unit_price": finite(F.col("unit_price_number")),
             "customer_id": finite(F.col("customer_id_number")),
         }
@@ -109,7 +110,9 @@ def _decode_file(file_name: str, content: bytes) -> list[dict]:
             if sheet_row == 1:
                 positions = {heading: column for column, heading in reversed(cells.items())}
                 continue
-            values = {name: cells.get(positions.get(head)) for name, head in EXPORT_HEADINGS.items()}
+            values = {
+                name: cells.get(positions.get(heading)) for name, heading in EXPORT_HEADINGS.items()
+            }
             if any(value is not None for value in values.values()):
                 lines.append(file | {"sheet_row": sheet_row} | _split_by_kind(values))
     except DAMAGE:

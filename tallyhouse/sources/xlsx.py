@@ -26,7 +26,7 @@ DAMAGE = (
     ValueError,
 )
 
-# Spreadsheets write control characters, and the underscore that would start such a code, as _xHHHH_.
+# Control characters, and an underscore that would start such a code, are written as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 

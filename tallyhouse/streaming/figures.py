@@ -15,7 +15,7 @@ from tallyhouse.operators.metrics import TOP_PLACES, revenue, with_sales_month
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.operators.sales import select_sales
 from tallyhouse.schemas import DATE, INT, LONG, MONEY_SUM, TEXT, schema_of
-from tallyhouse.sources.scratch import staged
+from tallyhouse.scratch import staged
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import Batch, StreamRun
@@ -54,7 +54,9 @@ def track_country_kpis(lines: DataFrame, run: StreamRun, output: ParquetTable) -
 
     def entry(figure: str, member: Column, amount: Column) -> Column:
         return F.struct(
-            F.lit(figure).alias("figure"), member.cast("string").alias("member"), amount.alias("amount")
+            F.lit(figure).alias("figure"),
+            member.cast("string").alias("member"),
+            amount.alias("amount"),
         )
 
     entries = F.array(

@@ -16,9 +16,9 @@ from tallyhouse.operators.dimensions import ProductMatch, loadable_lines
 from tallyhouse.operators.facts import resolved_facts
 from tallyhouse.plans.load import ids_in_use, load_dimensions
 from tallyhouse.schemas import DOUBLE, LINE_KEY, LONG, RAW_COLUMNS, TEXT, TYPED_COLUMNS, schema_of
+from tallyhouse.scratch import checkpoint, staged
 from tallyhouse.session import run_together
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.scratch import checkpoint, staged
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import decode_workbooks, unusable_workbooks, workbook_lines
@@ -32,7 +32,7 @@ QUARANTINED_LINES = schema_of(row_id=LONG, **RAW_COLUMNS, reason=TEXT)
 def watch_workbooks(
     inbox: Inbox, run: StreamRun, lines: ParquetTable, quarantine: ParquetTable
 ) -> StreamingQuery:
-    """Append the lines of each new spreadsheet to ``lines``, and list unusable files in ``quarantine``."""
+    """Append each new spreadsheet to ``lines``, or list it in ``quarantine`` if it is unusable."""
     spark = lines.spark
 
     def set_aside(decoded: DataFrame, load_id: str) -> None:
@@ -64,7 +64,8 @@ def validate_lines(
     reason = F.col("reason")
 
     def store(batch: Batch) -> None:
-        good = typed_lines(batch.rows.where(reason.isNull())).withColumn("total_price", line_total())
+        typed = typed_lines(batch.rows.where(reason.isNull()))
+        good = typed.withColumn("total_price", line_total())
         run_together(
             accepted.spark,
             lambda: accepted.append(good, batch.load_id),

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.folders import Folder
+from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.inbox import Inbox, unpack_archive
-from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.streaming.runner import StreamRun, watch_parquet
 
 BATCHES = 3
@@ -40,7 +40,7 @@ def replay_table(
 def replay_files(
     files: DataFrame, start: Callable[[Inbox, StreamRun], StreamingQuery], batches: int = BATCHES
 ) -> None:
-    """Like :func:`replay_table` for a table of ``file_name`` and ``content``, delivered as files."""
+    """Like :func:`replay_table` for a table of ``file_name`` and ``content``, sent as files."""
     work = scratch_path(files.sparkSession, "replay")
     run = StreamRun(f"{work}/progress")
     batch = F.pmod(F.xxhash64("file_name"), batches)

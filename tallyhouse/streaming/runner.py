@@ -23,7 +23,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Batch(NamedTuple):
-    """The output of one step of a stream. After a failure it comes again, with the same ``load_id``."""
+    """The output of one step of a stream. After a failure it comes again with the same id."""
 
     rows: DataFrame
     number: int
@@ -59,7 +59,11 @@ class StreamRun:
             return writer.start(checkpointLocation=self.checkpoint)
 
     def start_stateful(
-        self, stream: DataFrame, mode: str, table: ParquetTable, store: Callable[[DataFrame, str], object]
+        self,
+        stream: DataFrame,
+        mode: str,
+        table: ParquetTable,
+        store: Callable[[DataFrame, str], object],
     ) -> StreamingQuery:
         """Start a stream with state. ``store`` writes a batch to ``table`` under a load id."""
 
@@ -82,7 +86,7 @@ def watch_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a block. A stream copies them at start."""
+    """For a block, apply the settings that the session leaves open. A new stream copies them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:

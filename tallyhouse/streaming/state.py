@@ -20,11 +20,11 @@ def batch_time() -> Column:
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str], **aggregates: Column) -> DataFrame:
-    """For update mode: each key once, in the batch that first brings it, with its ``aggregates`` there.
+    """For update mode: each key once, with its ``aggregates`` in the batch that first brings it.
 
-    ``dropDuplicates`` would pick an arbitrary row of the batch, and would send all rows of a hot key
-    to one task. An aggregation does neither. It reports a key whenever a batch touches it, and the
-    key is new if that batch is also its earliest.
+    ``dropDuplicates`` would pick an arbitrary row of the batch, and would send all rows of a hot
+    key to one task. An aggregation does neither. It reports a key whenever a batch touches it, and
+    the key is new if that batch is also its earliest.
     """
     keys = (
         stream.withColumn("_batch", batch_time())
@@ -40,7 +40,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], **aggregates: Column)
 def log_batch(
     table: ParquetTable, rows: DataFrame, batch: Batch, condense: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Add the rows of a batch to a table once, and every so often ``condense`` all that it holds."""
+    """Add the rows of a batch to a table once, and every so often ``condense`` all it holds."""
     if (batch.number + 1) % BATCHES_PER_COMPACTION:
         table.append(rows, batch.load_id)
     else:

@@ -15,7 +15,8 @@ from tests.compare import run_sql
 def customer_frame(data_dir: str) -> pd.DataFrame:
     """All features and model inputs by customer id, in the order of the seeded shuffle."""
     sql = f"""
-        SELECT f.* REPLACE (f.total_price::DOUBLE AS total_price), fractional_year, month_sin, month_cos
+        SELECT f.* REPLACE (f.total_price::DOUBLE AS total_price),
+               fractional_year, month_sin, month_cos
         FROM ({mining_sql.CUSTOMER_FEATURES}) f
         JOIN ({mining_sql.SPEND_MODEL_INPUTS}) USING (customer_id)
     """

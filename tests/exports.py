@@ -52,7 +52,8 @@ def workbook(rows: Sequence[Sequence], shared_text: bool = True, sheet_tail: str
         for number, row in enumerate(content, start=1):
             cells = (cell(value, f"{letter}{number}") for letter, value in zip("ABCDEFGHIJ", row))
             lines.append(f'<row r="{number}">{"".join(cells)}</row>' if row else "")
-        return f'<worksheet xmlns="{_MAIN}"><sheetData>{"".join(lines)}{tail}</sheetData></worksheet>'
+        body = "".join(lines) + tail
+        return f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
     def links(*targets: tuple[str, str]) -> str:
         items = "".join(

@@ -10,15 +10,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(owner: type, method: str, path_part: str, after: bool = False) -> Iterator[None]:
-    """Fail before, or ``after``, a method runs on a table or folder whose path holds ``path_part``."""
+def stopping_at(owner: type, method: str, path_part: str) -> Iterator[None]:
+    """Fail when a method is called on a table or folder whose path holds ``path_part``."""
     original = getattr(owner, method)
 
     def guarded(self, *arguments):
         if path_part not in getattr(self, "folder", self).path:
             return original(self, *arguments)
-        if after:
-            original(self, *arguments)
         raise Stopped(f"stopped at {method}")
 
     with patch.object(owner, method, guarded):

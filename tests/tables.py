@@ -149,7 +149,9 @@ def _awkward_warehouse(draw: random.Random) -> dict[str, list[tuple]]:
     corrected = [(*fact[:5], 9, fact[6]) for fact in facts[10:20]]
     return {
         "country_dimension": list(enumerate(_COUNTRIES[:5], start=1)),
-        "customer_dimension": [(each, draw.choice([1, 1, 1, 2, 2, 3, None, 7])) for each in buyers[1:]],
+        "customer_dimension": [
+            (buyer, draw.choice([1, 1, 1, 2, 2, 3, None, 7])) for buyer in buyers[1:]
+        ],
         "product_dimension": products,
         "time_dimension": times,
         "sales_fact": facts + fanned_out + corrected + facts[15:40] + [facts[50]] * 240,
@@ -160,6 +162,7 @@ def _awkward_raw_lines(draw: random.Random) -> list[tuple]:
     def mostly(usual: list, odd: list):
         return draw.choice(usual if draw.random() < 0.8 else odd)
 
+    good_dates = [str(SKIPPED_HOUR), *(f"2024-12-{day} 09:00:00" for day in range(25, 32))]
     odd_numbers = [None, math.nan, math.inf, -math.inf]
     lines = [
         (
@@ -167,7 +170,7 @@ def _awkward_raw_lines(draw: random.Random) -> list[tuple]:
             mostly(_CODES, ["", " 716"]),
             mostly(_DESCRIPTIONS[:-1], [None, "", _DESCRIPTIONS[-1]]),
             mostly([1, 2, 3, 10, 12], [None, 0, -1, 20, 100, 10**6, 2**55]),
-            mostly([str(SKIPPED_HOUR), *(f"2024-12-{day} 09:00:00" for day in range(25, 32))], _DATE_TEXTS),
+            mostly(good_dates, _DATE_TEXTS),
             mostly(_PRICES, [*odd_numbers, 0.0, -2.5, 9000.0]),
             mostly([9.0, 9.9, 10.0, -5.5, 2.0**62], [*odd_numbers, 2.0**63, 1e30, 0.4]),
             mostly(_COUNTRIES, [""]),
@@ -201,7 +204,8 @@ def _awkward_staged_lines(draw: random.Random, warehouse: dict[str, list[tuple]]
         customer, country, time, invoice, product_id, quantity, _ = fact
         if country in countries and time in times and product_id in products:
             code, name, price = products[product_id]
-            lines.append((invoice, code, name, quantity, times[time], price, customer, countries[country]))
+            moment, market = times[time], countries[country]
+            lines.append((invoice, code, name, quantity, moment, price, customer, market))
             if place > 60:
                 booked = Decimal(round(quantity * price * 100)) / 100
                 warehouse["sales_fact"][place] = (*fact[:6], booked)

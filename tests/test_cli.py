@@ -32,7 +32,8 @@ def test_from_raw_export_to_reports(spark, run, sample_dir, tmp_path):
     assert "sales_fact" in run(f"load {tmp_path}/cleaned {warehouse}")
     assert "inserted" not in run(f"load {tmp_path}/cleaned {warehouse} --mode upsert")
     assert "Avelmark" in run(f"build {export} {tmp_path}/direct --as-of 2025-01-01")
-    through_csv, direct = (Warehouse.open(spark, root) for root in (warehouse, f"{tmp_path}/direct"))
+    through_csv = Warehouse.open(spark, warehouse)
+    direct = Warehouse.open(spark, f"{tmp_path}/direct")
     assert [*map(rows_of, through_csv.read())] == [*map(rows_of, direct.read())]
 
     run(f"nightly {export} {warehouse} {tmp_path}/monthly --as-of 2025-01-01")

@@ -109,7 +109,8 @@ def assert_frequent(reported: list[tuple], counts: Counter) -> None:
 
 def test_frequent_products_are_all_found(spark, any_dir):
     sold = run_sql(dashboard_sql.SALES_DETAIL, any_dir)["product_description"].drop_null()
-    assert_frequent(rows_of(dashboard.approx_top_products(spark, any_dir)), Counter(sold.to_pylist()))
+    reported = rows_of(dashboard.approx_top_products(spark, any_dir))
+    assert_frequent(reported, Counter(sold.to_pylist()))
 
 
 def test_frequent_products_are_found_in_a_range_far_larger_than_the_sketch(spark):

@@ -42,7 +42,8 @@ def parse(content: str) -> list[tuple] | None:
         ]
     except (csv.Error, ValueError):
         return None
-    return lines if tuple(header) == HEADER and all(math.isfinite(line[5]) for line in lines) else None
+    is_sound = tuple(header) == HEADER and all(math.isfinite(line[5]) for line in lines)
+    return lines if is_sound else None
 
 
 @pytest.fixture
@@ -136,7 +137,8 @@ def test_a_record_may_span_many_blocks(spark, inbox, tmp_path, split_files):
     lines = [(*LINE[:2], f'{n}\r\n\n"x",' * n, *LINE[3:]) for n in (1, 2000, 3)]
     folder = inbox(**{"a [1]+*.csv": "\r\n" * 2000 + delivery(lines, "\r\n")})
     read = take_in_deliveries(spark, folder, str(tmp_path / "refused")).lines
-    assert [(row[0], *row[2:]) for row in rows_of(read)] == [("a [1]+*.csv", *each) for each in lines]
+    assert [row[2:] for row in rows_of(read)] == lines
+    assert set(rows_of(read, "file_name")) == {("a [1]+*.csv",)}
 
 
 def test_a_runaway_quote_refuses_a_large_file(spark, inbox, tmp_path, split_files, monkeypatch):

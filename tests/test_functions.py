@@ -30,7 +30,7 @@ def evaluate(spark):
 def test_clean_text_examples(evaluate):
     cases = {
         "TWO-TONE 70'S 30cm": "Two-Tone 70'S 30Cm",
-        "\t\xa0 tea  light\n　": "Tea  Light",
+        "\t\xa0 tea  light\n\u3000": "Tea  Light",
         "éCRU山猫x ЛИСА": "Écru山猫X Лиса",
         "ßeta STRAßE ﬁne ǆEM": "Sseta Straße Fine ǅem",
         "ΟΔΟΣ ΣΑΣ-Α": "Οδος Σας-Α",
@@ -116,7 +116,8 @@ def test_weeks_agree_with_python_around_new_year(evaluate):
 def test_whole_days_ignore_midnights_and_clock_changes(evaluate):
     start = dates.clock_time(tables.SKIPPED_HOUR)
     ends = [tables.SKIPPED_HOUR + timedelta(hours=hours) for hours in (0, 23.99, 24, 71, 24_000)]
-    assert evaluate(lambda end: dates.whole_days(start, end), ends, CLOCK_TIME) == [0, 0, 1, 2, 1000]
+    days = evaluate(lambda end: dates.whole_days(start, end), ends, CLOCK_TIME)
+    assert days == [0, 0, 1, 2, 1000]
 
 
 def test_june_and_december_lie_exactly_on_the_axis(evaluate):

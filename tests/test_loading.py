@@ -95,7 +95,9 @@ def test_new_members_never_take_the_ids_of_orphaned_facts(spark, awkward_dir):
     assert rows_of(spelt_out(before.facts, copy.read())) == rows_of(spelt_out(before.facts, before))
 
 
-def test_facts_are_refused_until_all_their_members_are_loaded(spark, parquet):
+@pytest.mark.parametrize("earlier", [[], [{"customer_id": 2, "stock_code": "B"}]])
+def test_facts_are_refused_until_all_their_members_are_loaded(spark, parquet, earlier):
+    load.load_batch(tables.staged(spark, *earlier), parquet)
     lines = loadable_lines(tables.staged(spark, {}))
     with pytest.raises(UnresolvedIds):
         load.load_facts(lines, parquet, load.MERGE)
@@ -104,13 +106,13 @@ def test_facts_are_refused_until_all_their_members_are_loaded(spark, parquet):
     load.load_times(lines, parquet)
     with pytest.raises((PySparkException, Py4JJavaError), match="product_id of a new fact"):
         load.load_facts(lines, parquet, load.MERGE)
-    assert parquet.facts.read().isEmpty()
+    assert parquet.facts.read().count() == len(earlier)
 
 
-def test_a_batch_too_large_to_broadcast_is_compared_with_all_facts(spark, parquet):
+def test_a_batch_too_large_to_broadcast_is_compared_with_all_facts(spark, parquet, configure):
     load.load_batch(tables.staged(spark, TWO_PRICES[0]), parquet)
-    with patch("tallyhouse.operators.facts.BROADCAST_TIMES", 1):
-        assert load.load_batch(tables.staged(spark, *TWO_PRICES), parquet)[-1].inserted == 1
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1})
+    assert load.load_batch(tables.staged(spark, *TWO_PRICES), parquet)[-1].inserted == 1
 
 
 def test_a_second_nightly_run_changes_nothing(spark, awkward_dir, tmp_path):

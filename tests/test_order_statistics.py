@@ -45,7 +45,7 @@ def test_values_on_a_fence_are_kept(spark):
 
 def test_numbers_follow_the_order_across_many_ranges(spark, configure):
     configure(SMALL_PARTITIONS)
-    rows = spark.range(5_000, numPartitions=5).select(F.md5(F.col("id").cast("string")).alias("key"))
+    rows = spark.range(5_000, numPartitions=5).selectExpr("md5(string(id)) AS key")
     numbered, size = number_rows(rows, ["key"], "n")
     assert size == 5_000
     assert rows_of(numbered) == [(n, key) for n, (key,) in enumerate(rows_of(rows), start=1)]

@@ -1,4 +1,4 @@
-"""Each query that plain SQL can state gives DuckDB's answer, on realistic, awkward and empty tables."""
+"""Each query that SQL can state gives DuckDB's answer, on realistic, awkward and empty tables."""
 
 import pytest
 

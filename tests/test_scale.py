@@ -1,4 +1,4 @@
-"""What has to hold on a large cluster: even joins, pruned scans, and results that survive retries."""
+"""What has to hold on a large cluster: even joins, pruned scans and safe retries."""
 
 import re
 import subprocess
@@ -47,7 +47,8 @@ def test_salting_does_not_change_a_join(skewed, configure, how):
 
 
 def test_a_hot_key_is_spread_without_help_from_adaptive_execution(skewed, configure):
-    configure(LARGE_TABLES | {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    configure(LARGE_TABLES)
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
     per_task = lookup(*skewed, ["code"], "left").groupBy(F.spark_partition_id()).count()
     assert max(rows_of(per_task, "count")) < (6_000,)
 
@@ -87,5 +88,6 @@ def test_the_filter_options_join_the_star_once(spark, sample_dir):
 
 def test_a_load_survives_tasks_that_fail_halfway(awkward_dir):
     command = [sys.executable, "-m", "tests.flaky_load", awkward_dir]
-    finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, timeout=600)
+    root = Path(__file__).parents[1]
+    finished = subprocess.run(command, cwd=root, capture_output=True, timeout=600)
     assert finished.returncode == 0, finished.stderr.decode()[-2000:]

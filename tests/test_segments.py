@@ -11,7 +11,7 @@ from tallyhouse.operators.scaling import Scaler
 from tallyhouse.operators.segments import SPEND_AND_COUNT, SPEND_FREQUENCY_RECENCY
 from tallyhouse.plans.mining import load_segment_model, mine
 from tallyhouse.queries import mining
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.warehouse import Warehouse
 from tests import tables
 from tests.compare import assert_same_rows, rows_of
@@ -163,7 +163,8 @@ def test_newcomers_join_the_nearest_saved_centre(spark, data_dir):
     expected = []
     for customer, lines in cents.items():
         (segment,) = nearest(np.array([[sum(lines) / 100, len(lines)]]) / scale, centres / scale)
-        expected.append((customer, Decimal(sum(lines)) / 100, len(lines), segment, *centres[segment]))
+        spent = Decimal(sum(lines)) / 100
+        expected.append((customer, spent, len(lines), segment, *centres[segment]))
     assert expected
     assert_same_rows(rows_of(mining.assign_new_customers(spark, data_dir)), expected)
 

@@ -39,7 +39,8 @@ def quality(model: np.ndarray, tested: pd.DataFrame) -> tuple[float, float]:
 
 
 def year_ahead(customers: pd.DataFrame, model: np.ndarray) -> pd.DataFrame:
-    ends = pd.date_range(date(customers.year.max(), customers.month.max(), 1), periods=12, freq="ME")
+    first_month = date(customers.year.max(), customers.month.max(), 1)
+    ends = pd.date_range(first_month, periods=12, freq="ME")
     months = pd.DataFrame({"year": ends.year, "month": ends.month}, index=ends.date)
     inputs = months.assign(
         **customers[BEHAVIOUR].mean(),
@@ -91,7 +92,8 @@ def test_cross_validation(spark, data_dir):
         (fold, len(tested), *quality(fit(customers[folds != fold]), tested))
         for fold, tested in customers.groupby(folds)
     ]
-    assert_same_rows(rows_of(mining.cross_validate_sales_model(spark, data_dir)), expected, TOLERANCE)
+    measured = rows_of(mining.cross_validate_sales_model(spark, data_dir))
+    assert_same_rows(measured, expected, TOLERANCE)
 
 
 def test_forecast_per_country(spark, data_dir):

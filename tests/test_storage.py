@@ -8,9 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.schemas import LONG, STAGED_LINES, schema_of
-from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import scratch_path, shared_folder, staged
+from tallyhouse.scratch import scratch_path, shared_folder, staged
 from tallyhouse.sources.staging_csv import read_staging_csv, write_staging_csv
 from tallyhouse.sources.tables import ParquetTable, publish_together
 from tallyhouse.sources.warehouse import Warehouse
@@ -101,7 +101,7 @@ def test_opening_a_missing_warehouse_fails(spark, tmp_path):
 
 
 def test_csv_keeps_awkward_text_and_only_the_last_output(spark, tmp_path):
-    texts = ["a\r\nb", "\r", " x ", "\\", '\\"', '"', '""', "#a", "\x00", "null", "\\N", "﻿a"]
+    texts = ["a\r\nb", "\r", " x ", "\\", '\\"', '"', '""', "#a", "\x00", "null", "\\N", "\ufeffa"]
     lines = tables.staged(
         spark, *[{"invoice_no": text, "country": text, "unit_price": 0.1 + 0.2} for text in texts]
     )

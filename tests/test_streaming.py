@@ -66,11 +66,13 @@ def test_each_workbook_is_taken_or_set_aside_once(spark, awkward_dir, tmp_path):
     replay_files(inputs.workbook_files(spark, awkward_dir), delivering_twice(job), batches=2)
     places = rows_of(lines.read(), "file_name", "sheet_row")
     assert len(set(places)) == len(places) == len(tables.read(awkward_dir, "invoice_lines"))
-    assert rows_of(quarantine.read(), "file_name") == [("cut.xlsx",), ("empty.xlsx",), ("narrow.xlsx",)]
+    set_aside = rows_of(quarantine.read(), "file_name")
+    assert set_aside == [("cut.xlsx",), ("empty.xlsx",), ("narrow.xlsx",)]
 
 
 def test_a_running_stream_corrects_a_past_day(spark, tmp_path):
-    arrivals, days = tmp_path / "lines", ParquetTable(spark, f"{tmp_path}/days", figures.DAILY_SALES)
+    days = ParquetTable(spark, f"{tmp_path}/days", figures.DAILY_SALES)
+    arrivals = tmp_path / "lines"
     arrivals.mkdir()
     old, new = tables.NOON.replace(year=2012), tables.NOON
     run = StreamRun(str(tmp_path / "progress"), interval="100 milliseconds")

@@ -1,4 +1,4 @@
-"""Reading spreadsheets: exact round trips through files that the tests write, some damaged on purpose."""
+"""Reading spreadsheets back from files that the tests write, some of them damaged on purpose."""
 
 import math
 from collections import defaultdict
@@ -38,7 +38,8 @@ def test_every_value_survives(take_in, awkward_dir, shared_text):
         return None if unusable else value
 
     intake = take_in(a=workbook([HEADER, *lines], shared_text))
-    assert rows_of(intake.lines) == [("a", n, *map(as_read, line)) for n, line in enumerate(lines, 2)]
+    expected = [("a", row, *map(as_read, line)) for row, line in enumerate(lines, start=2)]
+    assert rows_of(intake.lines) == expected
 
 
 def test_cells_take_the_type_of_their_column(take_in):
