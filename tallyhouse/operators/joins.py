@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.schemas import TEXT
 
 # At most this many keys are salted. Any other key then holds under a thousandth of the rows.
@@ -63,8 +64,6 @@ def _join(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str) ->
 def _pieces_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """By the digest of each key that needs it, how many pieces make it a quarter partition each."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = F.lit(_HOT_KEYS), F.lit(_TRACKED_KEYS)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*key), *sizes)
-    frequent, total = rows.agg(sketch, F.count("*")).first()
-    pieces = {digest: math.ceil(4 * partitions * count / total) for digest, count in frequent}
+    frequent = frequent_values(rows, F.xxhash64(*key), _HOT_KEYS, _TRACKED_KEYS).collect()
+    pieces = {digest: math.ceil(4 * partitions * seen / total) for digest, seen, total in frequent}
     return {digest: count for digest, count in pieces.items() if count > 1}

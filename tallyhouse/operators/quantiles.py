@@ -31,32 +31,36 @@ class Fences:
     """The quartiles of a column and the range of its ordinary values; all None without rows."""
 
     column: str
-    row_count: int
     q1: float | None = None
     q3: float | None = None
     lower: float | None = None
     upper: float | None = None
+    row_count: int | None = None
 
     @classmethod
     def around(
-        cls, column: str, row_count: int, quartiles: Sequence[float], width: float
+        cls, column: str, quartiles: Sequence[float], width: float, row_count: int | None = None
     ) -> Fences:
         """Fences at ``width`` interquartile ranges below the first and above the third quartile."""
-        if not row_count:
-            return cls(column, 0)
+        if not quartiles:
+            return cls(column, row_count=row_count)
         q1, q3 = quartiles
-        return cls(column, row_count, q1, q3, q1 - width * (q3 - q1), q3 + width * (q3 - q1))
+        return cls(column, q1, q3, q1 - width * (q3 - q1), q3 + width * (q3 - q1), row_count)
+
+    def figures(self) -> dict[str, float | None]:
+        """The four numbers under the names they have in reports."""
+        return {"q1": self.q1, "q3": self.q3, "lower_fence": self.lower, "upper_fence": self.upper}
 
     def contains(self) -> Column:
         """Whether the column's value lies within the fences or on one of them."""
-        if not self.row_count:
+        if self.lower is None:
             return F.lit(False)
         return F.col(self.column).between(self.lower, self.upper)
 
 
 def fence_table(spark: SparkSession, fences: Iterable[Fences]) -> DataFrame:
     """One row for each column's fences."""
-    rows = [(f.column, f.row_count, f.q1, f.q3, f.lower, f.upper) for f in fences]
+    rows = [(each.column, each.row_count, *each.figures().values()) for each in fences]
     return small_table(spark, rows, _FENCES)
 
 
@@ -71,7 +75,7 @@ def sequential_fences(
     with cached(rows.groupBy(*columns).agg(F.count("*").alias("weight"))) as counts:
         for column in columns:
             row_count, quartiles = exact_quantiles(counts, column, "weight", (0.25, 0.75))
-            fences.append(Fences.around(column, row_count, quartiles, width))
+            fences.append(Fences.around(column, quartiles, width, row_count))
             counts = counts.where(fences[-1].contains())
     return fences
 
@@ -89,18 +93,18 @@ def estimated_fences(
     rows: DataFrame, columns: Sequence[str], width: float = FENCE_WIDTH, rank_error: float = 1e-4
 ) -> DataFrame:
     """Fences from quantile sketches, each column on its own, and its exact ``outliers``."""
-    accuracy = math.ceil(1 / rank_error)
-    sketches = [
+    estimates = rows.approxQuantile(list(columns), [0.25, 0.75], rank_error)
+    fences = [Fences.around(name, found, width) for name, found in zip(columns, estimates)]
+    tallies = [
         F.struct(
-            F.count(name), F.percentile_approx(F.col(name).cast("double"), [0.25, 0.75], accuracy)
+            F.lit(each.column).alias("column_name"),
+            F.count(each.column).alias("row_count"),
+            *[F.lit(value).cast(DOUBLE).alias(name) for name, value in each.figures().items()],
+            F.count_if(~each.contains()).alias("outliers"),
         )
-        for name in columns
+        for each in fences
     ]
-    estimates = rows.agg(*sketches).first()
-    fences = [Fences.around(name, *found, width) for name, found in zip(columns, estimates)]
-    outliers = rows.agg(*[F.count_if(~each.contains()).alias(each.column) for each in fences])
-    per_column = outliers.unpivot([], list(columns), "column_name", "outliers")
-    return fence_table(rows.sparkSession, fences).join(per_column, "column_name")
+    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
 def exact_quantiles(

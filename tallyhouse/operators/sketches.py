@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_or_zero
+from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.operators.metrics import with_all_rows, with_sales_month
 from tallyhouse.schemas import MONEY_SUM
 
@@ -48,16 +49,10 @@ def _merged_estimate(sketches: str) -> Column:
 def frequent_products(sales: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """Every description on more than ``share`` of the sales, and none on under ``share - error``.
 
-    A frequent-items sketch with room for m items miscounts by at most 3.5 / m of the rows. It is
-    sized for half the allowed error, and the cut is made halfway between the two limits.
+    The sketch is sized for half the allowed error, and the cut is made halfway between the limits.
     """
-    tracked, reported = math.ceil(7 / error), math.ceil(1 / (share - error))
-    sketch = F.call_function(
-        "approx_top_k", F.col("product_description"), F.lit(reported), F.lit(tracked)
-    )
-    return (
-        sales.dropna(subset="product_description")
-        .agg(sketch.alias("items"), F.count("*").alias("total_lines"))
-        .select(F.inline("items").alias("product_description", "approx_lines"), "total_lines")
-        .where(F.col("approx_lines") > (share - error / 2) * F.col("total_lines"))
-    )
+    reported, tracked = math.ceil(1 / (share - error)), math.ceil(7 / error)
+    named = sales.dropna(subset="product_description")
+    products = frequent_values(named, F.col("product_description"), reported, tracked)
+    frequent = products.where(F.col("count") > (share - error / 2) * F.col("total"))
+    return frequent.toDF("product_description", "approx_lines", "total_lines")

@@ -80,7 +80,6 @@ def load_dimensions(
 
     New ids lie above all those in ``used_ids``, which by default is :func:`ids_in_use`.
     """
-    warehouse.create()
     used = [ids_in_use(warehouse) if used_ids is None else used_ids]
     people, products, times = run_together(
         warehouse.spark,

@@ -24,6 +24,7 @@ def first_build(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules | None = None
 ) -> DataFrame:
     """Fill a new warehouse from an export, and report revenue, orders and customers by country."""
+    warehouse.create()
     clean_and_merge(raw, warehouse, rules)
     star = warehouse.read()
     figures = star.facts.groupBy("country_id").agg(

@@ -112,10 +112,7 @@ def unpack_archive(files: DataFrame, path: str) -> Inbox:
         system, root = FileSystem.from_uri(address)
         for batch in batches:
             for name, content in zip(*batch.columns):
-                upload = f"{root}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(upload) as stream:
-                    stream.write(content.as_buffer())
-                system.move(upload, f"{root}/{_escaped(name.as_py())}")
+                _write_once(system, root, _escaped(name.as_py()), content.as_buffer())
             yield batch.select(["file_name"])
 
     contents = files.select("file_name", F.col("content").cast("binary"))
@@ -124,6 +121,20 @@ def unpack_archive(files: DataFrame, path: str) -> Inbox:
     return Inbox(folder.path, escaped_names=True)
 
 
+def _write_once(system: FileSystem, folder: str, name: str, content: pa.Buffer) -> None:
+    """Make a file appear whole. A rerun task finds it there; any other file is never replaced."""
+    target = f"{folder}/{name}"
+    if system.get_file_info(target).is_file:
+        with system.open_input_file(target) as stored:
+            if stored.read_buffer() != content:
+                raise FileExistsError(target)
+        return
+    upload = f"{folder}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(upload) as stream:
+        stream.write(content)
+    system.move(upload, target)
+
+
 def _escaped(name: str) -> str:
     """A form of the name that can neither leave the folder nor be taken for a hidden file."""
     escaped = quote(name, safe="")

@@ -1,7 +1,8 @@
 """Spreadsheet exports as raw invoice lines, with a verdict on every file.
 
-The work is spread by file. A workbook cannot be split, but the format limits a sheet to about a
-million rows, which bounds what one task holds. Python only fetches cells; Spark types them.
+The work is spread by file, and a file that would keep one task busy long after the others is
+divided among several. The format limits a sheet to about a million rows, which bounds what a task
+holds. Python only fetches the cells; Spark types them.
 """
 
 import math
@@ -13,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.numbers import finite, truncated
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import DOUBLE, EXPORT_HEADINGS, INT, TEXT, WORKBOOK_LINES, schema_of
+from tallyhouse.scratch import materialize
 from tallyhouse.session import ship_with_tasks
 from tallyhouse.sources.xlsx import DAMAGE, Cell, first_sheet_rows
 
@@ -34,28 +38,34 @@ _CELLS = schema_of(
 )
 _ROWS_PER_BATCH = 10_000
 
+# A file is divided only if it has more bytes than this, and more than one task's part of the batch.
+SMALLEST_SHARE = 2**20
+_MOST_SHARES = 16
+
 # Spreadsheets count days from this moment. The range covers the years 1 to 9999.
 _DAY_ZERO = "1899-12-30 00:00:00"
 _FIRST_DAY, _LAST_DAY = -693_593, 2_958_465
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Open each file once and return one verdict row for it, followed by its lines.
+    """One verdict row for each file of an inbox, and one row for each of its lines.
 
     Take the result apart with :func:`workbook_lines` and :func:`workbook_verdicts`.
     """
-    cells = files.select("file_name", "content").mapInArrow(_decode_batches, _CELLS)
-    quantity = F.col("quantity_number")
-    counted_date = _day_count_text(F.col("invoice_date_number"))
-    typed = cells.withColumns(
-        {
-            "quantity": F.when(quantity == F.rint(quantity), truncated(quantity)),
-            "invoice_date": F.coalesce(counted_date, "invoice_date"),
-            "unit_price": finite(F.col("unit_price_number")),
-            "customer_id": finite(F.col("customer_id_number")),
-        }
-    )
-    return typed.select(*WORKBOOK_LINES.names, "status", "missing_columns")
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    total, largest = files.agg(sum_or_zero("length"), F.max("length")).first()
+    fair_share = max(SMALLEST_SHARE, math.ceil(total / tasks))
+    if not total or largest <= fair_share:
+        return decode_undivided(files)
+    length = F.col("length")
+    shares = F.least(F.ceil(length / fair_share), F.lit(_MOST_SHARES))
+    divided = _decode_divided(files.where(length > fair_share), shares, tasks)
+    return decode_undivided(files.where(length <= fair_share)).unionByName(divided)
+
+
+def decode_undivided(files: DataFrame) -> DataFrame:
+    """:func:`decode_workbooks` with one task per file, which also works on a stream of files."""
+    return _decode(files.withColumns({"share": F.lit(0), "shares": F.lit(1)}))
 
 
 def workbook_lines(decoded: DataFrame) -> DataFrame:
@@ -82,6 +92,36 @@ def workbook_verdicts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _decode_divided(files: DataFrame, shares: Column, tasks: int) -> DataFrame:
+    """Have several tasks read each file, and void all its lines if any of them finds damage."""
+    copies = files.withColumn("shares", shares)
+    copies = copies.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    decoded = materialize(_decode(copies.repartition(tasks)))
+    # Of the statuses that shares can disagree on, "unreadable" sorts after "ok".
+    verdicts = decoded.groupBy("file_name").agg(
+        *[F.max(name).alias(name) for name in ("status", "missing_columns")]
+    )
+    void = unusable_workbooks(verdicts)
+    lines = lookup(decoded.dropna(subset="sheet_row"), void, ["file_name"], "left_anti")
+    return lines.unionByName(verdicts, allowMissingColumns=True)
+
+
+def _decode(files: DataFrame) -> DataFrame:
+    work = files.select("file_name", "content", "share", "shares")
+    cells = work.mapInArrow(_decode_batches, _CELLS)
+    quantity = F.col("quantity_number")
+    counted_date = _day_count_text(F.col("invoice_date_number"))
+    typed = cells.withColumns(
+        {
+            "quantity": F.when(quantity == F.rint(quantity), truncated(quantity)),
+            "invoice_date": F.coalesce(counted_date, "invoice_date"),
+            "unit_price": finite(F.col("unit_price_number")),
+            "customer_id": finite(F.col("customer_id_number")),
+        }
+    )
+    return typed.select(*WORKBOOK_LINES.names, "status", "missing_columns")
+
+
 def _day_count_text(days: Column) -> Column:
     """A spreadsheet day count as ISO text, to the nearest second."""
     seconds = F.floor(days * 86_400 + 0.5)
@@ -93,20 +133,20 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     schema = to_arrow_schema(_CELLS)
     rows = []
     for batch in batches:
-        for name, content in zip(*batch.columns):
-            rows += _decode_file(name.as_py(), content.as_py())
+        for work in zip(*batch.columns):
+            rows += _decode_file(*[value.as_py() for value in work])
             if len(rows) >= _ROWS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows = []
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _decode_file(file_name: str, content: bytes) -> list[dict]:
-    """The verdict and the lines of one file. Damage anywhere in the sheet voids all its lines."""
+def _decode_file(file_name: str, content: bytes, share: int, shares: int) -> list[dict]:
+    """The verdict on one share of a file, and its lines unless any part of it is damaged."""
     file = {"file_name": file_name}
     positions, lines = {}, []
     try:
-        for sheet_row, cells in first_sheet_rows(content):
+        for sheet_row, cells in first_sheet_rows(content, share, shares):
             if sheet_row == 1:
                 positions = {heading: column for column, heading in reversed(cells.items())}
                 continue

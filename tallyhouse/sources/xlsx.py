@@ -6,7 +6,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from typing import IO
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring, iterparse
 
 from tallyhouse.session import ship_with_tasks
 
@@ -26,21 +27,27 @@ DAMAGE = (
     ValueError,
 )
 
+_STRETCH_BYTES = 16 * 2**10
+_THROUGH_LAST_ROW = re.compile(rb".*</((?:\w+:)?row)>", re.DOTALL)
+
 # Control characters, and an underscore that would start such a code, are written as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
-    """Each row of the first tab: its number and its values by column, both counted from 1."""
+def first_sheet_rows(
+    content: bytes, share: int = 0, shares: int = 1
+) -> Iterator[tuple[int, dict[int, Cell]]]:
+    """Rows of the first tab: each one's number and its values by column, both counted from 1.
+
+    Several readers can divide a long sheet. Each gets the top row, and the rest of its ``share``.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet, strings_part = _locate_parts(archive)
-        strings = [_text(item) for item in _elements(archive, strings_part, "si")]
-        row_number = 0
-        for row in _elements(archive, sheet, "row"):
-            row_number = int(row.get("r", row_number + 1))
+        strings = _shared_strings(archive.open(strings_part)) if strings_part else []
+        for row_number, row in _rows(archive.open(sheet), share, shares):
             cells, column = {}, 0
             for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 cells[column] = _value(cell, strings)
             yield row_number, cells
 
@@ -64,24 +71,57 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[Element]:
-    """Stream the elements with a tag, so that a long part is never held as a whole tree."""
-    if part is None:
-        return
-    with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if _local(element.tag) == tag:
-                yield element
+def _shared_strings(stream: IO[bytes]) -> list[str]:
+    strings = []
+    for _, element in iterparse(stream):
+        if _local(element.tag) == "si":
+            strings.append(_text(element))
+            element.clear()
+    return strings
+
+
+def _rows(stream: IO[bytes], share: int, shares: int) -> Iterator[tuple[int, Element]]:
+    """The numbered rows of one share, streamed so that the sheet is never held as a whole tree.
+
+    The XML is cut at row ends into stretches, which go to the shares in turn. Leaving out whole
+    rows keeps the document well-formed, so the parser just never sees the others' stretches.
+    """
+    parser, row_number = XMLPullParser(), 0
+    for turn, (xml, row_count) in enumerate(_stretches(stream)):
+        is_mine = turn % shares == share
+        if turn and row_count and not is_mine:
+            row_number += row_count
+            continue
+        parser.feed(xml)
+        if not row_count:
+            parser.close()
+        for _, element in parser.read_events():
+            if element.tag.endswith("}row"):
+                row_number = int(element.get("r", row_number + 1))
+                if is_mine or row_number == 1:
+                    yield row_number, element
                 element.clear()
 
 
+def _stretches(stream: IO[bytes]) -> Iterator[tuple[bytes, int]]:
+    """Pieces of a sheet that end where a row does, with their row counts; then the rest, with 0."""
+    pending = b""
+    while block := stream.read(max(_STRETCH_BYTES, len(pending))):
+        pending += block
+        if found := _THROUGH_LAST_ROW.match(pending):
+            yield found[0], found[0].count(b"<" + found[1])
+            pending = pending[found.end() :]
+    yield pending, 0
+
+
 def _value(cell: Element, strings: list[str]) -> Cell:
     """Text or a number. Empty text and error cells hold no value."""
-    kind = cell.get("t", "n")
-    children = {_local(child.tag): child for child in cell}
-    if "is" in children:
-        return _text(children["is"]) or None
-    stored = children["v"].text if "v" in children else None
+    kind, stored = cell.get("t", "n"), None
+    for child in cell:
+        if _local(child.tag) == "v":
+            stored = child.text
+        elif _local(child.tag) == "is":
+            return _text(child) or None
     if not stored or kind == "e":
         return None
     if kind == "n":
@@ -100,9 +140,9 @@ def _text(item: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

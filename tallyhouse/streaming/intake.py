@@ -21,7 +21,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sources.workbooks import decode_workbooks, unusable_workbooks, workbook_lines
+from tallyhouse.sources.workbooks import decode_undivided, unusable_workbooks, workbook_lines
 from tallyhouse.streaming.runner import Batch, StreamRun
 from tallyhouse.streaming.state import first_arrivals
 
@@ -37,7 +37,7 @@ def watch_workbooks(
 
     def set_aside(decoded: DataFrame, load_id: str) -> None:
         empty = inbox.empty_files(spark).join(quarantine.read(), "file_name", "left_anti")
-        quarantine.append(unusable_workbooks(decoded.union(decode_workbooks(empty))), load_id)
+        quarantine.append(unusable_workbooks(decoded.union(decode_undivided(empty))), load_id)
 
     def store(batch: Batch) -> None:
         with staged(batch.rows, spark) as decoded:
@@ -47,7 +47,7 @@ def watch_workbooks(
                 lambda: set_aside(decoded, batch.load_id),
             )
 
-    return run.start(decode_workbooks(inbox.watch(spark)), store)
+    return run.start(decode_undivided(inbox.watch(spark)), store)
 
 
 def validate_lines(
@@ -93,6 +93,7 @@ def load_lines(
     Lines of one sale that come in different batches become separate fact rows, which add up.
     """
     warehouse = Warehouse.at(lines.sparkSession, root)
+    warehouse.create()
     # The stream's own facts name only stored members, so the old ones are scanned just this once.
     used = ids_in_use(warehouse)
     highest_used = checkpoint(used.agg(*[F.max(name).alias(name) for name in used.columns]))

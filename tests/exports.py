@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Sequence
 from xml.sax.saxutils import escape
@@ -30,9 +31,11 @@ def delivery(rows: Sequence[Sequence], line_end: str = "\n") -> str:
     return "".join(map(record, [HEADER, *rows]))
 
 
-def workbook(rows: Sequence[Sequence], shared_text: bool = True, sheet_tail: str = "") -> bytes:
+def workbook(
+    rows: Sequence[Sequence], shared_text: bool = True, addresses: bool = True, sheet_tail: str = ""
+) -> bytes:
     """An .xlsx file whose first tab holds the rows. That tab is stored second, behind a decoy."""
-    strings: list[str] = []
+    strings: dict[str, int] = {}
 
     def cell(value, address: str) -> str:
         if value is None:
@@ -44,8 +47,8 @@ def workbook(rows: Sequence[Sequence], shared_text: bool = True, sheet_tail: str
         text = f'<t xml:space="preserve">{escape(value, {chr(13): "_x000D_"})}</t>'
         if not shared_text:
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
-        strings.append(f"<si>{text}</si>")
-        return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
+        index = strings.setdefault(f"<si>{text}</si>", len(strings))
+        return f'<c r="{address}" t="s"><v>{index}</v></c>'
 
     def sheet(content: Sequence[Sequence], tail: str = "") -> str:
         lines = []
@@ -53,6 +56,8 @@ def workbook(rows: Sequence[Sequence], shared_text: bool = True, sheet_tail: str
             cells = (cell(value, f"{letter}{number}") for letter, value in zip("ABCDEFGHIJ", row))
             lines.append(f'<row r="{number}">{"".join(cells)}</row>' if row else "")
         body = "".join(lines) + tail
+        if not addresses:
+            body = re.sub(r' r="\w+"', "", body)
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
     def links(*targets: tuple[str, str]) -> str:

@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
-from tallyhouse.schemas import LONG, STAGED_LINES, schema_of
+from tallyhouse.schemas import LONG, STAGED_LINES, TEXT_FILES, schema_of
 from tallyhouse.scratch import scratch_path, shared_folder, staged
+from tallyhouse.session import small_table
+from tallyhouse.sources.inbox import unpack_archive
 from tallyhouse.sources.staging_csv import read_staging_csv, write_staging_csv
 from tallyhouse.sources.tables import ParquetTable, publish_together
 from tallyhouse.sources.warehouse import Warehouse
@@ -95,6 +97,17 @@ def test_tables_that_belong_together_are_replaced_together(spark, tmp_path):
     assert spark.read.parquet(f"{output}/a").count() == 1
 
 
+def test_unpacking_can_be_repeated_but_never_replaces_a_file(spark, tmp_path):
+    def unpack(content: str) -> None:
+        unpack_archive(small_table(spark, [("a", content)], TEXT_FILES), str(tmp_path))
+
+    unpack("first")
+    unpack("first")
+    with pytest.raises(SPARK_FAILURE, match="FileExistsError"):
+        unpack("second")
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["first"]
+
+
 def test_opening_a_missing_warehouse_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse.open(spark, str(tmp_path / "mistyped"))

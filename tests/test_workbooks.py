@@ -9,6 +9,7 @@ from pyspark.errors import ArithmeticException
 from tallyhouse.plans.clean import take_in_workbooks
 from tallyhouse.queries import cleaning_sql, files, streams
 from tallyhouse.sources.inbox import Inbox
+from tallyhouse.sources.xlsx import first_sheet_rows
 from tests import tables
 from tests.compare import assert_same_rows, rows_of, run_sql, tuples
 from tests.exports import HEADER, RawCell, workbook
@@ -42,6 +43,29 @@ def test_every_value_survives(take_in, awkward_dir, shared_text):
     assert rows_of(intake.lines) == expected
 
 
+@pytest.mark.parametrize("addresses", [True, False])
+def test_a_long_sheet_is_divided_without_loss(take_in, monkeypatch, addresses):
+    monkeypatch.setattr("tallyhouse.sources.workbooks.SMALLEST_SHARE", 1)
+    lines = [(f"</row> {n}", *LINE[1:]) for n in range(3000)]
+    torn_line = (RawCell("><v>1</broken>"), *LINE[1:])
+    intake = take_in(
+        long=workbook([HEADER, *lines], shared_text=False, addresses=addresses),
+        short=workbook([HEADER, LINE]),
+        torn=workbook([HEADER, *lines[:1500], torn_line, *lines[1500:]], shared_text=False),
+    )
+    expected = [("long", row, *line) for row, line in enumerate(lines, start=2)]
+    assert rows_of(intake.lines) == [*expected, ("short", 2, *LINE)]
+    verdicts = rows_of(intake.verdicts, "file_name", "status", "line_count")
+    assert verdicts == [("long", "ok", 3000), ("short", "ok", 1), ("torn", "unreadable", None)]
+
+
+def test_shares_of_a_sheet_are_even_and_meet_only_in_the_top_row():
+    content = workbook([HEADER, *[LINE] * 3000])
+    shares = [[row for row, _ in first_sheet_rows(content, share, 3)] for share in range(3)]
+    assert all(rows[0] == 1 and 800 < len(rows) < 1200 for rows in shares)
+    assert sorted(row for rows in shares for row in rows[1:]) == list(range(2, 3002))
+
+
 def test_cells_take_the_type_of_their_column(take_in):
     runs = RawCell('t="inlineStr"><is><r><t>TE</t></r><r><t>A </t></r><rPh><t>x</t></rPh></is>')
     formula = RawCell('t="str"><f>A1</f><v>made</v>')
