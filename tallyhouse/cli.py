@@ -54,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = arguments.run(build_session(), arguments)
+    try:
+        result = arguments.run(build_session(), arguments)
+    except (FileNotFoundError, FileExistsError) as wrong_place:
+        raise SystemExit(f"tallyhouse: {wrong_place}") from None
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None:
@@ -115,7 +118,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the flat sales table in one folder per month."""
     export = dashboard.MonthlyExport(_warehouse(spark, args, args.warehouse), args.output)
     if args.month:
-        export.rewrite_month(date.fromisoformat(f"{args.month}-01"))
+        export.rewrite_month(args.month)
     else:
         export.write_all()
 
@@ -245,7 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     panels.add_argument("--first-day", type=date.fromisoformat)
     panels.add_argument("--last-day", type=date.fromisoformat)
     exporter = command(_export, "warehouse", "output")
-    exporter.add_argument("--month", help="rewrite only this month, given as yyyy-MM")
+    exporter.add_argument("--month", type=_month, help="rewrite only this month, given as yyyy-MM")
 
     miner = command(_mine, "warehouse", "output")
     miner.add_argument("--segments", type=int, default=SEGMENTS)
@@ -285,6 +288,10 @@ def _add_database_options(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _rules(args: Arguments) -> CleaningRules:
     return CleaningRules(as_of=args.as_of, date_layouts=args.date_layout or [ISO_LAYOUT])
 

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 # Spark's readers pass over names that start with an underscore.
 _VERSIONS = "_versions"
+_PUBLISHED_MARK = "_published"
 
 
 def unique_name() -> str:
@@ -51,6 +52,10 @@ class Folder:
         if not self.exists():
             self._system.mkdirs(self._handle)
 
+    def mark(self, name: str) -> None:
+        """Put an empty file inside."""
+        self._system.createNewFile((self / name)._handle)
+
     def entry_count(self) -> int:
         """How many files and folders lie directly inside."""
         return len(self._system.listStatus(self._handle))
@@ -97,6 +102,15 @@ class Folder:
         with self._beside("drafts").temporary_child() as draft:
             yield draft
 
+    @contextmanager
+    def publication(self) -> Iterator[Folder]:
+        """A :meth:`replacement` for a job's output, which refuses to displace anything else."""
+        if self.exists() and self.entry_count() and not (self / _PUBLISHED_MARK).exists():
+            raise FileExistsError(f"{self.path} holds something other than earlier output")
+        with self.replacement() as draft:
+            yield draft
+            draft.mark(_PUBLISHED_MARK)
+
     @contextmanager
     def replacement(self) -> Iterator[Folder]:
         """A path to write to, which takes this folder's place if the block ends without error."""

@@ -26,11 +26,17 @@ class ProductMatch(Enum):
 
 
 def loadable_lines(lines: DataFrame, order: Sequence[str] = ROW_ORDER) -> DataFrame:
-    """Lines as the loader wants them: empty text as null, and their order as ``arrival``."""
-    columns = [
-        empty_to_null(F.col(name)).alias(name) if kind == TEXT else name
-        for name, kind in TYPED_COLUMNS.items()
-    ]
+    """Lines as the loader wants them: empty text as null, and their order as ``arrival``.
+
+    Only text may be missing. Any other gap means that cleaning was skipped, and fails the load.
+    """
+
+    def checked(name: str) -> Column:
+        if TYPED_COLUMNS[name] == TEXT:
+            return empty_to_null(F.col(name))
+        return F.coalesce(name, F.raise_error(f"a line to be loaded has no {name}"))
+
+    columns = [checked(name).alias(name) for name in TYPED_COLUMNS]
     return lines.select(position(order).alias("arrival"), *columns)
 
 

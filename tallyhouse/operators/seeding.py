@@ -27,6 +27,8 @@ def starting_centres(
     rows: DataFrame, scaler: Scaler, sizes: Sequence[int], seed: int
 ) -> list[np.ndarray]:
     """For each k in ``sizes``, k centres in the features' units, or one per distinct point."""
+    if min(sizes) < 1:
+        raise ValueError("k-means needs at least one centre")
     cells, weights = grid_summary(rows, scaler)
     points = (cells - scaler.means) * scaler.factors
     starts = []

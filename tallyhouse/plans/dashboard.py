@@ -92,7 +92,7 @@ class MonthlyExport:
 
     def write_all(self) -> None:
         """Export every month. A busy one is split among tasks; a quiet one gets one file."""
-        with self.folder.replacement() as draft:
+        with self.folder.publication() as draft:
             balanced = self._sales().hint("rebalance", _MONTH_FOLDER)
             balanced.write.partitionBy(_MONTH_FOLDER).parquet(draft.path)
 

@@ -12,11 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SETTINGS = {
-    # Joins carry no strategy hints: Spark broadcasts a side after checking its size, and splits
-    # the partitions of a hot key even where that costs one more shuffle.
+    # Adaptive execution sizes partitions to the data, and backs up the salting of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load compiles more stages than the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

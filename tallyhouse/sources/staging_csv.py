@@ -23,7 +23,7 @@ ROWS_PER_FILE = 1_000_000
 
 def write_staging_csv(lines: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, replacing earlier output only on success."""
-    with Folder(lines.sparkSession, path).replacement() as draft:
+    with Folder(lines.sparkSession, path).publication() as draft:
         lines.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(draft.path)
 
 

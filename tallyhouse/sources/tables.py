@@ -83,7 +83,7 @@ class ParquetTable:
         with self.folder.replacement() as draft:
             count = self._write(rows, _load_folder(draft, load_id or unique_name()))
             if self._base:
-                (draft / _REWRITTEN_MARK).create()
+                draft.mark(_REWRITTEN_MARK)
         return count
 
     def has_load(self, load_id: str) -> bool:
@@ -120,7 +120,7 @@ def _load_folder(table: Folder, load_id: str) -> Folder:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as Parquet in place of any earlier version, and return what is stored."""
     spark = rows.sparkSession
-    with Folder(spark, path).replacement() as draft:
+    with Folder(spark, path).publication() as draft:
         rows.write.parquet(draft.path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -139,7 +139,7 @@ def publish_together(
         rows.write.parquet((draft / name).path)
         return rows.schema
 
-    with Folder(spark, path).replacement() as draft:
+    with Folder(spark, path).publication() as draft:
         schemas = run_together(spark, *[partial(write, name) for name in tables])
     return {
         name: spark.read.schema(schema).parquet(f"{path}/{name}")

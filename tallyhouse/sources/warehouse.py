@@ -8,7 +8,6 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.folders import Folder
 from tallyhouse.schemas import Star
 from tallyhouse.sources.database import Database, DatabaseTable
 from tallyhouse.sources.tables import ParquetTable, Table
@@ -58,9 +57,10 @@ class Warehouse(Generic[Stored]):
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Warehouse[ParquetTable]:
         """An existing Parquet warehouse. A mistyped folder is an error, not an empty report."""
-        if not Folder(spark, root).exists():
+        warehouse = cls.at(spark, root)
+        if not any(table.folder.current().exists() for table in warehouse.tables().values()):
             raise FileNotFoundError(f"no warehouse at {root}")
-        return cls.at(spark, root)
+        return warehouse
 
     @classmethod
     def in_database(cls, spark: SparkSession, database: Database) -> Warehouse[DatabaseTable]:

@@ -14,6 +14,7 @@ from tests import tables
 def spark() -> Iterator[SparkSession]:
     """A local session in a time zone with daylight saving, which must not affect any result."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -109,6 +109,12 @@ def test_facts_are_refused_until_all_their_members_are_loaded(spark, parquet, ea
     assert parquet.facts.read().count() == len(earlier)
 
 
+def test_a_line_without_a_customer_never_reaches_the_dimension(spark, parquet):
+    with pytest.raises((PySparkException, Py4JJavaError), match="has no customer_id"):
+        load.load_batch(tables.staged(spark, {}, {"customer_id": None}), parquet)
+    assert parquet.customers.read().isEmpty() and parquet.facts.read().isEmpty()
+
+
 def test_a_batch_too_large_to_broadcast_is_compared_with_all_facts(spark, parquet, configure):
     load.load_batch(tables.staged(spark, TWO_PRICES[0]), parquet)
     configure({"spark.sql.autoBroadcastJoinThreshold": 1})

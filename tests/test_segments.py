@@ -138,6 +138,11 @@ def test_the_elbow_finds_well_separated_groups(spark, tmp_path):
     assert rows_of(choices.where("is_chosen"), "k") == [(3,)]
 
 
+def test_zero_segments_are_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="at least one centre"):
+        segments.fit_segments(mining.customer_features(spark, awkward_dir), k=0)
+
+
 def test_a_flat_curve_asks_for_one_segment():
     assert segments.elbow(dict.fromkeys(range(1, 10), 0.0)) == 1
 

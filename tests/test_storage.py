@@ -108,9 +108,18 @@ def test_unpacking_can_be_repeated_but_never_replaces_a_file(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.iterdir()] == ["first"]
 
 
-def test_opening_a_missing_warehouse_fails(spark, tmp_path):
+@pytest.mark.parametrize("name", ["mistyped", ""])
+def test_opening_a_folder_without_a_warehouse_fails(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError):
-        Warehouse.open(spark, str(tmp_path / "mistyped"))
+        Warehouse.open(spark, str(tmp_path / name))
+
+
+def test_output_never_displaces_other_data(spark, tmp_path):
+    (tmp_path / "accounts.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "accounts.txt"):
+        with pytest.raises(FileExistsError):
+            write_staging_csv(spark.range(1), str(path))
+    assert (tmp_path / "accounts.txt").read_text() == "keep"
 
 
 def test_csv_keeps_awkward_text_and_only_the_last_output(spark, tmp_path):
