@@ -70,14 +70,9 @@ def assign_ids(members: DataFrame, id_column: str, after: Column) -> Numbered:
     return Numbered(rows.withColumn(id_column, F.col(id_column) + after).drop("arrival"), size)
 
 
-def customer_candidates(lines: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each country in which an unseen customer bought, with its id and a ``status``.
-
-    A customer has one home country: the first is ``inserted`` and the others are ``rejected``.
-    """
+def customer_candidates(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each country in which an unseen customer bought. Only the first one ``is_home``."""
     pairs = distinct_members(lines, ["customer_id", "country"])
     unseen = pairs.join(customers, "customer_id", "left_anti")
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("arrival")) == 1
-    decided = unseen.withColumn("status", F.when(is_first, "inserted").otherwise("rejected"))
-    with_ids = lookup(decided, countries, ["country"], "left", lines)
-    return with_ids.select("customer_id", "country", "country_id", "status")
+    return unseen.select("customer_id", "country", is_first.alias("is_home"))

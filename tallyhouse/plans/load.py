@@ -76,14 +76,14 @@ def load_batch(
 def load_dimensions(
     lines: DataFrame, warehouse: Warehouse, match: ProductMatch, used_ids: DataFrame | None = None
 ) -> list[Outcome]:
-    """Bring the four dimensions up to date, side by side; only customers wait for countries.
+    """Bring the four dimensions up to date, side by side.
 
     New ids lie above all those in ``used_ids``, which by default is :func:`ids_in_use`.
     """
     used = [ids_in_use(warehouse) if used_ids is None else used_ids]
     people, products, times = run_together(
         warehouse.spark,
-        lambda: [load_countries(lines, warehouse, used), load_customers(lines, warehouse)],
+        lambda: load_customers(lines, warehouse, used),
         lambda: load_products(lines, warehouse, match, used),
         lambda: load_times(lines, warehouse, used),
     )
@@ -128,18 +128,25 @@ def load_times(
     return _reported("time_dimension", added)
 
 
-def load_customers(lines: DataFrame, warehouse: Warehouse) -> Outcome:
-    """Append unseen customers with their first country, and log their other countries as rejected.
+def load_customers(
+    lines: DataFrame, warehouse: Warehouse, used_ids: Sequence[DataFrame] = ()
+) -> list[Outcome]:
+    """Append unseen countries, then unseen customers with their first country; report on both.
 
-    The log is written first, because a restart no longer sees the conflicts of stored customers.
+    A customer's other countries are logged as rejected. The log is written first, because a restart
+    no longer sees the conflicts of stored customers.
     """
-    stored = warehouse.customers.read(), warehouse.countries.read()
-    candidates = checkpoint(customer_candidates(lines, *stored))
-    conflicts = candidates.where(F.col("status") == "rejected")
+    countries, unseen = run_together(
+        warehouse.spark,
+        lambda: load_countries(lines, warehouse, used_ids),
+        lambda: checkpoint(customer_candidates(lines, warehouse.customers.read())),
+    )
+    candidates = lookup(unseen, warehouse.countries.read(), ["country"])
     reason = F.lit("an earlier line gives this customer another country")
-    rejected = warehouse.rejected_customers.append(conflicts.withColumn("reason", reason))
-    inserted = warehouse.customers.append(candidates.where(F.col("status") == "inserted"))
-    return _reported("customer_dimension", inserted, rejected)
+    conflicts = candidates.where(~F.col("is_home")).withColumn("reason", reason)
+    rejected = warehouse.rejected_customers.append(conflicts)
+    inserted = warehouse.customers.append(candidates.where("is_home"))
+    return [countries, _reported("customer_dimension", inserted, rejected)]
 
 
 def load_facts(lines: DataFrame, warehouse: Warehouse, policy: LoadPolicy) -> Outcome:

@@ -3,6 +3,9 @@
 Spark commits each partition of a JDBC write on its own. A failed job would leave some rows behind,
 and a task that runs again after committing would double them. So rows go to a work table first,
 are counted there, and reach the real table in one transaction.
+
+Clock times travel as text in both directions, because Spark would convert them through the time
+zone of its JVM. They are stored as proper timestamps.
 """
 
 import uuid
@@ -15,10 +18,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.schemas import CLOCK_TIME
 from tallyhouse.scratch import scratch_path, shared_folder, staged
 from tallyhouse.session import is_single_process, small_table
 
 _WRITE_ATTEMPTS = 3
+_TIME_AS_TEXT = "CAST({0} AS VARCHAR(32)) AS {0}"
+_TEXT_AS_TIME = "CAST(CAST({0} AS VARCHAR(32)) AS TIMESTAMP)"
 
 
 @dataclass(frozen=True)
@@ -80,6 +86,7 @@ class DatabaseTable:
         self.name = name
         self.schema = schema
         self.split_by = split_by
+        self._times = [column.name for column in schema if column.dataType == CLOCK_TIME]
 
     def read(self) -> DataFrame:
         """All rows under the declared schema. A table that has not been created yet has none."""
@@ -89,7 +96,7 @@ class DatabaseTable:
         key = self._quoted(stored[self.split_by])
         low, high = self._numbers(f"SELECT MIN({key}), MAX({key}) FROM {self.name}")
         reader = _reader(self.spark, self.database).options(
-            dbtable=self.name,
+            dbtable=f"(SELECT {self._columns(_TIME_AS_TEXT)} FROM {self.name}) stored_rows",
             partitionColumn=stored[self.split_by],
             lowerBound=low,
             upperBound=high,
@@ -117,9 +124,11 @@ class DatabaseTable:
             count = settled.count()
             if keep_stored and not count:
                 return 0
+            as_text = {name: F.col(name).cast("string") for name in self._times}
+            outgoing = settled.withColumns(as_text).repartition(self.database.connections)
             for _ in range(_WRITE_ATTEMPTS):
                 with self._work_table() as work:
-                    self._write(settled.repartition(self.database.connections), work)
+                    self._write(outgoing, work)
                     if self._numbers(f"SELECT COUNT(*) FROM {work}") == [count]:
                         self._execute(*self._handover(work, keep_stored))
                         return count
@@ -127,11 +136,12 @@ class DatabaseTable:
 
     def _handover(self, work: str, keep_stored: bool) -> list[str]:
         """The statements that bring the rows of the work table into this one."""
-        if not self._exists(self.name):
+        if not self._exists(self.name) and not self._times:
             old, new = self._identifier(work), self._identifier(self.name)
             return [self._dialect().renameTable(old, new)]
-        columns = ", ".join(map(self._quoted, self._stored_names().values()))
-        insert = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work}"
+        self.create()
+        values = f"SELECT {self._columns(_TEXT_AS_TIME)} FROM {work}"
+        insert = f"INSERT INTO {self.name} ({self._columns()}) {values}"
         return [insert] if keep_stored else [f"DELETE FROM {self.name}", insert]
 
     def _write(self, rows: DataFrame, table: str) -> None:
@@ -156,6 +166,13 @@ class DatabaseTable:
         spelling = {name.lower(): name for name in stored}
         return {ours: spelling.get(theirs.lower(), theirs) for ours, theirs in names.items()}
 
+    def _columns(self, time_template: str = "{0}") -> str:
+        """The table's columns as a list in SQL, with the clock times put into the template."""
+        return ", ".join(
+            (time_template if ours in self._times else "{0}").format(self._quoted(theirs))
+            for ours, theirs in self._stored_names().items()
+        )
+
     def _exists(self, table: str) -> bool:
         with self._connection() as connection:
             name = _catalog_name(connection, table)

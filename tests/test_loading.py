@@ -1,7 +1,7 @@
 """Loads, restarts and repairs of the star schema, in Parquet and in an embedded database."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -14,6 +14,8 @@ from tallyhouse.operators.facts import UnresolvedIds, spelt_out
 from tallyhouse.plans import load, upkeep
 from tallyhouse.plans.refresh import nightly_run
 from tallyhouse.queries import inputs
+from tallyhouse.schemas import COUNTRY_DIMENSION
+from tallyhouse.session import small_table
 from tallyhouse.sources.database import DatabaseTable, embedded_database, read_query
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import STAR_TABLES, Warehouse
@@ -101,7 +103,6 @@ def test_facts_are_refused_until_all_their_members_are_loaded(spark, parquet, ea
     lines = loadable_lines(tables.staged(spark, {}))
     with pytest.raises(UnresolvedIds):
         load.load_facts(lines, parquet, load.MERGE)
-    load.load_countries(lines, parquet)
     load.load_customers(lines, parquet)
     load.load_times(lines, parquet)
     with pytest.raises((PySparkException, Py4JJavaError), match="product_id of a new fact"):
@@ -148,6 +149,37 @@ def test_every_value_survives_the_database(spark, awkward_dir):
     assert rows_of(codes) == rows_of(source.products.read(), "stock_code")
 
 
+@pytest.fixture
+def machine_in_new_york(spark):
+    zones = getattr(spark._jvm, "java.util.TimeZone")
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_the_database_holds_clock_times_whatever_the_machine_zone(spark, machine_in_new_york):
+    # Taken for UTC, both are 01:30 in New York, where clocks go back that night.
+    moments = [datetime(2021, 11, 7, 5, 30), datetime(2021, 11, 7, 6, 30)]
+    database = embedded_database(spark)
+    target = Warehouse.in_database(spark, database)
+    load.load_batch(tables.staged(spark, *[{"invoice_date": at} for at in moments]), target)
+    assert rows_of(target.times.read(), "invoice_date") == list(zip(moments))
+    hours = read_query(spark, database, 'SELECT HOUR("invoice_date") AS h FROM time_dimension')
+    assert rows_of(hours) == [(5,), (6,)]
+
+
+def test_a_table_that_someone_else_created_takes_all_rows_or_none(spark):
+    countries = Warehouse.in_database(spark, embedded_database(spark)).countries
+    countries._execute(
+        "CREATE TABLE country_dimension (country VARCHAR(40), country_id INT PRIMARY KEY, note INT)"
+    )
+    countries.append(small_table(spark, [(1, "Avelmark"), (2, None)], COUNTRY_DIMENSION))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        countries.append(small_table(spark, [(3, "Borvenia"), (1, "Again")], COUNTRY_DIMENSION))
+    assert rows_of(countries.read()) == [(1, "Avelmark"), (2, None)]
+
+
 def test_a_task_that_commits_twice_doubles_nothing_in_the_database(spark):
     target = Warehouse.in_database(spark, embedded_database(spark))
     write, repeats = DatabaseTable._write, iter([True])

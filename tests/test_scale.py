@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import clean_lines
+from tallyhouse.operators.facts import contemporaries
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.load import load_batch
 from tallyhouse.queries import dashboard, inputs, streams
-from tests.compare import assert_matches_sql, rows_of
+from tallyhouse.sources.warehouse import Warehouse
+from tests import tables
+from tests.compare import assert_matches_sql, in_order, rows_of
 from tests.test_queries_match_sql import SQL_OF
 
 # As if every table were too large to broadcast and every partition too large to merge.
@@ -53,6 +57,35 @@ def test_a_hot_key_is_spread_without_help_from_adaptive_execution(skewed, config
     assert max(rows_of(per_task, "count")) < (6_000,)
 
 
+def test_a_salted_join_survives_the_loss_of_shuffle_output(spark, skewed, configure):
+    expected = rows_of(lookup(*skewed, ["code"], "left"))
+    configure(LARGE_TABLES)
+    salted = lookup(*skewed, ["code"], "left")
+    salted.collect()
+
+    # This is what Spark does with the output of an executor that it has lost.
+    environment = spark._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = sorted(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+    for shuffle in shuffles[-2:]:
+        for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
+            tracker.unregisterMapOutput(shuffle, task, executor)
+    assert in_order(list(map(tuple, salted.collect()))) == expected
+
+
+def test_a_merge_skips_the_files_of_unrelated_loads(spark, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    days = [tables.NOON.replace(day=day) for day in (1, 2, 3)]
+    batches = [tables.staged(spark, {"invoice_date": day}) for day in days]
+    for batch in batches:
+        load_batch(batch, warehouse)
+    compared = contemporaries(batches[1], warehouse.read())
+    assert rows_of(compared, "time_id") == [(2,)]
+    compared.collect()
+    last_stage = compared._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert last_stage.collectLeaves().head().longMetric("numOutputRows").value() == 1
+
+
 @pytest.mark.parametrize("query", BATCH_QUERIES, ids=lambda query: query.__name__)
 def test_plans_for_large_tables_give_the_same_rows(spark, awkward_dir, configure, query):
     configure(LARGE_TABLES)
