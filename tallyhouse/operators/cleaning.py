@@ -202,8 +202,7 @@ def stage_counts(
 ) -> DataFrame:
     """How many lines are left after each ``stage`` of cleaning.
 
-    ``cleaned`` counts the lines that are distinct in all their values, ``written`` the distinct
-    keys.
+    ``cleaned`` counts lines that differ in any value, and ``written`` those that differ in the key.
     """
     require_export_columns(raw)
     fences = outlier_fences(raw, rules.fence_width)

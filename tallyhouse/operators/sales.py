@@ -108,13 +108,13 @@ def selection_choices(sales: DataFrame) -> DataFrame:
     choice = F.explode(
         F.create_map(F.lit("country"), "country", F.lit("product"), "product_description")
     )
+    # The last step drops nothing. It keeps the days in both halves, which then share one shuffle.
     choices = (
         sales.select("invoice_date", choice.alias("field", "value"))
         .groupBy("field", "value")
         .agg(F.min("invoice_date").alias("min_date"), F.max("invoice_date").alias("max_date"))
         .dropna(subset=["min_date", "max_date"])
     )
-    # The filter drops nothing. It keeps the days in both halves, which then share one shuffle.
     days = choices.agg(
         F.min("min_date").cast("string").alias("min_date"),
         F.max("max_date").cast("string").alias("max_date"),

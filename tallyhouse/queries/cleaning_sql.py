@@ -36,7 +36,9 @@ CLEANING_STEPS = f"""
     raw AS (
         SELECT * REPLACE (
             CASE WHEN isfinite(unit_price) THEN unit_price END AS unit_price,
-            TRY_CAST(trunc(customer_id) AS BIGINT) AS customer_id
+            CASE WHEN customer_id >= -pow(2, 63) AND customer_id < pow(2, 63)
+                      AND isfinite(customer_id)
+                 THEN trunc(customer_id)::BIGINT END AS customer_id
         ), {_ISO_DATE} AS moment
         FROM invoice_lines
     ),

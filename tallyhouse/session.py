@@ -1,8 +1,9 @@
 """Creating a Spark session, and small helpers for working with one."""
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -11,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# By default a stream starts one task for each new file, just to check that it is there.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 SETTINGS = {
+    **FEW_LISTING_TASKS,
     # Adaptive execution sizes partitions to the data, and backs up the salting of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,6 +38,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, where all tasks share one machine and one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,6 +1,5 @@
 """A folder into which other systems drop whole files."""
 
-import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -21,16 +20,13 @@ ship_with_tasks(__name__)
 _BINARY_SOURCE = "path string, modificationTime timestamp, length long, content binary"
 _HIDDEN_PREFIXES = ("_", ".")
 _WILDCARD = re.compile(r"[\\*?\[\]{}]")
-_BYTES_PER_TASK = 32 * 2**20
-_BYTES_PER_OPENING = 32 * 2**10
 
 
 @dataclass(frozen=True)
 class Inbox:
     """The files directly inside ``path``, except uploads in progress (``_name`` and ``.name``).
 
-    ``escaped_names`` says that the names are percent-encoded, as :func:`unpack_archive` leaves
-    them.
+    ``escaped_names`` is for the percent-encoded names that :func:`unpack_archive` writes.
     """
 
     path: str
@@ -41,11 +37,7 @@ class Inbox:
 
         A file is opened only if its content is selected and it passes any filter on ``modified``.
         """
-        count, size = self._totals(spark)
-        # Spark reckons 4 MB for opening a file, and so would give each task only 32 small ones.
-        needed = math.ceil((size + count * _BYTES_PER_OPENING) / _BYTES_PER_TASK)
-        files = self._scan(spark).coalesce(max(needed, spark.sparkContext.defaultParallelism))
-        return self._named(files).unionByName(self._empty_files(spark, count))
+        return self._named(self._scan(spark)).unionByName(self.empty_files(spark))
 
     def read_lines(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """One row per ``line`` of some files, each of them read by as many tasks as it has blocks.
@@ -63,22 +55,18 @@ class Inbox:
             F.col("value").alias("line"),
         )
 
-    def watch(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+    def watch(self, spark: SparkSession) -> DataFrame:
         """The files that are not empty, as a stream with the columns of :meth:`read`."""
         reader = spark.readStream.format("binaryFile").schema(_BINARY_SOURCE)
         # Spark would otherwise pass over a file that arrives with an old modification time.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._named(reader.load(self.path))
+        return self._named(reader.load(self.path, maxFileAge="36500d"))
 
     def empty_files(self, spark: SparkSession) -> DataFrame:
         """The files of length zero, which Spark's readers pass over but which need a verdict."""
-        return self._empty_files(spark, self._totals(spark)[0])
-
-    def _empty_files(self, spark: SparkSession, other_files: int) -> DataFrame:
         folder = Folder(spark, self.path)
-        names = folder.empty_files() if folder.entry_count() != other_files else []
+        # Going through the names is slow, and needless if Spark has seen every entry.
+        seen = self._scan(spark).coalesce(spark.sparkContext.defaultParallelism).count()
+        names = [] if seen == folder.entry_count() else folder.empty_files()
         rows = [(name, b"") for name in names if not name.startswith(_HIDDEN_PREFIXES)]
         files = small_table(spark, rows, BINARY_FILES).withColumnRenamed("file_name", "path")
         return self._named(
@@ -88,12 +76,6 @@ class Inbox:
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.format("binaryFile").load(self.path)
 
-    def _totals(self, spark: SparkSession) -> tuple[int, int]:
-        """The number and the bytes of the files that are not empty. No file is opened."""
-        listed = self._scan(spark).coalesce(spark.sparkContext.defaultParallelism)
-        count, size = listed.agg(F.count("*"), F.sum("length")).first()
-        return count, size or 0
-
     def _named(self, files: DataFrame) -> DataFrame:
         name = self._given_name(F.substring_index("path", "/", -1))
         return files.select(name, F.col("modificationTime").alias("modified"), "length", "content")

@@ -64,7 +64,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 
 def decode_undivided(files: DataFrame) -> DataFrame:
-    """:func:`decode_workbooks` with one task per file, which also works on a stream of files."""
+    """:func:`decode_workbooks` for files that are known to be small."""
     return _decode(files.withColumns({"share": F.lit(0), "shares": F.lit(1)}))
 
 

@@ -21,7 +21,12 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sources.workbooks import decode_undivided, unusable_workbooks, workbook_lines
+from tallyhouse.sources.workbooks import (
+    decode_undivided,
+    decode_workbooks,
+    unusable_workbooks,
+    workbook_lines,
+)
 from tallyhouse.streaming.runner import Batch, StreamRun
 from tallyhouse.streaming.state import first_arrivals
 
@@ -40,14 +45,14 @@ def watch_workbooks(
         quarantine.append(unusable_workbooks(decoded.union(decode_undivided(empty))), load_id)
 
     def store(batch: Batch) -> None:
-        with staged(batch.rows, spark) as decoded:
+        with staged(decode_workbooks(batch.rows), spark) as decoded:
             run_together(
                 spark,
                 lambda: lines.append(workbook_lines(decoded), batch.load_id),
                 lambda: set_aside(decoded, batch.load_id),
             )
 
-    return run.start(decode_undivided(inbox.watch(spark)), store)
+    return run.start(inbox.watch(spark), store)
 
 
 def validate_lines(

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.folders import Folder
 from tallyhouse.scratch import scratch_path
+from tallyhouse.session import FEW_LISTING_TASKS, default_settings
 from tallyhouse.sources.inbox import Inbox, unpack_archive
 from tallyhouse.streaming.runner import StreamRun, watch_parquet
 
@@ -46,7 +47,8 @@ def replay_files(
     batch = F.pmod(F.xxhash64("file_name"), batches)
     for number in range(batches):
         inbox = unpack_archive(files.where(batch == number), f"{work}/arrived")
-        start(inbox, run).awaitTermination()
+        with default_settings(files.sparkSession, FEW_LISTING_TASKS):
+            start(inbox, run).awaitTermination()
 
 
 def _label(batch: Column) -> Column:

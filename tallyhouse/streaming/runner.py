@@ -1,7 +1,6 @@
 """Starting a stream whose batches are handled as ordinary batch jobs."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import default_settings
 from tallyhouse.sources.tables import ParquetTable
 
 # No line is ever too late, so state is never dropped. RocksDB keeps it off the heap, and with a
@@ -19,7 +19,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Batch(NamedTuple):
@@ -53,9 +52,8 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        # Spark checks on the files of a batch with one task each, unless it is given a limit.
-        listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-        with _defaults(spark, _STATE_ON_DISK | listing):
+        # The stream takes a copy of the session's settings as it starts.
+        with default_settings(spark, _STATE_ON_DISK):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def start_stateful(
@@ -82,16 +80,3 @@ def watch_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFra
     # Spark would otherwise pass over a file that arrives with an old modification time.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.parquet(path, recursiveFileLookup=True)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """For a block, apply the settings that the session leaves open. A new stream copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -21,6 +21,8 @@ from tests.failures import Stopped, stopping_at
 
 LINE = ("100", "A", "Mug", 2, tables.NOON, 1.5, 7, "Avelmark")
 GOOD = delivery([LINE])
+# Spark fails when a task tries to read a longer file in one piece.
+LARGEST_WHOLE_READ = "spark.sql.sources.binaryFile.maxLength"
 
 
 def parse(content: str) -> list[tuple] | None:
@@ -64,6 +66,7 @@ def split_files(monkeypatch, configure):
     """Treat every file as a large one, and cut it into many blocks."""
     monkeypatch.setattr("tallyhouse.sources.deliveries.LARGEST_UNSPLIT_FILE", 0)
     configure({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.maxPartitionNum": 16})
+    configure({LARGEST_WHOLE_READ: 0})
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -161,6 +164,14 @@ def test_later_runs_load_only_what_is_new(spark, inbox, tmp_path):
     assert rows_of(Warehouse.at(spark, root).facts.read(), "total_price") == [(3,), (6,)]
 
 
+def test_files_of_earlier_runs_are_not_opened_again(spark, inbox, tmp_path, configure):
+    root = str(tmp_path / "warehouse")
+    load_deliveries(spark, inbox(old=delivery([LINE] * 50)), root)
+    configure({LARGEST_WHOLE_READ: len(GOOD)})
+    ledger = load_deliveries(spark, inbox(new=GOOD), root)
+    assert rows_of(ledger, "file_name", "records") == [("new", 1), ("old", 50)]
+
+
 @pytest.mark.parametrize(
     ("step", "table"),
     [("append", "product_dimension"), ("append", "sales_fact"), ("adopt", "delivery_ledger")],

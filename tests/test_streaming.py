@@ -82,6 +82,8 @@ def test_a_running_stream_corrects_a_past_day(spark, tmp_path):
             tables.staged(spark, {"invoice_date": moment}).write.parquet(str(arrivals), "append")
             query.processAllAvailable()
             assert [count for _, count, _ in rows_of(days.read())] == expected
+        states = [state for step in query.recentProgress for state in step.stateOperators]
+        assert states and all("rocksdbPutCount" in state.customMetrics for state in states)
     finally:
         query.stop()
 
