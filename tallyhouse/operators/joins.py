@@ -8,11 +8,12 @@ salted here, whenever the dimension is too large to be broadcast.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.schemas import TEXT
+from tallyhouse.scratch import materialize
 
 # At most this many keys are salted. Any other key then holds under a thousandth of the rows.
 _HOT_KEYS = 1000
@@ -31,11 +32,14 @@ def lookup(
     Hot keys are looked for in ``source``, for which a caller should pass the stored table behind
     ``rows`` if those are costly to compute. That affects only the balance, never the result.
     """
-    pieces = {} if fits_broadcast(members) else _pieces_of_hot_keys(source or rows, key)
+    if fits_broadcast(members):
+        return _join(rows, members, key, how)
+    # Equal numbers of different types hash differently, so both sides hash the members' type.
+    digest = F.xxhash64(*[F.col(name).try_cast(members.schema[name].dataType) for name in key])
+    pieces = _pieces_of_hot_keys(source or rows, digest)
     if not pieces:
         return _join(rows, members, key, how)
 
-    digest = F.xxhash64(*key)
     by_digest = F.expr(f"map({', '.join(f'{hot}L, {count}' for hot, count in pieces.items())})")
     count = F.when(digest.isin(*pieces), by_digest[digest]).otherwise(1)
     # The partition a row comes from splits even identical rows, and is the same when a task reruns.
@@ -44,6 +48,15 @@ def lookup(
     return _join(salted, repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def orphan_ids(rows: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
+    """The ids that occur in ``rows`` and not in ``members``, stored so that their size is known.
+
+    They are usually few enough to broadcast even when the members are not. Joining with them
+    instead tells which rows resolve, at the cost of shuffling distinct ids rather than the rows.
+    """
+    return materialize(rows.select(id_column).distinct().join(members, id_column, "left_anti"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -61,9 +74,9 @@ def _join(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str) ->
     return rows.join(members.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def _pieces_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def _pieces_of_hot_keys(rows: DataFrame, digest: Column) -> dict[int, int]:
     """By the digest of each key that needs it, how many pieces make it a quarter partition each."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_values(rows, F.xxhash64(*key), _HOT_KEYS, _TRACKED_KEYS).collect()
-    pieces = {digest: math.ceil(4 * partitions * seen / total) for digest, seen, total in frequent}
-    return {digest: count for digest, count in pieces.items() if count > 1}
+    frequent = frequent_values(rows, digest, _HOT_KEYS, _TRACKED_KEYS).collect()
+    pieces = {key: math.ceil(4 * partitions * seen / total) for key, seen, total in frequent}
+    return {key: count for key, count in pieces.items() if count > 1}

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup, orphan_ids
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.schemas import DATE, DOUBLE, INT, LONG, MONEY, TEXT, Star, schema_of
 from tallyhouse.scratch import materialize
@@ -59,12 +59,17 @@ class Selection:
 EVERYTHING = Selection()
 
 
-def select_sales(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+def select_sales(
+    star: Star, selection: Selection = EVERYTHING, *, dates: bool = True, products: bool = True
+) -> DataFrame:
     """The selected facts whose country, time and product all resolve, with those spelt out.
 
     The country is the sale's, not the customer's home. Dimensions that are small, or that the
     selection makes small, are joined first, so that they thin the facts out before any shuffle.
     Otherwise the product comes last, and its long description rides through no other shuffle.
+
+    Turning off ``dates`` or ``products`` leaves out that dimension's columns. The rows are the
+    same, but the facts need not be shuffled to meet that dimension, however large it is.
     """
     dimensions = {
         "country_id": star.countries,
@@ -72,10 +77,16 @@ def select_sales(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
         "product_id": star.products.withColumnRenamed("description", "product_description"),
     }
     selected = {key: _narrowed(members, selection) for key, members in dimensions.items()}
+    shown = {"country_id": True, "time_id": dates, "product_id": products}
     sales = star.facts
     for key in sorted(selected, key=lambda key: not fits_broadcast(selected[key])):
-        sales = lookup(sales, selected[key], [key], source=star.facts)
-    return sales.select(*SALES.names)
+        members = selected[key] if shown[key] else selected[key].select(key)
+        if shown[key] or fits_broadcast(members):
+            sales = lookup(sales, members, [key], "inner", star.facts)
+        else:
+            orphans = orphan_ids(star.facts, members, key)
+            sales = lookup(sales, orphans, [key], "left_anti", star.facts)
+    return sales.select(*[name for name in SALES.names if name in sales.columns])
 
 
 def _narrowed(members: DataFrame, selection: Selection) -> DataFrame:

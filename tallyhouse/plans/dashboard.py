@@ -80,7 +80,8 @@ def panel_figures(panels: Mapping[str, DataFrame]) -> DataFrame:
 
 def refresh_kpi_summaries(warehouse: Warehouse, output: str) -> DataFrame:
     """Store the mergeable summary of each country and month at ``output``, and return them."""
-    return publish(sketches.kpi_summaries(select_sales(warehouse.read())), output)
+    sales = select_sales(warehouse.read(), products=False)
+    return publish(sketches.kpi_summaries(sales), output)
 
 
 class MonthlyExport:
@@ -101,6 +102,8 @@ class MonthlyExport:
         days = monthrange(month.year, month.month)[1]
         period = Selection(first_day=month.replace(day=1), last_day=month.replace(day=days))
         self.folder.finish_replacement()
+        if not self.folder.exists():
+            raise FileNotFoundError(f"no export at {self.folder.path}")
         with (self.folder / f"{_MONTH_FOLDER}={month.isoformat()[:7]}").replacement() as draft:
             self._sales(period).drop(_MONTH_FOLDER).hint("rebalance").write.parquet(draft.path)
 

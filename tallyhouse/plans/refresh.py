@@ -41,4 +41,5 @@ def nightly_run(
 ) -> DataFrame:
     """Merge a new export in, and replace the monthly key figures at ``report``."""
     clean_and_merge(raw, warehouse, rules)
-    return publish(kpis(with_sales_month(select_sales(warehouse.read())), ["month"]), report)
+    sales = with_sales_month(select_sales(warehouse.read(), products=False))
+    return publish(kpis(sales, ["month"]), report)

@@ -43,130 +43,151 @@ def sales_detail(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The flat sales table that every panel reads."""
-    return with_text_ids(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection)
+    return with_text_ids(sales)
 
 
 def filtered_sales_listing(
     spark: SparkSession, data_dir: str, selection: Selection = HOME_MARKET
 ) -> DataFrame:
     """The selected sales, sorted by customer id as text and numbered for paging."""
-    return listing(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection)
+    return listing(sales)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of days, the countries and the products that a user can pick from."""
-    return selection_choices(_sales(spark, data_dir))
+    sales = select_sales(star(spark, data_dir))
+    return selection_choices(sales)
 
 
 def sales_kpis(
     spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = KPI_SELECTIONS
 ) -> DataFrame:
     """Revenue, orders and customers under each named selection, as numbers and as display text."""
-    return metrics.with_kpi_text(metrics.kpis_per_selection(_sales(spark, data_dir), selections))
+    sales = select_sales(star(spark, data_dir))
+    return metrics.with_kpi_text(metrics.kpis_per_selection(sales, selections))
 
 
 def sales_by_country(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Revenue per country of sale."""
-    return metrics.revenue(_sales(spark, data_dir, selection), "country")
+    sales = select_sales(star(spark, data_dir), selection, dates=False, products=False)
+    return metrics.revenue(sales, "country")
 
 
 def country_share(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Each country's share of the revenue, with a flag on those under five percent."""
-    return metrics.country_shares(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, dates=False, products=False)
+    return metrics.country_shares(sales)
 
 
 def top_products(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The ten products with the highest revenue."""
-    return metrics.best_products(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, dates=False)
+    return metrics.best_products(sales)
 
 
 def top_customers(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The ten customers who spent most."""
-    return metrics.best_customers(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, dates=False, products=False)
+    return metrics.best_customers(sales)
 
 
 def daily_sales(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The sales trend: revenue per day."""
-    return metrics.daily_revenue(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, products=False)
+    return metrics.daily_revenue(sales)
 
 
 def first_purchase(
     spark: SparkSession, data_dir: str, selection: Selection = LEAD_PRODUCT
 ) -> DataFrame:
     """When each customer first bought within the selection."""
-    return with_text_ids(cohorts.first_purchases(_sales(spark, data_dir, selection)))
+    sales = select_sales(star(spark, data_dir), selection, products=False)
+    return with_text_ids(cohorts.first_purchases(sales))
 
 
 def monthly_metrics(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Spend per active customer and share of new customers, for the months that won a customer."""
-    return cohorts.monthly_curves(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, products=False)
+    return cohorts.monthly_curves(sales)
 
 
 def monthly_clv(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The same two curves for every month with sales, and the customer counts behind them."""
-    return cohorts.monthly_activity(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, products=False)
+    return cohorts.monthly_activity(sales)
 
 
 def kpis_for_every_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every country and product, so that a click needs only a lookup."""
-    return metrics.kpis_per_choice(_sales(spark, data_dir))
+    sales = select_sales(star(spark, data_dir), dates=False)
+    return metrics.kpis_per_choice(sales)
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of every country."""
-    return metrics.best_products(_sales(spark, data_dir), by=["country"])
+    sales = select_sales(star(spark, data_dir), dates=False)
+    return metrics.best_products(sales, by=["country"])
 
 
 def top_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest buyers of every product."""
-    best = metrics.best_customers(_sales(spark, data_dir), by=["product_description"])
+    sales = select_sales(star(spark, data_dir), dates=False)
+    best = metrics.best_customers(sales, by=["product_description"])
     return best.drop("total_text")
 
 
 def country_share_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the revenue of every product divides among the countries."""
-    return metrics.country_shares(_sales(spark, data_dir), by=["product_description"])
+    sales = select_sales(star(spark, data_dir), dates=False)
+    return metrics.country_shares(sales, by=["product_description"])
 
 
 def monthly_metrics_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two monthly curves for every country, each taken as a market of its own."""
-    return cohorts.monthly_curves(_sales(spark, data_dir), by=["country"])
+    sales = select_sales(star(spark, data_dir), products=False)
+    return cohorts.monthly_curves(sales, by=["country"])
 
 
 def sales_trend_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's daily revenue without gaps, with a weekly mean and a running total."""
-    return metrics.revenue_trend(_sales(spark, data_dir), by="country")
+    sales = select_sales(star(spark, data_dir), products=False)
+    return metrics.revenue_trend(sales, by="country")
 
 
 def cohort_retention(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """How many of each month's new customers keep buying, and what they have spent so far."""
-    return cohorts.cohort_table(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, products=False)
+    return cohorts.cohort_table(sales)
 
 
 def order_size_mix(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Each month's mix of small, medium and large invoices."""
-    return metrics.order_sizes_by_month(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, products=False)
+    return metrics.order_sizes_by_month(sales)
 
 
 def seasonal_profile(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Revenue by week of the year and day of the week, pooled over all years."""
-    return metrics.revenue_by_season(_sales(spark, data_dir, selection))
+    sales = select_sales(star(spark, data_dir), selection, products=False)
+    return metrics.revenue_by_season(sales)
 
 
 def approx_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +199,5 @@ def approx_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are on more than one sale in two hundred, found in bounded memory."""
-    return sketches.frequent_products(_sales(spark, data_dir))
-
-
-def _sales(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return select_sales(star(spark, data_dir), selection)
+    sales = select_sales(star(spark, data_dir), dates=False)
+    return sketches.frequent_products(sales)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.facts import contemporaries
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sales import select_sales
 from tallyhouse.plans.load import load_batch
 from tallyhouse.queries import dashboard, inputs, streams
 from tallyhouse.sources.warehouse import Warehouse
@@ -50,6 +51,12 @@ def test_salting_does_not_change_a_join(skewed, configure, how):
     assert rows_of(salted) == rows_of(broadcast)
 
 
+def test_salting_matches_keys_of_different_widths(spark, configure):
+    configure(LARGE_TABLES)
+    rows = spark.range(800, numPartitions=8).select((F.col("id") % 2).cast("int").alias("id"))
+    assert lookup(rows, spark.range(5), ["id"]).count() == 800
+
+
 def test_a_hot_key_is_spread_without_help_from_adaptive_execution(skewed, configure):
     configure(LARGE_TABLES)
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
@@ -94,6 +101,22 @@ def test_plans_for_large_tables_give_the_same_rows(spark, awkward_dir, configure
     assert_matches_sql(result, SQL_OF[query], awkward_dir)
 
 
+@pytest.mark.parametrize("name", dashboard.KPI_SELECTIONS)
+def test_leaving_out_large_dimensions_keeps_the_same_sales(spark, awkward_dir, configure, name):
+    star, selection = inputs.star(spark, awkward_dir), dashboard.KPI_SELECTIONS[name]
+    expected = select_sales(star).where(selection.matches())
+    configure(LARGE_TABLES)
+    bare = select_sales(star, selection, dates=False, products=False)
+    assert rows_of(bare) == rows_of(expected, *bare.columns)
+
+
+def test_facts_are_not_shuffled_to_meet_a_dimension_that_is_left_out(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 3000})
+    star = inputs.star(spark, sample_dir)
+    assert "hashpartitioning" in plan_of(select_sales(star).select("total_price"))
+    assert "hashpartitioning" not in plan_of(select_sales(star, dates=False, products=False))
+
+
 def test_a_selection_reaches_the_scan_and_unused_columns_stay_unread(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = plan_of(dashboard.daily_sales(spark, sample_dir, dashboard.HOME_MARKET))
