@@ -152,7 +152,7 @@ def screen_lines(raw: DataFrame, rules: CleaningRules, fences: Sequence[Fences]
     """
     reasons = [
         F.when(~passes.eqNullSafe(True), reason)
-        for reason, passes in _checks(rules, fences).items()
+        for reason, passes in _requirements(rules, fences).items()
     ]
     return _with_parsed_date(raw, rules).withColumn("reason", F.coalesce(*reasons))
 
@@ -229,7 +229,7 @@ def stage_counts(
     return totals.unpivot([], list(counts), "stage", "row_count")
 
 
-def _checks(rules: CleaningRules, fences: Sequence[Fences]) -> dict[str, Column]:
+def _requirements(rules: CleaningRules, fences: Sequence[Fences]) -> dict[str, Column]:
     """What a line must satisfy, in order, by the reason given for failing. Null fails too."""
     parsed = F.col("parsed_date")
     return {
@@ -242,7 +242,7 @@ def _checks(rules: CleaningRules, fences: Sequence[Fences]) -> dict[str, Column]
 
 
 def _passing_lines(raw: DataFrame, rules: CleaningRules, fences: Sequence[Fences]) -> DataFrame:
-    passes = reduce(and_, _checks(rules, fences).values())
+    passes = reduce(and_, _requirements(rules, fences).values())
     return typed_lines(_with_parsed_date(raw, rules).where(passes))
 
 
