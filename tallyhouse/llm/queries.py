@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import with_leaks
+from tallyhouse.llm.language_id import fit_language_filters, with_language
+from tallyhouse.llm.language_model import fit_language_model
+from tallyhouse.llm.neighbours import build_index
 from tallyhouse.llm.packing import cut_pieces, pack_pieces
 from tallyhouse.llm.repeats import with_repeats_removed
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.token_counts import with_token_counts
 from tallyhouse.llm.token_shards import write_token_shards
 from tallyhouse.llm.tokenizing import tokenizer_path, with_token_ids
+from tallyhouse.llm.toxicity import ToxicityModel, ToxicityRules, fit_toxicity, labelled_texts
 from tallyhouse.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -17,6 +22,9 @@ SEQUENCE_TOKENS = 4096
 PACKING_END_ID = 1
 SHARD_END_ID = 2
 TOKEN_LIMIT = 512
+TOXIC_FROM = 0.7
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +32,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of a third of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(1, of=3)
+    model = toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.with_scores(documents).select("doc_id", held_out, "score", predicted)
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model of those documents that have a label."""
+    rules = ToxicityRules()
+    return fit_toxicity(labelled_texts(documents, labels, rules.max_examples), rules)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and the closest one's overlap."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return with_leaks(*tables).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, under a model that has not seen a seventh of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(2, of=7)
+    model = fit_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -55,6 +100,13 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is a multiple of 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    asking = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return build_index(vectors).search(asking, NEIGHBOURS)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more than 512 tokens."""
     documents = read_table(spark, data_dir, "documents")
@@ -77,5 +129,18 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by filters that have not seen a fifth of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(0, of=5)
+    filters = fit_language_filters(documents.where(~held_out))
+    return with_language(documents, filters).select("doc_id", held_out, "lang_pred", "score")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is held out; one without an id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
