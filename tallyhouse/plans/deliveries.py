@@ -98,7 +98,8 @@ def _new_files(files: DataFrame, ledger: DataFrame) -> DataFrame | None:
 
 def _with_status(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Of the files with the same content, the one with the lowest name is loaded unless one was."""
-    firsts = verdicts.groupBy("digest").agg(F.min("file_name").alias("file_name"))
+    sound = verdicts.dropna(subset="digest")
+    firsts = sound.groupBy("digest").agg(F.min("file_name").alias("file_name"))
     originals = firsts.join(ledger.where(F.col("status") == "loaded"), "digest", "left_anti")
     flags = originals.select("file_name", F.lit(True).alias("new"))
     marked = verdicts.join(flags, "file_name", "left")

@@ -2,8 +2,7 @@
 
 A delivery is taken whole or refused whole. Spark's CSV reader cannot make that call: it accepts a
 file that was cut off inside a quoted field, and it either skips a header unseen or fails the whole
-job on it. So records and fields are matched with regular expressions, all inside the JVM. Their
-quantifiers are possessive, which keeps matching linear however long a value is.
+job on it. So records and fields are matched with regular expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,21 +13,13 @@ from tallyhouse.functions.numbers import finite
 from tallyhouse.functions.text import empty_to_null
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import EXPORT_HEADINGS, TYPED_COLUMNS
+from tallyhouse.sources.csv_records import fields_of, split_file_records, whole_file_records
 from tallyhouse.sources.inbox import Inbox
-from tallyhouse.sources.split_records import split_records
 
-# A file of up to this many bytes is read by one task, without any shuffle. A larger one is split,
-# and for that it must not have a lone quote in an unquoted field; it is refused if it does.
+# A file of up to this many bytes is read by one task, and a larger one by several. That changes the
+# plan and never the result.
 LARGEST_UNSPLIT_FILE = 32 * 2**20
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
-# Finding where a field ends tolerates broken quoting; the record is checked afterwards.
-_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_UNQUOTED}'
-_SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"){_UNQUOTED})'
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
-_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
-
 _INTEGER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -40,22 +31,22 @@ def decode_deliveries(inbox: Inbox, files: DataFrame) -> DataFrame:
     of the file. Take the result apart with :func:`delivery_verdicts` and :func:`delivered_lines`.
     """
     is_large = F.col("length") > LARGEST_UNSPLIT_FILE
-    records = _records(files.where(~is_large))
-    large = [file.file_name for file in files.where(is_large).select("file_name").collect()]
-    if large:
-        records = records.unionByName(split_records(inbox.read_lines(files.sparkSession, large)))
+    records = whole_file_records(files.where(~is_large))
+    if lines := inbox.read_lines(files.where(is_large)):
+        records = records.unionByName(split_file_records(lines))
     return _checked(records)
 
 
 def delivery_verdicts(decoded: DataFrame) -> DataFrame:
-    """Each file's ``digest`` and the ``reason`` to refuse it, which is null for a sound file."""
+    """The ``reason`` to refuse each file, or if it is sound, a ``digest`` of its content."""
     bad_record = F.when(F.col("problem").isNotNull(), F.struct("record_no", "problem"))
     files = decoded.where((F.col("record_no") == 0) | F.col("problem").isNotNull())
     verdicts = files.groupBy("file_name").agg(
         F.max("digest").alias("digest"), F.min(bad_record).alias("first")
     )
     reason = F.concat(F.lit("record "), F.col("first.record_no") + 1, F.lit(": "), "first.problem")
-    return verdicts.select("file_name", "digest", reason.alias("reason"))
+    digest = F.when(reason.isNull(), F.col("digest"))
+    return verdicts.select("file_name", digest.alias("digest"), reason.alias("reason"))
 
 
 def delivered_lines(decoded: DataFrame, left_out: DataFrame) -> DataFrame:
@@ -64,20 +55,6 @@ def delivered_lines(decoded: DataFrame, left_out: DataFrame) -> DataFrame:
     return lookup(lines, left_out.select("file_name"), ["file_name"], "left_anti")
 
 
-def _records(files: DataFrame) -> DataFrame:
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    split = files.select(
-        "file_name",
-        F.sha2("content", 256).alias("digest"),
-        F.regexp_extract_all(text, F.lit(_NEXT_RECORD)).alias("records"),
-    )
-    records = split.select(
-        "file_name", "digest", F.posexplode_outer("records").alias("record_no", "record")
-    )
-    numbered = records.fillna({"record_no": 0})
-    return numbered.withColumn("digest", F.when(F.col("record_no") == 0, F.col("digest")))
-
-
 def _checked(records: DataFrame) -> DataFrame:
     fields = F.col("fields")
     text = {name: _unquoted(F.get(fields, place)) for place, name in enumerate(EXPORT_HEADINGS)}
@@ -97,7 +74,7 @@ def _checked(records: DataFrame) -> DataFrame:
     for name in parsed:
         problem = problem.when(F.col(name).isNull(), f"invalid {EXPORT_HEADINGS[name]}")
     return (
-        records.withColumn("fields", _fields(F.col("record")))
+        records.withColumn("fields", fields_of(F.col("record")))
         .withColumns(text)
         .withColumns({name: empty_to_null(F.col(name)) for name in text})
         .withColumns(parsed | {"is_header": (F.col("record_no") == 0) & is_header})
@@ -105,13 +82,6 @@ def _checked(records: DataFrame) -> DataFrame:
     )
 
 
-def _fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes; null if the quoting is broken."""
-    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"))
-    plain = F.when(~record.contains('"'), F.split(record, ","))
-    return plain.when(record.rlike(_SOUND_RECORD), matched)
-
-
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import BINARY_FILES
+from tallyhouse.scratch import materialize
 from tallyhouse.session import ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 
 _BINARY_SOURCE = "path string, modificationTime timestamp, length long, content binary"
 _HIDDEN_PREFIXES = ("_", ".")
-_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+_UNSAFE_IN_PATH = re.compile(r"[\x00-\x1f%+/:\\*?\[\]{}]")
+_LONGEST_NAME = 255
 
 
 @dataclass(frozen=True)
@@ -39,21 +42,29 @@ class Inbox:
         """
         return self._named(self._scan(spark)).unionByName(self.empty_files(spark))
 
-    def read_lines(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
-        """One row per ``line`` of some files, each of them read by as many tasks as it has blocks.
+    def read_lines(self, files: DataFrame) -> DataFrame | None:
+        """One row per ``line`` of some of the files, each read by as many tasks as it has blocks.
 
-        Lines are ordered by ``block`` and then ``place``; ``length`` is that of their file.
+        Lines are ordered by ``block`` and then ``place``; ``length`` is that of their file. Files
+        smaller or older than all of these stay unopened. Without files, the result is None.
         """
-        stored = map(_escaped, names) if self.escaped_names else names
-        paths = [f"{self.path}/" + _WILDCARD.sub(r"\\\g<0>", name) for name in stored]
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return spark.read.text(paths, lineSep="\n").select(
+        smallest, oldest = files.agg(F.min("length"), F.min(F.unix_micros("modified"))).first()
+        if smallest is None:
+            return None
+        file = F.col("_metadata")
+        name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
+        text = files.sparkSession.read.text(self.path, lineSep="\n").where(
+            (file["file_size"] >= smallest)
+            & (file["file_modification_time"] >= F.timestamp_micros(F.lit(oldest)))
+        )
+        lines = text.select(
             self._given_name(name),
-            F.col("_metadata.file_size").alias("length"),
-            F.col("_metadata.file_block_start").alias("block"),
+            file["file_size"].alias("length"),
+            file["file_block_start"].alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
         )
+        return lookup(lines, materialize(files.select("file_name")), ["file_name"], "left_semi")
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """The files that are not empty, as a stream with the columns of :meth:`read`."""
@@ -63,10 +74,7 @@ class Inbox:
 
     def empty_files(self, spark: SparkSession) -> DataFrame:
         """The files of length zero, which Spark's readers pass over but which need a verdict."""
-        folder = Folder(spark, self.path)
-        # Going through the names is slow, and needless if Spark has seen every entry.
-        seen = self._scan(spark).coalesce(spark.sparkContext.defaultParallelism).count()
-        names = [] if seen == folder.entry_count() else folder.empty_files()
+        names = Folder(spark, self.path).empty_files()
         rows = [(name, b"") for name in names if not name.startswith(_HIDDEN_PREFIXES)]
         files = small_table(spark, rows, BINARY_FILES).withColumnRenamed("file_name", "path")
         return self._named(
@@ -120,4 +128,7 @@ def _write_once(system: FileSystem, folder: str, name: str, content: pa.Buffer)
 def _escaped(name: str) -> str:
     """A form of the name that can neither leave the folder nor be taken for a hidden file."""
     escaped = quote(name, safe="")
+    # Plain ASCII can be read under any locale, but takes three times the bytes of other letters.
+    if len(escaped) > _LONGEST_NAME - 2:
+        escaped = _UNSAFE_IN_PATH.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
     return f"%{ord(name[0]):02X}{escaped[1:]}" if name.startswith(_HIDDEN_PREFIXES) else escaped

@@ -1,8 +1,10 @@
 """CSV deliveries, against Python's csv module. The damaged files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import math
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -100,6 +102,10 @@ def test_a_file_is_refused_for_its_first_bad_record(spark, inbox, tmp_path, eith
         "void": ("\n\r\n", "record 1: no UTF-8 text"),
         "latin": (GOOD.replace("e", "é").encode("latin-1"), "record 1: no UTF-8 text"),
         "headless": (GOOD.partition("\n")[2], "record 1: wrong header"),
+        "marked": ("\ufeff" + GOOD, "record 1: wrong header"),
+        "only marked": ("\ufeff\n" + GOOD, "record 1: wrong number of fields"),
+        "packed.gz": (gzip.compress(delivery([LINE] * 9).encode()), "record 1: no UTF-8 text"),
+        "gapped": (GOOD.replace("Mug", '"M\n\nug"') + "\n1\n", "record 3: wrong number of fields"),
         "unnamed": (GOOD.replace("Country", ""), "record 1: wrong header"),
         "short": (GOOD + "100,A,Mug\n1\n", "record 3: wrong number of fields"),
         "blank": (GOOD + " \n", "record 3: wrong number of fields"),
@@ -121,7 +127,7 @@ def test_a_file_is_refused_for_its_first_bad_record(spark, inbox, tmp_path, eith
     assert stored == {name: reason for name, (_, reason) in cases.items()}
 
 
-def test_line_ends_may_be_mixed_and_quotes_may_stand_in_plain_text(spark, inbox, tmp_path):
+def test_mixed_line_ends_and_quotes_in_plain_text(spark, inbox, tmp_path, either_reader):
     header, record = GOOD.splitlines()
     spellings = {'8" pot': '8" pot', '"a\r\n\r\n""b"",\\"': 'a\r\n\r\n"b",\\', '""': None}
     first, second, third = (record.replace("Mug", spelling) for spelling in spellings)
@@ -144,13 +150,42 @@ def test_a_record_may_span_many_blocks(spark, inbox, tmp_path, split_files):
     assert set(rows_of(read, "file_name")) == {("a [1]+*.csv",)}
 
 
-def test_a_runaway_quote_refuses_a_large_file(spark, inbox, tmp_path, split_files, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.split_records.LONGEST_RECORD", 50)
-    folder = inbox(a=delivery([LINE] * 500).replace("Mug", '"Mug', 1))
+@pytest.mark.parametrize("last", [LINE, (*LINE[:2], "Mug, Big", *LINE[3:])])
+def test_a_runaway_quote_refuses_a_file(spark, inbox, tmp_path, either_reader, last):
+    folder = inbox(a=delivery([LINE] * 500 + [last]).replace("Mug", '"Mug', 1))
     intake = take_in_deliveries(spark, folder, str(tmp_path / "refused"))
     assert intake.lines.isEmpty() and rows_of(intake.refused) == [("a", "record 2: broken quoting")]
 
 
+def test_both_readers_agree_on_arbitrary_quoting(spark, inbox, tmp_path, request):
+    draw, (header, record) = random.Random(1), GOOD.splitlines()
+    pieces = ['"', '"', '""', "x", "x" * 900, "\n", "\r\n", "\r", ","]
+
+    def content() -> str:
+        texts = ("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(3))
+        fields = (draw.choice([text, '"' + text.replace('"', '""') + '"']) for text in texts)
+        records = [header, *(record.replace("Mug", field) for field in fields)]
+        return draw.choice(["\n", "\r\n\n"]).join(records) + draw.choice(["", "\n", "\r"])
+
+    def results(name: str) -> tuple:
+        lines = take_in_deliveries(spark, folder, f"{tmp_path}/{name}/refused").lines
+        return rows_of(lines), rows_of(load_deliveries(spark, folder, f"{tmp_path}/{name}"))
+
+    folder = inbox(**{f"{number}.csv": content() for number in range(300)})
+    whole = results("whole")
+    request.getfixturevalue("split_files")
+    assert whole == results("split") and 100 < len(whole[0]) < 800
+
+
+def test_a_really_large_file_keeps_inch_marks_and_very_long_records(spark, inbox, tmp_path):
+    tall, wide = "a\n" * 100_005, '8" pot' + "x" * 2000
+    header, record = GOOD.splitlines()
+    records = [record.replace("Mug", f'"{tall}"'), *[record.replace("Mug", wide)] * 17_000]
+    folder = inbox(a="\n".join([header, *records]), b=GOOD)
+    lines = take_in_deliveries(spark, folder, str(tmp_path / "refused")).lines
+    assert rows_of(lines.groupBy("description").count()) == [(wide, 17_000), ("Mug", 1), (tall, 1)]
+
+
 def test_later_runs_load_only_what_is_new(spark, inbox, tmp_path):
     root = str(tmp_path / "warehouse")
     first = rows_of(load_deliveries(spark, inbox(m=GOOD), root))
