@@ -8,6 +8,7 @@ holds. Python only fetches the cells; Spark types them.
 import math
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,7 @@ _CELLS = schema_of(
 _ROWS_PER_BATCH = 10_000
 
 # A file is divided only if it has more bytes than this, and more than one task's part of the batch.
+# Dividing it changes neither its lines nor its verdict.
 SMALLEST_SHARE = 2**20
 _MOST_SHARES = 16
 
@@ -131,36 +133,46 @@ def _day_count_text(days: Column) -> Column:
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_CELLS)
-    rows = []
+    waiting, size = [], 0
     for batch in batches:
         for work in zip(*batch.columns):
-            rows += _decode_file(*[value.as_py() for value in work])
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _decode_file(file_name: str, content: bytes, share: int, shares: int) -> list[dict]:
+            for rows in _decode_file(*[value.as_py() for value in work], schema):
+                waiting.append(rows)
+                if (size := size + len(rows)) >= _ROWS_PER_BATCH:
+                    yield pa.concat_batches(waiting)
+                    waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _decode_file(
+    file_name: str, content: bytes, share: int, shares: int, schema: pa.Schema
+) -> list[pa.RecordBatch]:
     """The verdict on one share of a file, and its lines unless any part of it is damaged."""
-    file = {"file_name": file_name}
-    positions, lines = {}, []
-    try:
+    file, positions = {"file_name": file_name}, {}
+
+    def lines() -> Iterator[dict]:
         for sheet_row, cells in first_sheet_rows(content, share, shares):
             if sheet_row == 1:
-                positions = {heading: column for column, heading in reversed(cells.items())}
+                positions.update({heading: column for column, heading in reversed(cells.items())})
                 continue
             values = {
                 name: cells.get(positions.get(heading)) for name, heading in EXPORT_HEADINGS.items()
             }
             if any(value is not None for value in values.values()):
-                lines.append(file | {"sheet_row": sheet_row} | _split_by_kind(values))
+                yield file | {"sheet_row": sheet_row} | _split_by_kind(values)
+
+    def packed(*rows: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, schema)
+
+    try:
+        read = [packed(*some) for some in batched(lines(), _ROWS_PER_BATCH)]
     except DAMAGE:
-        return [file | {"status": "unreadable"}]
+        return [packed(file | {"status": "unreadable"})]
     missing = [heading for heading in EXPORT_HEADINGS.values() if heading not in positions]
     if missing:
-        return [file | {"status": "missing_columns", "missing_columns": ",".join(missing)}]
-    return [file | {"status": "ok"}, *lines]
+        return [packed(file | {"status": "missing_columns", "missing_columns": ",".join(missing)})]
+    return [packed(file | {"status": "ok"}), *read]
 
 
 def _split_by_kind(values: dict[str, Cell]) -> dict[str, Cell]:

@@ -6,6 +6,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from typing import IO
 from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring, iterparse
 
@@ -28,7 +29,10 @@ DAMAGE = (
 )
 
 _STRETCH_BYTES = 16 * 2**10
-_THROUGH_LAST_ROW = re.compile(rb".*</((?:\w+:)?row)>", re.DOTALL)
+_THROUGH_LAST_ROW = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
+_ROW_START = re.compile(rb"<(?:[^\s<>/:]++:)?row[\s/>]")
+# From CDATA, a comment, an instruction or the end of the rows on, "</row>" need not end a row.
+_BEYOND_PLAIN_ROWS = re.compile(rb"<(?:!|\?(?!xml\s)|/(?:[^\s<>:]++:)?sheetData)")
 
 # Control characters, and an underscore that would start such a code, are written as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
@@ -83,17 +87,19 @@ def _shared_strings(stream: IO[bytes]) -> list[str]:
 def _rows(stream: IO[bytes], share: int, shares: int) -> Iterator[tuple[int, Element]]:
     """The numbered rows of one share, streamed so that the sheet is never held as a whole tree.
 
-    The XML is cut at row ends into stretches, which go to the shares in turn. Leaving out whole
-    rows keeps the document well-formed, so the parser just never sees the others' stretches.
+    The XML is cut into stretches, which go to the shares in turn, each with the rows that end in
+    it. As long as the sheet consists of plain rows, the parser is spared the others' stretches.
     """
-    parser, row_number = XMLPullParser(), 0
-    for turn, (xml, row_count) in enumerate(_stretches(stream)):
+    parser, row_number, may_skip = XMLPullParser(), 0, shares > 1
+    for turn, (xml, is_last) in enumerate(_stretches(stream)):
         is_mine = turn % shares == share
-        if turn and row_count and not is_mine:
-            row_number += row_count
+        may_skip = may_skip and not is_last and not _BEYOND_PLAIN_ROWS.search(xml)
+        if may_skip and turn and not is_mine:
+            row_number += len(_ROW_START.findall(xml))
             continue
         parser.feed(xml)
-        if not row_count:
+        parser.flush()
+        if is_last:
             parser.close()
         for _, element in parser.read_events():
             if element.tag.endswith("}row"):
@@ -103,15 +109,15 @@ def _rows(stream: IO[bytes], share: int, shares: int) -> Iterator[tuple[int, Ele
                 element.clear()
 
 
-def _stretches(stream: IO[bytes]) -> Iterator[tuple[bytes, int]]:
-    """Pieces of a sheet that end where a row does, with their row counts; then the rest, with 0."""
+def _stretches(stream: IO[bytes]) -> Iterator[tuple[bytes, bool]]:
+    """Pieces of a sheet that seem to end where a row does, and then, marked as such, the rest."""
     pending = b""
     while block := stream.read(max(_STRETCH_BYTES, len(pending))):
         pending += block
         if found := _THROUGH_LAST_ROW.match(pending):
-            yield found[0], found[0].count(b"<" + found[1])
+            yield found[0], False
             pending = pending[found.end() :]
-    yield pending, 0
+    yield pending, True
 
 
 def _value(cell: Element, strings: list[str]) -> Cell:
@@ -130,7 +136,16 @@ def _value(cell: Element, strings: list[str]) -> Cell:
         return strings[int(stored)] or None
     if kind == "b":
         return "TRUE" if stored == "1" else "FALSE"
-    return stored[:19].replace("T", " ") if kind == "d" else stored
+    return _clock_text(stored) if kind == "d" else stored
+
+
+def _clock_text(stored: str) -> str:
+    """An ISO date cell as its clock time, to the nearest second; unchanged if it is no date."""
+    try:
+        moment = datetime.fromisoformat(stored) + timedelta(seconds=0.5)
+    except (ValueError, OverflowError):
+        return stored
+    return moment.replace(tzinfo=None).isoformat(" ", "seconds")
 
 
 def _text(item: Element) -> str:

@@ -13,6 +13,7 @@ from tallyhouse.sources.xlsx import first_sheet_rows
 from tests import tables
 from tests.compare import assert_same_rows, rows_of, run_sql, tuples
 from tests.exports import HEADER, RawCell, workbook
+from tests.plain_workbooks import plain_lines
 
 ERROR = RawCell('t="e"><v>#N/A</v>')
 LINE = ("100", "A", "Mug", 2, "2024-01-01 10:00:00", 1.5, 7.0, "Avelmark")
@@ -66,6 +67,37 @@ def test_shares_of_a_sheet_are_even_and_meet_only_in_the_top_row():
     assert sorted(row for rows in shares for row in rows[1:]) == list(range(2, 3002))
 
 
+@pytest.mark.parametrize("wrapping", ["<![CDATA[{}]]>", "<!--{}-->x", "<?note {}?>x"])
+def test_what_only_looks_like_a_row_end_does_not_upset_the_shares(wrapping):
+    decoy = wrapping.format("</row><row><c><v>1</v></c></row>" * 2000)
+    odd_line = (RawCell(f't="inlineStr"><is><t>{decoy}</t></is>'), *LINE[1:])
+    content = workbook([HEADER, *([LINE] * 500 + [odd_line]) * 3], addresses=False)
+    whole = list(first_sheet_rows(content))
+    for shares in (2, 7):
+        parts = (list(first_sheet_rows(content, share, shares))[1:] for share in range(shares))
+        assert sorted(sum(parts, [])) == whole[1:] and len(whole) == 1504
+
+
+def test_date_cells_are_written_out_to_the_nearest_second(take_in):
+    stored = ["2024-01-02T09:59:59.999", "2024-01-02", "2024-01-02T10:30Z", "10:30:00"]
+    lines = [(*LINE[:4], RawCell(f't="d"><v>{text}</v>'), *LINE[5:]) for text in stored]
+    read = rows_of(take_in(a=workbook([HEADER, *lines])).lines, "sheet_row", "invoice_date")
+    days = [f"2024-01-02 {time}" for time in ("10:00:00", "00:00:00", "10:30:00")]
+    assert [text for _, text in read] == [*days, "10:30:00"]
+
+
+def test_the_sample_workbooks_match_an_independent_reader(spark, sample_dir):
+    archive = tables.read(sample_dir, "workbook_files")
+    expected = [(name, *line) for name, content in archive for line in plain_lines(content)]
+    assert_same_rows(rows_of(files.scan_workbooks(spark, sample_dir)), expected, tolerance=0)
+
+
+def test_a_long_name_in_another_script_is_kept(spark, tmp_path):
+    name = "Отчёт о продажах 50%+ " * 5 + ".xlsx"
+    data_dir = tables.write(tmp_path, workbook_files=[(name, workbook([HEADER, LINE]))])
+    assert rows_of(files.scan_workbooks(spark, data_dir)) == [(name, 2, *LINE)]
+
+
 def test_cells_take_the_type_of_their_column(take_in):
     runs = RawCell('t="inlineStr"><is><r><t>TE</t></r><r><t>A </t></r><rPh><t>x</t></rPh></is>')
     formula = RawCell('t="str"><f>A1</f><v>made</v>')
