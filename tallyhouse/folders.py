@@ -1,8 +1,9 @@
 """Folders on any file system that Spark can write to, and all-or-nothing publishing into them.
 
 Output is written to a draft and renamed into place, so a failed job leaves what was there before.
-A version that gets replaced is moved to ``_versions/replaced`` beside it and never deleted here:
-how long to keep it is for the owner's retention policy to decide. One writer at a time is assumed.
+A version that gets replaced is moved to ``_versions/replaced`` beside it. How long to keep it is for
+the owner's retention policy to decide; a job can be told to prune only versions that it wrote
+itself. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ def unique_name() -> str:
 class Folder:
     """A path, with the few file system calls that jobs need around Spark's own writers."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
         self.spark = spark
+        self._keep_versions = keep_versions
+        self._holds_own_version = False
+        self._own_replaced: list[Folder] = []
         path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = path_class(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -68,8 +72,16 @@ class Folder:
     def empty_files(self) -> list[str]:
         """The names of the files of length zero directly inside."""
         entries = self._system.listStatus(self._handle)
+        # Each call into the JVM is slow, so one printout of all entries picks those worth a call.
+        arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+        printed = arrays.toString(entries).split("{path=")[1:]
+        suspects = range(len(entries))
+        if len(printed) == len(suspects):
+            suspects = [place for place in suspects if "; length=0;" in printed[place]]
         return [
-            entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()
+            entry.getPath().getName()
+            for entry in map(entries.__getitem__, suspects)
+            if not entry.getLen() and entry.isFile()
         ]
 
     def move_to(self, target: Folder) -> None:
@@ -118,15 +130,24 @@ class Folder:
             yield draft
             self.finish_replacement()
             draft.move_to(self._successor())
-        self.finish_replacement()
-
-    def finish_replacement(self) -> None:
-        """Move a fully written replacement into place, also one left by a job that was stopped."""
-        successor = self._successor()
+        replaced = self.finish_replacement()
+        if replaced and self._holds_own_version and self._keep_versions is not None:
+            self._own_replaced.append(replaced)
+            while len(self._own_replaced) > self._keep_versions:
+                self._system.delete(self._own_replaced.pop(0)._handle, True)
+        self._holds_own_version = True
+
+    def finish_replacement(self) -> Folder | None:
+        """Move a fully written replacement into place, also one left by a job that was stopped.
+
+        Returns where the replaced version went, if there was one.
+        """
+        successor, replaced = self._successor(), None
         if successor.exists():
             if self.exists():
-                self.move_to(self._beside(f"replaced/{self.name}/{unique_name()}"))
+                self.move_to(replaced := self._beside(f"replaced/{self.name}/{unique_name()}"))
             successor.move_to(self)
+        return replaced
 
     def current(self) -> Folder:
         """Where the latest complete version is: here, unless a replacement stopped halfway."""

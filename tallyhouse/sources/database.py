@@ -25,6 +25,7 @@ from tallyhouse.session import is_single_process, small_table
 _WRITE_ATTEMPTS = 3
 _TIME_AS_TEXT = "CAST({0} AS VARCHAR(32)) AS {0}"
 _TEXT_AS_TIME = "CAST(CAST({0} AS VARCHAR(32)) AS TIMESTAMP)"
+_TO_THE_SECOND = "SUBSTR(CAST({0} AS VARCHAR(32)), 1, 19)"
 
 
 @dataclass(frozen=True)
@@ -33,13 +34,15 @@ class Database:
 
     ``properties`` are JDBC connection properties, such as ``user`` and ``password``.
     ``connections`` limits how many tasks read or write one table at a time. ``column_names`` maps
-    our column names to the database's wherever an existing schema spells them differently.
+    our column names to the database's wherever an existing schema spells them differently. With
+    ``generates_ids``, its dimensions fill their own surrogate ids, as identity or serial columns do.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     column_names: Mapping[str, str] = field(default_factory=dict)
+    generates_ids: bool = False
 
     def options(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer."""
@@ -76,16 +79,26 @@ def _reader(spark: SparkSession, database: Database) -> DataFrameReader:
 
 
 class DatabaseTable:
-    """One table of a database. Reads are split into ranges of the numeric column ``split_by``."""
+    """One table of a database. Reads are split into ranges of the numeric column ``split_by``.
+
+    The column ``generated_id`` is left to the database; the values given only order the rows.
+    """
 
     def __init__(
-        self, spark: SparkSession, database: Database, name: str, schema: StructType, split_by: str
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        schema: StructType,
+        split_by: str,
+        generated_id: str | None = None,
     ):
         self.spark = spark
         self.database = database
         self.name = name
         self.schema = schema
         self.split_by = split_by
+        self.generated_id = generated_id
         self._times = [column.name for column in schema if column.dataType == CLOCK_TIME]
 
     def read(self) -> DataFrame:
@@ -108,6 +121,8 @@ class DatabaseTable:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self._exists(self.name):
+            if self.generated_id:
+                raise LookupError(f"{self.name} must exist for the database to generate its ids")
             self._write(small_table(self.spark, [], self.schema), self.name)
 
     def append(self, rows: DataFrame) -> int:
@@ -130,18 +145,33 @@ class DatabaseTable:
                 with self._work_table() as work:
                     self._write(outgoing, work)
                     if self._numbers(f"SELECT COUNT(*) FROM {work}") == [count]:
+                        self._check_clock_times(work)
                         self._execute(*self._handover(work, keep_stored))
                         return count
         raise RuntimeError(f"repeated tasks kept doubling rows on their way to {self.name}")
 
+    def _check_clock_times(self, work: str) -> None:
+        """Raise if a time would come back changed, as one in an hour that clocks skip can."""
+        for name in self._times:
+            column = self._quoted(self._stored_names()[name])
+            sent, back = map(_TO_THE_SECOND.format, (column, _TEXT_AS_TIME.format(column)))
+            (shifted,) = self._numbers(f"SELECT COUNT(*) FROM {work} WHERE {sent} <> {back}")
+            if shifted:
+                raise ValueError(
+                    f"the database would shift {shifted} values of {self.name}.{name}, so nothing"
+                    " was stored; run it in a time zone without daylight saving, such as UTC"
+                )
+
     def _handover(self, work: str, keep_stored: bool) -> list[str]:
         """The statements that bring the rows of the work table into this one."""
-        if not self._exists(self.name) and not self._times:
+        if not self._exists(self.name) and not self._times and not self.generated_id:
             old, new = self._identifier(work), self._identifier(self.name)
             return [self._dialect().renameTable(old, new)]
         self.create()
-        values = f"SELECT {self._columns(_TEXT_AS_TIME)} FROM {work}"
-        insert = f"INSERT INTO {self.name} ({self._columns()}) {values}"
+        values = f"SELECT {self._columns(_TEXT_AS_TIME, but=self.generated_id)} FROM {work}"
+        if self.generated_id:
+            values += f" ORDER BY {self._quoted(self._stored_names()[self.generated_id])}"
+        insert = f"INSERT INTO {self.name} ({self._columns(but=self.generated_id)}) {values}"
         return [insert] if keep_stored else [f"DELETE FROM {self.name}", insert]
 
     def _write(self, rows: DataFrame, table: str) -> None:
@@ -166,11 +196,12 @@ class DatabaseTable:
         spelling = {name.lower(): name for name in stored}
         return {ours: spelling.get(theirs.lower(), theirs) for ours, theirs in names.items()}
 
-    def _columns(self, time_template: str = "{0}") -> str:
+    def _columns(self, time_template: str = "{0}", but: str | None = None) -> str:
         """The table's columns as a list in SQL, with the clock times put into the template."""
         return ", ".join(
             (time_template if ours in self._times else "{0}").format(self._quoted(theirs))
             for ours, theirs in self._stored_names().items()
+            if ours != but
         )
 
     def _exists(self, table: str) -> bool:

@@ -10,6 +10,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     # Quotes are doubled, which makes a backslash ordinary text.
     "escape": '"',
+    # By default the reader would take a NUL before a quote for an escape, and drop it.
+    "charToEscapeQuoteEscaping": '"',
     # A fixed separator keeps carriage returns inside values from being taken for line ends.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

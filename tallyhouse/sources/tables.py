@@ -14,12 +14,15 @@ from tallyhouse.folders import Folder, unique_name
 from tallyhouse.session import run_together, small_table
 
 _LOAD_PREFIX = "load="
-_REWRITTEN_MARK = "_rewritten"
+_GENERATION = "_generation"
 
 
 class Table(Protocol):
     """What the jobs need from a table, wherever it is stored."""
 
+    # The id column, if the storage fills it itself.
+    generated_id: str | None
+
     def read(self) -> DataFrame:
         """All rows. A table that has not been created yet has none."""
 
@@ -37,19 +40,29 @@ class ParquetTable:
     """A folder of ordinary Parquet files, with one ``load=<id>`` subfolder for each write.
 
     With ``base``, the table is a copy-on-write copy of the table at that path: it starts with the
-    same rows, takes every write itself and never touches the original.
+    same rows, takes every write itself and never touches the original. With
+    ``keep_versions``, only so many of the versions that this object wrote and replaced are kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, base: str | None = None):
+    generated_id = None
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        base: str | None = None,
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
         self.schema = schema
-        self.folder = Folder(spark, path)
+        self.folder = Folder(spark, path, keep_versions)
         self._base = Folder(spark, base) if base else None
 
     def read(self) -> DataFrame:
         """The rows stored now; later appends do not show up in the returned DataFrame."""
         folders = [self.folder.current()]
-        if self._base and not (folders[0] / _REWRITTEN_MARK).exists():
+        if self._base and not self.generation():
             folders.append(self._base.current())
         return self._read(folders)
 
@@ -82,10 +95,13 @@ class ParquetTable:
             return 0
         with self.folder.replacement() as draft:
             count = self._write(rows, _load_folder(draft, load_id or unique_name()))
-            if self._base:
-                draft.mark(_REWRITTEN_MARK)
+            (draft / _GENERATION / unique_name()).mark("_rewritten")
         return count
 
+    def generation(self) -> str:
+        """A name that every rewrite changes and no append does; empty until the first rewrite."""
+        return "".join((self.folder.current() / _GENERATION).subfolders())
+
     def has_load(self, load_id: str) -> bool:
         """Whether the table holds the write with this id. A rewrite forgets all earlier ids."""
         return _load_folder(self.folder.current(), load_id).exists()

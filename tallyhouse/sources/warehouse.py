@@ -21,6 +21,7 @@ STAR_TABLES = {
     "sales_fact": schemas.SALES_FACT,
 }
 _ALL_TABLES = STAR_TABLES | {"rejected_customers": schemas.REJECTED_CUSTOMERS}
+_SURROGATE_IDS = {f"{name}_dimension": f"{name}_id" for name in ("country", "product", "time")}
 
 Stored = TypeVar("Stored", bound=Table)
 
@@ -67,10 +68,11 @@ class Warehouse(Generic[Stored]):
         """The tables of the same names in a database, which need not exist yet."""
         # Facts are read in ranges of time, because one customer may own a large share of them.
         split_by = {"sales_fact": "time_id"}
-        tables = [
-            DatabaseTable(spark, database, name, schema, split_by.get(name, schema.names[0]))
-            for name, schema in _ALL_TABLES.items()
-        ]
+        generated = _SURROGATE_IDS if database.generates_ids else {}
+        tables = []
+        for name, schema in _ALL_TABLES.items():
+            key = split_by.get(name, schema.names[0])
+            tables.append(DatabaseTable(spark, database, name, schema, key, generated.get(name)))
         return cls(spark, *tables)
 
     def tables(self) -> dict[str, Stored]:

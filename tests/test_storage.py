@@ -1,5 +1,6 @@
 """Parquet tables, the CSV hand-over and the scratch folder."""
 
+from itertools import product
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -70,6 +71,18 @@ def test_a_table_can_be_rewritten_from_itself_and_the_old_version_is_kept(spark,
     assert spark.read.parquet(str(old)).count() == 3
 
 
+def test_a_table_prunes_only_versions_that_it_wrote_itself(spark, table, tmp_path):
+    table.append(spark.range(9))
+    pruning = ParquetTable(spark, table.folder.path, IDS, keep_versions=1)
+    generations = {pruning.generation()}
+    for size in range(1, 5):
+        pruning.replace(spark.range(size))
+        generations.add(pruning.generation())
+    kept = (tmp_path / "_versions/replaced/ids").iterdir()
+    assert sorted(spark.read.parquet(str(old)).count() for old in kept) == [3, 9]
+    assert len(generations) == 5
+
+
 def test_a_stop_between_the_two_renames_loses_nothing(spark, table):
     table.append(spark.range(1))
     with stopping_at(Folder, "move_to", "/ready/"), pytest.raises(Stopped):
@@ -133,6 +146,14 @@ def test_csv_keeps_awkward_text_and_only_the_last_output(spark, tmp_path):
     assert rows_of(read_staging_csv(spark, output, STAGED_LINES)) == rows_of(lines)
 
 
+def test_csv_keeps_every_short_text_of_special_characters(spark, tmp_path):
+    special = '\x00"\\,\r\n a\ufeff'
+    texts = ["".join(letters) for size in range(1, 5) for letters in product(special, repeat=size)]
+    lines = tables.staged(spark, *[{"invoice_no": text, "country": text} for text in texts])
+    write_staging_csv(lines, output := str(tmp_path / "csv"))
+    assert rows_of(read_staging_csv(spark, output, STAGED_LINES)) == rows_of(lines)
+
+
 # Records that are malformed on purpose.
 @pytest.mark.parametrize("content", ["id\nseven\n", "id\n1,2\n", "other\n1\n"])
 def test_csv_with_a_bad_record_or_header_fails(spark, tmp_path, content):
