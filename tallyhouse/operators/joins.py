@@ -7,6 +7,7 @@ salted here, whenever the dimension is too large to be broadcast.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ _HOT_KEYS = 1000
 _TRACKED_KEYS = 10_000
 
 
+class Lookup(NamedTuple):
+    """The arguments of one :func:`lookup`."""
+
+    members: DataFrame
+    key: Sequence[str]
+    how: str = "inner"
+
+
 def lookup(
     rows: DataFrame,
     members: DataFrame,
@@ -32,20 +41,23 @@ def lookup(
     Hot keys are looked for in ``source``, for which a caller should pass the stored table behind
     ``rows`` if those are costly to compute. That affects only the balance, never the result.
     """
-    if fits_broadcast(members):
-        return _join(rows, members, key, how)
-    # Equal numbers of different types hash differently, so both sides hash the members' type.
-    digest = F.xxhash64(*[F.col(name).try_cast(members.schema[name].dataType) for name in key])
-    pieces = _pieces_of_hot_keys(source or rows, digest)
-    if not pieces:
-        return _join(rows, members, key, how)
+    return lookup_all(rows, [Lookup(members, key, how)], source)
 
-    by_digest = F.expr(f"map({', '.join(f'{hot}L, {count}' for hot, count in pieces.items())})")
-    count = F.when(digest.isin(*pieces), by_digest[digest]).otherwise(1)
-    # The partition a row comes from splits even identical rows, and is the same when a task reruns.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % count)
-    repeated = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return _join(salted, repeated, [*key, "_salt"], how).drop("_salt")
+
+def lookup_all(
+    rows: DataFrame, lookups: Sequence[Lookup], source: DataFrame | None = None
+) -> DataFrame:
+    """Several lookups in turn, with a single pass over ``source`` for the hot keys of them all."""
+    large = {number: each for number, each in enumerate(lookups) if not fits_broadcast(each.members)}
+    digests = {number: _digest(each, number, len(lookups)) for number, each in large.items()}
+    hot = _pieces_of_hot_keys(source or rows, list(digests.values())) if large else {}
+    for number, (members, key, how) in enumerate(lookups):
+        pieces = {digest: count for digest, count in hot.items() if digest % len(lookups) == number}
+        if pieces:
+            rows = _salted_join(rows, lookups[number], digests[number], pieces)
+        else:
+            rows = _join(rows, members, key, how)
+    return rows
 
 
 def orphan_ids(rows: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
@@ -74,9 +86,27 @@ def _join(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str) ->
     return rows.join(members.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def _pieces_of_hot_keys(rows: DataFrame, digest: Column) -> dict[int, int]:
+def _salted_join(rows: DataFrame, join: Lookup, digest: Column, pieces: dict[int, int]) -> DataFrame:
+    by_digest = F.expr(f"map({', '.join(f'{hot}L, {count}' for hot, count in pieces.items())})")
+    count = F.when(digest.isin(*pieces), by_digest[digest]).otherwise(1)
+    # The partition a row comes from splits even identical rows, and is the same when a task reruns.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % count)
+    repeated = join.members.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return _join(salted, repeated, [*join.key, "_salt"], join.how).drop("_salt")
+
+
+def _digest(join: Lookup, number: int, among: int) -> Column:
+    """A hash of the key whose remainder tells which of the lookups it belongs to."""
+    # Equal numbers of different types hash differently, so both sides hash the members' type.
+    values = [F.col(name).try_cast(join.members.schema[name].dataType) for name in join.key]
+    return F.shiftrightunsigned(F.xxhash64(*values), 8) * among + number
+
+
+def _pieces_of_hot_keys(rows: DataFrame, digests: Sequence[Column]) -> dict[int, int]:
     """By the digest of each key that needs it, how many pieces make it a quarter partition each."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_values(rows, digest, _HOT_KEYS, _TRACKED_KEYS).collect()
-    pieces = {key: math.ceil(4 * partitions * seen / total) for key, seen, total in frequent}
+    kinds = len(digests)
+    quarters = 4 * kinds * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select(F.explode(F.array(*digests)).alias("key"))
+    frequent = frequent_values(keys, F.col("key"), kinds * _HOT_KEYS, kinds * _TRACKED_KEYS)
+    pieces = {key: math.ceil(quarters * seen / total) for key, seen, total in frequent.collect()}
     return {key: count for key, count in pieces.items() if count > 1}

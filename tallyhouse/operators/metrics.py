@@ -5,6 +5,7 @@ Where a function takes ``by``, it works out its figure for every value of those
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,14 @@ from tallyhouse.functions.money import (
 from tallyhouse.operators.ranking import group_total, top_n
 from tallyhouse.operators.sales import Selection, with_text_ids
 from tallyhouse.schemas import MONEY_SUM, TEXT, schema_of
+from tallyhouse.scratch import materialize
 from tallyhouse.session import small_table
 
 TOP_PLACES = 10
 MINOR_SHARE = Decimal("0.05")
 
+_COUNTED = {"total_orders": "invoice_no", "unique_customers": "customer_id"}
+
 
 def revenue(sales: DataFrame, *by: str) -> DataFrame:
     """Summed ``total_price`` per group. Sales with a null in a grouping column belong to none."""
@@ -38,12 +42,17 @@ def with_sales_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn("month", month_start(F.col("invoice_date")))
 
 
-def kpis(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The headline figures: revenue, and the exact numbers of orders and of customers."""
-    return sales.groupBy(*by).agg(
+def kpis(sales: DataFrame, by: Sequence[str] = (), summed: Sequence[str] = ()) -> DataFrame:
+    """Revenue, the exact numbers of orders and of customers, and the sums of further columns.
+
+    Spark copies each row once per distinct count, so the sales are first reduced to their orders.
+    """
+    sums = [F.sum(name).alias(name) for name in summed]
+    orders = sales.groupBy(*by, "invoice_no", "customer_id").agg(_total(), *sums)
+    return orders.groupBy(*by).agg(
         sum_or_zero("total_price").cast(MONEY_SUM).alias("total_sales"),
-        F.count_distinct("invoice_no").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        *sums,
+        *[F.count_distinct(member).alias(name) for name, member in _COUNTED.items()],
     )
 
 
@@ -80,9 +89,24 @@ def with_all_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def kpis_per_choice(sales: DataFrame) -> DataFrame:
-    """The headline figures for every country and product, alone and paired; null means all."""
+    """The headline figures for every country and product, alone and paired; null means all.
+
+    Each figure is first aggregated at its own grain, and only then repeated under "all".
+    """
     choices = ["country", "product_description"]
-    return kpis(with_all_rows(sales, choices), choices)
+    sales = materialize(sales.select(*choices, *_COUNTED.values(), "total_price"))
+    parts = with_all_rows(sales.groupBy(*choices).agg(_total()), choices)
+    # An order or a customer can span no more countries than there are.
+    countries = F.array_append(F.collect_set("country"), F.lit(None).cast(TEXT)).alias("countries")
+    for (name, member), by in product(_COUNTED.items(), ([], ["product_description"])):
+        members = sales.dropna(subset=by).groupBy(*by, member).agg(countries)
+        spread = members.withColumn("country", F.explode("countries"))
+        counts = spread.groupBy("country", *by).agg(F.count(member).alias(name))
+        parts = parts.unionByName(counts, allowMissingColumns=True)
+    return parts.groupBy(*choices).agg(
+        sum_or_zero("total_price").cast(MONEY_SUM).alias("total_sales"),
+        *[sum_or_zero(name).alias(name) for name in _COUNTED],
+    )
 
 
 def country_shares(

@@ -20,20 +20,20 @@ class Numbered(NamedTuple):
     size: int
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort by ranges. Ties are spread by the partition they came from, so no flood fills a task."""
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*order)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
     """Add the column ``name``: 1, 2, 3 and so on in ascending ``order``. The rows come out sorted.
 
     Each range of the order is sorted and numbered by its own task, and the sizes of the ranges
     before it are added. The ranges are checkpointed first, because Spark samples their bounds anew
-    whenever the plan runs. Rows that tie are spread by the partition they came from, so even a
-    flood of identical rows is split.
+    whenever the plan runs.
     """
-    ranges = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .select(*rows.columns, F.monotonically_increasing_id().alias("_slot"))
-    )
+    ranges = checkpoint(sort_evenly(rows, order).withColumn("_slot", F.monotonically_increasing_id()))
     range_no = F.shiftright("_slot", _PLACE_BITS).cast("int")
     place = F.col("_slot").bitwiseAND(2**_PLACE_BITS - 1)
 

@@ -8,8 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast, lookup, orphan_ids
-from tallyhouse.operators.ranking import number_rows
+from tallyhouse.operators.joins import Lookup, fits_broadcast, lookup_all, orphan_ids
+from tallyhouse.operators.ranking import number_rows, sort_evenly
 from tallyhouse.schemas import DATE, DOUBLE, INT, LONG, MONEY, TEXT, Star, schema_of
 from tallyhouse.scratch import materialize
 
@@ -78,14 +78,16 @@ def select_sales(
     }
     selected = {key: _narrowed(members, selection) for key, members in dimensions.items()}
     shown = {"country_id": True, "time_id": dates, "product_id": products}
-    sales = star.facts
+    lookups = []
     for key in sorted(selected, key=lambda key: not fits_broadcast(selected[key])):
-        members = selected[key] if shown[key] else selected[key].select(key)
-        if shown[key] or fits_broadcast(members):
-            sales = lookup(sales, members, [key], "inner", star.facts)
+        ids = selected[key].select(key)
+        if shown[key]:
+            lookups.append(Lookup(selected[key], [key]))
+        elif selected[key] is not dimensions[key] or fits_broadcast(ids):
+            lookups.append(Lookup(ids, [key], "left_semi"))
         else:
-            orphans = orphan_ids(star.facts, members, key)
-            sales = lookup(sales, orphans, [key], "left_anti", star.facts)
+            lookups.append(Lookup(orphan_ids(star.facts, ids, key), [key], "left_anti"))
+    sales = lookup_all(star.facts, lookups)
     return sales.select(*[name for name in SALES.names if name in sales.columns])
 
 
@@ -109,9 +111,17 @@ def listing(sales: DataFrame) -> DataFrame:
 
     The remaining columns break ties, so a page shows the same rows after every refresh.
     """
+    return number_rows(with_text_ids(sales), _listing_order(sales), "line_no").rows
+
+
+def sorted_sales(sales: DataFrame) -> DataFrame:
+    """The rows of :func:`listing` in the same order, without the pass that numbers them."""
+    return sort_evenly(with_text_ids(sales), _listing_order(sales))
+
+
+def _listing_order(sales: DataFrame) -> list[str]:
     leading = ["customer_id", "invoice_date", "invoice_no", "time_id"]
-    order = [*leading, *(name for name in sales.columns if name not in leading)]
-    return number_rows(with_text_ids(sales), order, "line_no").rows
+    return [*leading, *(name for name in sales.columns if name not in leading)]
 
 
 def selection_choices(sales: DataFrame) -> DataFrame:

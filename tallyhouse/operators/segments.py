@@ -22,6 +22,7 @@ SPEND_AND_COUNT = ("total_price", "transaction_count")
 SPEND_FREQUENCY_RECENCY = ("total_price", "purchase_frequency", "recency_days")
 DESCRIBED_FEATURES = ("total_price", "transaction_count", "purchase_frequency")
 SEGMENTS = 3
+CHART_CELLS = (1000, 600)
 ELBOW_SIZES = range(1, 10)
 
 CENTRES = schema_of(segment=INT, centre=DOUBLES, anchor=DOUBLES)
@@ -170,6 +171,24 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     )
 
 
+def scatter_points(segmented: DataFrame, cells: Sequence[int] = CHART_CELLS) -> DataFrame:
+    """All customers as one point per segment and chart cell: their number and their mean place.
+
+    Spend runs along ``cell_x`` and transactions along ``cell_y``, each over its whole range.
+    """
+    extremes = [pick(name) for name in SPEND_AND_COUNT for pick in (F.min, F.max)]
+    bounds = segmented.agg(*extremes).first()
+    places = []
+    for axis, name, count, low, high in zip("xy", SPEND_AND_COUNT, cells, bounds[::2], bounds[1::2]):
+        # Integer division keeps a customer who lies right on a cell's edge from slipping below it.
+        span = high - low if high != low else 1
+        cell = F.call_function("div", (F.col(name) - (low or 0)) * count, F.lit(span))
+        places.append(F.least(cell, F.lit(count - 1)).cast(INT).alias(f"cell_{axis}"))
+    size = F.count("*")
+    means = [ratio(F.sum(name), size).alias(name) for name in SPEND_AND_COUNT]
+    return segmented.groupBy("segment", *places).agg(size.alias("customers"), *means)
+
+
 def _without_segments(scaler: Scaler) -> SegmentModel:
     return SegmentModel(scaler, np.empty(0), np.empty(0))
 

@@ -15,9 +15,9 @@ from tallyhouse.operators.sales import (
     EVERYTHING,
     SALES,
     Selection,
-    listing,
     select_sales,
     selection_choices,
+    sorted_sales,
     with_text_ids,
 )
 from tallyhouse.scratch import staged
@@ -26,7 +26,7 @@ from tallyhouse.sources.tables import publish, publish_together
 from tallyhouse.sources.warehouse import Warehouse
 
 PANELS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "sales": listing,
+    "sales": sorted_sales,
     "kpis": lambda sales: metrics.with_kpi_text(metrics.kpis(sales)),
     "countries": metrics.country_shares,
     "top_products": metrics.best_products,

@@ -32,7 +32,7 @@ from tallyhouse.operators.facts import (
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import FACT_KEY, SALES_FACT, VARIANT
 from tallyhouse.scratch import checkpoint, materialize, staged
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, small_table
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -69,8 +69,9 @@ def load_batch(
     order: Sequence[str] = ROW_ORDER,
 ) -> list[Outcome]:
     """Load stored lines, which are read several times, and report on each of the five tables."""
-    lines = loadable_lines(lines, order)
-    return [*load_dimensions(lines, warehouse, policy.match), load_facts(lines, warehouse, policy)]
+    lines, used = loadable_lines(lines, order), ids_in_use(warehouse)
+    dimensions = load_dimensions(lines, warehouse, policy.match, used)
+    return [*dimensions, load_facts(lines, warehouse, policy, used)]
 
 
 def load_dimensions(
@@ -91,14 +92,15 @@ def load_dimensions(
 
 
 def ids_in_use(warehouse: Warehouse) -> DataFrame:
-    """The surrogate ids that facts and customers name.
+    """One row with the highest surrogate ids that facts and customers name, found in one pass.
 
     Some may be missing from their dimension. A new member that got such an id would be credited
     with another's sales.
     """
     facts = warehouse.facts.read().select("country_id", "product_id", "time_id")
     homes = warehouse.customers.read().select("country_id")
-    return facts.unionByName(homes, allowMissingColumns=True)
+    named = facts.unionByName(homes, allowMissingColumns=True)
+    return small_table(warehouse.spark, named.agg(*map(F.max, named.columns)).collect(), facts.schema)
 
 
 def load_countries(
@@ -134,7 +136,7 @@ def load_customers(
     """Append unseen countries, then unseen customers with their first country; report on both.
 
     A customer's other countries are logged as rejected. The log is written first, because a restart
-    no longer sees the conflicts of stored customers.
+    no longer sees the conflicts of stored customers, and takes only the rows that it lacks.
     """
     countries, unseen = run_together(
         warehouse.spark,
@@ -144,17 +146,21 @@ def load_customers(
     candidates = lookup(unseen, warehouse.countries.read(), ["country"])
     reason = F.lit("an earlier line gives this customer another country")
     conflicts = candidates.where(~F.col("is_home")).withColumn("reason", reason)
-    rejected = warehouse.rejected_customers.append(conflicts)
+    logged = warehouse.rejected_customers.read()
+    unlogged = lookup(conflicts, logged, ["customer_id", "country"], "left_anti")
+    rejected = warehouse.rejected_customers.append(unlogged)
     inserted = warehouse.customers.append(candidates.where("is_home"))
     return [countries, _reported("customer_dimension", inserted, rejected)]
 
 
-def load_facts(lines: DataFrame, warehouse: Warehouse, policy: LoadPolicy) -> Outcome:
+def load_facts(
+    lines: DataFrame, warehouse: Warehouse, policy: LoadPolicy, used_ids: DataFrame | None = None
+) -> Outcome:
     """Append the facts of lines whose members are loaded. An unresolved id fails the load."""
     star = warehouse.read()
     facts = resolved_facts(lines, star, policy.match)
     if policy.skip_stored and not star.facts.isEmpty():
-        facts = unstored_facts(facts, contemporaries(lines, star))
+        facts = unstored_facts(facts, contemporaries(lines, star, used_ids))
     return _reported("sales_fact", warehouse.facts.append(facts))
 
 
@@ -165,11 +171,11 @@ def upsert_batch(
 
     The fact table is rewritten only if something is corrected, and then swapped in as a whole.
     """
-    lines = loadable_lines(lines, order)
-    load_dimensions(lines, warehouse, ProductMatch.VARIANT)
+    lines, used = loadable_lines(lines, order), ids_in_use(warehouse)
+    load_dimensions(lines, warehouse, ProductMatch.VARIANT, used)
     star = warehouse.read()
     incoming = resolved_facts(lines, star, ProductMatch.VARIANT)
-    actions = materialize(upsert_actions(incoming, contemporaries(lines, star)))
+    actions = materialize(upsert_actions(incoming, contemporaries(lines, star, used)))
 
     action = F.col("action")
     changed = actions.where(action != "unchanged").select(*SALES_FACT.names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.folders import Folder
 from tallyhouse.operators import segments, spend
 from tallyhouse.operators.features import build_features
-from tallyhouse.operators.sampling import SEED
+from tallyhouse.operators.sampling import PLOTTED_CUSTOMERS, SEED, draw_sample
 from tallyhouse.operators.scaling import SCALING
 from tallyhouse.operators.segments import CENTRES, SEGMENTS, SegmentModel
 from tallyhouse.session import run_together
@@ -39,9 +39,12 @@ def mine(
     )
     segmented = segment_model.assign(customers)
     summary = segments.describe_segments(segmented)
+    members = segmented.select("customer_id", *segment_model.scaler.features, "segment")
     tables = {
         "elbow_curve": segments.choice_table(spark, curve),
-        "segments": segmented.select("customer_id", *segment_model.scaler.features, "segment"),
+        "segments": members,
+        "scatter": partial(segments.scatter_points, members),
+        "plot_sample": draw_sample(members, "customer_id", PLOTTED_CUSTOMERS, seed),
         "coefficients": spend_model.to_table(spark),
         "predictions": spend.held_out_predictions(customers, spend_model),
         "forecast": spend.forecast(customers, spend_model),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import CleaningRules
 from tallyhouse.operators.metrics import kpis, with_sales_month
 from tallyhouse.operators.sales import select_sales
-from tallyhouse.plans.clean import clean_batch, order_of
+from tallyhouse.plans.clean import clean_batch, order_of, take_in_workbooks
 from tallyhouse.plans.load import MERGE, Outcome, load_batch
+from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.tables import publish
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -20,6 +21,18 @@ def clean_and_merge(
     return load_batch(batch.lines, warehouse, MERGE, batch.order)
 
 
+def load_workbooks(
+    inbox: Inbox, warehouse: Warehouse, quarantine: str, rules: CleaningRules | None = None
+) -> list[Outcome]:
+    """Clean a folder of spreadsheets as one batch and merge it in; a second run adds nothing.
+
+    Unusable files are listed in ``quarantine``, and refused customer rows in the warehouse's log.
+    """
+    raw = take_in_workbooks(warehouse.spark, inbox, quarantine).lines
+    warehouse.create()
+    return clean_and_merge(raw, warehouse, rules)
+
+
 def first_build(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules | None = None
 ) -> DataFrame:
@@ -27,12 +40,8 @@ def first_build(
     warehouse.create()
     clean_and_merge(raw, warehouse, rules)
     star = warehouse.read()
-    figures = star.facts.groupBy("country_id").agg(
-        F.sum("total_price").alias("total_price"),
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("invoice_no").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    )
+    figures = kpis(star.facts.withColumn("fact_rows", F.lit(1)), ["country_id"], ["fact_rows"])
+    figures = figures.withColumnRenamed("total_sales", "total_price")
     return star.countries.dropna(subset="country").join(figures, "country_id").drop("country_id")
 
 
