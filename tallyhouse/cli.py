@@ -5,6 +5,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,13 +21,13 @@ from tallyhouse.operators.segments import SEGMENTS
 from tallyhouse.plans import clean, dashboard, deliveries, load, mining, refresh, upkeep
 from tallyhouse.scratch import staged
 from tallyhouse.session import build_session
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import Database, read_query
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.tables import ParquetTable, publish, publish_together
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import UNUSABLE_FILES
 from tallyhouse.streaming import figures, intake
-from tallyhouse.streaming.runner import StreamRun, watch_parquet
+from tallyhouse.streaming.runner import RewrittenSource, StreamChain, StreamRun, watch_parquet
 
 Arguments = argparse.Namespace
 
@@ -56,9 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = arguments.run(build_session(), arguments)
-    except (FileNotFoundError, FileExistsError) as wrong_place:
+    except (FileNotFoundError, FileExistsError, RewrittenSource) as wrong_place:
         raise SystemExit(f"tallyhouse: {wrong_place}") from None
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery | StreamChain):
         result.awaitTermination()
     elif result is not None:
         result.show(_PREVIEW_ROWS, truncate=False)
@@ -95,16 +96,23 @@ def _load_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
     return ledger.groupBy("status").count()
 
 
+def _load_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Clean a folder of spreadsheets and merge it into the star schema."""
+    warehouse = _warehouse(spark, args, args.warehouse, Warehouse.at)
+    outcomes = refresh.load_workbooks(Inbox(args.inbox), warehouse, args.quarantine, _rules(args))
+    return upkeep.load_summary(warehouse, outcomes)
+
+
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean an export, fill a new warehouse and show revenue by country."""
     warehouse = _warehouse(spark, args, args.warehouse, Warehouse.at)
-    return refresh.first_build(_read(spark, args.export), warehouse, _rules(args))
+    return refresh.first_build(_raw_lines(spark, args), warehouse, _rules(args))
 
 
 def _nightly(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean an export, merge it into the warehouse and publish monthly key figures."""
     warehouse = _warehouse(spark, args, args.warehouse)
-    return refresh.nightly_run(_read(spark, args.export), warehouse, args.output, _rules(args))
+    return refresh.nightly_run(_raw_lines(spark, args), warehouse, args.output, _rules(args))
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -138,7 +146,10 @@ def _assign(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer SQL text over the five warehouse tables."""
-    answer = _warehouse(spark, args, args.warehouse).sql(args.request)
+    if args.in_database:
+        answer = read_query(spark, _database(args, args.warehouse), args.request)
+    else:
+        answer = _warehouse(spark, args, args.warehouse).sql(args.request)
     return publish(answer, args.output) if args.output else answer
 
 
@@ -150,9 +161,9 @@ def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Remove repeated fact rows, and write a log of them."""
-    removed = upkeep.remove_repeated_facts(_warehouse(spark, args, args.warehouse))
-    return publish(removed, args.output)
+    """Remove repeated fact rows, or the surplus variants of sales, and write a log of them."""
+    repair = upkeep.remove_fanout if args.fanout else upkeep.remove_repeated_facts
+    return publish(repair(_warehouse(spark, args, args.warehouse)), args.output)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -169,9 +180,15 @@ def _stream_workbooks(spark: SparkSession, args: Arguments) -> StreamingQuery:
     return intake.watch_workbooks(Inbox(args.inbox), _run(args), lines, quarantine)
 
 
+def _stream_warehouse(spark: SparkSession, args: Arguments) -> StreamChain:
+    """Keep the warehouse loaded from arriving spreadsheets, without bad or repeated lines."""
+    inbox, warehouse = Inbox(args.inbox), Warehouse.at(spark, args.folder)
+    return intake.load_arriving_workbooks(inbox, _run(args), warehouse, args.quarantine, _rules(args))
+
+
 def _stream_validate(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Check arriving raw lines, passing good ones on and setting the rest aside."""
-    raw = watch_parquet(spark, args.export, schemas.RAW_LINES)
+    raw = watch_parquet(spark, args.export, intake.ARRIVING_LINES)
     accepted = ParquetTable(spark, args.output, intake.ACCEPTED_LINES)
     quarantine = ParquetTable(spark, args.quarantine, intake.QUARANTINED_LINES)
     return intake.validate_lines(raw, _run(args), accepted, quarantine, _rules(args))
@@ -179,7 +196,7 @@ def _stream_validate(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 def _stream_dedup(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Pass on the first arriving line of each customer, time and stock code."""
-    kept = ParquetTable(spark, args.output, schemas.STAGED_LINES)
+    kept = ParquetTable(spark, args.output, intake.TYPED_LINES)
     return intake.drop_repeated_lines(_arriving_lines(spark, args), _run(args), kept)
 
 
@@ -190,25 +207,26 @@ def _stream_load(spark: SparkSession, args: Arguments) -> StreamingQuery:
 
 def _stream_days(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep daily revenue current from arriving lines."""
-    days = ParquetTable(spark, args.output, figures.DAILY_SALES)
+    days = ParquetTable(spark, args.output, figures.DAILY_SALES, keep_versions=args.keep)
     return figures.track_daily_sales(_arriving_lines(spark, args), _run(args), days)
 
 
 def _stream_countries(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep each country's key figures current from arriving lines."""
-    countries = ParquetTable(spark, args.output, figures.COUNTRY_KPIS)
+    countries = ParquetTable(spark, args.output, figures.COUNTRY_KPIS, keep_versions=args.keep)
     return figures.track_country_kpis(_arriving_lines(spark, args), _run(args), countries)
 
 
 def _stream_products(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep each month's best-selling products current as the warehouse gains facts."""
-    totals = ParquetTable(spark, f"{args.output}/totals", figures.PRODUCT_TOTALS)
-    ranking = ParquetTable(spark, f"{args.output}/ranking", figures.MONTHLY_RANKING)
+    table = partial(ParquetTable, spark, keep_versions=args.keep)
+    totals = table(f"{args.output}/totals", figures.PRODUCT_TOTALS)
+    ranking = table(f"{args.output}/ranking", figures.MONTHLY_RANKING)
     warehouse = Warehouse.open(spark, args.folder)
     return figures.track_top_products(_new_facts(warehouse), _run(args), warehouse, totals, ranking)
 
 
-def _stream_customers(spark: SparkSession, args: Arguments) -> StreamingQuery:
+def _stream_customers(spark: SparkSession, args: Arguments) -> StreamChain:
     """Keep the customer features current as the warehouse gains facts."""
     warehouse = Warehouse.open(spark, args.folder)
     features = figures.feature_table(spark, args.output)
@@ -239,8 +257,15 @@ def _parser() -> argparse.ArgumentParser:
     loader = command(_load, "cleaned", "warehouse")
     loader.add_argument("--mode", choices=[*_POLICIES, "upsert"], default="merge")
     command(_load_deliveries, "inbox", "folder")
-    _add_cleaning_options(command(_build, "export", "warehouse"))
-    _add_cleaning_options(command(_nightly, "export", "warehouse", "output"))
+    _add_cleaning_options(command(_load_workbooks, "inbox", "warehouse", "quarantine"))
+    for run, *outputs in ([_build], [_nightly, "output"]):
+        whole_run = command(run, "export", "warehouse", *outputs)
+        _add_cleaning_options(whole_run)
+        whole_run.add_argument(
+            "--workbooks",
+            metavar="QUARANTINE",
+            help="the export is a folder of spreadsheets; list the unusable ones here",
+        )
 
     panels = command(_dashboard, "warehouse", "output")
     panels.add_argument("--country", default=ALL)
@@ -258,17 +283,22 @@ def _parser() -> argparse.ArgumentParser:
     asker = command(_sql, "warehouse")
     asker.add_argument("request", help="a query in Spark SQL")
     asker.add_argument("--output", help="folder for the whole answer; the screen shows a preview")
+    asker.add_argument("--in-database", action="store_true", help="let the database run it instead")
     command(_audit, "warehouse", "output")
-    command(_repair, "warehouse", "output")
+    repairer = command(_repair, "warehouse", "output")
+    repairer.add_argument("--fanout", action="store_true", help="undo loads by stock code instead")
     command(_publish, "warehouse", "target")
 
     command(_stream_workbooks, "inbox", "output", "quarantine", "checkpoint")
     _add_cleaning_options(command(_stream_validate, "export", "output", "quarantine", "checkpoint"))
-    for run in (_stream_dedup, _stream_days, _stream_countries):
-        command(run, "lines", "output", "checkpoint")
+    _add_cleaning_options(command(_stream_warehouse, "inbox", "folder", "quarantine", "checkpoint"))
+    command(_stream_dedup, "lines", "output", "checkpoint")
     command(_stream_load, "lines", "folder", "checkpoint")
-    for run in (_stream_products, _stream_customers):
-        command(run, "folder", "output", "checkpoint")
+    command(_stream_customers, "folder", "output", "checkpoint")
+    rewriting = {_stream_days: "lines", _stream_countries: "lines", _stream_products: "folder"}
+    for run, source in rewriting.items():
+        tracker = command(run, source, "output", "checkpoint")
+        tracker.add_argument("--keep", type=int, help="how many of this run's old versions to keep")
     return parser
 
 
@@ -286,6 +316,7 @@ def _add_database_options(command: argparse.ArgumentParser) -> None:
         metavar=("NAME", "STORED_AS"),
         help="a column that the database spells differently; repeatable",
     )
+    command.add_argument("--db-ids", action="store_true", help="the database gives out its own ids")
 
 
 def _month(text: str) -> date:
@@ -301,10 +332,19 @@ def _warehouse(
 ) -> Warehouse:
     if not location.startswith("jdbc:"):
         return in_folder(spark, location)
+    return Warehouse.in_database(spark, _database(args, location))
+
+
+def _database(args: Arguments, url: str) -> Database:
     # The login comes from the environment, as a command line is visible to other users.
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    database = Database(location, login, column_names=dict(args.db_column))
-    return Warehouse.in_database(spark, database)
+    return Database(url, login, column_names=dict(args.db_column), generates_ids=args.db_ids)
+
+
+def _raw_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.workbooks:
+        return clean.take_in_workbooks(spark, Inbox(args.export), args.workbooks).lines
+    return _read(spark, args.export)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
@@ -316,7 +356,7 @@ def _run(args: Arguments) -> StreamRun:
 
 
 def _arriving_lines(spark: SparkSession, args: Arguments) -> DataFrame:
-    return watch_parquet(spark, args.lines, schemas.STAGED_LINES)
+    return watch_parquet(spark, args.lines, intake.TYPED_LINES)
 
 
 def _new_facts(warehouse: Warehouse) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.facts import spelt_out
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.clean import WorkbookIntake, clean_workbook_folder, take_in_workbooks
 from tallyhouse.plans.deliveries import load_deliveries, take_in_deliveries
+from tallyhouse.plans.refresh import load_workbooks
 from tallyhouse.queries.inputs import (
     RULES,
     output_path,
     staged_lines,
     staging_files,
+    warehouse_copy,
     workbook_files,
 )
 from tallyhouse.schemas import STAGED_LINES
@@ -33,6 +37,16 @@ def clean_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_workbook_folder(spark, inbox, output, quarantine, RULES).lines
 
 
+def load_workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all spreadsheets and merge them in; return the new facts with their buyers' homes."""
+    warehouse = warehouse_copy(spark, data_dir)
+    load_workbooks(_workbooks(spark, data_dir), warehouse, output_path(spark, "unusable"), RULES)
+    loaded, facts = warehouse.read(), warehouse.facts.read_own()
+    homes = lookup(loaded.customers, loaded.countries, ["country_id"]).drop("country_id")
+    homes = homes.withColumnRenamed("country", "home_country")
+    return spelt_out(lookup(facts, homes, ["customer_id"], "left"), loaded, source=facts)
+
+
 def scan_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of all sound CSV deliveries; a file with any bad record is refused whole."""
     intake = take_in_deliveries(spark, _deliveries(spark, data_dir), output_path(spark, "refused"))

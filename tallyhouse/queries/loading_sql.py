@@ -74,7 +74,7 @@ _NOVELTIES = f"""
     )
 """
 STAGED_BATCH = f"lines AS (SELECT {_LINE_COLUMNS} FROM staged_lines), {_NOVELTIES}"
-_CLEANED_BATCH = f"{CLEANING_STEPS}, lines AS (SELECT {_LINE_COLUMNS} FROM cleaned), {_NOVELTIES}"
+CLEANED_BATCH = f"{CLEANING_STEPS}, lines AS (SELECT {_LINE_COLUMNS} FROM cleaned), {_NOVELTIES}"
 
 TABLES_AFTER_APPEND = f"""
     WITH {STAGED_BATCH},
@@ -129,7 +129,7 @@ TABLES_AFTER_FIRST_LOAD = f"""
 """
 
 CLEANED_REVENUE_BY_COUNTRY = f"""
-    WITH {_CLEANED_BATCH}
+    WITH {CLEANED_BATCH}
     SELECT country, sum(booked)::DECIMAL(28, 2) AS total_price, count(*) AS fact_rows,
            count(DISTINCT invoice_no) AS total_orders,
            count(DISTINCT customer_id) AS unique_customers
@@ -137,7 +137,7 @@ CLEANED_REVENUE_BY_COUNTRY = f"""
 """
 
 MONTHLY_FIGURES_AFTER_MERGE = f"""
-    WITH {_CLEANED_BATCH}
+    WITH {CLEANED_BATCH}
     SELECT date_trunc('month', invoice_date)::DATE AS month,
            sum(total_price)::DECIMAL(28, 2) AS total_sales,
            count(DISTINCT invoice_no) AS total_orders,

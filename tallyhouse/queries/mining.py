@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import sampling, segments, spend
 from tallyhouse.operators.features import newcomer_features, with_calendar_inputs, with_recency
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.outlook import revenue_outlook
+from tallyhouse.operators.sales import select_sales
 from tallyhouse.operators.scaling import Scaler
 from tallyhouse.operators.segments import SPEND_AND_COUNT, SPEND_FREQUENCY_RECENCY
 from tallyhouse.plans.mining import load_segment_model, mine, save_segment_model, warehouse_features
@@ -13,8 +15,6 @@ from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.tables import publish
 from tallyhouse.sources.warehouse import Warehouse
 
-PLOTTED_CUSTOMERS = 200
-
 
 def run_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the elbow curve, segments, predictions and forecast, and return the summary report."""
@@ -59,6 +59,12 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.describe_segments(publish(segmented, output_path(spark, "segments")))
 
 
+def segment_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each customer's segment, and return the points of the chart of spend and purchases."""
+    segmented = publish(segment_customers(spark, data_dir), output_path(spark, "segments"))
+    return segments.scatter_points(segmented)
+
+
 def segment_customers_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments that involve no random draw, with the centre of each customer's segment."""
     customers = _customers(spark, data_dir, *SPEND_AND_COUNT)
@@ -135,10 +141,15 @@ def forecast_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.forecast_per_group(customers, by="country")
 
 
+def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue to expect in each of the next twelve months: in all, by country and by product."""
+    return revenue_outlook(select_sales(star(spark, data_dir)))
+
+
 def sample_customers_for_plot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair sample of customers that is small enough for a scatter plot."""
     customers = _customers(spark, data_dir, *SPEND_AND_COUNT)
-    return sampling.draw_sample(customers, "customer_id", PLOTTED_CUSTOMERS)
+    return sampling.draw_sample(customers, "customer_id", sampling.PLOTTED_CUSTOMERS)
 
 
 def _customers(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:

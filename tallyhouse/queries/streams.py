@@ -107,5 +107,15 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an empty warehouse from arriving spreadsheets, and return its facts, spelt out."""
+    warehouse = Warehouse.at(spark, output_path(spark, "warehouse"))
+    places = {"warehouse": warehouse, "quarantine": output_path(spark, "quarantine")}
+    job = partial(intake.load_arriving_workbooks, **places, rules=RULES)
+    replay_files(workbook_files(spark, data_dir), job)
+    loaded = warehouse.read()
+    return spelt_out(loaded.facts, loaded)
+
+
 def _new_table(spark: SparkSession, name: str, schema: StructType) -> ParquetTable:
     return ParquetTable(spark, output_path(spark, name), schema)

@@ -52,6 +52,19 @@ FANNED_OUT_SALES = """
     FROM fanned GROUP BY stock_code
 """
 
+BEST_FITTING_VARIANTS = """
+    WITH marked AS (
+        SELECT *, first_value(product_id) OVER (
+                      PARTITION BY customer_id, country_id, time_id, invoice_no, stock_code,
+                                   quantity, total_price
+                      ORDER BY abs(quantity * unit_price - total_price::DOUBLE), product_id) AS kept
+        FROM sales_fact JOIN product_dimension USING (product_id)
+    )
+    SELECT customer_id, country_id, time_id, invoice_no, stock_code, quantity, total_price,
+           kept AS product_id, count(*) AS removed
+    FROM marked WHERE marked.product_id <> kept GROUP BY ALL
+"""
+
 REPEATED_FACTS = "SELECT *, count(*) - 1 AS removed FROM sales_fact GROUP BY ALL HAVING removed > 0"
 
 SALES_PER_MONTH = f"""

@@ -2,7 +2,8 @@
 
 None of them has a watermark: invoices arrive up to years late and still belong to their own day.
 Streams of facts read the dimensions anew for every batch. A stream-static join would keep the files
-it saw at the start, and silently drop each fact whose timestamp was loaded since.
+it saw at the start, and silently drop each fact whose timestamp was loaded since. They follow
+appends only, and stop with an error once an upsert or a repair has rewritten the fact table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tallyhouse.schemas import DATE, INT, LONG, MONEY_SUM, TEXT, schema_of
 from tallyhouse.scratch import staged
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import Batch, StreamRun
+from tallyhouse.streaming.runner import Batch, StreamChain, StreamRun, watch_parquet
 from tallyhouse.streaming.state import UpsertTable, batch_time, first_arrivals, log_batch
 
 DAILY_SALES = schema_of(invoice_date=DATE, line_count=LONG, total_price=MONEY_SUM)
@@ -111,16 +112,26 @@ def track_top_products(
         best = top_n(products, n, "total_price", "product_description", ["month"])
         ranking.replace(ranking.read().where(~changed).unionByName(best), batch.load_id)
 
-    return run.start(facts, store)
+    return run.start_following(warehouse.facts, facts, store)
 
 
 def track_customer_features(
     facts: DataFrame, run: StreamRun, warehouse: Warehouse, features: UpsertTable
-) -> StreamingQuery:
-    """Upsert the features of the customers in each batch, without reading earlier facts again."""
+) -> StreamChain:
+    """Upsert the features of the customers in each batch, reading neither old facts nor features.
+
+    One stream sums each batch per customer. A second adds those sums to the running ones in its
+    state, and reports just the customers that changed.
+    """
+    gains = ParquetTable(warehouse.spark, f"{run.checkpoint}/gains", CUSTOMER_FEATURES)
+    gains.create()
 
     def store(batch: Batch) -> None:
-        with staged(build_features(batch.rows, warehouse.times.read()), warehouse.spark) as recent:
-            features.upsert(recent, combine_features, batch)
+        gains.append(build_features(batch.rows, warehouse.times.read()), batch.load_id)
 
-    return run.start(facts, store)
+    totals = combine_features(watch_parquet(warehouse.spark, gains.folder.path, CUSTOMER_FEATURES))
+    return StreamChain(
+        run,
+        facts=lambda step: step.start_following(warehouse.facts, facts, store),
+        totals=lambda step: step.start(totals, features.upsert, "update"),
+    )

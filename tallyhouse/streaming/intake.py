@@ -3,46 +3,72 @@
 Every write is named after its batch, so a batch that comes again after a failure adds nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import line_total
+from tallyhouse.functions.text import clean_text
 from tallyhouse.operators.cleaning import CleaningRules, screen_lines, typed_lines
-from tallyhouse.operators.dedup import ROW_ORDER, position
 from tallyhouse.operators.dimensions import ProductMatch, loadable_lines
 from tallyhouse.operators.facts import resolved_facts
 from tallyhouse.plans.load import ids_in_use, load_dimensions
-from tallyhouse.schemas import DOUBLE, LINE_KEY, LONG, RAW_COLUMNS, TEXT, TYPED_COLUMNS, schema_of
-from tallyhouse.scratch import checkpoint, staged
+from tallyhouse.schemas import (
+    DOUBLE,
+    INT,
+    LINE_KEY,
+    LONG,
+    RAW_COLUMNS,
+    TEXT,
+    TYPED_COLUMNS,
+    WORKBOOK_LINES,
+    schema_of,
+)
+from tallyhouse.scratch import staged
 from tallyhouse.session import run_together
 from tallyhouse.sources.inbox import Inbox
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import (
+    UNUSABLE_FILES,
     decode_undivided,
     decode_workbooks,
     unusable_workbooks,
     workbook_lines,
 )
-from tallyhouse.streaming.runner import Batch, StreamRun
-from tallyhouse.streaming.state import first_arrivals
+from tallyhouse.streaming.runner import Batch, StreamChain, StreamRun, watch_parquet
+from tallyhouse.streaming.state import first_of_new_keys, with_new_keys
+
+# A line's place is its row_id, or else its spreadsheet and row. Tables of arriving lines have all
+# three columns, so that lines from either source can go through every stream.
+_PLACE = {"row_id": LONG, "file_name": TEXT, "sheet_row": INT}
+ARRIVAL_ORDER = tuple(_PLACE)
+ARRIVING_LINES = schema_of(**_PLACE, **RAW_COLUMNS)
+TYPED_LINES = schema_of(**_PLACE, **TYPED_COLUMNS)
+ACCEPTED_LINES = schema_of(**_PLACE, **TYPED_COLUMNS, total_price=DOUBLE)
+QUARANTINED_LINES = schema_of(**_PLACE, **RAW_COLUMNS, reason=TEXT)
 
-ACCEPTED_LINES = schema_of(row_id=LONG, **TYPED_COLUMNS, total_price=DOUBLE)
-QUARANTINED_LINES = schema_of(row_id=LONG, **RAW_COLUMNS, reason=TEXT)
+# Spark's streams pass over empty files, so finding those takes a listing of the whole inbox.
+BATCHES_PER_LISTING = 100
 
 
 def watch_workbooks(
     inbox: Inbox, run: StreamRun, lines: ParquetTable, quarantine: ParquetTable
 ) -> StreamingQuery:
-    """Append each new spreadsheet to ``lines``, or list it in ``quarantine`` if it is unusable."""
-    spark = lines.spark
+    """Append each new spreadsheet to ``lines``, or list it in ``quarantine`` if it is unusable.
+
+    Empty files are looked for with the first batch after a start, and from then on now and again.
+    """
+    spark, handled = lines.spark, count()
 
     def set_aside(decoded: DataFrame, load_id: str) -> None:
-        empty = inbox.empty_files(spark).join(quarantine.read(), "file_name", "left_anti")
-        quarantine.append(unusable_workbooks(decoded.union(decode_undivided(empty))), load_id)
+        if next(handled) % BATCHES_PER_LISTING == 0:
+            empty = inbox.empty_files(spark).join(quarantine.read(), "file_name", "left_anti")
+            decoded = decoded.unionByName(decode_undivided(empty))
+        quarantine.append(unusable_workbooks(decoded), load_id)
 
     def store(batch: Batch) -> None:
         with staged(decode_workbooks(batch.rows), spark) as decoded:
@@ -77,38 +103,83 @@ def validate_lines(
             lambda: quarantine.append(batch.rows.where(reason.isNotNull()), batch.load_id),
         )
 
-    return run.start(screen_lines(raw, rules or CleaningRules()), store)
+    return run.start(screen_lines(_placed(raw), rules or CleaningRules()), store)
 
 
-def drop_repeated_lines(
-    lines: DataFrame, run: StreamRun, output: ParquetTable, order: Sequence[str] = ROW_ORDER
-) -> StreamingQuery:
+def drop_repeated_lines(lines: DataFrame, run: StreamRun, output: ParquetTable) -> StreamingQuery:
     """Append the first line of each customer, time and stock code, however late a repeat comes."""
-    values = [name for name in lines.columns if name not in LINE_KEY]
-    firsts = first_arrivals(lines, LINE_KEY, line=F.min_by(F.struct(*values), position(order)))
-    kept = firsts.select(*LINE_KEY, "line.*")
-    return run.start_stateful(kept, "update", output, output.append)
 
+    def store(batch: Batch) -> None:
+        with staged(batch.rows, output.spark) as arrived:
+            output.append(first_of_new_keys(arrived, LINE_KEY, ARRIVAL_ORDER), batch.load_id)
 
-def load_lines(
-    lines: DataFrame, run: StreamRun, root: str, order: Sequence[str] = ROW_ORDER
-) -> StreamingQuery:
+    return run.start(with_new_keys(_placed(lines), LINE_KEY, F.lit(True)), store, "update")
+
+
+def load_lines(lines: DataFrame, run: StreamRun, root: str) -> StreamingQuery:
     """Keep the Parquet warehouse at ``root`` loaded, counting every line exactly once.
 
     Lines of one sale that come in different batches become separate fact rows, which add up.
     """
-    warehouse = Warehouse.at(lines.sparkSession, root)
+    load = _batch_loader(Warehouse.at(lines.sparkSession, root))
+    return run.start(_placed(lines), lambda batch: load(batch.rows, batch.load_id))
+
+
+def load_arriving_workbooks(
+    inbox: Inbox,
+    run: StreamRun,
+    warehouse: Warehouse[ParquetTable],
+    quarantine: str,
+    rules: CleaningRules | None = None,
+) -> StreamChain:
+    """Keep a warehouse loaded from spreadsheets: check their lines, drop repeats, load the rest.
+
+    Descriptions are tidied. Filling them in and dropping outliers need a whole export, and are left
+    to the batch job. ``quarantine`` gets the unusable ``files``, and bad ``lines`` with the reason.
+    """
+    spark, load, is_good = warehouse.spark, _batch_loader(warehouse), F.col("reason").isNull()
+    bad_files = ParquetTable(spark, f"{quarantine}/files", UNUSABLE_FILES)
+    bad_lines = ParquetTable(spark, f"{quarantine}/lines", QUARANTINED_LINES)
+    raw = ParquetTable(spark, f"{run.checkpoint}/decoded", WORKBOOK_LINES)
+    raw.create()
+
+    def store(batch: Batch) -> None:
+        with staged(batch.rows, spark) as arrived:
+            bad_lines.append(arrived.where(~is_good).select("original.*", "reason"), batch.load_id)
+            kept = first_of_new_keys(arrived.where(is_good).drop("original"), LINE_KEY, ARRIVAL_ORDER)
+            load(kept.withColumn("description", clean_text(F.col("description"))), batch.load_id)
+
+    arriving = watch_parquet(spark, raw.folder.path, ARRIVING_LINES)
+    screened = screen_lines(arriving, rules or CleaningRules())
+    typed = typed_lines(screened.withColumn("original", F.when(~is_good, F.struct(*arriving.columns))))
+    return StreamChain(
+        run,
+        files=lambda step: watch_workbooks(inbox, step, raw, bad_files),
+        lines=lambda step: step.start(with_new_keys(typed, LINE_KEY, is_good), store, "update"),
+    )
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Lines with all the columns of ``ARRIVAL_ORDER``. One that has no place fails the stream."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in _PLACE.items() if name not in lines.columns}
+    is_placed = F.isnotnull("row_id") | F.isnotnull("file_name") & F.isnotnull("sheet_row")
+    problem = F.raise_error("an arriving line has neither a row_id nor a file_name and sheet_row")
+    row_id = F.when(is_placed, F.col("row_id")).otherwise(problem)
+    return lines.withColumns(absent).withColumn("row_id", row_id)
+
+
+def _batch_loader(warehouse: Warehouse[ParquetTable]) -> Callable[[DataFrame, str], None]:
+    """A function that loads a batch of typed lines under a load id, unless that is stored already."""
     warehouse.create()
     # The stream's own facts name only stored members, so the old ones are scanned just this once.
     used = ids_in_use(warehouse)
-    highest_used = checkpoint(used.agg(*[F.max(name).alias(name) for name in used.columns]))
 
-    def store(batch: Batch) -> None:
-        if warehouse.facts.has_load(batch.load_id):
+    def load(lines: DataFrame, load_id: str) -> None:
+        if warehouse.facts.has_load(load_id):
             return
-        with staged(batch.rows, warehouse.spark) as arrived:
-            load_dimensions(arrived, warehouse, ProductMatch.VARIANT, highest_used)
+        with staged(loadable_lines(lines, ARRIVAL_ORDER), warehouse.spark) as arrived:
+            load_dimensions(arrived, warehouse, ProductMatch.VARIANT, used)
             facts = resolved_facts(arrived, warehouse.read(), ProductMatch.VARIANT)
-            warehouse.facts.append(facts, batch.load_id)
+            warehouse.facts.append(facts, load_id)
 
-    return run.start(loadable_lines(lines, order), store)
+    return load

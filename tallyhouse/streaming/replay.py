@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.folders import Folder
+from tallyhouse.operators.ranking import number_rows
 from tallyhouse.scratch import scratch_path
 from tallyhouse.session import FEW_LISTING_TASKS, default_settings
 from tallyhouse.sources.inbox import Inbox, unpack_archive
-from tallyhouse.streaming.runner import StreamRun, watch_parquet
+from tallyhouse.streaming.runner import StreamChain, StreamRun, watch_parquet
 
 BATCHES = 3
 
@@ -18,7 +19,7 @@ BATCHES = 3
 def replay_table(
     rows: DataFrame,
     order: str,
-    start: Callable[[DataFrame, StreamRun], StreamingQuery],
+    start: Callable[[DataFrame, StreamRun], StreamingQuery | StreamChain],
     batches: int = BATCHES,
 ) -> None:
     """Deliver all rows in ascending ranges of the numeric column ``order``, one range at a time.
@@ -39,14 +40,18 @@ def replay_table(
 
 
 def replay_files(
-    files: DataFrame, start: Callable[[Inbox, StreamRun], StreamingQuery], batches: int = BATCHES
+    files: DataFrame,
+    start: Callable[[Inbox, StreamRun], StreamingQuery | StreamChain],
+    batches: int = BATCHES,
 ) -> None:
-    """Like :func:`replay_table` for a table of ``file_name`` and ``content``, sent as files."""
+    """Like :func:`replay_table` for ``file_name`` and ``content``, sent as files in name order."""
     work = scratch_path(files.sparkSession, "replay")
     run = StreamRun(f"{work}/progress")
-    batch = F.pmod(F.xxhash64("file_name"), batches)
-    for number in range(batches):
-        inbox = unpack_archive(files.where(batch == number), f"{work}/arrived")
+    names, total = number_rows(files.select("file_name"), ["file_name"], "place")
+    batched = names.groupBy(F.ceil(F.col("place") * batches / max(total, 1)))
+    for _, first, last in sorted(batched.agg(F.min("file_name"), F.max("file_name")).collect()):
+        due = files.where(F.col("file_name").between(first, last))
+        inbox = unpack_archive(due, f"{work}/arrived")
         with default_settings(files.sparkSession, FEW_LISTING_TASKS):
             start(inbox, run).awaitTermination()
 

@@ -1,13 +1,15 @@
 """Starting a stream whose batches are handled as ordinary batch jobs."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.folders import Folder
 from tallyhouse.session import default_settings
 from tallyhouse.sources.tables import ParquetTable
 
@@ -21,6 +23,10 @@ _STATE_ON_DISK = {
 }
 
 
+class RewrittenSource(RuntimeError):
+    """A table that a stream follows was rewritten, so all its rows would arrive a second time."""
+
+
 class Batch(NamedTuple):
     """The output of one step of a stream. After a failure it comes again with the same id."""
 
@@ -74,6 +80,62 @@ class StreamRun:
 
         return self.start(stream, handle, mode)
 
+    def start_following(
+        self, source: ParquetTable, stream: DataFrame, handle: Callable[[Batch], object]
+    ) -> StreamingQuery:
+        """Start a stream of a table's appends, which refuses to go on once the table is rewritten."""
+        noted = Folder(source.spark, self.checkpoint) / "source_generation"
+
+        def check() -> None:
+            current = source.generation() or "original"
+            if not noted.subfolders():
+                (noted / current).mark("_seen")
+            if noted.subfolders() != [current]:
+                raise RewrittenSource(
+                    f"{source.folder.path} was rewritten by an upsert or a repair; start this"
+                    " stream afresh, with a new checkpoint and a new output"
+                )
+
+        def checked(batch: Batch) -> None:
+            check()
+            handle(batch)
+
+        check()
+        return self.start(stream, checked)
+
+
+class StreamChain:
+    """Streams that each read what the one before has stored, run and awaited like a single one.
+
+    With an interval they run side by side. Without one, each starts when the one before is done.
+    """
+
+    def __init__(self, run: StreamRun, **steps: Callable[[StreamRun], StreamingQuery]):
+        self._waiting = (
+            start(replace(run, checkpoint=f"{run.checkpoint}/{name}"))
+            for name, start in steps.items()
+        )
+        self._started = list(islice(self._waiting, None if run.interval else 1))
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its failure."""
+        try:
+            while self._started:
+                if all([query.awaitTermination(1) for query in self._started]):
+                    self._started = list(islice(self._waiting, 1))
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        """Wait until what has arrived has passed through all running streams."""
+        for query in self._started:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all running streams."""
+        for query in self._started:
+            query.stop()
+
 
 def watch_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``path``, as a stream."""

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import LONG
+from tallyhouse.scratch import staged
 from tallyhouse.sources.tables import ParquetTable
 from tallyhouse.streaming.runner import Batch
 
@@ -37,6 +39,24 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], **aggregates: Column)
     return keys.where("_is_new").drop("_is_new")
 
 
+def with_new_keys(stream: DataFrame, key: Sequence[str], counts: Column) -> DataFrame:
+    """For update mode: the rows, and a ``_new_key`` notice for each key that first ``counts`` in them.
+
+    The rows themselves pass by the state, which holds nothing but the keys. Take a stored batch
+    apart with :func:`first_of_new_keys`.
+    """
+    notices = first_arrivals(stream.where(counts), key).withColumn("_new_key", F.lit(True))
+    return stream.unionByName(notices, allowMissingColumns=True)
+
+
+def first_of_new_keys(batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """From a batch of :func:`with_new_keys`, the first row of each key that no batch had before."""
+    is_notice = F.col("_new_key").isNotNull()
+    rows = batch.where(~is_notice).drop("_new_key")
+    new = batch.where(is_notice).select(*key)
+    return lookup(first_per_key(rows, key, order), new, key, "left_semi", source=new)
+
+
 def log_batch(
     table: ParquetTable, rows: DataFrame, batch: Batch, condense: Callable[[DataFrame], DataFrame]
 ) -> None:
@@ -50,8 +70,8 @@ def log_batch(
 class UpsertTable:
     """A table with one current row per key, into which one stream upserts its changed rows.
 
-    A batch appends new versions of its keys and a read picks each key's latest one, so what a batch
-    writes does not grow with the table.
+    A batch appends new versions of its keys and a read picks each key's latest one, so a batch
+    neither reads nor rewrites the other rows, except for an occasional compaction.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
@@ -62,17 +82,12 @@ class UpsertTable:
         """The current row of each key."""
         return self._latest(self._versions.read()).drop("batch_no")
 
-    def upsert(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch
-    ) -> None:
-        """Bring the keys in ``changes`` up to date, unless this batch has done so before.
-
-        ``combine`` gets the changes and the current rows of their keys, and returns a row per key.
-        """
-        touched = lookup(self._versions.read(), changes.select(*self.key), self.key, "left_semi")
-        updated = combine(changes.unionByName(self._latest(touched).drop("batch_no")))
-        stamped = updated.withColumn("batch_no", F.lit(batch.number))
-        log_batch(self._versions, stamped, batch, self._latest)
+    def upsert(self, batch: Batch) -> None:
+        """Make the rows of a batch the current ones, unless this batch has done so before."""
+        # The rows are computed either way, because that is what advances a stream's state.
+        stamped = batch.rows.withColumn("batch_no", F.lit(batch.number))
+        with staged(stamped, self._versions.spark) as rows:
+            log_batch(self._versions, rows, batch, self._latest)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self.key]

@@ -4,6 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.errors import StreamingQueryException
+
+from tallyhouse.streaming.runner import Batch, StreamRun
+
 
 class Stopped(Exception):
     """The failure that a test brings about."""
@@ -21,3 +25,31 @@ def stopping_at(owner: type, method: str, path_part: str) -> Iterator[None]:
 
     with patch.object(owner, method, guarded):
         yield
+
+
+def delivering_twice(job):
+    """The streaming job, with each of its streams failing once after it has stored a batch."""
+    failed = set()
+
+    class FailingRun(StreamRun):
+        def start(self, stream, handle, mode="append"):
+            def handle_and_fail(batch: Batch) -> None:
+                handle(batch)
+                if batch.load_id not in failed:
+                    failed.add(batch.load_id)
+                    raise Stopped("after the batch was stored")
+
+            return super().start(stream, handle_and_fail, mode)
+
+    def start(source, run: StreamRun):
+        earlier = len(failed)
+        while True:
+            try:
+                (query := job(source, FailingRun(run.checkpoint))).awaitTermination()
+            except StreamingQueryException as failure:
+                assert "after the batch was stored" in str(failure)
+            else:
+                assert len(failed) > earlier, "the stream had no batch to fail on"
+                return query
+
+    return start

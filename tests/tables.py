@@ -112,7 +112,7 @@ def awkward() -> dict[str, list[tuple]]:
     return warehouse | {
         "invoice_lines": _numbered(draw, raw_lines),
         "staged_lines": _numbered(draw, staged_lines),
-        "workbook_files": _awkward_workbooks(raw_lines),
+        "workbook_files": awkward_workbooks(raw_lines),
         "staging_files": _awkward_deliveries(staged_lines),
     }
 
@@ -212,7 +212,8 @@ def _awkward_staged_lines(draw: random.Random, warehouse: dict[str, list[tuple]]
     return lines + [("900", "NEW", "Hot Line", 1, NOON, 0.125, 77, "Avelmark")] * 180
 
 
-def _awkward_workbooks(lines: list[tuple]) -> list[tuple]:
+def awkward_workbooks(lines: list[tuple]) -> list[tuple]:
+    """The lines dealt into spreadsheets with awkward names, and some unusable files."""
     names = ["b.xlsx", "B.xlsx", "_hidden.xlsx", "../up one+50%.xlsx", "é:[x]*.xlsx"]
     files = [
         (name, workbook([HEADER, *lines[place :: len(names)]], shared_text=place % 2 == 0))

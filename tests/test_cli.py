@@ -11,6 +11,7 @@ from tallyhouse.sources.inbox import unpack_archive
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.figures import feature_table
 from tests.compare import assert_matches_sql, rows_of
+from tests.exports import HEADER, workbook
 
 
 @pytest.fixture
@@ -65,6 +66,8 @@ def test_from_spreadsheets_into_a_database_and_back(spark, run, sample_dir, tmp_
     run(f"publish {database} {tmp_path}/warehouse")
     facts = Warehouse.open(spark, f"{tmp_path}/warehouse").facts.read()
     assert 0 < findings["repeated_row"] == facts.count() == facts.distinct().count()
+    request = "'SELECT COUNT(*) AS n FROM sales_fact' --in-database"
+    assert f"|{facts.count()}" in run(f"sql {database} {request}")
 
 
 def test_deliveries_and_spreadsheets_from_folders(spark, run, sample_dir, tmp_path):
@@ -94,6 +97,28 @@ def test_streams_feed_each_other(spark, run, awkward_dir, tmp_path):
     assert not spark.read.parquet(f"{tmp_path}/products/ranking").isEmpty()
 
 
+def test_spreadsheet_lines_keep_their_values_through_every_route(spark, run, tmp_path):
+    def line(invoice: str, quantity: int) -> tuple:
+        return invoice, "A", "Mug", quantity, "2024-01-01 10:00:00", 1.5, 7.0, "Avelmark"
+
+    def command(name: str, *places: str) -> None:
+        run(" ".join([name, *(at if at[0] == "-" else f"{tmp_path}/{at}" for at in places)]))
+
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/a.xlsx").write_bytes(workbook([HEADER, line("bad", -1), line("first", 2)]))
+    (tmp_path / "inbox/b.xlsx").write_bytes(workbook([HEADER, line("repeat", 2)]))
+    command("stream-workbooks", "inbox", "raw", "unusable", "_workbooks")
+    command("stream-validate", "raw", "valid", "invalid", "_validate")
+    command("stream-dedup", "valid", "distinct", "_dedup")
+    command("stream-load", "distinct", "chained", "_load")
+    command("stream-warehouse", "inbox", "streamed", "quarantine", "_warehouse")
+    command("load-workbooks", "inbox", "loaded", "set-aside")
+    command("build", "inbox", "built", "--workbooks", "set-aside")
+    for name in ("chained", "streamed", "loaded", "built"):
+        facts = Warehouse.open(spark, f"{tmp_path}/{name}").facts.read()
+        assert rows_of(facts, "invoice_no", "quantity", "total_price") == [("first", 2, 3)]
+
+
 def test_country_figures_from_a_folder_of_lines(spark, run, awkward_dir, tmp_path):
     inputs.staged_lines(spark, awkward_dir).write.parquet(f"{tmp_path}/lines")
     run(f"stream-countries {tmp_path}/lines {tmp_path}/countries {tmp_path}/progress")

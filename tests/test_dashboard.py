@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators import cleaning, cohorts, metrics, sketches
@@ -54,10 +55,10 @@ def test_panels_follow_the_selection_and_the_options_do_not(spark, sample_dir, t
         FROM ({dashboard_sql.SALES_DETAIL})
         WHERE country = '{selection.country}' AND product_description = '{selection.product}'
     """
-    assert_matches_sql(panels["sales"].drop("line_no"), selected, sample_dir)
+    assert_matches_sql(panels["sales"], selected, sample_dir)
     assert_matches_sql(panels["filter_options"], dashboard_sql.FILTER_OPTIONS, sample_dir)
     assert rows_of(panels["countries"], "country", "pct") == [("Borvenia", 100.0)]
-    customers = [customer for _, customer in rows_of(panels["sales"], "line_no", "customer_id")]
+    customers = pq.read_table(f"{output}/sales")["customer_id"].to_pylist()
     assert customers and customers == sorted(customers)
 
 

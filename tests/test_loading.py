@@ -8,9 +8,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tallyhouse.operators.audit import integrity_report
+from tallyhouse.operators.audit import fanout_report, integrity_report
 from tallyhouse.operators.dimensions import loadable_lines
-from tallyhouse.operators.facts import UnresolvedIds, spelt_out
+from tallyhouse.operators.facts import UnresolvedIds, contemporaries, spelt_out
 from tallyhouse.plans import load, upkeep
 from tallyhouse.plans.refresh import nightly_run
 from tallyhouse.queries import inputs
@@ -40,7 +40,7 @@ def warehouse(request, spark, parquet):
 
 
 def contents(warehouse: Warehouse) -> list[list[tuple]]:
-    return [rows_of(table) for table in warehouse.read()]
+    return [rows_of(table) for table in (*warehouse.read(), warehouse.rejected_customers.read())]
 
 
 def test_merging_stores_each_sale_once_however_often_it_runs(spark, warehouse):
@@ -77,7 +77,7 @@ def test_upserting_corrects_facts_and_then_leaves_them_alone(spark, warehouse):
 
 @pytest.mark.parametrize("table", STAR_TABLES)
 def test_a_stopped_load_is_finished_by_a_restart(spark, parquet, tmp_path, table):
-    lines = tables.staged(spark, *TWO_PRICES, {"customer_id": 2, "country": "Borvenia"})
+    lines = tables.staged(spark, *TWO_PRICES, {"customer_id": 2}, {"country": None})
     undisturbed = Warehouse.at(spark, str(tmp_path / "undisturbed"))
     load.load_batch(lines, undisturbed)
     with stopping_at(ParquetTable, "append", f"{table}.parquet"), pytest.raises(Stopped):
@@ -116,12 +116,33 @@ def test_a_line_without_a_customer_never_reaches_the_dimension(spark, parquet):
     assert parquet.customers.read().isEmpty() and parquet.facts.read().isEmpty()
 
 
-def test_a_batch_too_large_to_broadcast_is_compared_with_all_facts(spark, parquet, configure):
+def test_a_batch_too_large_to_broadcast_still_skips_stored_facts(spark, parquet, configure):
     load.load_batch(tables.staged(spark, TWO_PRICES[0]), parquet)
     configure({"spark.sql.autoBroadcastJoinThreshold": 1})
     assert load.load_batch(tables.staged(spark, *TWO_PRICES), parquet)[-1].inserted == 1
 
 
+def test_one_old_line_does_not_pull_the_history_into_a_merge(spark, parquet, configure):
+    def days(*numbers: int):
+        return tables.staged(spark, *[{"invoice_date": LATER + timedelta(n)} for n in numbers])
+
+    load.load_batch(days(*range(1000)), parquet)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    batch = days(3, 2000, 2001)
+    load.load_times(loadable_lines(batch), parquet)
+    compared = contemporaries(batch, parquet.read(), load.ids_in_use(parquet))
+    assert rows_of(compared, "time_id") == [(4,)]
+    assert "<= 4)" in compared._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_after_the_fanout_repair_each_sale_has_one_variant(spark, awkward_dir):
+    copy = inputs.warehouse_copy(spark, awkward_dir)
+    before = copy.facts.read().count()
+    removed = sum(count for (count,) in rows_of(upkeep.remove_fanout(copy), "removed"))
+    assert 0 < removed == before - copy.facts.read().count()
+    assert fanout_report(copy.read()).isEmpty() and upkeep.remove_fanout(copy).isEmpty()
+
+
 def test_a_second_nightly_run_changes_nothing(spark, awkward_dir, tmp_path):
     raw, copy = inputs.invoice_lines(spark, awkward_dir), inputs.warehouse_copy(spark, awkward_dir)
 
@@ -169,6 +190,33 @@ def test_the_database_holds_clock_times_whatever_the_machine_zone(spark, machine
     assert rows_of(hours) == [(5,), (6,)]
 
 
+def test_a_time_that_the_database_would_shift_is_refused(spark, machine_in_new_york):
+    target = Warehouse.in_database(spark, embedded_database(spark))
+    with pytest.raises(ValueError, match="would shift 1 values of time_dimension.invoice_date"):
+        load.load_batch(tables.staged(spark, {}, {"invoice_date": tables.SKIPPED_HOUR}), target)
+    assert target.times.read().isEmpty() and target.facts.read().isEmpty()
+
+
+def test_a_database_can_give_out_the_ids_itself(spark, parquet):
+    target = Warehouse.in_database(spark, replace(embedded_database(spark), generates_ids=True))
+    identity = "BIGINT GENERATED ALWAYS AS IDENTITY (START WITH 500)"
+    target.countries._execute(
+        f"CREATE TABLE country_dimension (country_id {identity}, country VARCHAR(40))",
+        f"CREATE TABLE product_dimension (product_id {identity}, stock_code VARCHAR(40),"
+        " description VARCHAR(40), unit_price DOUBLE)",
+        f"CREATE TABLE time_dimension (time_id {identity}, invoice_date TIMESTAMP,"
+        ' "year" INT, "month" INT, "day" INT)',
+    )
+    lines = tables.staged(spark, {"country": "Borvenia"}, *TWO_PRICES)
+    for each in (target, parquet):
+        load.load_batch(lines, each)
+    assert rows_of(target.countries.read()) == [(500, "Borvenia"), (501, "Avelmark")]
+    sales = [rows_of(spelt_out(each.facts.read(), each.read())) for each in (target, parquet)]
+    assert sales[0] == sales[1]
+    with pytest.raises(ValueError, match="keeps its ids"):
+        upkeep.append_warehouse(parquet, target)
+
+
 def test_a_table_that_someone_else_created_takes_all_rows_or_none(spark):
     countries = Warehouse.in_database(spark, embedded_database(spark)).countries
     countries._execute(

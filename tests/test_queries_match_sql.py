@@ -52,6 +52,7 @@ SQL_OF = {
     warehouse.audit_warehouse: warehouse_sql.INTEGRITY_FINDINGS,
     warehouse.product_fanout_audit: warehouse_sql.FANNED_OUT_SALES,
     warehouse.remove_replayed_facts: warehouse_sql.REPEATED_FACTS,
+    warehouse.repair_product_fanout: warehouse_sql.BEST_FITTING_VARIANTS,
     warehouse.export_sales_by_month: warehouse_sql.SALES_PER_MONTH,
     warehouse.publish_warehouse_to_database: warehouse_sql.CONTROL_TOTALS,
     dashboard.refresh_dashboard: dashboard_sql.PANEL_FIGURES,

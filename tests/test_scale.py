@@ -4,14 +4,16 @@ import re
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.cleaning import clean_lines
 from tallyhouse.operators.facts import contemporaries
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 from tallyhouse.operators.sales import select_sales
 from tallyhouse.plans.load import load_batch
 from tallyhouse.queries import dashboard, inputs, streams
@@ -64,6 +66,24 @@ def test_a_hot_key_is_spread_without_help_from_adaptive_execution(skewed, config
     assert max(rows_of(per_task, "count")) < (6_000,)
 
 
+def test_one_pass_finds_the_hot_keys_of_several_joins(spark, skewed, configure):
+    rows = skewed[0].withColumn("size", F.length("code"))
+    sizes = spark.range(4).toDF("size")
+    lookups = [Lookup(skewed[1], ["code"], "left"), Lookup(sizes, ["size"], "left_anti")]
+    expected = rows_of(lookup_all(rows, lookups))
+    configure(LARGE_TABLES)
+    with patch.object(joins, "frequent_values", wraps=joins.frequent_values) as sketch:
+        salted = lookup_all(rows, lookups)
+    assert sketch.call_count == 1 and len(re.findall("Join .*_salt", plan_of(salted))) == 2
+    assert rows_of(salted) == expected
+
+
+def test_facts_are_aggregated_before_they_are_copied_for_distinct_counts(spark, sample_dir):
+    assert "Expand" not in plan_of(dashboard.kpis_for_every_selection(spark, sample_dir))
+    (below,) = re.findall("Expand .*\n(.*)", plan_of(dashboard.sales_kpis(spark, sample_dir)))
+    assert "HashAggregate" in below
+
+
 def test_a_salted_join_survives_the_loss_of_shuffle_output(spark, skewed, configure):
     expected = rows_of(lookup(*skewed, ["code"], "left"))
     configure(LARGE_TABLES)

@@ -1,5 +1,6 @@
 """Segmentation, against a plain in-memory k-means with many random starts."""
 
+from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -179,6 +180,7 @@ def test_all_outputs_of_the_mining_job_agree(spark, data_dir, tmp_path):
     written = mine(Warehouse.open(spark, data_dir), output)
     alone = {
         "segments": mining.segment_customers,
+        "scatter": mining.segment_scatter,
         "elbow_curve": mining.choose_segment_count,
         "predictions": mining.actual_vs_predicted,
         "forecast": mining.forecast_sales,
@@ -187,6 +189,9 @@ def test_all_outputs_of_the_mining_job_agree(spark, data_dir, tmp_path):
     for name, query in alone.items():
         assert_same_rows(rows_of(written[name]), rows_of(query(spark, data_dir)), tolerance=1e-7)
 
+    plotted = rows_of(written["plot_sample"].drop("population"))
+    assert plotted and set(plotted) <= set(rows_of(written["segments"]))
+
     ((_, _, mse, r2),) = rows_of(mining.regression_metrics(spark, data_dir))
     expected = [("segmentation", None, "total_clusters", 3.0)]
     expected += [("prediction", None, "mse", mse), ("prediction", None, "r2", r2)]
@@ -204,6 +209,7 @@ def test_mining_without_customers_reports_no_segments(spark, empty_dir):
     assert report == [("mse", None), ("r2", None), ("total_clusters", 0.0)]
     for query in (
         mining.cluster_summary,
+        mining.segment_scatter,
         mining.segment_customers_fixed_start,
         mining.segment_with_recency,
         mining.assign_new_customers,
@@ -212,6 +218,19 @@ def test_mining_without_customers_reports_no_segments(spark, empty_dir):
         assert query(spark, empty_dir).isEmpty()
 
 
+def test_the_scatter_counts_every_customer_in_its_exact_cell(spark, data_dir):
+    def cells_of(values: tuple, count: int) -> list[int]:
+        low, high = min(values), max(values)
+        return [min(int(count * (value - low) // (high - low)), count - 1) for value in values]
+
+    _, totals, counts, labels = zip(*rows_of(mining.segment_customers(spark, data_dir)))
+    points = defaultdict(list)
+    for *cell, total, count in zip(labels, cells_of(totals, 1000), cells_of(counts, 600), totals, counts):
+        points[tuple(cell)].append((float(total), count))
+    expected = [(*cell, len(members), *np.mean(members, axis=0)) for cell, members in points.items()]
+    assert_same_rows(rows_of(mining.segment_scatter(spark, data_dir)), expected)
+
+
 def test_the_plotted_sample_is_fair_and_repeatable(spark, data_dir):
     customers = customer_frame(data_dir)
     sample = rows_of(mining.sample_customers_for_plot(spark, data_dir))

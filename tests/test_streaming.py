@@ -5,9 +5,8 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tallyhouse.plans.load import load_batch
+from tallyhouse.plans.load import load_batch, upsert_batch
 from tallyhouse.queries import inputs, streams
 from tallyhouse.schemas import LONG, SALES_FACT, STAGED_LINES, TEXT, WORKBOOK_LINES, schema_of
 from tallyhouse.session import small_table
@@ -16,40 +15,16 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import UNUSABLE_FILES
 from tallyhouse.streaming import figures, intake
 from tallyhouse.streaming.replay import replay_files, replay_table
-from tallyhouse.streaming.runner import Batch, StreamRun, watch_parquet
+from tallyhouse.streaming.runner import Batch, RewrittenSource, StreamRun, watch_parquet
 from tallyhouse.streaming.state import UpsertTable
 from tests import tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.failures import Stopped
+from tests.failures import delivering_twice
 from tests.test_queries_match_sql import SQL_OF
 
 STREAMS = [query for query in SQL_OF if query.__module__ == streams.__name__]
 
 
-class FailingRun(StreamRun):
-    """Handles a batch and then fails, so that the stream will deliver that batch again."""
-
-    def start(self, stream, handle, mode="append"):
-        def handle_and_fail(batch: Batch) -> None:
-            handle(batch)
-            raise Stopped("after the batch was stored")
-
-        return super().start(stream, handle_and_fail, mode)
-
-
-def delivering_twice(job):
-    def start(source, run: StreamRun):
-        try:
-            job(source, FailingRun(run.checkpoint)).awaitTermination()
-        except StreamingQueryException as failure:
-            assert "after the batch was stored" in str(failure)
-        else:
-            pytest.fail("the stream had no batch to fail on")
-        return job(source, run)
-
-    return start
-
-
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
 def test_other_cuts_and_repeated_batches_give_the_same_result(spark, awkward_dir, query):
     def unsteady_replay(rows, order, job):
@@ -105,16 +80,55 @@ def test_facts_find_members_that_were_loaded_after_the_stream_began(spark, tmp_p
     assert stored == [(2, tables.SKIPPED_HOUR, tables.NOON)]
 
 
+def test_a_stream_of_facts_refuses_to_count_a_rewritten_table_again(spark, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path / "warehouse"))
+    load_batch(tables.staged(spark, {}, {"invoice_no": "other"}), warehouse)
+    features = figures.feature_table(spark, str(tmp_path / "features"))
+    facts = watch_parquet(spark, warehouse.facts.folder.path, SALES_FACT)
+    run = StreamRun(str(tmp_path / "progress"), interval="100 milliseconds")
+    query = figures.track_customer_features(facts, run, warehouse, features)
+    try:
+        query.processAllAvailable()
+        upsert_batch(tables.staged(spark, {"quantity": 5}), warehouse)
+        with pytest.raises(StreamingQueryException, match="was rewritten"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    with pytest.raises(RewrittenSource):
+        figures.track_customer_features(facts, run, warehouse, features)
+    assert rows_of(features.read(), "total_price", "transaction_count") == [(2, 2)]
+
+    afresh = figures.feature_table(spark, str(tmp_path / "new features"))
+    run = StreamRun(str(tmp_path / "new progress"))
+    figures.track_customer_features(facts, run, warehouse, afresh).awaitTermination()
+    assert rows_of(afresh.read(), "total_price", "transaction_count") == [(6, 2)]
+
+
+def test_deduplication_remembers_keys_and_not_lines(spark, tmp_path):
+    tables.staged(spark, {"description": "long " * 1000}, {}).write.parquet(f"{tmp_path}/lines")
+    kept = ParquetTable(spark, f"{tmp_path}/kept", STAGED_LINES)
+    lines = watch_parquet(spark, f"{tmp_path}/lines", STAGED_LINES)
+    intake.drop_repeated_lines(lines, StreamRun(f"{tmp_path}/progress"), kept).awaitTermination()
+    (entry,) = spark.read.format("statestore").load(f"{tmp_path}/progress").collect()
+    assert rows_of(kept.read(), "row_id") == [(1,)] and "long" not in str(entry)
+
+
+def test_a_line_without_a_place_stops_the_stream(spark, tmp_path):
+    tables.staged(spark, {"row_id": None}).write.parquet(f"{tmp_path}/lines")
+    kept = ParquetTable(spark, f"{tmp_path}/kept", STAGED_LINES)
+    lines = watch_parquet(spark, f"{tmp_path}/lines", STAGED_LINES)
+    with pytest.raises(StreamingQueryException, match="neither a row_id nor"):
+        intake.drop_repeated_lines(lines, StreamRun(f"{tmp_path}/progress"), kept).awaitTermination()
+    assert kept.read().isEmpty()
+
+
 @patch("tallyhouse.streaming.state.BATCHES_PER_COMPACTION", 2)
 def test_upserts_survive_compaction_and_repeats(spark, tmp_path):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("value").alias("value"))
-
     schema = schema_of(key=TEXT, value=LONG)
     table = UpsertTable(spark, str(tmp_path / "latest"), schema, ["key"])
-    changes = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)]]
+    changes = [[("a", 1), (None, 1)], [("a", 3), ("b", 2)], [(None, 4)]]
     for number in (0, 0, 1, 1, 2):
         rows = small_table(spark, changes[number], schema)
-        table.upsert(rows, add_up, Batch(rows, number, f"batch-{number}"))
+        table.upsert(Batch(rows, number, f"batch-{number}"))
     assert rows_of(table.read()) == [(None, 4), ("a", 3), ("b", 2)]
     assert spark.read.parquet(str(tmp_path / "latest")).count() == 4
