@@ -1,6 +1,6 @@
 """Running NumPy and Arrow code inside Spark's tasks, in bounded memory."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -31,34 +31,6 @@ class Shared:
         return holder["value"]
 
 
-class Memo:
-    """Remembers the results of a function of many strings, within a bound on their number and size.
-
-    When it is full it forgets the strings that came last: the common ones tend to come first.
-    """
-
-    def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = 1_000_000):
-        self._compute, self._capacity = compute, capacity
-        self._known: dict[str, Any] = {}
-        self._characters = 0
-
-    def __call__(self, keys: Sequence[str]) -> list:
-        if self._load() > 1:
-            while self._load() > 0.8:
-                self._characters -= len(self._known.popitem()[0])
-        results = list(map(self._known.get, keys))
-        places = [place for place, result in enumerate(results) if result is None]
-        missing = list({keys[place]: None for place in places})
-        self._known.update(zip(missing, self._compute(missing), strict=True))
-        self._characters += sum(map(len, missing))
-        for place in places:
-            results[place] = self._known[keys[place]]
-        return results
-
-    def _load(self) -> float:
-        return max(len(self._known), self._characters / 16) / self._capacity
-
-
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of the texts, each at most one text longer than ``SLICE_BYTES``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

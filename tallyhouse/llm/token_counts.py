@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.llm.memo import Memo
 from tallyhouse.llm.tables import text_of
-from tallyhouse.llm.tasks import Memo, Shared, per_text
+from tallyhouse.llm.tasks import Shared, per_text
 from tallyhouse.llm.tokenizing import Fragmenter, load_tokenizer
 
 _PLAIN_BPE_LACKS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -43,11 +44,11 @@ class TokenCounter:
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._splitter = tokenizer.pre_tokenizer
         self._fragments = Fragmenter(tokenizer)
-        self._counts = Memo(self._count_new)
+        self._counts = Memo(self._count_new, pa.int64())
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         cut = self._fragments(texts)
-        return cut.totals(np.array(self._counts(cut.strings()), np.int64))
+        return cut.totals(self._counts(cut.distinct).to_numpy())
 
     def _count_new(self, fragments: list[str]) -> list[int]:
         counts = []

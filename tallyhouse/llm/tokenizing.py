@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, with each distinct fragment of text encoded only once."""
 
 import os
+import re
 import string
 from array import array
 from collections.abc import Iterator
@@ -10,16 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.memo import Memo
 from tallyhouse.llm.tables import text_of
-from tallyhouse.llm.tasks import Memo, Shared, per_text
+from tallyhouse.llm.tasks import Shared, per_text
 from tallyhouse.llm.words import Words, binary_values, raw_bytes
 
 ID_BYTES = 4
 
-_ENCODED_AT_ONCE = 2000
+_BYTES_IN_CACHE = 2**16
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 # The first bytes of all white space in UTF-8, apart from the ASCII control range and the space.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's  a naïve test, isn't it...\n\n No.\t1,250.5 e.g.   x.\n東京 (end). "
+_PROBE = "It's  a naïve test, isn't it...\n\n No.\té, ×. 1,250.5 e.g.   x.\n東京 (end). "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,40 +34,46 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Fragmenter:
     """Cuts texts at places that no token of a word-splitting tokenizer spans.
 
-    Those are before the space that leads a word, and before a full stop, comma or line break that
-    follows an ASCII letter, or a line break after a full stop. A tokenizer that encodes a trial text
-    differently once it is cut, or has an added token that might be cut, gets whole texts instead.
+    Those are before the space that leads a word, before a full stop or comma that follows a Latin
+    letter, and around a lone line break. A tokenizer that encodes a trial text differently once it
+    is cut, or has an added token that might be cut, gets whole texts instead.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        added = list(tokenizer.get_added_tokens_decoder().values())
-        self._leads_word = np.arange(256) > ord(" ")
-        self._leads_word[_WHITE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
-        self._breaks = np.zeros((256, 256), bool)
-        self._breaks[np.ix_(list(string.ascii_letters.encode()), list(b".,\n"))] = True
-        self._breaks[ord("."), ord("\n")] = True
-
-        trial = _PROBE + "".join(f"a{token.content}  {token.content} b" for token in added)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._unsafe_leads = {*_WHITE_SPACE_LEADS, *(token.encode()[0] for token in added)}
+        self._can_cut = True
+        trial = _PROBE + "".join(f"a{token}  {token} b" for token in added)
         cut = self(pa.array([trial]))
         parts = cut.distinct.take(cut.codes).to_pylist()
         ids = [tokenizer.encode(part, add_special_tokens=False).ids for part in (trial, *parts)]
-        if ids[0] != sum(ids[1:], []):
-            self._leads_word[:] = self._breaks[:] = False
+        self._can_cut = ids[0] == sum(ids[1:], [])
 
     def __call__(self, texts: pa.Array) -> Words:
         data, offsets = raw_bytes(texts)
-        places = np.flatnonzero(data[1:-1] <= ord(".")) + 1
-        marks = data[places]
-        leading = (marks == ord(" ")) & self._leads_word.take(data[places + 1])
-        closing = self._breaks.take(data[places - 1].astype(np.intp) * 256 + marks)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[places] = leading | closing
+        for first in range(0, len(data) - 2 if self._can_cut else 0, _BYTES_IN_CACHE):
+            here = slice(first, min(first + _BYTES_IN_CACHE + 2, len(data)))
+            self._mark(data[here], is_cut[here])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = binary_values(data, cuts).dictionary_encode()
         distinct = encoded.dictionary.cast(pa.string())
         return Words(distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
+    def _mark(self, data: np.ndarray, is_cut: np.ndarray) -> None:
+        before, at, after = data[:-2], data[1:-1], data[2:]
+        leads_word = after > ord(" ")
+        for lead in self._unsafe_leads:
+            leads_word &= after != lead
+        follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+        # Apart from × and ÷, the characters that begin with this byte are the Latin-1 letters.
+        follows_letter[1:] |= (data[:-3] == 0xC3) & (before[1:] | 0x20 != 0xB7)
+        ends_line = (at == ord("\n")) & (follows_letter | (before == ord(".")))
+        is_cut[1:-1] |= (at == ord(" ")) & leads_word
+        is_cut[1:-1] |= follows_letter & ((at == ord(".")) | (at == ord(","))) | ends_line
+        is_cut[2:] |= ends_line & leads_word
+
 
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer of a file, set neither to truncate nor to pad."""
@@ -74,28 +84,47 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 class Encoder:
-    """Turns texts into the library's ids, without added special tokens, each closed by ``end_id``."""
+    """Turns texts into the library's ids, without added special tokens, each closed by ``end_id``.
+
+    Most of the library's time goes into preparing a text. If it prepares a word of Latin letters
+    letter by letter, such words are respelt from a table and handed straight to its model.
+    """
 
     def __init__(self, path: str, end_id: int):
         self._tokenizer, self._end_id = load_tokenizer(path), end_id
         self._fragments = Fragmenter(self._tokenizer)
-        self._ids = Memo(self._encode_new)
+        self._ids = Memo(self._encode_new, pa.binary())
+        table = {ord(letter): "".join(self._prepared(letter)) for letter in f" {_LETTERS}"}
+        trials = f" {_LETTERS}", _LETTERS[::-1]
+        is_by_letter = all(self._prepared(word) == [word.translate(table)] for word in trials)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        hides_tokens = any(_PLAIN_WORD.fullmatch(token.content) for token in added)
+        self._respelling = table if is_by_letter and not hides_tokens else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         cut = self._fragments(texts)
-        data, bounds = raw_bytes(pa.array(self._ids(cut.strings()), pa.binary()).take(cut.codes))
-        offsets = bounds[cut.offsets] // ID_BYTES
-        ids = np.insert(data.view(np.uint32), offsets[1:], self._end_id)
-        return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
+        encoded = pa.concat_arrays([self._ids(cut.distinct), pa.array([_packed([self._end_id])])])
+        codes = np.insert(cut.codes, cut.offsets[1:], len(encoded) - 1)
+        data, bounds = raw_bytes(encoded.take(codes))
+        return data.view("<u4"), bounds[cut.offsets + np.arange(len(cut.offsets))] // ID_BYTES
+
+    def _prepared(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
     def _encode_new(self, fragments: list[str]) -> Iterator[bytes]:
-        # A task has one core, which the library's own thread pool would overrun.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for first in range(0, len(fragments), _ENCODED_AT_ONCE):
-            some = fragments[first : first + _ENCODED_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        tokenize, respelling = self._tokenizer.model.tokenize, self._respelling
+        for fragment in fragments:
+            if respelling and _PLAIN_WORD.fullmatch(fragment):
+                yield _packed([token.id for token in tokenize(fragment.translate(respelling))])
+            else:
+                yield _packed(self._tokenizer.encode(fragment, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def with_token_ids(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:

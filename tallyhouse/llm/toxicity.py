@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.memo import Memo
 from tallyhouse.llm.string_kernel import KernelMachine, Landmarks
 from tallyhouse.llm.tables import stored_briefly, text_of
-from tallyhouse.llm.tasks import Memo, Shared, per_text
+from tallyhouse.llm.tasks import Shared, per_text
 from tallyhouse.llm.words import Words, owners_of, split_words, true_runs
 from tallyhouse.operators.joins import lookup
 
@@ -184,22 +185,22 @@ class _Scorer:
 
     def __init__(self, machine: KernelMachine):
         self._machine = machine
-        self._margins = Memo(self._margins_of_new)
+        self._margins = Memo(self._margins_of_new, pa.float64())
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         words = _words(texts)
         worst = np.full(len(texts), -np.inf)
-        margins = np.array(self._margins(words.strings()))
+        margins = self._margins(words.distinct).to_numpy()
         np.maximum.at(worst, owners_of(words.offsets), margins[words.codes])
         return np.exp(-np.logaddexp(0, -_LOGISTIC_SLOPE * worst))
 
-    def _margins_of_new(self, words: list[str]) -> list[float]:
+    def _margins_of_new(self, words: list[str]) -> np.ndarray:
         found = [(place, term) for place, word in enumerate(words) for term in _terms(word)]
         worst = np.full(len(words), -np.inf)
         if found:
             places, terms = zip(*found)
             np.maximum.at(worst, np.array(places), self._machine.margins(terms))
-        return worst.tolist()
+        return worst
 
 
 def _words(texts: pa.Array) -> Words:

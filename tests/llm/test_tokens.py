@@ -14,16 +14,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.memo import Memo
 from tallyhouse.llm.packing import assemble_sequences, cut_pieces, fill_bins, pack_pieces
 from tallyhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from tallyhouse.llm.tasks import Memo
 from tallyhouse.llm.token_counts import TokenCounter, with_token_counts
 from tallyhouse.llm.token_shards import write_token_shards
 from tallyhouse.llm.tokenizing import Encoder, tokenizer_path, with_token_ids
 from tallyhouse.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows
 
-TRICKY = [*"aZé.,' \n\t\r1<Σ́  \x85\x1c東", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY = [*"aZé×÷.,' \n\t\r1<Σ́  \x85\x1c東", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join)
 
 
@@ -76,9 +76,9 @@ def test_counting_refuses_another_kind_of_tokenizer():
 
 def test_a_full_memo_forgets_and_stays_right():
     asked = []
-    memo = Memo(lambda keys: asked.extend(keys) or map(len, keys), capacity=10)
-    for keys in (["a", "bb", "a"], list(map(str, range(50))), ["49", "a"]):
-        assert memo(keys) == list(map(len, keys))
+    memo = Memo(lambda keys: asked.extend(keys) or map(len, keys), pa.int64(), capacity=200)
+    for keys in (["a", "bb"], ["a"], list(map(str, range(50))), ["49", "a"]):
+        assert memo(pa.array(keys)).to_pylist() == list(map(len, keys))
     assert (asked.count("a"), asked.count("49")) == (1, 2)
 
 
