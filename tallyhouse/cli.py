@@ -183,7 +183,9 @@ def _stream_workbooks(spark: SparkSession, args: Arguments) -> StreamingQuery:
 def _stream_warehouse(spark: SparkSession, args: Arguments) -> StreamChain:
     """Keep the warehouse loaded from arriving spreadsheets, without bad or repeated lines."""
     inbox, warehouse = Inbox(args.inbox), Warehouse.at(spark, args.folder)
-    return intake.load_arriving_workbooks(inbox, _run(args), warehouse, args.quarantine, _rules(args))
+    return intake.load_arriving_workbooks(
+        inbox, _run(args), warehouse, args.quarantine, _rules(args)
+    )
 
 
 def _stream_validate(spark: SparkSession, args: Arguments) -> StreamingQuery:

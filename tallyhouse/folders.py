@@ -1,8 +1,8 @@
 """Folders on any file system that Spark can write to, and all-or-nothing publishing into them.
 
 Output is written to a draft and renamed into place, so a failed job leaves what was there before.
-A version that gets replaced is moved to ``_versions/replaced`` beside it. How long to keep it is for
-the owner's retention policy to decide; a job can be told to prune only versions that it wrote
+A version that gets replaced is moved to ``_versions/replaced`` beside it. How long to keep it is
+for the owner's retention policy to decide; a job can be told to prune only versions that it wrote
 itself. One writer at a time is assumed.
 """
 
@@ -149,6 +149,10 @@ class Folder:
             successor.move_to(self)
         return replaced
 
+    def retire(self, name: str) -> None:
+        """Move an entry of this folder to where its replaced versions are kept."""
+        (self / name).move_to(self._beside(f"replaced/{self.name}/{unique_name()}/{name}"))
+
     def current(self) -> Folder:
         """Where the latest complete version is: here, unless a replacement stopped halfway."""
         successor = self._successor()

@@ -48,7 +48,9 @@ def lookup_all(
     rows: DataFrame, lookups: Sequence[Lookup], source: DataFrame | None = None
 ) -> DataFrame:
     """Several lookups in turn, with a single pass over ``source`` for the hot keys of them all."""
-    large = {number: each for number, each in enumerate(lookups) if not fits_broadcast(each.members)}
+    large = {
+        number: each for number, each in enumerate(lookups) if not fits_broadcast(each.members)
+    }
     digests = {number: _digest(each, number, len(lookups)) for number, each in large.items()}
     hot = _pieces_of_hot_keys(source or rows, list(digests.values())) if large else {}
     for number, (members, key, how) in enumerate(lookups):
@@ -86,7 +88,9 @@ def _join(rows: DataFrame, members: DataFrame, key: Sequence[str], how: str) ->
     return rows.join(members.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def _salted_join(rows: DataFrame, join: Lookup, digest: Column, pieces: dict[int, int]) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, join: Lookup, digest: Column, pieces: dict[int, int]
+) -> DataFrame:
     by_digest = F.expr(f"map({', '.join(f'{hot}L, {count}' for hot, count in pieces.items())})")
     count = F.when(digest.isin(*pieces), by_digest[digest]).otherwise(1)
     # The partition a row comes from splits even identical rows, and is the same when a task reruns.

@@ -48,7 +48,9 @@ def revenue_outlook(sales: DataFrame, months_ahead: int = MONTHS_AHEAD) -> DataF
     step = F.col("step")
     terms = (F.lit(column)[step] * F.col("shares")[term] for term, column in enumerate(ahead.T))
     month_end = F.last_day(F.add_months(F.lit(last), step + 1))
-    return future.select(*_SERIES, month_end.alias("month_end"), sum(terms).alias("predicted_sales"))
+    return future.select(
+        *_SERIES, month_end.alias("month_end"), sum(terms).alias("predicted_sales")
+    )
 
 
 def _monthly_series(sales: DataFrame) -> DataFrame:

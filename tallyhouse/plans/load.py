@@ -100,7 +100,9 @@ def ids_in_use(warehouse: Warehouse) -> DataFrame:
     facts = warehouse.facts.read().select("country_id", "product_id", "time_id")
     homes = warehouse.customers.read().select("country_id")
     named = facts.unionByName(homes, allowMissingColumns=True)
-    return small_table(warehouse.spark, named.agg(*map(F.max, named.columns)).collect(), facts.schema)
+    return small_table(
+        warehouse.spark, named.agg(*map(F.max, named.columns)).collect(), facts.schema
+    )
 
 
 def load_countries(
@@ -169,7 +171,7 @@ def upsert_batch(
 ) -> DataFrame:
     """Load lines so that corrections replace stored facts. Returns each fact with its ``action``.
 
-    The fact table is rewritten only if something is corrected, and then swapped in as a whole.
+    Only the loads that hold a corrected fact are rewritten, and all changes appear at once.
     """
     lines, used = loadable_lines(lines, order), ids_in_use(warehouse)
     load_dimensions(lines, warehouse, ProductMatch.VARIANT, used)
@@ -184,8 +186,7 @@ def upsert_batch(
         if corrected.isEmpty():
             warehouse.facts.append(changed)
         else:
-            untouched = lookup(star.facts, corrected, FACT_KEY, "left_anti")
-            warehouse.facts.replace(untouched.unionByName(changed))
+            warehouse.facts.amend(corrected, changed)
     return actions
 
 

@@ -142,7 +142,7 @@ def forecast_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue to expect in each of the next twelve months: in all, by country and by product."""
+    """The revenue to expect in the next twelve months: in all, by country and by product."""
     return revenue_outlook(select_sales(star(spark, data_dir)))
 
 

@@ -27,7 +27,7 @@ _BLOCK = ["file_name", "block"]
 # A line or block starts outside or inside quotes. These columns say for each case where it ends.
 _CASES = {"from_outside": 0, "from_inside": 1}
 _DIGEST_SEEDS = (1, 2)
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def fields_of(record: Column) -> Column:
@@ -148,7 +148,9 @@ def _settled_blocks(lines: DataFrame) -> DataFrame:
             *_BLOCK,
             "case",
             (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
-            (F.sum(records).over(in_order) - records + lone_mark.cast("int")).alias("records_before"),
+            (
+                F.sum(records).over(in_order) - records + lone_mark.cast("int")
+            ).alias("records_before"),
             F.sum("lines").over(in_file).alias("file_lines"),
             bytes_read.alias("bytes_read"),
         )
@@ -164,7 +166,9 @@ def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
     outside, inside = map(F.col, _CASES)
     steps = steps.withColumn("flips", F.count_if(outside > inside).over(order))
     reset = F.last(F.when(outside == inside, outside + F.col("flips")), True).over(order)
-    ends = {case: (F.coalesce(reset, F.lit(at)) + F.col("flips")) % 2 for case, at in _CASES.items()}
+    ends = {
+        case: (F.coalesce(reset, F.lit(at)) + F.col("flips")) % 2 for case, at in _CASES.items()
+    }
     starts = {f"start_{case}": F.lag(case, 1, at).over(order) for case, at in _CASES.items()}
     return steps.withColumns(ends).withColumns(starts).drop("flips")
 

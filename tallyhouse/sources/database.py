@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import CLOCK_TIME
 from tallyhouse.scratch import scratch_path, shared_folder, staged
 from tallyhouse.session import is_single_process, small_table
@@ -35,7 +36,7 @@ class Database:
     ``properties`` are JDBC connection properties, such as ``user`` and ``password``.
     ``connections`` limits how many tasks read or write one table at a time. ``column_names`` maps
     our column names to the database's wherever an existing schema spells them differently. With
-    ``generates_ids``, its dimensions fill their own surrogate ids, as identity or serial columns do.
+    ``generates_ids``, its dimensions fill their own surrogate ids, as identity columns do.
     """
 
     url: str
@@ -133,6 +134,10 @@ class DatabaseTable:
         """Swap the contents for the rows in one transaction, and return their number."""
         return self._store(rows, keep_stored=False)
 
+    def amend(self, outdated: DataFrame, rows: DataFrame) -> None:
+        """In one transaction, remove the rows that match a row of ``outdated`` and add ``rows``."""
+        self.replace(lookup(self.read(), outdated, outdated.columns, "left_anti").unionByName(rows))
+
     def _store(self, rows: DataFrame, keep_stored: bool) -> int:
         # Staging settles the row count, and ends any read of this table before it is written to.
         with staged(rows.select(*self.schema.names).to(self.schema)) as settled:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Protocol
 
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.folders import Folder, unique_name
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together, small_table
 
 _LOAD_PREFIX = "load="
 _GENERATION = "_generation"
+_AMENDMENTS = "_amendments"
 
 
 class Table(Protocol):
@@ -35,6 +37,9 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> int:
         """Swap the contents for the rows, which may come from this table; return their number."""
 
+    def amend(self, outdated: DataFrame, rows: DataFrame) -> None:
+        """In one step, remove the rows that match a row of ``outdated`` and add ``rows``."""
+
 
 class ParquetTable:
     """A folder of ordinary Parquet files, with one ``load=<id>`` subfolder for each write.
@@ -61,14 +66,14 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; later appends do not show up in the returned DataFrame."""
-        folders = [self.folder.current()]
+        folders = self._own_folders()
         if self._base and not self.generation():
             folders.append(self._base.current())
         return self._read(folders)
 
     def read_own(self) -> DataFrame:
         """The rows that were written to this table, without those it shares with its ``base``."""
-        return self._read([self.folder.current()])
+        return self._read(self._own_folders())
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -80,7 +85,7 @@ class ParquetTable:
 
         A ``load_id`` makes the call safe to repeat: a load that is there already is skipped.
         """
-        self.folder.finish_replacement()
+        self._finish_rewrites()
         if load_id and self.has_load(load_id):
             return 0
         with self.folder.draft() as draft:
@@ -98,9 +103,32 @@ class ParquetTable:
             (draft / _GENERATION / unique_name()).mark("_rewritten")
         return count
 
+    def amend(self, outdated: DataFrame, rows: DataFrame) -> None:
+        """In one step, remove the rows that match a row of ``outdated`` and add ``rows``.
+
+        Only the loads that hold such rows are rewritten, into one new load. A note names those that
+        it supersedes, and takes effect the moment that the new load is moved into place.
+        """
+        self._finish_rewrites()
+        load_ids, new_id = self._loads_holding(outdated), unique_name()
+        affected = [_load_folder(self.folder, load_id) for load_id in load_ids]
+        stored = self._read(affected) if affected else self.read()
+        amended = lookup(stored, outdated, outdated.columns, "left_anti").unionByName(rows)
+        if not affected:
+            self.replace(amended)
+            return
+        with self.folder.draft() as draft:
+            self._write(amended, draft)
+            for load_id in load_ids:
+                (self.folder / _AMENDMENTS / new_id / load_id).mark("_superseded")
+            (self.folder / _GENERATION / new_id).mark("_rewritten")
+            draft.move_to(_load_folder(self.folder, new_id))
+        self._finish_rewrites()
+
     def generation(self) -> str:
         """A name that every rewrite changes and no append does; empty until the first rewrite."""
-        return "".join((self.folder.current() / _GENERATION).subfolders())
+        rewrites = (self.folder.current() / _GENERATION).subfolders()
+        return f"{rewrites[-1]}-{len(rewrites)}" if rewrites else ""
 
     def has_load(self, load_id: str) -> bool:
         """Whether the table holds the write with this id. A rewrite forgets all earlier ids."""
@@ -116,7 +144,38 @@ class ParquetTable:
         self.folder.finish_replacement()
         _load_folder(other.folder, load_id).move_to(_load_folder(self.folder, load_id))
 
-    def _read(self, folders: list[Folder]) -> DataFrame:
+    def _loads_holding(self, keys: DataFrame) -> list[str]:
+        """The loads with rows that match the keys; none if any such row lies outside of a load."""
+        rows = self.read_own()
+        if not rows.inputFiles() or self._base and not self.generation():
+            return []
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
+        matching = lookup(rows.select(folder, *keys.columns), keys, keys.columns, "left_semi")
+        names = {row.folder for row in matching.select("folder").distinct().collect()}
+        load_ids = [each for each in self.load_ids() if _LOAD_PREFIX + each in names]
+        return load_ids if len(load_ids) == len(names) else []
+
+    def _superseded(self) -> set[str]:
+        """The loads that an amendment has replaced, if it was stopped before it moved them away."""
+        notes = self.folder.current() / _AMENDMENTS
+        present = set(self.load_ids()) if (amendments := notes.subfolders()) else set()
+        named = ((notes / new_id).subfolders() for new_id in amendments if new_id in present)
+        return present & set().union(*named)
+
+    def _own_folders(self) -> list[Folder]:
+        folder = self.folder.current()
+        if superseded := self._superseded():
+            return [_load_folder(folder, each) for each in set(self.load_ids()) - superseded]
+        return [folder]
+
+    def _finish_rewrites(self) -> None:
+        self.folder.finish_replacement()
+        for load_id in self._superseded():
+            self.folder.retire(_LOAD_PREFIX + load_id)
+        if (self.folder / _AMENDMENTS).exists():
+            self.folder.retire(_AMENDMENTS)
+
+    def _read(self, folders: Sequence[Folder]) -> DataFrame:
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return small_table(self.spark, [], self.schema)

@@ -146,12 +146,16 @@ def load_arriving_workbooks(
     def store(batch: Batch) -> None:
         with staged(batch.rows, spark) as arrived:
             bad_lines.append(arrived.where(~is_good).select("original.*", "reason"), batch.load_id)
-            kept = first_of_new_keys(arrived.where(is_good).drop("original"), LINE_KEY, ARRIVAL_ORDER)
+            kept = first_of_new_keys(
+                arrived.where(is_good).drop("original"), LINE_KEY, ARRIVAL_ORDER
+            )
             load(kept.withColumn("description", clean_text(F.col("description"))), batch.load_id)
 
     arriving = watch_parquet(spark, raw.folder.path, ARRIVING_LINES)
     screened = screen_lines(arriving, rules or CleaningRules())
-    typed = typed_lines(screened.withColumn("original", F.when(~is_good, F.struct(*arriving.columns))))
+    typed = typed_lines(
+        screened.withColumn("original", F.when(~is_good, F.struct(*arriving.columns)))
+    )
     return StreamChain(
         run,
         files=lambda step: watch_workbooks(inbox, step, raw, bad_files),
@@ -161,7 +165,9 @@ def load_arriving_workbooks(
 
 def _placed(lines: DataFrame) -> DataFrame:
     """Lines with all the columns of ``ARRIVAL_ORDER``. One that has no place fails the stream."""
-    absent = {name: F.lit(None).cast(kind) for name, kind in _PLACE.items() if name not in lines.columns}
+    absent = {
+        name: F.lit(None).cast(kind) for name, kind in _PLACE.items() if name not in lines.columns
+    }
     is_placed = F.isnotnull("row_id") | F.isnotnull("file_name") & F.isnotnull("sheet_row")
     problem = F.raise_error("an arriving line has neither a row_id nor a file_name and sheet_row")
     row_id = F.when(is_placed, F.col("row_id")).otherwise(problem)
@@ -169,7 +175,7 @@ def _placed(lines: DataFrame) -> DataFrame:
 
 
 def _batch_loader(warehouse: Warehouse[ParquetTable]) -> Callable[[DataFrame, str], None]:
-    """A function that loads a batch of typed lines under a load id, unless that is stored already."""
+    """A function that loads typed lines under a load id, unless that is stored already."""
     warehouse.create()
     # The stream's own facts name only stored members, so the old ones are scanned just this once.
     used = ids_in_use(warehouse)

@@ -83,7 +83,7 @@ class StreamRun:
     def start_following(
         self, source: ParquetTable, stream: DataFrame, handle: Callable[[Batch], object]
     ) -> StreamingQuery:
-        """Start a stream of a table's appends, which refuses to go on once the table is rewritten."""
+        """Start a stream of a table's appends, which fails once the table is rewritten."""
         noted = Folder(source.spark, self.checkpoint) / "source_generation"
 
         def check() -> None:

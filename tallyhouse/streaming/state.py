@@ -40,10 +40,10 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], **aggregates: Column)
 
 
 def with_new_keys(stream: DataFrame, key: Sequence[str], counts: Column) -> DataFrame:
-    """For update mode: the rows, and a ``_new_key`` notice for each key that first ``counts`` in them.
+    """For update mode: the rows, and a ``_new_key`` notice for each key that they bring first.
 
-    The rows themselves pass by the state, which holds nothing but the keys. Take a stored batch
-    apart with :func:`first_of_new_keys`.
+    Only a row that ``counts`` brings its key. The rows themselves pass by the state, which holds
+    nothing but keys. Take a stored batch apart with :func:`first_of_new_keys`.
     """
     notices = first_arrivals(stream.where(counts), key).withColumn("_new_key", F.lit(True))
     return stream.unionByName(notices, allowMissingColumns=True)

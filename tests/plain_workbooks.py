@@ -34,7 +34,9 @@ def _cells(archive: zipfile.ZipFile) -> dict[tuple[int, str], str | float]:
         return parseString(archive.read(part)).getElementsByTagName(tag) if found else []
 
     def content(element: Element, tag: str) -> str:
-        return "".join(n.data for each in element.getElementsByTagName(tag) for n in each.childNodes)
+        return "".join(
+            n.data for each in element.getElementsByTagName(tag) for n in each.childNodes
+        )
 
     first = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
@@ -60,7 +62,9 @@ def _whole(value) -> int | None:
 
 
 def _text(value) -> str | None:
-    return np.format_float_positional(value, trim="-") if isinstance(value, float) else value or None
+    if not isinstance(value, float):
+        return value or None
+    return np.format_float_positional(value, trim="-")
 
 
 def _moment(value) -> str | None:

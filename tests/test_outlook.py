@@ -39,5 +39,7 @@ def test_every_series_gets_its_own_least_squares_forecast(spark, data_dir):
 def test_a_forecast_needs_a_history_of_four_months(spark, tmp_path, months, rows):
     warehouse = Warehouse.at(spark, str(tmp_path))
     warehouse.create()
-    load_batch(tables.staged(spark, *[{"invoice_date": datetime(2022, n, 9)} for n in months]), warehouse)
+    load_batch(
+        tables.staged(spark, *[{"invoice_date": datetime(2022, n, 9)} for n in months]), warehouse
+    )
     assert mining.forecast_monthly_revenue(spark, str(tmp_path)).count() == rows

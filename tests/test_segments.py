@@ -225,9 +225,13 @@ def test_the_scatter_counts_every_customer_in_its_exact_cell(spark, data_dir):
 
     _, totals, counts, labels = zip(*rows_of(mining.segment_customers(spark, data_dir)))
     points = defaultdict(list)
-    for *cell, total, count in zip(labels, cells_of(totals, 1000), cells_of(counts, 600), totals, counts):
+    for *cell, total, count in zip(
+        labels, cells_of(totals, 1000), cells_of(counts, 600), totals, counts
+    ):
         points[tuple(cell)].append((float(total), count))
-    expected = [(*cell, len(members), *np.mean(members, axis=0)) for cell, members in points.items()]
+    expected = [
+        (*cell, len(members), *np.mean(members, axis=0)) for cell, members in points.items()
+    ]
     assert_same_rows(rows_of(mining.segment_scatter(spark, data_dir)), expected)
 
 

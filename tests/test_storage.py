@@ -92,6 +92,23 @@ def test_a_stop_between_the_two_renames_loses_nothing(spark, table):
     assert ids(table) == [0, 5, 6]
 
 
+@pytest.mark.parametrize("stop", [None, "/drafts/", "/load=b"])
+def test_an_amendment_rewrites_only_the_loads_it_must_and_all_at_once(spark, table, stop):
+    for number, load_id in enumerate("abc"):
+        table.append(spark.range(2 * number, 2 * number + 2), load_id)
+    change = spark.range(1, 3), spark.range(9, 10)
+    if stop:
+        with stopping_at(Folder, "move_to", stop), pytest.raises(Stopped):
+            table.amend(*change)
+    if stop != "/load=b":
+        assert ids(table) == [0, 1, 2, 3, 4, 5]
+        table.amend(*change)
+    assert ids(table) == [0, 3, 4, 5, 9] and table.generation()
+    table.append(spark.range(0))
+    assert [table.has_load(load_id) for load_id in "abc"] == [False, False, True]
+    assert spark.read.parquet(table.folder.path).count() == 5
+
+
 def test_a_copy_never_changes_its_original(spark, table, tmp_path):
     table.append(spark.range(2))
     copy = ParquetTable(spark, str(tmp_path / "copy"), IDS, base=table.folder.path)

@@ -118,7 +118,9 @@ def test_a_line_without_a_place_stops_the_stream(spark, tmp_path):
     kept = ParquetTable(spark, f"{tmp_path}/kept", STAGED_LINES)
     lines = watch_parquet(spark, f"{tmp_path}/lines", STAGED_LINES)
     with pytest.raises(StreamingQueryException, match="neither a row_id nor"):
-        intake.drop_repeated_lines(lines, StreamRun(f"{tmp_path}/progress"), kept).awaitTermination()
+        intake.drop_repeated_lines(
+            lines, StreamRun(f"{tmp_path}/progress"), kept
+        ).awaitTermination()
     assert kept.read().isEmpty()
 
 

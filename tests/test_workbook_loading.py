@@ -44,7 +44,9 @@ def streamed_by_hand(lines: list[tuple], export: str) -> tuple[list[tuple], list
     for number, (*_, invoice, code, _, quantity, moment, price, buyer, country) in enumerate(lines):
         if statuses[number] == "ok":
             sale = int(buyer), country, datetime.fromisoformat(moment), invoice, code
-            values = tidy[number] or None, price, quantity, Decimal(round(quantity * price * 100)) / 100
+            values = tidy[number] or None, price, quantity, Decimal(
+                round(quantity * price * 100)
+            ) / 100
             kept.setdefault((int(buyer), moment, code), (*sale, *values))
     bad = [(*line[:2], statuses[n]) for n, line in enumerate(lines) if statuses[n] != "ok"]
     return [fact for fact in kept.values() if fact[3]], bad
@@ -52,7 +54,9 @@ def streamed_by_hand(lines: list[tuple], export: str) -> tuple[list[tuple], list
 
 def test_the_batch_job_appends_the_cleaned_lines(spark, any_dir, tmp_path):
     _, export = as_export(spark, any_dir, tmp_path)
-    assert_matches_sql(files.load_workbooks_to_warehouse(spark, any_dir), NEW_FACTS_WITH_HOMES, export)
+    assert_matches_sql(
+        files.load_workbooks_to_warehouse(spark, any_dir), NEW_FACTS_WITH_HOMES, export
+    )
 
 
 def test_a_second_run_adds_nothing(spark, awkward_dir, tmp_path):
@@ -73,10 +77,14 @@ def test_repeated_batches_of_awkward_lines_add_nothing(spark, tmp_path):
     raw = [line[1:] for line in tables.awkward()["invoice_lines"] if (line[4] or 0) < 2**50]
     data_dir = tables.write(tmp_path, workbook_files=tables.awkward_workbooks(raw))
     warehouse, quarantine = Warehouse.at(spark, f"{tmp_path}/warehouse"), f"{tmp_path}/quarantine"
-    job = partial(load_arriving_workbooks, warehouse=warehouse, quarantine=quarantine, rules=inputs.RULES)
+    job = partial(
+        load_arriving_workbooks, warehouse=warehouse, quarantine=quarantine, rules=inputs.RULES
+    )
     replay_files(inputs.workbook_files(spark, data_dir), delivering_twice(job), batches=2)
 
     facts, bad = streamed_by_hand(*as_export(spark, data_dir, tmp_path))
     assert_same_rows(rows_of(spelt_out(warehouse.facts.read(), warehouse.read())), facts)
-    assert rows_of(spark.read.parquet(f"{quarantine}/lines"), "file_name", "sheet_row", "reason") == bad
+    assert rows_of(
+        spark.read.parquet(f"{quarantine}/lines"), "file_name", "sheet_row", "reason"
+    ) == bad
     assert spark.read.parquet(f"{quarantine}/files").count() == 3
