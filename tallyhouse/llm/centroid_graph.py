@@ -16,7 +16,7 @@ _CELLS_AT_ONCE = 2**21
 
 
 def balanced_centroids(sample: np.ndarray, count: int, chance: np.random.Generator) -> np.ndarray:
-    """The centres of ``count`` clusters of equal size, by splitting the sample in two repeatedly."""
+    """The centres of ``count`` clusters of equal size, by halving the sample repeatedly."""
     if count == 1:
         centre = sample.sum(axis=0, keepdims=True)
         return centre / np.linalg.norm(centre) if centre.any() else sample[:1]
@@ -48,7 +48,7 @@ class CentroidGraph:
         return cls(centroids, np.column_stack([np.concatenate(nearest), random, ring]))
 
     def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``width`` nearest centroids that a beam search finds, in order, and their distances."""
+        """The ``width`` nearest centroids that a beam search finds, and their distances."""
         width = min(width, len(self.centroids))
         cells = max(width, self.links.shape[1] * (width // 8 + 1)) * vectors.size
         blocks = np.array_split(vectors.astype(np.float32), cells // _CELLS_AT_ONCE + 1)

@@ -74,7 +74,9 @@ class LanguageFilters:
         return np.bitwise_and.reduce([self.slices[row][at] for at in _slots(hashes, self.rules)])
 
 
-def fit_language_filters(documents: DataFrame, rules: FilterRules = FilterRules()) -> LanguageFilters:
+def fit_language_filters(
+    documents: DataFrame, rules: FilterRules = FilterRules()
+) -> LanguageFilters:
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
     N-grams are counted within tasks before they are shuffled, so a dominant language is no hot key.
@@ -86,7 +88,9 @@ def fit_language_filters(documents: DataFrame, rules: FilterRules = FilterRules(
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 counts = _count_grams(texts, rules.longest_gram)
-                yield from counts.append_column("lang", pa.repeat(language, len(counts))).to_batches()
+                yield from counts.append_column(
+                    "lang", pa.repeat(language, len(counts))
+                ).to_batches()
 
     def fill(members: pa.Table) -> pa.Table:
         bits = np.zeros(2**rules.slot_bits, bool)
@@ -96,7 +100,9 @@ def fit_language_filters(documents: DataFrame, rules: FilterRules = FilterRules(
 
     labelled = documents.select(text_of().alias("text"), F.col("lang").cast("string")).dropna()
     tallies = labelled.mapInArrow(tally, "gram long, count long, lang string")
-    with stored_briefly(tallies.groupBy("gram", "lang").agg(F.sum("count").alias("count"))) as counts:
+    with stored_briefly(
+        tallies.groupBy("gram", "lang").agg(F.sum("count").alias("count"))
+    ) as counts:
         with stored_briefly(counts.groupBy("lang").agg(F.sum("count").alias("total"))) as totals:
             share = F.col("count") / F.col("total")
             highest = F.max(share).over(Window.partitionBy("gram"))
@@ -115,7 +121,9 @@ def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
     shared = Shared(documents.sparkSession, filters)
     verdict = "struct<lang_pred: string, score: double>"
-    return with_fields(documents, per_text(lambda some: shared.value.identify(some), verdict, text_of()))
+    return with_fields(
+        documents, per_text(lambda some: shared.value.identify(some), verdict, text_of())
+    )
 
 
 def _side_by_side(bitmaps: dict[str, bytes], rules: FilterRules) -> LanguageFilters:

@@ -74,9 +74,13 @@ class LanguageModel:
         model = Shared(documents.sparkSession, (self.symbols, self.symbol_counts, self.tree))
         partial = per_text(lambda texts: _score(texts, *model.value), _PARTIAL_SCORE, text_of())
         rows = documents.select("doc_id", partial.alias("partial"))
-        rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*"))
+        rows = stored(
+            rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*")
+        )
 
-        rare = lookup(rows.select("row", F.explode("rare").alias("word")), self.word_counts, ["word"])
+        rare = lookup(
+            rows.select("row", F.explode("rare").alias("word")), self.word_counts, ["word"]
+        )
         rare = rare.groupBy("row").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
         )
@@ -108,7 +112,9 @@ def fit_language_model(documents: DataFrame, rules: TreeRules = TreeRules()) ->
 
     shared = Shared(spark, symbols)
     encoded = per_text(
-        lambda some: binary_values(*_encode(_tokens(some), shared.value)[1:]), "binary", F.col("text")
+        lambda some: binary_values(
+            *_encode(_tokens(some), shared.value)[1:]
+        ), "binary", F.col("text")
     )
     with stored_briefly(texts.select(encoded.alias("symbols"))) as sequences:
         for _ in range(rules.max_depth):

@@ -41,7 +41,7 @@ class IndexRules:
     Centroids are fitted on at most ``max_sample`` vectors, for lists of about ``list_size``. A
     vector goes to up to ``replicas`` lists within ``replica_ratio`` of its nearest. The pruning
     ratio is the lowest that finds ``target_recall`` of the true ``calibration_neighbours`` of
-    ``calibration_queries`` sampled vectors. ``block_rows`` only bounds what a task compares at once.
+    ``calibration_queries`` sampled vectors. ``block_rows`` bounds what a task compares at once.
     """
 
     max_sample: int = 65_536
@@ -66,7 +66,7 @@ class VectorIndex:
     rules: IndexRules
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """Each query's ``k`` nearest others: ``query_id``, ``rank``, ``vec_id`` and exact ``score``.
+        """Each query's ``k`` nearest others: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Ties go to the smaller id. A long list, or one that very many queries ask for, is compared
         in blocks that go to different tasks.
@@ -85,10 +85,11 @@ class VectorIndex:
         probes = stored(_numbered(asking.mapInArrow(probe, _with_list(asking))))
         sizes = _list_sizes(probes, len(self.list_sizes)), self.list_sizes
         asked, posted = (_block_counts(size, self.rules.block_rows) for size in sizes)
-        probes = probes.withColumn("across", _own_block(asked)).withColumn("down", _each_block(posted))
+        probes = probes.withColumn("across", _own_block(asked))
+        probes = probes.withColumn("down", _each_block(posted))
         postings = self.postings.withColumn("down", _own_block(posted))
         postings = postings.where(asked > 0).withColumn("across", _each_block(asked))
-        cells = [side.where(posted > 0).groupBy("list", "across", "down") for side in (probes, postings)]
+        cells = [side.groupBy("list", "across", "down") for side in (probes, postings)]
         return _ranked(cells[0].cogroup(cells[1]).applyInArrow(compare, _SCORES), k)
 
 
@@ -167,7 +168,7 @@ class _Router:
 def _homes(
     vectors: np.ndarray, graph: CentroidGraph, rules: IndexRules
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and their lists. A list is skipped if one already chosen is nearer to it than the row."""
+    """Rows and their lists. A list is skipped if a chosen one is nearer to it than the row."""
     lists, distances = graph.nearest(vectors, _POSTING_BEAM)
     eligible = distances <= rules.replica_ratio * distances[:, :1]
     chosen = np.zeros_like(eligible)

@@ -66,10 +66,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return (packed.groupBy("sequence_id").agg(pieces)).select(
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    return sequences.select(
         "sequence_id",
         ids.alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),

@@ -112,7 +112,9 @@ def _with_ranges(documents: DataFrame, rules: RepeatRules) -> DataFrame:
             break
 
     ranges = F.collect_set(F.struct("start", "stop")).alias("ranges")
-    return rows.join(stored(union_all(found).groupBy(DOCUMENT_KEY).agg(ranges)), DOCUMENT_KEY, "left")
+    return rows.join(
+        stored(union_all(found).groupBy(DOCUMENT_KEY).agg(ranges)), DOCUMENT_KEY, "left"
+    )
 
 
 def _segments(regions: DataFrame, window: int, gram: int) -> DataFrame:
@@ -268,7 +270,7 @@ def _repeated_ranges(data: np.ndarray, offsets: np.ndarray, window: int) -> tupl
 
 
 def _cut_out(whole_characters: bool) -> Column:
-    """A struct of the merged ``spans`` of a document's ranges and the bytes ``kept`` around them."""
+    """The merged ``spans`` of a document's ranges, and the bytes ``kept`` around them."""
 
     def cut_slice(contents: pa.Array, ranges: pa.Array) -> pa.Array:
         spans, kept = [], []

@@ -125,7 +125,9 @@ def _self_kernel(characters: np.ndarray, decay: float) -> np.ndarray:
     return ending_here.sum(axis=(0, 1))
 
 
-def _fit_linear(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_linear(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Slopes and bias by Newton's method on the rows that lie inside the margin."""
     penalties = np.append(np.ones(features.shape[1]), 1e-3)
 

@@ -12,7 +12,7 @@ _SHORTEST_LOOK, _LONGEST_LOOK = 512, 32_768
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The start of every suffix of some non-negative integers, in ascending order of the suffixes."""
+    """Where each suffix of some non-negative integers starts, the smallest suffix first."""
     return _sort_suffixes(np.append(symbols.astype(np.int32) + 1, np.int32(0)))[1:]
 
 

@@ -46,7 +46,7 @@ class SuffixTree:
         return self._keys(_preceding(nodes, starts), nodes, symbols)[1]
 
     def log_ratios(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For each symbol, log10 of its probability in its longest retained context over the root's.
+        """Log10 of each symbol's probability in its longest retained context over the root's.
 
         ``starts`` are the places of the boundaries that open the texts, which get zero.
         """
@@ -111,7 +111,9 @@ class TreeGrower:
 
         priors = self._probabilities[suffixes]
         probabilities = smoothed(counts, totals[contexts], priors)
-        others, other_priors = totals - per_context(counts), np.maximum(1 - per_context(priors), 1e-15)
+        others, other_priors = totals - per_context(counts), np.maximum(
+            1 - per_context(priors), 1e-15
+        )
         log_ratios = np.log10(probabilities / priors)
         log_escapes = np.log10(smoothed(others, totals, other_priors) / other_priors)
         divergences = per_context(counts * log_ratios) + others * log_escapes

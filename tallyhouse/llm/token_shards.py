@@ -52,8 +52,8 @@ def write_token_shards(
 ) -> TokenShards:
     """Store every text's ids, followed by ``end_id``, in ascending order of ``doc_id``.
 
-    Null ids come last, and rows with one id in the order of a hash of their texts. A shard is closed
-    by the document that takes it to ``shard_tokens``, so none is divided. The folder appears
+    Null ids come last, and rows with one id in the order of a hash of their texts. A shard is
+    closed by the document that takes it to ``shard_tokens``, so none is divided. The folder appears
     complete or not at all, and replaces only earlier output.
     """
     spark = documents.sparkSession
@@ -121,13 +121,15 @@ class TokenShards:
         wanted = np.unique(np.array(tokens, np.int64))
 
         def count(shard: _Shard) -> dict:
-            return {"token": wanted, "count": np.fromiter(map(shard.matrix.count, wanted), np.int64)}
+            return {
+                "token": wanted, "count": np.fromiter(map(shard.matrix.count, wanted), np.int64)
+            }
 
         per_shard = self._per_shard(count, "token long, count long")
         return per_shard.groupBy("token").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of a token, with the ``doc_id`` and its ``offset`` in that document."""
+        """Every ``position`` of a token, with the ``doc_id`` and its ``offset`` there."""
 
         def find(shard: _Shard) -> dict:
             places = shard.matrix.occurrences(token)

@@ -23,7 +23,7 @@ _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 # The first bytes of all white space in UTF-8, apart from the ASCII control range and the space.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's  a naïve test, isn't it...\n\n No.\té, ×. 1,250.5 e.g.   x.\n東京 (end). "
+_PROBE = "It's  a naïve test, isn't it...\n\n No.\té, ×. 1,250.5 e.g. \u00a0 x.\n東京 (end). "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

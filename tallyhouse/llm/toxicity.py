@@ -96,7 +96,8 @@ def fit_toxicity(examples: DataFrame, rules: ToxicityRules = ToxicityRules()) ->
     distinct = sentences.groupBy("sentence", "toxic").agg(F.min("source").alias("source"))
     with stored_briefly(distinct.select("source", "toxic", terms.alias("terms"))) as bags:
         instances = bags.select("source", "toxic", F.explode("terms").alias("term"))
-        tallies = F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
+        toxic = F.col("toxic")
+        tallies = F.count_if(toxic).alias("in_toxic"), F.count_if(~toxic).alias("in_clean")
         with stored_briefly(instances.groupBy("term").agg(*tallies)) as counts:
             witnesses = _witnesses(instances.where("toxic"), counts, rules.max_witnesses)
             clean = counts.where("in_clean > in_toxic").select("term", "in_clean")
@@ -144,7 +145,7 @@ def _witnesses(instances: DataFrame, counts: DataFrame, most: int) -> dict[str,
 
 
 def _train(witnesses: dict[str, int], clean: DataFrame, rules: ToxicityRules) -> KernelMachine:
-    """Fit, have Spark find the clean terms that fall inside the margin, and fit again with those."""
+    """Fit, have Spark find the clean terms inside the margin, and fit again with those."""
     positives = {term: math.log2(1 + texts) for term, texts in witnesses.items()}
     for term in witnesses:
         padded = (f"{term[:at]}{_FILLER}{term[at:]}" for at in range(1, len(term)))

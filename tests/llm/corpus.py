@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9002, " \t\r\n\x0b\x0c"),
         (9003, "One"),
         (9004, "Two WORDS"),
-        (9005, "ÉTÉ été İ ΟΔΟΣ ß é 東京タワー 🙂 nbsp  em \x00 nul \x1c\x85 end."),
+        (9005, "ÉTÉ été İ ΟΔΟΣ ß e\u0301 東京タワー 🙂\u00a0nbsp\u2003 em \x00 nul \x1c\x85 end."),
         (9006, "it's  <|endoftext|> a  <|startoftext|>b <|ENDOFTEXT|>,\n\n 1,250.5 ...\n"),
         (9007, prose(9007, 70_000)),
         (9008, "z" * 3000),
@@ -60,7 +60,9 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a table, read without Spark."""
-    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values())
+    )
 
 
 def fold(doc_id: int, folds: int) -> int:

@@ -50,7 +50,8 @@ def test_chance_hits_of_an_overfull_filter_are_taken_off(spark):
     filters = fit_language_filters(documents(spark, rows), FilterRules(slot_bits=10))
     letters = " ".join(map(chr, range(0x4E00, 0x5E00)))
     foreign = documents(spark, [(1, prose(1, 3000, syllables=letters))])
-    assert filters.false_positive_rates[0] > 0.4 and with_language(foreign, filters).first().score < 0.1
+    assert filters.false_positive_rates[0] > 0.4
+    assert with_language(foreign, filters).first().score < 0.1
 
 
 def test_empty_tables(spark, filters):
@@ -64,4 +65,6 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     languages = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
     found = queries.document_languages(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in found} == {i: fold(i, 5) == 0 for i in languages}
-    assert np.mean([row.lang_pred == languages[row.doc_id] for row in found if row.held_out]) >= 0.97
+    assert np.mean(
+        [row.lang_pred == languages[row.doc_id] for row in found if row.held_out]
+    ) >= 0.97

@@ -28,7 +28,9 @@ def phrases(seed: int) -> str:
 
 def plain_scorer(training: list[str | None]):
     padded = [(b"", *tokens(text)) for text in training]
-    counts = Counter(t[at : at + n] for t in padded for n in (2, 3, 4) for at in range(len(t) - n + 1))
+    counts = Counter(
+        t[at : at + n] for t in padded for n in (2, 3, 4) for at in range(len(t) - n + 1)
+    )
     unigrams = Counter(token for text in padded for token in text[1:])
     total = unigrams.total()
     entries = {}
@@ -42,7 +44,9 @@ def plain_scorer(training: list[str | None]):
             return (unigrams[token] + 1) / (total + len(unigrams) + 1)
         size, prior = counts[context] or unigrams[context[0]], probability(context[1:], token)
         if token in entries[context]:
-            return (entries[context][token] + RULES.prior_weight * prior) / (size + RULES.prior_weight)
+            return (
+                entries[context][token] + RULES.prior_weight * prior
+            ) / (size + RULES.prior_weight)
         spare = 1 - sum(probability(context[1:], other) for other in entries[context])
         others = size - sum(entries[context].values())
         return prior / spare * (others + RULES.prior_weight * spare) / (size + RULES.prior_weight)
@@ -50,7 +54,9 @@ def plain_scorer(training: list[str | None]):
     def diverges(context: tuple) -> bool:
         others = (counts[context] or unigrams[context[0]]) - sum(entries[context].values())
         cells = (entries[context] | {None: others}).items()
-        gain = sum(n * math.log(probability(context, t) / probability(context[1:], t)) for t, n in cells)
+        gain = sum(
+            n * math.log(probability(context, t) / probability(context[1:], t)) for t, n in cells
+        )
         return gain > len(entries[context]) * math.log(total + 1) / 2
 
     retained = {context[at:] for context in filter(diverges, entries) for at in range(4)} | {()}
@@ -82,7 +88,9 @@ def test_scores_of_odd_rows_match_the_plain_model(spark, configure, model, train
     rows = [(number, phrases(number)) for number in range(290, 320)] + odd_rows()
     score = plain_scorer([text for _, text in training])
     expected = sorted((doc_id or 0, *score(text)) for doc_id, text in rows)
-    found = sorted((doc_id or 0, *rest) for doc_id, *rest in model.score(documents(spark, rows)).collect())
+    found = sorted(
+        (doc_id or 0, *rest) for doc_id, *rest in model.score(documents(spark, rows)).collect()
+    )
     assert np.array(found) == pytest.approx(np.array(expected), rel=1e-9)
 
 
@@ -116,6 +124,6 @@ def test_the_query_has_exact_base_scores_and_beats_them_on_held_out_texts(spark,
     for row in found:
         seen = np.array([counts[token] for token in texts[row.doc_id]])
         base = np.log10((seen + 1) / (total + len(counts) + 1)).sum()
-        expected = fold(row.doc_id, 7) == 2, len(seen), np.count_nonzero(seen), total, pytest.approx(base)
-        assert row[1:6] == expected
+        expected = fold(row.doc_id, 7) == 2, len(seen), np.count_nonzero(seen), total
+        assert row[1:6] == (*expected, pytest.approx(base))
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0

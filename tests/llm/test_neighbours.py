@@ -32,7 +32,9 @@ def recall(found: list, rows: list[tuple], every: int, k: int = 5) -> float:
             chosen = [row.vec_id for row in ours]
             assert [row.rank for row in ours] == list(range(1, k + 1))
             assert chosen == [i for i in best if i in chosen]
-            assert [row.score for row in ours] == pytest.approx([cosines[i] for i in chosen], abs=1e-12)
+            assert [row.score for row in ours] == pytest.approx(
+                [cosines[i] for i in chosen], abs=1e-12
+            )
             hits += [i in chosen for i in best[:k]]
     return np.mean(hits)
 
@@ -52,14 +54,18 @@ def test_clustered_vectors_with_a_third_identical_are_searched_in_blocks(spark):
     vectors += 0.3 * chance.standard_normal(vectors.shape)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    index = build_index(table(spark, rows), IndexRules(max_sample=1000, list_size=40, block_rows=45))
+    index = build_index(
+        table(spark, rows), IndexRules(max_sample=1000, list_size=40, block_rows=45)
+    )
     found = index.search(table(spark, rows[::20]), 5).collect()
     assert recall(found, rows, 20) >= 0.9
     assert index.postings.select("vec_id").distinct().count() == 3000 < index.list_sizes.sum()
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 2.0]), (2, [1e300, 1e300]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
+    usable = [
+        (0, [1.0, 0.0]), (3, [2.0, 2.0]), (2, [1e300, 1e300]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])
+    ]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     vectors = table(spark, [*usable, *enumerate(odd, start=10), (None, [1.0, 0.0])])
     found = build_index(vectors).search(vectors.where("vec_id NOT BETWEEN 2 AND 4"), 5)

@@ -47,7 +47,9 @@ def test_induced_sorting_and_common_prefixes_are_exact(unit, copies):
     order = suffix_array(np.array(text, np.int64))
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
     previous, shared = permuted_common_prefixes(np.array(text, np.int64), order)
-    prefixes = [os.path.commonprefix([text[at:], text[other:]]) for at, other in enumerate(previous)]
+    prefixes = [
+        os.path.commonprefix([text[at:], text[other:]]) for at, other in enumerate(previous)
+    ]
     assert shared.tolist() == list(map(len, prefixes))
 
 
@@ -100,7 +102,9 @@ def test_no_documents_have_no_repeats(spark):
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     expected = []
-    for doc_id, spans, kept in plain_removal(stored_rows(sample_dir, "documents", "doc_id", "text"), 200):
+    for doc_id, spans, kept in plain_removal(
+        stored_rows(sample_dir, "documents", "doc_id", "text"), 200
+    ):
         removed = sum(stop - start for start, stop in spans)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))

@@ -88,7 +88,9 @@ def test_a_chain_and_a_hub_are_resolved_without_broadcasts(spark, configure):
 def test_groups_of_odd_rows_match_brute_force(spark):
     rows = drifting_copies()
     found = near_duplicate_groups(documents(spark, rows)).collect()
-    assert Counter((i, value % 2**64, root) for i, value, root in found) == Counter(plain_groups(rows))
+    assert Counter(
+        (i, value % 2**64, root) for i, value, root in found
+    ) == Counter(plain_groups(rows))
     assert len({root for _, _, root in found}) < len({value for _, value, _ in found})
 
 

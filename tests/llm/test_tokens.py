@@ -23,7 +23,7 @@ from tallyhouse.llm.tokenizing import Encoder, tokenizer_path, with_token_ids
 from tallyhouse.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows
 
-TRICKY = [*"aZé×÷.,' \n\t\r1<Σ́  \x85\x1c東", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY = [*"aZé×÷.,' \n\t\r1<Σ\u0301\u00a0\u2003\x85\x1c東", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join)
 
 
@@ -121,7 +121,7 @@ def test_packed_sequences_hold_every_piece_once(spark, rows):
     packed = pack_pieces(cut_pieces(tokenized, 256), 256, pool_size=400)
     sequences = dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
     found = [
-        (p.doc_id, p.piece, p.start, bytes(sequences[p.sequence_id][4 * p.offset :][: 4 * p.length]))
+        (p.doc_id, p.piece, p.start, sequences[p.sequence_id][4 * p.offset :][: 4 * p.length])
         for p in packed.collect()
     ]
     whole = [(doc_id, ids_of(text) + [1]) for doc_id, text in rows]
@@ -161,7 +161,9 @@ def test_a_wavelet_matrix_answers_like_the_plain_sequence(size, top):
 def test_shard_files_give_back_and_search_odd_rows(spark, tmp_path):
     rows = odd_rows() + [(number, prose(number, 200)) for number in range(40)]
     path = tmp_path / "tokens"
-    shards = write_token_shards(documents(spark, rows), str(path), tokenizer_path(WORD_TOKENIZER), 2, 4000)
+    shards = write_token_shards(
+        documents(spark, rows), str(path), tokenizer_path(WORD_TOKENIZER), 2, 4000
+    )
     read = shards.documents().orderBy("start").collect()
     expected = [(doc_id, as_bytes(ids_of(text) + [2])) for doc_id, text in rows]
     assert Counter((row.doc_id, bytes(row.ids)) for row in read) == Counter(expected)
@@ -172,7 +174,9 @@ def test_shard_files_give_back_and_search_odd_rows(spark, tmp_path):
     files = list(Path(path, "shards").glob("*.parquet"))
     assert len(files) > 4 and sum(file.stat().st_size for file in files) < 2 * len(corpus)
     places = range(0, len(corpus), 997)
-    assert dict(shards.tokens_at([*places, -1, len(corpus)]).collect()) == {p: corpus[p] for p in places}
+    assert dict(
+        shards.tokens_at([*places, -1, len(corpus)]).collect()
+    ) == {p: corpus[p] for p in places}
     tokens = [2, corpus[5], 60_000]
     assert dict(shards.counts(tokens).collect()) == {token: corpus.count(token) for token in tokens}
     ends = [(row.start + row.n_tokens - 1, row.doc_id, row.n_tokens - 1) for row in read]

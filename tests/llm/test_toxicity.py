@@ -14,7 +14,9 @@ from tests.llm.corpus import documents, fold, odd_rows, prose, stored_rows
 
 # The insulting sentences and their disguised spellings are made up for these tests.
 INSULTS = ["idiot", "stupid", "pathetic", "worthless"]
-DISGUISED = ["IDIOT!", "stuupid", "pathextic", "w.o.r.t.h.l.e.s.s", "s t u p i d", "id*iot", "you,idiot"]
+DISGUISED = [
+    "IDIOT!", "stuupid", "pathextic", "w.o.r.t.h.l.e.s.s", "s t u p i d", "id*iot", "you,idiot"
+]
 
 
 def plain_kernel(ours: str, theirs: str, decay: float) -> float:
@@ -42,7 +44,9 @@ def model(spark):
 def test_the_kernel_equals_its_definition():
     strings = ["a", "idiot", "idi0ot", "banana", "aaaaaa", "東京タワー", "subsequences"]
     expected = [[plain_kernel(ours, theirs, 0.6) for theirs in strings[1:]] for ours in strings]
-    assert Landmarks(strings[1:], 0.6).kernel(strings) == pytest.approx(np.array(expected), abs=1e-5)
+    assert Landmarks(strings[1:], 0.6).kernel(strings) == pytest.approx(
+        np.array(expected), abs=1e-5
+    )
 
 
 def test_with_all_strings_as_landmarks_the_machine_is_the_exact_one():
@@ -51,7 +55,9 @@ def test_with_all_strings_as_landmarks_the_machine_is_the_exact_one():
     machine = landmarks.fit(strings, signs, np.full(5, 3.0))
     duals = 3.0 * signs * np.maximum(1 - signs * machine.margins(strings), 0)
     unseen = ["idiots", "lemon"]
-    assert machine.margins(unseen) == pytest.approx(landmarks.kernel(unseen) @ duals + machine.bias, abs=1e-3)
+    assert machine.margins(unseen) == pytest.approx(
+        landmarks.kernel(unseen) @ duals + machine.bias, abs=1e-3
+    )
 
 
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
@@ -65,7 +71,9 @@ def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, mode
 def test_odd_rows_are_clean_and_textless_ones_score_zero(spark, model):
     scored = model.with_scores(documents(spark, odd_rows())).collect()
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(odd_rows())
-    assert all(0 < row.score < 0.7 if (row.text or "").strip() else row.score == 0 for row in scored)
+    assert all(
+        0 < row.score < 0.7 if (row.text or "").strip() else row.score == 0 for row in scored
+    )
     assert model.with_scores(documents(spark, [])).collect() == []
 
 
@@ -75,7 +83,9 @@ def test_spaced_letters_do_not_join_across_documents(spark, model):
     assert [row.doc_id for row in model.drop_toxic(table, 0.7).collect()] == [1, 2]
 
 
-@pytest.mark.parametrize("rows", [[], [("fine", 0)], [("idiot", 1)]], ids=["none", "clean", "toxic"])
+@pytest.mark.parametrize(
+    "rows", [[], [("fine", 0)], [("idiot", 1)]], ids=["none", "clean", "toxic"]
+)
 def test_without_both_labels_nothing_is_toxic(spark, rows):
     model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), ToxicityRules())
     assert model.with_scores(documents(spark, [(1, "idiot")])).first().score == 0
@@ -92,7 +102,11 @@ def test_the_query_finds_held_out_insults(spark, sample_dir):
     scored = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_dir).collect()}
     languages = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
     assert {i: row.held_out for i, row in scored.items()} == {i: fold(i, 3) == 1 for i in languages}
-    labels = [row for row in stored_rows(sample_dir, "labels", "doc_id", "toxic") if fold(row[0], 3) == 1]
+    labels = [
+        row for row in stored_rows(sample_dir, "labels", "doc_id", "toxic") if fold(row[0], 3) == 1
+    ]
     # In these tables only the English documents show their toxicity in the text.
-    assert np.mean([scored[i].predicted for i, toxic in labels if toxic and languages[i] == "en"]) >= 0.9
+    assert np.mean(
+        [scored[i].predicted for i, toxic in labels if toxic and languages[i] == "en"]
+    ) >= 0.9
     assert np.mean([scored[i].predicted for i, toxic in labels if not toxic]) <= 0.02
