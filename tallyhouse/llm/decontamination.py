@@ -13,19 +13,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.latent import (
-    PASSAGE_WORDS,
-    LatentSpace,
-    Passages,
-    fit_latent_space,
-    word_hashes,
-)
+from tallyhouse.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from tallyhouse.llm.tables import stored, text_of
 from tallyhouse.llm.tasks import Shared, per_text
+from tallyhouse.llm.words import mixed, owners_of, word_hashes
 
 _MATCHES = "array<struct<item_id: long, cosine: double, overlap: double, has_answer: boolean>>"
 _MATCH_LISTS = pa.list_(
@@ -38,7 +34,9 @@ _MATCH_LISTS = pa.list_(
         }
     )
 )
-_COSINES_AT_ONCE = 2**19
+_COSINES_AT_ONCE = 2**18
+_CANDIDATES_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 2**18
 # An item without a stated answer is taken to end in it.
 _CLOSING_WORDS = 3
 
@@ -48,8 +46,8 @@ class LeakRules:
     """What counts as a leak.
 
     A passage is a candidate if its cosine with an item's passage is ``candidate_share`` of what a
-    verbatim copy would have. It is a leak if ``copy_overlap`` of the item's words occur around it in
-    order, or ``paraphrase_overlap`` of them and the answer. Fewer than ``fewest_words`` words in
+    verbatim copy would have. It is a leak if ``copy_overlap`` of the item's words occur around it
+    in order, or ``paraphrase_overlap`` of them and the answer. Fewer than ``fewest_words`` words in
     common prove nothing, so shorter items are never found. The benchmark is broadcast in blocks of
     about ``block_bytes``.
     """
@@ -66,7 +64,7 @@ class LeakRules:
 def with_leaks(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """Add ``leaks``: for each item found, its ``item_id``, ``cosine``, ``overlap`` and ``has_answer``.
+    """Add ``leaks``, a list of ``item_id``, ``cosine``, ``overlap`` and ``has_answer``.
 
     ``benchmark`` has ``item_id`` and ``text``, and may have ``answer``. Case and punctuation are
     ignored. The list is empty for a clean, empty or null text, and for an empty benchmark. Repeated
@@ -93,7 +91,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Colu
 
     def search(block: DataFrame) -> Column:
         index = Shared(spark, _ItemIndex(block.toArrow(), space, rules))
-        return per_text(lambda some: index.value.find(some, shared_space.value), _MATCHES, text_of())
+        return per_text(
+            lambda some: index.value.find(some, shared_space.value), _MATCHES, text_of()
+        )
 
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
     blocks = math.ceil((size or 1) / rules.block_bytes)
@@ -102,28 +102,49 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Colu
     return F.sort_array(F.concat(*found))
 
 
-class _Item:
-    """A benchmark item, prepared for the bit-parallel longest common subsequence."""
-
-    def __init__(self, item_id: int | None, words: list[int], answer: list[int]):
-        self.item_id, self.size = item_id, len(words)
-        self._answer = answer or words[-_CLOSING_WORDS:]
-        self._places: dict[int, int] = {}
-        for place, word in enumerate(words):
-            self._places[word] = self._places.get(word, 0) | 1 << place
+class SubsequenceMatcher:
+    """Longest common subsequences of items and stretches of text, for many pairs at once.
 
-    def words_in_common(self, words: list[int]) -> int:
-        """The length of the longest common subsequence (Hyyrö, 2004)."""
-        unmatched = everything = (1 << self.size) - 1
-        for places in filter(None, map(self._places.get, words)):
-            matches = unmatched & places
-            unmatched = (unmatched + matches | unmatched - matches) & everything
-        return self.size - unmatched.bit_count()
+    Each word of an item is one bit of a long integer, which a word of the text advances with a few
+    additions (Hyyrö, 2004). The integers are worked through 64 bits at a time.
+    """
 
-    def is_answered_in(self, words: list[int]) -> bool:
-        """Whether the answer occurs word for word."""
-        width = len(self._answer)
-        return any(words[at : at + width] == self._answer for at in range(len(words)))
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray):
+        self.sizes, self._offsets = np.diff(offsets), offsets
+        bits = (np.arange(len(hashes)) - offsets[owners_of(offsets)]) % 64
+        limbs = (np.arange(len(hashes)) - bits).view(np.uint64)
+        keys, numbers = np.unique(mixed(hashes, limbs), return_inverse=True)
+        self._keys, self._masks = pd.Index(keys), np.zeros(len(keys) + 1, np.uint64)
+        np.bitwise_or.at(self._masks, numbers, np.uint64(1) << bits.view(np.uint64))
+
+    def lengths(
+        self, items: np.ndarray, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """How many words each item has in common, in order, with its range of ``hashes``."""
+        common, limb_counts = np.zeros(len(items), np.int64), -(-self.sizes[items] // 64)
+        for limb_count in np.unique(limb_counts):
+            alike = np.flatnonzero(limb_counts == limb_count)
+            alike = alike[np.argsort((stops - starts)[alike])]
+            step = _WORDS_AT_ONCE // max((stops - starts)[alike[-1]], 1) + 1
+            for some in np.split(alike, range(step, len(alike), step)):
+                places = starts[some] + np.arange(stops[some[-1]] - starts[some[-1]])[:, None]
+                words, carries = hashes.take(places, mode="clip"), np.zeros(places.shape, bool)
+                for limb in self._offsets[items[some]] + 64 * np.arange(limb_count)[:, None]:
+                    numbers = self._keys.get_indexer(mixed(words, limb.view(np.uint64)).ravel())
+                    masks = self._masks[numbers].reshape(places.shape) * (places < stops[some])
+                    common[some] += _matched_bits(masks, carries)
+        return common
+
+
+def _matched_bits(masks: np.ndarray, carries: np.ndarray) -> np.ndarray:
+    """Advance 64 bits by each row of masks, taking and leaving the carries between such limbs."""
+    unmatched = np.full(masks.shape[1], 2**64 - 1, np.uint64)
+    for mask, carry in zip(masks, carries):
+        matches = unmatched & mask
+        total = unmatched + matches + carry
+        carry[:] = (total < unmatched) | carry & (total == unmatched)
+        unmatched = total | unmatched ^ matches
+    return np.bitwise_count(~unmatched)
 
 
 class _ItemIndex:
@@ -131,21 +152,22 @@ class _ItemIndex:
 
     def __init__(self, rows: pa.Table, space: LatentSpace, rules: LeakRules):
         texts, answers = (word_hashes(rows[name].combine_chunks()) for name in ("text", "answer"))
-        self._rules = rules
-        self._items = [
-            _Item(item_id, _words_of(*texts, row).tolist(), _words_of(*answers, row).tolist())
-            for row, item_id in enumerate(rows["item_id"].to_pylist())
+        self._rules, self._ids = rules, rows["item_id"].to_pylist()
+        self._matcher = SubsequenceMatcher(*texts)
+        self._answers = [
+            _words_of(*answers, row) or _words_of(*texts, row)[-_CLOSING_WORDS:]
+            for row in range(len(rows))
         ]
-        self._places: list[tuple[int, int]] = []
+        places = [np.empty((2, 0), np.int64)]
         vectors = [np.empty((0, len(space.singular_values)), np.float32)]
         for passages in Passages.of(*texts):
-            self._places += zip(passages.owners.tolist(), passages.starts.tolist())
+            places.append(np.stack([passages.owners, passages.starts]))
             vectors.append(space.project(passages))
-        vectors = np.concatenate(vectors)
+        (self._items, self._starts), vectors = np.hstack(places), np.vstack(vectors)
 
         # A copy's cosine is what the space retains of the item, less if the item fills no passage.
         retained = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
-        sizes = np.array([self._items[item].size - start for item, start in self._places])
+        sizes = self._matcher.sizes[self._items] - self._starts
         filled = np.sqrt(np.minimum(sizes / PASSAGE_WORDS, 1), dtype=np.float32)
         self._directions = np.ascontiguousarray(vectors.T / retained)
         self._least_cosines = rules.candidate_share * retained * filled
@@ -153,45 +175,59 @@ class _ItemIndex:
     def find(self, texts: pa.Array, space: LatentSpace) -> pa.Array:
         """For each text, the best match of each item that has leaked into it."""
         hashes, offsets = word_hashes(texts)
-        best: list[dict[int, tuple]] = [{} for _ in texts]
-        for text, start, number, cosine in self._candidates(hashes, offsets, space):
-            item, words = self._items[number], _words_of(hashes, offsets, text)
-            leeway = PASSAGE_WORDS // 2 + item.size // 4
-            around = words[max(start - leeway, 0) : start + item.size + leeway].tolist()
-            if verdict := self._verify(item, around):
-                best[text][number] = max(best[text].get(number, ()), (*verdict, cosine))
+        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        for passages in Passages.of(hashes, offsets):
+            for candidates in self._candidates(space.project(passages)):
+                for text, item, verdict in self._confirmed(hashes, offsets, passages, *candidates):
+                    best[text][item] = max(best[text].get(item, ()), verdict)
         lists = [
             [
-                (self._items[number].item_id, cosine, overlap, answered)
-                for number, (overlap, answered, cosine) in found.items()
+                (self._ids[item], cosine, overlap, answered)
+                for item, (overlap, answered, cosine) in found.items()
             ]
             for found in best
         ]
         return pa.array(lists, _MATCH_LISTS)
 
-    def _candidates(
-        self, hashes: np.ndarray, offsets: np.ndarray, space: LatentSpace
-    ) -> Iterator[tuple[int, int, int, float]]:
-        """The text, the word at which the item would start, the item and the cosine."""
-        step = _COSINES_AT_ONCE // max(len(self._places), 1) + 1
-        for passages in Passages.of(hashes, offsets):
-            vectors = space.project(passages)
-            for first in range(0, len(vectors), step):
-                cosines = vectors[first : first + step] @ self._directions
-                for cell in np.flatnonzero(cosines >= self._least_cosines).tolist():
-                    row, column = divmod(cell, len(self._places))
-                    number, start_in_item = self._places[column]
-                    start = passages.starts[first + row] - start_in_item
-                    yield passages.owners[first + row], start, number, float(cosines[row, column])
-
-    def _verify(self, item: _Item, words: list[int]) -> tuple[float, bool] | None:
-        common, rules = item.words_in_common(words), self._rules
-        overlap = common / item.size
-        if common < rules.fewest_words or overlap < rules.paraphrase_overlap:
-            return None
-        answered = item.is_answered_in(words)
-        return (overlap, answered) if answered or overlap >= rules.copy_overlap else None
-
-
-def _words_of(hashes: np.ndarray, offsets: np.ndarray, text: int) -> np.ndarray:
-    return hashes[offsets[text] : offsets[text + 1]]
+    def _candidates(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of close pairs: the text's passage, the item's passage and their cosine."""
+        step, found, size = _COSINES_AT_ONCE // max(len(self._items), 1) + 1, [], 0
+        for first in range(0, len(vectors), step):
+            cosines = vectors[first : first + step] @ self._directions
+            rows, columns = np.divmod(
+                np.flatnonzero(cosines >= self._least_cosines), len(self._items)
+            )
+            found.append((first + rows, columns, cosines[rows, columns]))
+            if (size := size + len(rows)) >= _CANDIDATES_AT_ONCE or first + step >= len(vectors):
+                yield tuple(map(np.concatenate, zip(*found)))
+                found, size = [], 0
+
+    def _confirmed(
+        self,
+        hashes: np.ndarray,
+        offsets: np.ndarray,
+        passages: Passages,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        cosines: np.ndarray,
+    ) -> Iterator[tuple[int, int, tuple[float, bool, float]]]:
+        """The text, the item and the verdict of each candidate whose surroundings bear it out."""
+        rules, texts, items = self._rules, passages.owners[rows], self._items[columns]
+        sizes = self._matcher.sizes[items]
+        expected = offsets[texts] + passages.starts[rows] - self._starts[columns]
+        leeway = PASSAGE_WORDS // 2 + sizes // 4
+        starts = np.maximum(expected - leeway, offsets[texts])
+        stops = np.minimum(expected + sizes + leeway, offsets[texts + 1])
+        common = self._matcher.lengths(items, hashes, starts, stops)
+        overlaps = common / sizes
+        for at in np.flatnonzero(
+            (common >= rules.fewest_words) & (overlaps >= rules.paraphrase_overlap)
+        ):
+            words, answer = hashes[starts[at] : stops[at]].tolist(), self._answers[items[at]]
+            answered = any(words[i : i + len(answer)] == answer for i in range(len(words)))
+            if answered or overlaps[at] >= rules.copy_overlap:
+                yield texts[at], items[at], (overlaps[at], answered, float(cosines[at]))
+
+
+def _words_of(hashes: np.ndarray, offsets: np.ndarray, text: int) -> list[int]:
+    return hashes[offsets[text] : offsets[text + 1]].tolist()

@@ -16,10 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.tasks import Shared, sliced_texts
-from tallyhouse.llm.words import offsets_of, owners_of, plain_words, ranges
+from tallyhouse.llm.words import offsets_of, owners_of, ranges, true_runs, word_hashes
 
 PASSAGE_WORDS = 32
 FEATURES = 2**15
@@ -27,20 +26,14 @@ FEATURES = 2**15
 _HALF = PASSAGE_WORDS // 2
 # One more feature fills up a text's last passage; its weight is zero.
 _PADDING = FEATURES
-_PASSAGES_AT_ONCE = 2**15
+_PASSAGES_AT_ONCE = 50_000
 _HALVES_IN_CACHE = 64
+_ONES = np.ones(_HALF, np.float32)
 _PASSAGES_PER_SKETCH = 2_000_000
 _ROWS_PER_STRIP = 16
 _OVERSAMPLING = 8
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, ignoring case and punctuation, and the offsets between the texts."""
-    words = plain_words(texts)
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.strings()), np.uint64, len(words.distinct))
-    return hashes[words.codes], words.offsets
-
-
 @dataclass(frozen=True)
 class Passages:
     """Passage ``i`` starts at word ``starts[i]`` of text ``owners[i]``.
@@ -64,38 +57,42 @@ class Passages:
         halves.ravel()[ranges(half_offsets[:-1] * _HALF, lengths)] = hashes & (FEATURES - 1)
         all_firsts, all_owners = ranges(half_offsets[:-1], counts), owners_of(offsets_of(counts))
         for at in range(0, len(all_firsts), _PASSAGES_AT_ONCE):
-            firsts, owners = (each[at : at + _PASSAGES_AT_ONCE] for each in (all_firsts, all_owners))
+            firsts, owners = (
+                each[at : at + _PASSAGES_AT_ONCE] for each in (all_firsts, all_owners)
+            )
             starts = (firsts - half_offsets[owners]) * _HALF
             yield cls(halves[firsts[0] : firsts[-1] + 2], firsts - firsts[0], owners, starts)
 
-    def term_frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passage, feature and count of each entry of the sparse matrix."""
-        rows = np.hstack([self.halves[self.firsts], self.halves[self.firsts + 1]])
-        rows = np.sort(rows.astype(np.int32), axis=1)
-        opens = np.ones(rows.shape, bool)
-        opens[:, 1:] = rows[:, 1:] != rows[:, :-1]
-        entries = np.flatnonzero(opens)
-        return entries // PASSAGE_WORDS, rows.ravel()[entries], np.diff(entries, append=rows.size)
-
-    def norms(self, idf: np.ndarray) -> np.ndarray:
-        """The length of each TF-IDF vector, as a column."""
-        passages, features, counts = self.term_frequencies()
-        squares = np.bincount(passages, (counts * idf[features]) ** 2)
-        return np.sqrt(squares).astype(np.float32)[:, None]
-
-    def times(self, matrix: np.ndarray) -> np.ndarray:
-        """The term counts times a matrix with a row for each feature."""
-        sums = np.empty((len(self.halves), matrix.shape[1]), np.float32)
-        for at in range(0, len(sums), _HALVES_IN_CACHE):
+    def distinct_features(self) -> np.ndarray:
+        """The features of all passages, each once per passage."""
+        rows, repeats = self._sorted_rows()
+        return rows[~repeats]
+
+    def squared_norms(self, idf: np.ndarray) -> np.ndarray:
+        """The squared length of each TF-IDF vector."""
+        rows, repeats = self._sorted_rows()
+        once = (idf**2).take(self.halves).sum(axis=1)
+        starts, stops = true_runs(repeats.ravel())
+        extra = (stops - starts) * (stops - starts + 1) * idf[rows.ravel()[starts]] ** 2
+        repeated = np.bincount(starts // PASSAGE_WORDS, extra, len(rows)).astype(np.float32)
+        return once[self.firsts] + once[self.firsts + 1] + repeated
+
+    def times(self, matrix: np.ndarray, scales: np.ndarray) -> np.ndarray:
+        """The scaled term counts times a matrix, in the rows ``firsts``; other rows are zero."""
+        factors = np.zeros((len(self.halves) - 1, 1), np.float32)
+        factors[self.firsts, 0] = scales
+        product = np.empty((len(factors), matrix.shape[1]), np.float32)
+        for at in range(0, len(product), _HALVES_IN_CACHE):
             some = slice(at, at + _HALVES_IN_CACHE)
-            matrix.take(self.halves[some].T, axis=0).sum(axis=0, out=sums[some])
-        return (sums[:-1] + sums[1:])[self.firsts]
+            sums = _ONES @ matrix.take(self.halves[at : some.stop + 1], axis=0)
+            np.multiply(sums[:-1] + sums[1:], factors[some], out=product[some])
+        return product
 
     def add_transposed_times(self, matrix: np.ndarray, total: np.ndarray) -> None:
-        """Add to ``total`` the transposed term counts times a matrix with a row for each passage."""
-        by_half = np.zeros((len(self.halves), matrix.shape[1]), np.float32)
-        by_half[self.firsts] = matrix
-        by_half[1:] += by_half[:-1]
+        """Add to ``total`` the transposed term counts times a result of :meth:`times`."""
+        by_half = np.empty((len(self.halves), matrix.shape[1]), np.float32)
+        by_half[[0, -1]] = matrix[[0, -1]]
+        np.add(matrix[:-1], matrix[1:], out=by_half[1:-1])
         holders = np.argsort(self.halves, axis=None, kind="stable") // _HALF
         counts = np.bincount(self.halves.ravel())[:FEATURES]
         offsets = offsets_of(counts)
@@ -106,6 +103,14 @@ class Passages:
                 rows = holders[offsets[features] + np.arange(count)[:, None]]
                 total[features] += by_half.take(rows, axis=0).sum(axis=0)
 
+    def _sorted_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each passage's features in ascending order, and which of them repeat the one before."""
+        rows = np.hstack([self.halves[self.firsts], self.halves[self.firsts + 1]], dtype=np.int32)
+        rows.sort(axis=1)
+        repeats = np.zeros(rows.shape, bool)
+        repeats[:, 1:] = rows[:, 1:] == rows[:, :-1]
+        return rows, repeats
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -117,7 +122,8 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> np.ndarray:
         """The coordinates of the unit-length TF-IDF vectors."""
-        return passages.times(self.weighted_basis) / passages.norms(self.idf)
+        scales = passages.squared_norms(self.idf) ** -0.5
+        return passages.times(self.weighted_basis, scales)[passages.firsts]
 
 
 def fit_latent_space(
@@ -134,28 +140,36 @@ def fit_latent_space(
     idf = (1 + np.log((1 + sum(sizes)) / (1 + sum(frequencies)))).astype(np.float32)
     idf[_PADDING] = 0
 
-    def gram_times(probe: np.ndarray) -> np.ndarray:
-        weighted, product = Shared(spark, probe * idf[:, None]), np.zeros(probe.shape, np.float32)
+    shape = FEATURES + 1, rank + _OVERSAMPLING
 
+    def random_probe() -> np.ndarray:
+        return np.random.default_rng(seed).standard_normal(shape, np.float32)
+
+    def gram_times(probe: Callable[[], np.ndarray]) -> np.ndarray:
         def sketch(batches: Iterator[Passages]) -> np.ndarray:
-            total = np.zeros_like(weighted.value)
+            weighted, total = probe() * idf[:, None], np.zeros(shape, np.float32)
             for passages in batches:
-                rows = passages.times(weighted.value) / passages.norms(idf) ** 2
+                rows = passages.times(weighted, 1 / passages.squared_norms(idf))
                 passages.add_transposed_times(rows, total)
             return total
 
+        product, cores = np.zeros(shape, np.float32), spark.sparkContext.defaultParallelism
         for texts, size in zip(collections, sizes):
             # Each task emits a whole sketch, so it should read much more than that.
-            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _PASSAGES_PER_SKETCH))
-            product += _summed(texts.coalesce(tasks), sketch, probe.shape[1]) / max(size, 1)
+            tasks = max(cores, math.ceil(size / _PASSAGES_PER_SKETCH))
+            product += _summed(texts.coalesce(tasks), sketch, shape[1]) / max(size, 1)
         return product * idf[:, None]
 
-    shape = FEATURES + 1, rank + _OVERSAMPLING
-    probe = np.random.default_rng(seed).standard_normal(shape, np.float32)
+    def refined(probe: Callable[[], np.ndarray]) -> Callable[[], np.ndarray]:
+        basis = Shared(spark, np.linalg.qr(gram_times(probe)).Q)
+        return lambda: basis.value
+
+    # Every task draws the first probe from the seed, so only refined ones are broadcast.
+    probe = random_probe
     for _ in range(power_iterations):
-        probe = np.linalg.qr(gram_times(probe)).Q
+        probe = refined(probe)
     sketch = gram_times(probe)
-    scales, turn = _leading_eigenpairs(probe.T @ sketch, shape[1])
+    scales, turn = _leading_eigenpairs(probe().T @ sketch, shape[1])
     factor = sketch @ (turn / np.sqrt(scales))
     squares, turn = _leading_eigenpairs(factor.T @ factor, rank)
     return LatentSpace(idf, factor @ (turn / np.sqrt(squares)) * idf[:, None], np.sqrt(squares))
@@ -172,7 +186,7 @@ def _passage_frequencies(batches: Iterator[Passages]) -> np.ndarray:
     """In how many passages each feature occurs; the padding's place has the number of passages."""
     counts = np.zeros((FEATURES + 1, 1))
     for passages in batches:
-        features = passages.term_frequencies()[1]
+        features = passages.distinct_features()
         counts[:FEATURES, 0] += np.bincount(features, minlength=FEATURES)[:FEATURES]
         counts[_PADDING] += len(passages.firsts)
     return counts

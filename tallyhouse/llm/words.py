@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
+
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 
@@ -51,6 +55,39 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(parts.distinct, lists.values.to_numpy(), lists.offsets.to_numpy()[rough.offsets])
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each of the :func:`plain_words`, and the offsets between the texts.
+
+    The words are hashed where they lie, eight bytes at a time, and never become strings.
+    """
+    data, offsets = raw_bytes(pc.utf8_lower(texts))
+    data = np.insert(data, np.append(offsets, [len(data)] * 8), ord(" "))
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    is_letter, is_digit = data - np.uint8(ord("a")) < 26, data - np.uint8(ord("0")) < 10
+    in_word = is_letter | is_digit | (data >= 0x80)
+
+    leads = np.flatnonzero(data >= 0xC0)
+    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    characters = pa.array(eights[leads] & _LOW_BYTES[widths]).dictionary_encode()
+    spelt = (value.to_bytes(8, "little").decode()[0] for value in characters.dictionary.to_pylist())
+    parts_words = np.array([unicodedata.category(each)[0] not in "LMN" for each in spelt], bool)
+    breaks = np.flatnonzero(parts_words[characters.indices.to_numpy()])
+    in_word[ranges(leads[breaks], widths[breaks])] = False
+
+    starts, stops = true_runs(in_word)
+    lengths = stops - starts
+    hashes = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    long = np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
+    rest = eights[starts[owners] + skipped] & _LOW_BYTES.take(
+        lengths[owners] - skipped, mode="clip"
+    )
+    np.add.at(hashes, owners, mixed(mixed(rest, skipped.view(np.uint64)), rest))
+    text_starts = offsets + np.arange(len(offsets))
+    return mixed(mixed(hashes, hashes), hashes), np.searchsorted(starts, text_starts)
+
+
 def code_points(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of the strings end to end, and the offsets between the strings."""
     points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")

@@ -5,11 +5,17 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import latent, queries
-from tallyhouse.llm.decontamination import LeakRules, _Item, drop_contaminated, with_leaks
+from tallyhouse.llm.decontamination import (
+    LeakRules,
+    SubsequenceMatcher,
+    drop_contaminated,
+    with_leaks,
+)
+from tallyhouse.llm.words import plain_words, word_hashes
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, words
 
 ITEMS = {number: words(7000 + number, 15 + 5 * number) for number in range(12)}
@@ -26,27 +32,43 @@ def inside(seed: int, passage: list[str]) -> str:
 
 def reworded(item: list[str], pattern: str) -> list[str]:
     """The item with another word wherever the repeated pattern has an x."""
-    return [f"other{at}" if pattern[at % len(pattern)] == "x" else word for at, word in enumerate(item)]
+    return [
+        f"other{at}" if pattern[at % len(pattern)] == "x" else word for at, word in enumerate(item)
+    ]
 
 
 def leaked_items(found) -> Counter:
     return Counter((row.doc_id, leak.item_id) for row in found.collect() for leak in row.leaks)
 
 
-@given(*[st.lists(st.integers(0, 4), max_size=80)] * 2)
-def test_the_bit_parallel_subsequence_equals_the_textbook_one(item, text):
+@settings(deadline=None)
+@given(st.lists(st.text(st.sampled_from("aAbé É’—,\n\u0301東🙂1") | st.characters(codec="utf-8"))))
+def test_words_have_equal_hashes_just_if_they_are_equal(texts):
+    texts = pa.array([*texts, "abcdefgh12345678x 12345678abcdefghx abcdefgh12345678y"], pa.string())
+    plain, (hashes, offsets) = plain_words(texts), word_hashes(texts)
+    assert offsets.tolist() == plain.offsets.tolist()
+    assert len(set(zip(hashes, plain.codes))) == len(set(hashes)) == len(set(plain.codes))
+
+
+@settings(deadline=None, max_examples=40)
+@given(*[st.lists(st.integers(0, 4), min_size=1, max_size=30)] * 2, st.integers(1, 12))
+def test_the_bit_parallel_subsequence_equals_the_textbook_one(item, text, copies):
+    item, text = item * copies, text * copies
     lengths = np.zeros((len(item) + 1, len(text) + 1), int)
     for i, j in np.ndindex(len(item), len(text)):
         extended = lengths[i, j] + (item[i] == text[j])
         lengths[i + 1, j + 1] = max(lengths[i, j + 1], lengths[i + 1, j], extended)
-    assert _Item(0, item, []).words_in_common(text) == lengths[-1, -1]
+    matcher = SubsequenceMatcher(np.array([9, *item], np.uint64), np.array([0, 1, len(item) + 1]))
+    stops = np.arange(len(text) + 1)
+    found = matcher.lengths(np.ones_like(stops), np.array(text, np.uint64), 0 * stops, stops)
+    assert found.tolist() == lengths[-1].tolist()
 
 
 @pytest.mark.parametrize("power_iterations", [0, 1])
 def test_the_distributed_svd_equals_a_dense_one(spark, monkeypatch, power_iterations):
     monkeypatch.setattr(latent, "_PASSAGES_AT_ONCE", 4)
     texts = [prose(size, size) for size in (0, 1, 16, 32, 33, 100, 150)]
-    hashes, offsets = latent.word_hashes(pa.array(texts))
+    hashes, offsets = word_hashes(pa.array(texts))
     counts = np.array(
         [
             np.bincount(features[start : start + 32], minlength=latent.FEATURES)
@@ -72,7 +94,9 @@ def test_copies_and_paraphrases_are_found_and_odd_rows_are_not(spark):
         (24, inside(24, sorted(ITEMS[10]))),
         (None, f"{prose(25, 50_000)} {' '.join(ITEMS[0])}"),
     ]
-    odd_items = [(50, None), (51, ""), (52, "ba ke"), (1, " ".join(ITEMS[1])), (None, prose(9010, 30))]
+    odd_items = [
+        (50, None), (51, ""), (52, "ba ke"), (1, " ".join(ITEMS[1])), (None, prose(9010, 30))
+    ]
     table = documents(spark, copies + rows + odd_rows())
     expected = [*zip(ITEMS, ITEMS), (20, 3), (21, 8), (22, 9), (None, 0), (9010, None)]
     found = with_leaks(table, benchmark(spark, odd_items), LeakRules(block_bytes=2000))
@@ -80,9 +104,13 @@ def test_copies_and_paraphrases_are_found_and_odd_rows_are_not(spark):
 
 
 def test_a_stated_answer_confirms_a_paraphrase(spark):
-    items = spark.createDataFrame([(1, " ".join(ITEMS[9]), "Forty-two")], ["item_id", "text", "answer"])
+    items = spark.createDataFrame(
+        [(1, " ".join(ITEMS[9]), "Forty-two")], ["item_id", "text", "answer"]
+    )
     loose = reworded(ITEMS[9], ".x.x.")
-    table = documents(spark, [(1, inside(1, [*loose, "forty two"])), (2, inside(2, loose)), (3, None)])
+    table = documents(
+        spark, [(1, inside(1, [*loose, "forty two"])), (2, inside(2, loose)), (3, None)]
+    )
     kept = drop_contaminated(table, items)
     assert kept.columns == table.columns and {row.doc_id for row in kept.collect()} == {2, 3}
 
@@ -96,7 +124,9 @@ def test_an_empty_benchmark_leaks_nowhere(spark, rows):
 def test_the_query_finds_the_quoted_items_and_no_others(spark, sample_dir):
     items = stored_rows(sample_dir, "benchmark", "item_id", "text")
     texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    expected = {i: sorted(number for number, item in items if item in text) for i, text in texts.items()}
+    expected = {
+        i: sorted(number for number, item in items if item in text) for i, text in texts.items()
+    }
     found = queries.benchmark_leaks(spark, sample_dir).collect()
     assert {row.doc_id: row.item_ids for row in found} == expected
     assert sum(row.contaminated for row in found) == sum(map(bool, expected.values())) > 0
