@@ -24,6 +24,8 @@ from tallyhouse.operators.joins import lookup
 
 UNDETERMINED = "und"
 
+_VERDICT = "struct<lang_pred: string, score: double>"
+
 
 @dataclass(frozen=True)
 class FilterRules:
@@ -88,9 +90,8 @@ def fit_language_filters(
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 counts = _count_grams(texts, rules.longest_gram)
-                yield from counts.append_column(
-                    "lang", pa.repeat(language, len(counts))
-                ).to_batches()
+                counts = counts.append_column("lang", pa.repeat(language, len(counts)))
+                yield from counts.to_batches()
 
     def fill(members: pa.Table) -> pa.Table:
         bits = np.zeros(2**rules.slot_bits, bool)
@@ -100,17 +101,18 @@ def fit_language_filters(
 
     labelled = documents.select(text_of().alias("text"), F.col("lang").cast("string")).dropna()
     tallies = labelled.mapInArrow(tally, "gram long, count long, lang string")
-    with stored_briefly(
-        tallies.groupBy("gram", "lang").agg(F.sum("count").alias("count"))
-    ) as counts:
-        with stored_briefly(counts.groupBy("lang").agg(F.sum("count").alias("total"))) as totals:
-            share = F.col("count") / F.col("total")
-            highest = F.max(share).over(Window.partitionBy("gram"))
-            belongs = share >= F.greatest(F.lit(rules.min_share), highest * rules.min_ratio)
-            members = lookup(counts, totals, ["lang"]).withColumn("belongs", belongs)
-            members = members.where("belongs").select("lang", "gram")
-            filled = members.groupBy("lang").applyInArrow(fill, "lang string, bits binary")
-            return _side_by_side(dict(filled.collect()), rules)
+    summed = tallies.groupBy("gram", "lang").agg(F.sum("count").alias("count"))
+    with (
+        stored_briefly(summed) as counts,
+        stored_briefly(counts.groupBy("lang").agg(F.sum("count").alias("total"))) as totals,
+    ):
+        share = F.col("count") / F.col("total")
+        highest = F.max(share).over(Window.partitionBy("gram"))
+        belongs = share >= F.greatest(F.lit(rules.min_share), highest * rules.min_ratio)
+        members = lookup(counts, totals, ["lang"]).withColumn("belongs", belongs).where("belongs")
+        by_language = members.select("lang", "gram").groupBy("lang")
+        bitmaps = by_language.applyInArrow(fill, "lang string, bits binary").collect()
+    return _side_by_side(dict(bitmaps), rules)
 
 
 def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -120,10 +122,8 @@ def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     language was learned get ``und`` and zero. Nothing is shuffled.
     """
     shared = Shared(documents.sparkSession, filters)
-    verdict = "struct<lang_pred: string, score: double>"
-    return with_fields(
-        documents, per_text(lambda some: shared.value.identify(some), verdict, text_of())
-    )
+    verdict = per_text(lambda texts: shared.value.identify(texts), _VERDICT, text_of())
+    return with_fields(documents, verdict)
 
 
 def _side_by_side(bitmaps: dict[str, bytes], rules: FilterRules) -> LanguageFilters:

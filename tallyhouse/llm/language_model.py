@@ -73,14 +73,12 @@ class LanguageModel:
         """
         model = Shared(documents.sparkSession, (self.symbols, self.symbol_counts, self.tree))
         partial = per_text(lambda texts: _score(texts, *model.value), _PARTIAL_SCORE, text_of())
+        row = F.monotonically_increasing_id().alias("row")
         rows = documents.select("doc_id", partial.alias("partial"))
-        rows = stored(
-            rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*")
-        )
+        rows = stored(rows.select(row, "doc_id", "partial.*"))
 
-        rare = lookup(
-            rows.select("row", F.explode("rare").alias("word")), self.word_counts, ["word"]
-        )
+        rare = rows.select("row", F.explode("rare").alias("word"))
+        rare = lookup(rare, self.word_counts, ["word"])
         rare = rare.groupBy("row").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
         )
@@ -111,12 +109,13 @@ def fit_language_model(documents: DataFrame, rules: TreeRules = TreeRules()) ->
     grower = TreeGrower(counts, (counts + 1) / (tokens + distinct + 1), rules.prior_weight, penalty)
 
     shared = Shared(spark, symbols)
-    encoded = per_text(
-        lambda some: binary_values(
-            *_encode(_tokens(some), shared.value)[1:]
-        ), "binary", F.col("text")
-    )
-    with stored_briefly(texts.select(encoded.alias("symbols"))) as sequences:
+
+    def encode(some: pa.Array) -> pa.Array:
+        _, sequence, offsets = _encode(_tokens(some), shared.value)
+        return binary_values(sequence, offsets)
+
+    encoded = per_text(encode, "binary", F.col("text")).alias("symbols")
+    with stored_briefly(texts.select(encoded)) as sequences:
         for _ in range(rules.max_depth):
             entries = _count_extensions(sequences, grower.tree).where(is_frequent)
             entries = stored(entries).toArrow().sort_by("key")

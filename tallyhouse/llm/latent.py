@@ -57,9 +57,8 @@ class Passages:
         halves.ravel()[ranges(half_offsets[:-1] * _HALF, lengths)] = hashes & (FEATURES - 1)
         all_firsts, all_owners = ranges(half_offsets[:-1], counts), owners_of(offsets_of(counts))
         for at in range(0, len(all_firsts), _PASSAGES_AT_ONCE):
-            firsts, owners = (
-                each[at : at + _PASSAGES_AT_ONCE] for each in (all_firsts, all_owners)
-            )
+            batch = slice(at, at + _PASSAGES_AT_ONCE)
+            firsts, owners = all_firsts[batch], all_owners[batch]
             starts = (firsts - half_offsets[owners]) * _HALF
             yield cls(halves[firsts[0] : firsts[-1] + 2], firsts - firsts[0], owners, starts)
 

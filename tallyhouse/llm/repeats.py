@@ -33,7 +33,7 @@ from tallyhouse.llm.tables import (
     unpacked,
 )
 from tallyhouse.llm.tasks import records, text_slices, whole_groups
-from tallyhouse.llm.words import mixed, owners_of, raw_bytes, true_runs
+from tallyhouse.llm.words import mixed, owners_of, raw_bytes, sliding, true_runs
 from tallyhouse.operators.joins import lookup
 
 # A region is a document, or a segment that is dealt out again. All positions count from the start
@@ -112,9 +112,8 @@ def _with_ranges(documents: DataFrame, rules: RepeatRules) -> DataFrame:
             break
 
     ranges = F.collect_set(F.struct("start", "stop")).alias("ranges")
-    return rows.join(
-        stored(union_all(found).groupBy(DOCUMENT_KEY).agg(ranges)), DOCUMENT_KEY, "left"
-    )
+    by_document = stored(union_all(found).groupBy(DOCUMENT_KEY).agg(ranges))
+    return rows.join(by_document, DOCUMENT_KEY, "left")
 
 
 def _segments(regions: DataFrame, window: int, gram: int) -> DataFrame:
@@ -155,8 +154,8 @@ def _cut(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple
     anchors, opens = np.empty(windows, np.uint64), np.empty(windows, bool)
     for first in range(0, windows, _HASHED_AT_ONCE):
         here = slice(first, first + _HASHED_AT_ONCE)
-        grams = _slide(data[first : here.stop + window - 1].astype(np.uint64), gram, mixed)
-        anchors[here] = _slide(grams, window - gram + 1, np.minimum)
+        grams = sliding(data[first : here.stop + window - 1].astype(np.uint64), gram, mixed)
+        anchors[here] = sliding(grams, window - gram + 1, np.minimum)
         # A further occurrence of the anchor opens a segment too, so none repeats within itself.
         opens[here] = grams[window - gram :] == anchors[here]
     opens[1:] |= anchors[1:] != anchors[:-1]
@@ -169,15 +168,6 @@ def _cut(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple
     return owners[whole], starts[whole], stops[whole], anchors[starts[whole]].view(np.int64)
 
 
-def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the stretch covered at each step."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     pieces = map(data.__getitem__, map(slice, starts.tolist(), stops.tolist()))
     return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)

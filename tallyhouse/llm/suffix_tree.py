@@ -111,9 +111,8 @@ class TreeGrower:
 
         priors = self._probabilities[suffixes]
         probabilities = smoothed(counts, totals[contexts], priors)
-        others, other_priors = totals - per_context(counts), np.maximum(
-            1 - per_context(priors), 1e-15
-        )
+        others = totals - per_context(counts)
+        other_priors = np.maximum(1 - per_context(priors), 1e-15)
         log_ratios = np.log10(probabilities / priors)
         log_escapes = np.log10(smoothed(others, totals, other_priors) / other_priors)
         divergences = per_context(counts * log_ratios) + others * log_escapes

@@ -96,9 +96,8 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("lstrip", "rstrip", "single_word")
     return (
-        (
-            model["type"], splitter.get("type"), definition["normalizer"]
-        ) == ("BPE", "ByteLevel", None)
+        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and definition["normalizer"] is None
         and not any(map(model.get, _PLAIN_BPE_LACKS))
         and not any(token[option] for token in definition["added_tokens"] for option in options)
     )

@@ -121,9 +121,8 @@ class TokenShards:
         wanted = np.unique(np.array(tokens, np.int64))
 
         def count(shard: _Shard) -> dict:
-            return {
-                "token": wanted, "count": np.fromiter(map(shard.matrix.count, wanted), np.int64)
-            }
+            counts = np.fromiter(map(shard.matrix.count, wanted), np.int64)
+            return {"token": wanted, "count": counts}
 
         per_shard = self._per_shard(count, "token long, count long")
         return per_shard.groupBy("token").agg(F.sum("count").alias("count"))

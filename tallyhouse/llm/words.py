@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -80,9 +80,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     long = np.flatnonzero(lengths > 8)
     counts = (lengths[long] - 1) // 8
     owners, skipped = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
-    rest = eights[starts[owners] + skipped] & _LOW_BYTES.take(
-        lengths[owners] - skipped, mode="clip"
-    )
+    remaining = np.minimum(lengths[owners] - skipped, 8)
+    rest = eights[starts[owners] + skipped] & _LOW_BYTES[remaining]
     np.add.at(hashes, owners, mixed(mixed(rest, skipped.view(np.uint64)), rest))
     text_starts = offsets + np.arange(len(offsets))
     return mixed(mixed(hashes, hashes), hashes), np.searchsorted(starts, text_starts)
@@ -145,3 +144,12 @@ def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     state ^= state >> np.uint64(29)
     state += right
     return state
+
+
+def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Combine every ``width`` consecutive values, doubling the stretch covered at each step."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
