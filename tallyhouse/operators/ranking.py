@@ -22,10 +22,8 @@ class Numbered(NamedTuple):
 
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort by ranges. Ties are spread by the partition they came from, so no flood fills a task."""
-    ranges = rows.withColumn(
-        "_origin", F.spark_partition_id()
-    ).repartitionByRange(*order, "_origin")
-    return ranges.drop("_origin").sortWithinPartitions(*order)
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
@@ -35,9 +33,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
     before it are added. The ranges are checkpointed first, because Spark samples their bounds anew
     whenever the plan runs.
     """
-    ranges = checkpoint(
-        sort_evenly(rows, order).withColumn("_slot", F.monotonically_increasing_id())
-    )
+    slot = F.monotonically_increasing_id()
+    ranges = checkpoint(sort_evenly(rows, order).withColumn("_slot", slot))
     range_no = F.shiftright("_slot", _PLACE_BITS).cast("int")
     place = F.col("_slot").bitwiseAND(2**_PLACE_BITS - 1)
 

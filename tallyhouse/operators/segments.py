@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -179,9 +180,7 @@ def scatter_points(segmented: DataFrame, cells: Sequence[int] = CHART_CELLS) ->
     extremes = [pick(name) for name in SPEND_AND_COUNT for pick in (F.min, F.max)]
     bounds = segmented.agg(*extremes).first()
     places = []
-    for axis, name, count, low, high in zip(
-        "xy", SPEND_AND_COUNT, cells, bounds[::2], bounds[1::2]
-    ):
+    for axis, name, count, (low, high) in zip("xy", SPEND_AND_COUNT, cells, batched(bounds, 2)):
         # Integer division keeps a customer who lies right on a cell's edge from slipping below it.
         span = high - low if high != low else 1
         cell = F.call_function("div", (F.col(name) - (low or 0)) * count, F.lit(span))

@@ -100,9 +100,8 @@ def ids_in_use(warehouse: Warehouse) -> DataFrame:
     facts = warehouse.facts.read().select("country_id", "product_id", "time_id")
     homes = warehouse.customers.read().select("country_id")
     named = facts.unionByName(homes, allowMissingColumns=True)
-    return small_table(
-        warehouse.spark, named.agg(*map(F.max, named.columns)).collect(), facts.schema
-    )
+    highest = named.agg(*map(F.max, named.columns)).collect()
+    return small_table(warehouse.spark, highest, facts.schema)
 
 
 def load_countries(

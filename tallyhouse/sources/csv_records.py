@@ -142,15 +142,15 @@ def _settled_blocks(lines: DataFrame) -> DataFrame:
     )
     blocks = _composed(blocks, in_order).withColumnRenamed("start_from_outside", "case")
     records, bytes_read = _actual("records_"), F.sum("bytes").over(in_file)
+    # A byte-order mark on a line of its own is a record, though that line is read as empty.
     lone_mark = (bytes_read < F.col("length")) & ~F.first("opens_with_text").over(in_order)
+    records_before = F.sum(records).over(in_order) - records + lone_mark.cast("int")
     return materialize(
         blocks.select(
             *_BLOCK,
             "case",
             (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
-            (
-                F.sum(records).over(in_order) - records + lone_mark.cast("int")
-            ).alias("records_before"),
+            records_before.alias("records_before"),
             F.sum("lines").over(in_file).alias("file_lines"),
             bytes_read.alias("bytes_read"),
         )
