@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from tallyhouse.llm.tables import stored, text_of
 from tallyhouse.llm.tasks import Shared, per_text
-from tallyhouse.llm.words import mixed, owners_of, word_hashes
+from tallyhouse.llm.words import mixed, offsets_of, owners_of, ranges, sliding, word_hashes
 
 _MATCHES = "array<struct<item_id: long, cosine: double, overlap: double, has_answer: boolean>>"
 _MATCH_LISTS = pa.list_(
@@ -47,9 +47,9 @@ class LeakRules:
 
     A passage is a candidate if its cosine with an item's passage is ``candidate_share`` of what a
     verbatim copy would have. It is a leak if ``copy_overlap`` of the item's words occur around it
-    in order, or ``paraphrase_overlap`` of them and the answer. Fewer than ``fewest_words`` words in
-    common prove nothing, so shorter items are never found. The benchmark is broadcast in blocks of
-    about ``block_bytes``.
+    in order, or ``paraphrase_overlap`` of them and the answer, or ``quoted_words`` of them without
+    a gap. Fewer than ``fewest_words`` words in common prove nothing, so shorter items are never
+    found. The benchmark is broadcast in blocks of about ``block_bytes``.
     """
 
     rank: int = 128
@@ -57,6 +57,7 @@ class LeakRules:
     candidate_share: float = 0.33
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.5
+    quoted_words: int = 13
     fewest_words: int = 8
     block_bytes: int = 4 * 2**20
 
@@ -87,13 +88,11 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Colu
     items = stored(benchmark.select(*columns).distinct())
     texts = [table.select(text_of().alias("text")) for table in (documents, items)]
     space = fit_latent_space(texts, rules.rank, rules.power_iterations)
-    shared_space = Shared(spark, space)
+    shared = Shared(spark, space)
 
     def search(block: DataFrame) -> Column:
         index = Shared(spark, _ItemIndex(block.toArrow(), space, rules))
-        return per_text(
-            lambda some: index.value.find(some, shared_space.value), _MATCHES, text_of()
-        )
+        return per_text(lambda some: index.value.find(some, shared.value), _MATCHES, text_of())
 
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
     blocks = math.ceil((size or 1) / rules.block_bytes)
@@ -154,6 +153,7 @@ class _ItemIndex:
         texts, answers = (word_hashes(rows[name].combine_chunks()) for name in ("text", "answer"))
         self._rules, self._ids = rules, rows["item_id"].to_pylist()
         self._matcher = SubsequenceMatcher(*texts)
+        self._quotes = pd.Index(np.unique(self._grams(*texts, np.arange(len(rows)))[0]))
         self._answers = [
             _words_of(*answers, row) or _words_of(*texts, row)[-_CLOSING_WORDS:]
             for row in range(len(rows))
@@ -194,9 +194,8 @@ class _ItemIndex:
         step, found, size = _COSINES_AT_ONCE // max(len(self._items), 1) + 1, [], 0
         for first in range(0, len(vectors), step):
             cosines = vectors[first : first + step] @ self._directions
-            rows, columns = np.divmod(
-                np.flatnonzero(cosines >= self._least_cosines), len(self._items)
-            )
+            close = np.flatnonzero(cosines >= self._least_cosines)
+            rows, columns = np.divmod(close, len(self._items))
             found.append((first + rows, columns, cosines[rows, columns]))
             if (size := size + len(rows)) >= _CANDIDATES_AT_ONCE or first + step >= len(vectors):
                 yield tuple(map(np.concatenate, zip(*found)))
@@ -219,15 +218,26 @@ class _ItemIndex:
         starts = np.maximum(expected - leeway, offsets[texts])
         stops = np.minimum(expected + sizes + leeway, offsets[texts + 1])
         common = self._matcher.lengths(items, hashes, starts, stops)
-        overlaps = common / sizes
-        for at in np.flatnonzero(
-            (common >= rules.fewest_words) & (overlaps >= rules.paraphrase_overlap)
-        ):
+        overlaps, quoted = common / sizes, np.zeros(len(items), bool)
+
+        lengths = np.where(common >= rules.quoted_words, stops - starts, 0)
+        grams, owners = self._grams(hashes[ranges(starts, lengths)], offsets_of(lengths), items)
+        quoted[owners[self._quotes.get_indexer(grams) >= 0]] = True
+        alike = (common >= rules.fewest_words) & (overlaps >= rules.paraphrase_overlap)
+        for at in np.flatnonzero(alike | quoted):
             words, answer = hashes[starts[at] : stops[at]].tolist(), self._answers[items[at]]
             answered = any(words[i : i + len(answer)] == answer for i in range(len(words)))
-            if answered or overlaps[at] >= rules.copy_overlap:
+            if answered or quoted[at] or overlaps[at] >= rules.copy_overlap:
                 yield texts[at], items[at], (overlaps[at], answered, float(cosines[at]))
 
+    def _grams(
+        self, hashes: np.ndarray, offsets: np.ndarray, items: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each quotable run of words together with its text's item, and that text."""
+        grams, owners = sliding(hashes, self._rules.quoted_words, mixed), owners_of(offsets)
+        whole = np.flatnonzero(owners[: len(grams)] == owners[self._rules.quoted_words - 1 :])
+        return mixed(grams[whole], items[owners[whole]].view(np.uint64)), owners[whole]
+
 
 def _words_of(hashes: np.ndarray, offsets: np.ndarray, text: int) -> list[int]:
     return hashes[offsets[text] : offsets[text + 1]].tolist()

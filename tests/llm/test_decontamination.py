@@ -92,13 +92,14 @@ def test_copies_and_paraphrases_are_found_and_odd_rows_are_not(spark):
         (22, inside(22, loose + ITEMS[9][-3:])),
         (23, inside(23, loose)),
         (24, inside(24, sorted(ITEMS[10]))),
+        (26, inside(26, ITEMS[11][5:30])),
         (None, f"{prose(25, 50_000)} {' '.join(ITEMS[0])}"),
     ]
     odd_items = [
         (50, None), (51, ""), (52, "ba ke"), (1, " ".join(ITEMS[1])), (None, prose(9010, 30))
     ]
     table = documents(spark, copies + rows + odd_rows())
-    expected = [*zip(ITEMS, ITEMS), (20, 3), (21, 8), (22, 9), (None, 0), (9010, None)]
+    expected = [*zip(ITEMS, ITEMS), (20, 3), (21, 8), (22, 9), (26, 11), (None, 0), (9010, None)]
     found = with_leaks(table, benchmark(spark, odd_items), LeakRules(block_bytes=2000))
     assert leaked_items(found) == Counter(expected)
 
