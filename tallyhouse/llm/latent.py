@@ -134,7 +134,9 @@ def fit_latent_space(
     They are read twice, and once more for each power iteration.
     """
     spark = collections[0].sparkSession
-    frequencies = [_summed(texts, _passage_frequencies, 1)[:, 0] for texts in collections]
+    frequencies = np.zeros((len(collections), FEATURES + 1))
+    for texts, counts in zip(collections, frequencies):
+        _add_shares(texts, _passage_frequencies, counts[:, None])
     sizes = [counts[_PADDING] for counts in frequencies]
     idf = (1 + np.log((1 + sum(sizes)) / (1 + sum(frequencies)))).astype(np.float32)
     idf[_PADDING] = 0
@@ -156,8 +158,8 @@ def fit_latent_space(
         for texts, size in zip(collections, sizes):
             # Each task emits a whole sketch, so it should read much more than that.
             tasks = max(cores, math.ceil(size / _PASSAGES_PER_SKETCH))
-            product += _summed(texts.coalesce(tasks), sketch, shape[1]) / max(size, 1)
-        return product * idf[:, None]
+            _add_shares(texts.coalesce(tasks), sketch, product, 1 / max(size, 1))
+        return np.multiply(product, idf[:, None], out=product)
 
     def refined(probe: Callable[[], np.ndarray]) -> Callable[[], np.ndarray]:
         basis = Shared(spark, np.linalg.qr(gram_times(probe)).Q)
@@ -169,9 +171,12 @@ def fit_latent_space(
         probe = refined(probe)
     sketch = gram_times(probe)
     scales, turn = _leading_eigenpairs(probe().T @ sketch, shape[1])
-    factor = sketch @ (turn / np.sqrt(scales))
-    squares, turn = _leading_eigenpairs(factor.T @ factor, rank)
-    return LatentSpace(idf, factor @ (turn / np.sqrt(squares)) * idf[:, None], np.sqrt(squares))
+    whitening, gram = turn / np.sqrt(scales), np.zeros((len(scales), len(scales)))
+    for rows in np.array_split(sketch, _ROWS_PER_STRIP):
+        gram += (rows @ whitening).T @ (rows @ whitening)
+    squares, turn = _leading_eigenpairs(gram, rank)
+    sketch *= idf[:, None]
+    return LatentSpace(idf, sketch @ (whitening @ turn / np.sqrt(squares)), np.sqrt(squares))
 
 
 def _leading_eigenpairs(matrix: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,10 +196,13 @@ def _passage_frequencies(batches: Iterator[Passages]) -> np.ndarray:
     return counts
 
 
-def _summed(
-    texts: DataFrame, share: Callable[[Iterator[Passages]], np.ndarray], width: int
-) -> np.ndarray:
-    """The sum over all tasks of a matrix with a row for each feature, added up strip by strip."""
+def _add_shares(
+    texts: DataFrame,
+    share: Callable[[Iterator[Passages]], np.ndarray],
+    total: np.ndarray,
+    weight: float = 1.0,
+) -> None:
+    """Add to ``total`` every task's share of a matrix; Spark sums them strip by strip."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = sliced_texts(batches)
@@ -213,7 +221,6 @@ def _summed(
 
     schema = "first long, strip binary"
     sums = texts.mapInArrow(emit, schema).repartition("first").mapInArrow(add, schema)
-    total = np.zeros((FEATURES + 1, width), np.float32)
     for first, strip in sums.collect():
-        total[first : first + _ROWS_PER_STRIP] = np.frombuffer(strip, "<f4").reshape(-1, width)
-    return total
+        rows = total[first : first + _ROWS_PER_STRIP]
+        rows += weight * np.frombuffer(strip, "<f4").reshape(rows.shape)

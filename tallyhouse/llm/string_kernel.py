@@ -20,6 +20,7 @@ from tallyhouse.llm.words import code_points, offsets_of, ranges
 _ORDER = 3
 _CHARACTER_BITS = 21
 _SUBSEQUENCES_AT_ONCE = 100_000
+_STRINGS_AT_ONCE = 256
 _NEWTON_STEPS = 50
 
 
@@ -74,7 +75,8 @@ class Landmarks:
         """The normalised kernel of each string with each landmark."""
         width = len(self._strings)
         kernel = np.empty((len(strings), width), np.float32)
-        for some in _features(strings, self._decay):
+        # Each subsequence fans out to all the landmarks that have it.
+        for some in _features(strings, self._decay, _SUBSEQUENCES_AT_ONCE // 10):
             slots = self._keys.get_indexer(some.keys.ravel())
             found = np.flatnonzero(slots >= 0)
             subsequences, columns = np.divmod(found, len(some.rows))
@@ -90,15 +92,23 @@ class Landmarks:
         """The machine with the least squared hinge loss, in the Nyström features of the strings."""
         values, vectors = np.linalg.eigh(self.kernel(self._strings).astype(np.float64))
         firm = values > 1e-4 * values[-1]
-        whitening = vectors[:, firm] / np.sqrt(values[firm])
-        features = self.kernel(strings) @ whitening.astype(np.float32)
+        whitening = (vectors[:, firm] / np.sqrt(values[firm])).astype(np.float32)
+        features = np.empty((len(strings), whitening.shape[1]), np.float32)
+        for rows in _in_blocks(np.argsort(list(map(len, strings)), kind="stable")):
+            features[rows] = self.kernel([strings[row] for row in rows]) @ whitening
         slopes, bias = _fit_linear(features, signs, costs)
         shares = (whitening @ slopes)[self._landmarks] * self._values
         weights = np.add.reduceat(shares, self._offsets[:-1])
         return KernelMachine(self._decay, self._keys, weights, bias)
 
 
-def _features(strings: Sequence[str], decay: float) -> Iterator[_Features]:
+def _in_blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _STRINGS_AT_ONCE + 1)
+
+
+def _features(
+    strings: Sequence[str], decay: float, at_once: int = _SUBSEQUENCES_AT_ONCE
+) -> Iterator[_Features]:
     """The subsequences of non-empty strings, each taken with a space at either end."""
     points, offsets = code_points([f" {string} " for string in strings])
     lengths = np.diff(offsets)
@@ -106,7 +116,7 @@ def _features(strings: Sequence[str], decay: float) -> Iterator[_Features]:
         picks = np.array(list(combinations(range(length), _ORDER))).T
         weights = decay ** (picks[-1] - picks[0] - (_ORDER - 1))
         alike = np.flatnonzero(lengths == length)
-        step = _SUBSEQUENCES_AT_ONCE // len(weights) + 1
+        step = at_once // len(weights) + 1
         for rows in np.split(alike, range(step, len(alike), step)):
             characters = points[offsets[rows] + np.arange(length)[:, None]].astype(np.int64)
             keys = characters[picks[0]]
@@ -141,7 +151,7 @@ def _fit_linear(
     for _ in range(_NEWTON_STEPS):
         inside = np.flatnonzero(slacks(point))
         curvature, pull = np.diag(penalties), np.zeros(len(point))
-        for rows in np.array_split(inside, len(inside) // 2000 + 1):
+        for rows in _in_blocks(inside):
             roots = np.sqrt(costs[rows])
             scaled = np.column_stack([features[rows] * roots[:, None], roots])
             curvature += scaled.T @ scaled
