@@ -158,6 +158,8 @@ class _ItemIndex:
             _words_of(*answers, row) or _words_of(*texts, row)[-_CLOSING_WORDS:]
             for row in range(len(rows))
         ]
+        # Words that stand in for an answer cannot be evidence of the question as well.
+        self._fewest = rules.fewest_words + _CLOSING_WORDS * (np.diff(answers[1]) == 0)
         places = [np.empty((2, 0), np.int64)]
         vectors = [np.empty((0, len(space.singular_values)), np.float32)]
         for passages in Passages.of(*texts):
@@ -227,7 +229,8 @@ class _ItemIndex:
         for at in np.flatnonzero(alike | quoted):
             words, answer = hashes[starts[at] : stops[at]].tolist(), self._answers[items[at]]
             answered = any(words[i : i + len(answer)] == answer for i in range(len(words)))
-            if answered or quoted[at] or overlaps[at] >= rules.copy_overlap:
+            reworded = answered and common[at] >= self._fewest[items[at]]
+            if reworded or quoted[at] or overlaps[at] >= rules.copy_overlap:
                 yield texts[at], items[at], (overlaps[at], answered, float(cosines[at]))
 
     def _grams(

@@ -93,6 +93,7 @@ def test_copies_and_paraphrases_are_found_and_odd_rows_are_not(spark):
         (23, inside(23, loose)),
         (24, inside(24, sorted(ITEMS[10]))),
         (26, inside(26, ITEMS[11][5:30])),
+        (27, inside(27, ITEMS[0][:5] + ITEMS[0][-3:])),
         (None, f"{prose(25, 50_000)} {' '.join(ITEMS[0])}"),
     ]
     odd_items = [
