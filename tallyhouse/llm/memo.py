@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.words import mixed, ranges, raw_bytes, run_sums
 
-_SLOT_BITS = 23
+_SLOT_BITS = 22
 _FACTORS = np.random.default_rng(0).integers(-(2**63), 2**63, 64) | 1
 
 
@@ -20,15 +20,13 @@ class Memo:
     that came last: the common strings tend to come first.
     """
 
-    def __init__(
-        self, compute: Callable[[list[str]], Iterable], kind: pa.DataType, capacity: int = 2**26
-    ):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, kind: pa.DataType, capacity: int = 40 * 2**20):
+        self._capacity = capacity
         self._known = pa.record_batch({"key": pa.nulls(1, pa.string()), "value": pa.nulls(1, kind)})
         self._slots = None
 
-    def __call__(self, keys: pa.Array) -> pa.Array:
-        """The result for each of some distinct strings."""
+    def __call__(self, keys: pa.Array, compute: Callable[[list[str]], Iterable]) -> pa.Array:
+        """The result for each of some distinct strings; ``compute`` gets the unknown ones."""
         if self._slots is None:
             self._slots = np.zeros(2**_SLOT_BITS, np.int32)
         if self._known.nbytes > self._capacity:
@@ -41,7 +39,7 @@ class Memo:
         missing = pc.indices_nonzero(differs).to_numpy()
         entries[missing] = self._slots[slots[missing]] = len(self._known) + np.arange(len(missing))
         new = keys.take(missing)
-        values = list(self._compute(new.to_numpy(zero_copy_only=False).tolist()))
+        values = list(compute(new.to_numpy(zero_copy_only=False).tolist()))
         added = pa.record_batch([new, values], self._known.schema)
         self._known = pa.concat_batches([self._known, added])
         return self._known["value"].take(entries)

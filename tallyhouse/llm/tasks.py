@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Texts are worked on in slices of about this size, however large Spark makes its batches.
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICES_PER_BATCH = 3
+
 
 class Shared:
     """A broadcast object that each worker unpacks once, so its caches last from task to task."""
@@ -35,7 +38,10 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of the texts, each at most one text longer than ``SLICE_BYTES``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    for bounds in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(*bounds)
+        # Arrow would keep what it has freed, and workers outlive their tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -45,7 +51,14 @@ def sliced_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
-    """A column of what ``compute`` returns for each text; it gets the texts in slices."""
+    """A column of what ``compute`` returns for each text; it gets the texts in slices.
+
+    A task holds several copies of a batch outside the heap. So unless the session limits the bytes
+    of Arrow batches itself, this sets that limit to a few slices, for the rest of the session.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, _SLICES_PER_BATCH * SLICE_BYTES)
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])

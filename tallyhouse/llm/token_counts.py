@@ -44,11 +44,11 @@ class TokenCounter:
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._splitter = tokenizer.pre_tokenizer
         self._fragments = Fragmenter(tokenizer)
-        self._counts = Memo(self._count_new, pa.int64())
+        self._counts = Memo(pa.int64())
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         cut = self._fragments(texts)
-        return cut.totals(self._counts(cut.distinct).to_numpy())
+        return cut.totals(self._counts(cut.distinct, self._count_new).to_numpy())
 
     def _count_new(self, fragments: list[str]) -> list[int]:
         counts = []

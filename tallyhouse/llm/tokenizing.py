@@ -93,7 +93,7 @@ class Encoder:
     def __init__(self, path: str, end_id: int):
         self._tokenizer, self._end_id = load_tokenizer(path), end_id
         self._fragments = Fragmenter(self._tokenizer)
-        self._ids = Memo(self._encode_new, pa.binary())
+        self._ids = Memo(pa.binary())
         table = {ord(letter): "".join(self._prepared(letter)) for letter in f" {_LETTERS}"}
         trials = f" {_LETTERS}", _LETTERS[::-1]
         is_by_letter = all(self._prepared(word) == [word.translate(table)] for word in trials)
@@ -104,7 +104,8 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         cut = self._fragments(texts)
-        encoded = pa.concat_arrays([self._ids(cut.distinct), pa.array([_packed([self._end_id])])])
+        known = self._ids(cut.distinct, self._encode_new)
+        encoded = pa.concat_arrays([known, pa.array([_packed([self._end_id])])])
         codes = np.insert(cut.codes, cut.offsets[1:], len(encoded) - 1)
         data, bounds = raw_bytes(encoded.take(codes))
         return data.view("<u4"), bounds[cut.offsets + np.arange(len(cut.offsets))] // ID_BYTES

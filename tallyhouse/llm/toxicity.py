@@ -186,12 +186,12 @@ class _Scorer:
 
     def __init__(self, machine: KernelMachine):
         self._machine = machine
-        self._margins = Memo(self._margins_of_new, pa.float64())
+        self._margins = Memo(pa.float64())
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         words = _words(texts)
         worst = np.full(len(texts), -np.inf)
-        margins = self._margins(words.distinct).to_numpy()
+        margins = self._margins(words.distinct, self._margins_of_new).to_numpy()
         np.maximum.at(worst, owners_of(words.offsets), margins[words.codes])
         return np.exp(-np.logaddexp(0, -_LOGISTIC_SLOPE * worst))
 

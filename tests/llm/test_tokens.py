@@ -75,10 +75,10 @@ def test_counting_refuses_another_kind_of_tokenizer():
 
 
 def test_a_full_memo_forgets_and_stays_right():
-    asked = []
-    memo = Memo(lambda keys: asked.extend(keys) or map(len, keys), pa.int64(), capacity=200)
+    asked, memo = [], Memo(pa.int64(), capacity=200)
     for keys in (["a", "bb"], ["a"], list(map(str, range(50))), ["49", "a"]):
-        assert memo(pa.array(keys)).to_pylist() == list(map(len, keys))
+        lengths = memo(pa.array(keys), lambda new: asked.extend(new) or map(len, new))
+        assert lengths.to_pylist() == list(map(len, keys))
     assert (asked.count("a"), asked.count("49")) == (1, 2)
 
 
