@@ -15,7 +15,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import Shared, sliced_texts
 from tallyhouse.llm.words import offsets_of, owners_of, ranges, true_runs, word_hashes
@@ -31,6 +30,7 @@ _HALVES_IN_CACHE = 64
 _ONES = np.ones(_HALF, np.float32)
 _PASSAGES_PER_SKETCH = 2_000_000
 _ROWS_PER_STRIP = 16
+_SKETCH_BLOCKS = 16
 _OVERSAMPLING = 8
 
 
@@ -171,10 +171,10 @@ def fit_latent_space(
         probe = refined(probe)
     sketch = gram_times(probe)
     scales, turn = _leading_eigenpairs(probe().T @ sketch, shape[1])
-    whitening, gram = turn / np.sqrt(scales), np.zeros((len(scales), len(scales)))
-    for rows in np.array_split(sketch, _ROWS_PER_STRIP):
-        gram += (rows @ whitening).T @ (rows @ whitening)
-    squares, turn = _leading_eigenpairs(gram, rank)
+    whitening = turn / np.sqrt(scales)
+    # The whitened sketch times its transpose approximates AᵀA. It is formed a block at a time.
+    blocks = (rows @ whitening for rows in np.array_split(sketch, _SKETCH_BLOCKS))
+    squares, turn = _leading_eigenpairs(sum(block.T @ block for block in blocks), rank)
     sketch *= idf[:, None]
     return LatentSpace(idf, sketch @ (whitening @ turn / np.sqrt(squares)), np.sqrt(squares))
 
