@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from tallyhouse.llm.words import mixed, ranges, raw_bytes, run_sums
 
 _SLOT_BITS = 22
+_KEYS_AT_ONCE = 4096
 _FACTORS = np.random.default_rng(0).integers(-(2**63), 2**63, 64) | 1
 
 
@@ -33,15 +34,24 @@ class Memo:
             self._known = self._known[: (len(self._known) + 1) // 2]
             self._slots[self._slots >= len(self._known)] = 0
 
-        slots = _slots_of(keys)
+        firsts = range(0, len(keys) + 1, _KEYS_AT_ONCE)
+        slots = np.concatenate([_slots_of(keys.slice(first, _KEYS_AT_ONCE)) for first in firsts])
         entries = self._slots[slots]
         differs = pc.not_equal(self._known["key"].take(entries), keys).fill_null(True)
         missing = pc.indices_nonzero(differs).to_numpy()
         entries[missing] = self._slots[slots[missing]] = len(self._known) + np.arange(len(missing))
         new = keys.take(missing)
-        values = list(compute(new.to_numpy(zero_copy_only=False).tolist()))
-        added = pa.record_batch([new, values], self._known.schema)
-        self._known = pa.concat_batches([self._known, added])
+        parts = [self._known]
+        for first in range(0, len(new), _KEYS_AT_ONCE):
+            some = new.slice(first, _KEYS_AT_ONCE)
+            values = list(compute(some.to_numpy(zero_copy_only=False).tolist()))
+            parts.append(pa.record_batch([some, values], self._known.schema))
+
+        # Growing takes a second copy for a moment, which Arrow would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
+        self._known = pa.concat_batches(parts)
+        parts.clear()
+        pa.default_memory_pool().release_unused()
         return self._known["value"].take(entries)
 
 

@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code inside Spark's tasks, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -29,6 +30,9 @@ class Shared:
         """This worker's copy."""
         holder = self._broadcast.value
         if "value" not in holder:
+            # A new step begins for this worker, so it first hands back what earlier ones left.
+            gc.collect()
+            pa.system_memory_pool().release_unused()
             holder["value"] = cloudpickle.loads(holder["pickled"])
             del holder["pickled"]
         return holder["value"]
