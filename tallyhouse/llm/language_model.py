@@ -1,18 +1,18 @@
 """Scoring texts with a word-level probabilistic suffix tree that is learned from a whole corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token. The
-root is the add-one estimate over *all* words; their counts stay in a table that grows with the
-corpus. Contexts grow from it a word at a time, as long as they are frequent, and are kept only if
-they predict differently from their suffix.
+root is the add-one estimate over *all* words. Contexts grow from it a word at a time, as long as
+they are frequent, and are kept only if they predict differently from their suffix.
 
-Frequent words travel with the tree and only rare ones are joined with the table, so that join has
-no hot keys and moves a small part of the tokens.
+The words and the tree stay in tables that grow with the corpus. Their commonest rows are broadcast
+and the others are joined, so the joins are spared the hot keys and most of the tokens.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
 
@@ -20,50 +20,53 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.suffix_tree import BOUNDARY, RARE, SuffixTree, TreeGrower
+from tallyhouse.llm.suffix_tree import BOUNDARY, RARE, HotTree, count_grams, grow_tree, pack, unpack
 from tallyhouse.llm.tables import stored, stored_briefly, text_of
 from tallyhouse.llm.tasks import Shared, per_text, records, sliced_texts
-from tallyhouse.llm.words import Words, binary_values, raw_bytes, run_sums, split_words
+from tallyhouse.llm.words import Words, binary_values, owners_of, split_words
 from tallyhouse.operators.joins import lookup
 
 # No word is empty, so the empty string can name the end token.
 _END = ""
 _SLICES_PER_TALLY = 8
-_PARTIAL_SCORE = (
-    "struct<n_tokens: long, n_known: long, log_counts: double, log_ratio: double,"
-    " rare: array<string>>"
+_ENCODED = (
+    "struct<n_tokens: long, n_known: long, log_counts: double, symbols: binary,"
+    " cold: array<struct<place: long, word: string>>>"
 )
+_PARTIAL_SCORE = "struct<log_ratio: double, cold: array<binary>>"
 
 
 @dataclass(frozen=True)
 class TreeRules:
     """The shape of the tree.
 
-    A sequence enters it if it occurs ``min_count`` times and at ``min_share`` of all tokens, which
-    bounds each level to ``1 / min_share`` entries for any corpus. The divergence test is the
-    Bayesian information criterion times ``strictness``.
+    A sequence enters it if it occurs ``min_count`` times, in a corpus of any size. The divergence
+    test is the Bayesian information criterion times ``strictness``. Up to ``hot_words`` words and
+    ``hot_nodes`` nodes are broadcast and the rest are joined, which changes no score.
     """
 
     max_depth: int = 3
     min_count: int = 4
-    min_share: float = 2.5e-7
     prior_weight: float = 8.0
     strictness: float = 1.0
+    hot_words: int = 2**18
+    hot_nodes: int = 2**20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counts of all words, and the tree with the words and counts of its symbols."""
+    """The tables of all words and all nodes, and the hot part of each."""
 
     word_counts: DataFrame
     train_tokens: int
     distinct_tokens: int
     symbols: pd.Index
     symbol_counts: np.ndarray
-    tree: SuffixTree
+    nodes: DataFrame
+    tree: HotTree
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -71,58 +74,60 @@ class LanguageModel:
         The scores are log10 probabilities of the whole text, under the root alone and under the
         tree. A null or empty text is its end token. A model without training tokens scores zero.
         """
-        model = Shared(documents.sparkSession, (self.symbols, self.symbol_counts, self.tree))
-        partial = per_text(lambda texts: _score(texts, *model.value), _PARTIAL_SCORE, text_of())
-        row = F.monotonically_increasing_id().alias("row")
-        rows = documents.select("doc_id", partial.alias("partial"))
-        rows = stored(rows.select(row, "doc_id", "partial.*"))
-
-        rare = rows.select("row", F.explode("rare").alias("word"))
-        rare = lookup(rare, self.word_counts, ["word"])
-        rare = rare.groupBy("row").agg(
-            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
-        )
+        tree = Shared(documents.sparkSession, self.tree)
+        with _encoded(documents, self.word_counts, self.symbols, self.symbol_counts) as rows:
+            partial = per_text(
+                lambda some: tree.value.partial_scores(some), _PARTIAL_SCORE, F.col("symbols")
+            )
+            rows = rows.withColumn("partial", partial).drop("symbols")
+            rows = stored(rows.select("*", "partial.*").drop("partial"))
+
+        cold = lookup(rows.select("row", F.explode("cold").alias("gram")), self.nodes, ["gram"])
+        cold = cold.groupBy("row").agg(F.sum(F.col("gain") + F.col("escape")).alias("cold_ratio"))
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
-        base_score = log_counts - F.col("n_tokens") * log_total
-        return rows.join(rare, "row", "left").select(
+        base_score = F.col("log_counts") - F.col("n_tokens") * log_total
+        return rows.join(cold, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            "n_known",
             base_score.alias("base_score"),
-            (base_score + F.col("log_ratio")).alias("score"),
+            (base_score + F.col("log_ratio") + F.coalesce("cold_ratio", F.lit(0.0))).alias("score"),
         )
 
 
 def fit_language_model(documents: DataFrame, rules: TreeRules = TreeRules()) -> LanguageModel:
     """Count every token of every row, repeated rows included, and grow the tree level by level."""
-    spark, texts = documents.sparkSession, documents.select(text_of().alias("text"))
+    texts = documents.select(text_of().alias("text"))
     tallies = texts.mapInArrow(_tally_words, "word string, count long")
-    word_counts = stored(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(rules.min_count, math.ceil(rules.min_share * tokens))
-
-    frequent = word_counts.where(is_frequent | (F.col("word") == _END)).toArrow().sort_by("word")
-    symbols = pd.Index(frequent["word"].to_pylist() or [_END], dtype=object)
-    counts = np.array(frequent["count"].to_pylist() or [0])
+    words = tallies.groupBy("word").agg(F.sum("count").alias("count"))
+    words = words.sortWithinPartitions(F.desc("count"))
+    words = stored(words.withColumn("id", F.monotonically_increasing_id()))
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+
+    is_hot = _among_commonest(words, rules.hot_words) & (F.col("count") >= rules.min_count)
+    hot = words.where(is_hot | (F.col("word") == _END)).drop("id").toArrow().sort_by("word")
+    symbols = pd.Index(hot["word"].to_pylist() or [_END], dtype=object)
+    counts = np.array(hot["count"].to_pylist() or [0])
+    words = stored(_with_symbols(words, symbols, rules.min_count))
+
+    unnamed = texts.withColumn("doc_id", F.lit(0))
+    with (
+        _encoded(unnamed, words.where(F.isnotnull("symbol")), symbols, counts) as rows,
+        stored_briefly(rows.select("symbols")) as sequences,
+    ):
+        grams = [
+            stored(count_grams(sequences, depth + 2, rules.min_count, tokens))
+            for depth in range(rules.max_depth)
+        ]
+    root = words.where(F.isnotnull("symbol")).select(
+        F.arrow_udf(_as_grams, "binary")("symbol").alias("gram"),
+        "count",
+        ((F.col("count") + 1) / (tokens + distinct + 1)).alias("probability"),
+    )
     penalty = rules.strictness * math.log10(tokens + 1) / 2
-    grower = TreeGrower(counts, (counts + 1) / (tokens + distinct + 1), rules.prior_weight, penalty)
-
-    shared = Shared(spark, symbols)
-
-    def encode(some: pa.Array) -> pa.Array:
-        _, sequence, offsets = _encode(_tokens(some), shared.value)
-        return binary_values(sequence, offsets)
-
-    encoded = per_text(encode, "binary", F.col("text")).alias("symbols")
-    with stored_briefly(texts.select(encoded)) as sequences:
-        for _ in range(rules.max_depth):
-            entries = _count_extensions(sequences, grower.tree).where(is_frequent)
-            entries = stored(entries).toArrow().sort_by("key")
-            if not len(entries):
-                break
-            grower.add_level(entries["key"].to_numpy(), entries["count"].to_numpy())
-    return LanguageModel(word_counts, tokens, distinct, symbols, counts, grower.tree)
+    nodes = grow_tree(stored(root), grams, rules.prior_weight, penalty)
+    tree = HotTree(nodes, _among_commonest(nodes, rules.hot_nodes), rules.max_depth)
+    return LanguageModel(words, tokens, distinct, symbols, counts, nodes, tree)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -141,42 +146,91 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sums.select(["word", "count"]).to_batches()
 
 
-def _encode(words: Words, symbols: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbol of each distinct word; the texts' symbols between boundaries; their offsets."""
-    symbol_of = symbols.get_indexer(pd.Index(words.strings(), dtype=object)).astype(np.int32)
-    sequence = np.insert(symbol_of[words.codes], np.repeat(words.offsets, 2)[1:-1], BOUNDARY)
-    return symbol_of, sequence, words.offsets + 2 * np.arange(len(words.offsets))
-
-
-def _count_extensions(sequences: DataFrame, tree: SuffixTree) -> DataFrame:
-    shared = Shared(sequences.sparkSession, tree)
-
-    def extensions(some: pa.Array) -> np.ndarray:
-        data, offsets = raw_bytes(some)
-        symbols = data.view(np.int32)
-        return shared.value.extensions(symbols, offsets[:-1] // symbols.itemsize)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in batched(map(extensions, sliced_texts(batches)), _SLICES_PER_TALLY // 2):
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield from pa.table({"key": keys, "count": counts}).to_batches(2**17)
-
-    tallies = sequences.mapInArrow(tally, "key long, count long")
-    return tallies.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
+def _among_commonest(rows: DataFrame, most: int) -> Column:
+    """The lowest bar on ``count`` that at most ``most`` rows pass."""
+    for count, size in sorted(rows.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        if (most := most - size) < 0:
+            return F.col("count") > count
+    return F.lit(True)
+
+
+def _with_symbols(words: DataFrame, hot: pd.Index, min_count: int) -> DataFrame:
+    """Add ``symbol``: a hot word's place, a higher number for another frequent word, or null."""
+    shared, is_frequent = Shared(words.sparkSession, hot), F.col("count") >= min_count
+
+    def places(some: pa.Array) -> pa.Array:
+        found = shared.value.get_indexer(pd.Index(some.to_pylist(), dtype=object))
+        return pa.array(found, mask=found < 0)
+
+    # An id holds a partition and a rank in it. Interleaving the partitions keeps symbols small.
+    partition, rank = F.shiftright("id", 33), F.col("id") % 2**33
+    last, ranks = words.where(is_frequent).agg(F.max(partition), F.max(rank) + 1).first()
+    partitions = (last or 0) + 1
+    if len(hot) + (ranks or 0) * partitions > 2**31:
+        raise OverflowError("too many distinct frequent words for 32-bit symbols")
+    cold = F.when(is_frequent, len(hot) + rank * partitions + partition)
+    symbol = F.coalesce(per_text(places, "long", F.col("word")), cold)
+    return words.select("word", "count", symbol.cast("int").alias("symbol"))
+
+
+def _as_grams(symbols: pa.Array) -> pa.Array:
+    return pack(symbols.to_numpy()[None])
+
+
+@contextmanager
+def _encoded(
+    documents: DataFrame, words: DataFrame, hot: pd.Index, hot_counts: np.ndarray
+) -> Iterator[DataFrame]:
+    """Each document's unique ``row``, packed ``symbols`` and word totals, for a block's length."""
+    shared = Shared(documents.sparkSession, (hot, hot_counts))
+    partial = per_text(lambda texts: _encode(texts, *shared.value), _ENCODED, text_of())
+    row = F.monotonically_increasing_id().alias("row")
+    partials = documents.select("doc_id", partial.alias("partial"))
+    with stored_briefly(partials.select(row, "doc_id", "partial.*")) as rows:
+        cold = lookup(rows.select("row", F.inline("cold")), words, ["word"])
+        gap = F.when(F.isnotnull("symbol"), F.struct("place", "symbol"))
+        cold = cold.groupBy("row").agg(
+            F.count("*").alias("cold_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("cold_logs"),
+            F.collect_list(gap).alias("gaps"),
+        )
+        yield rows.join(cold, "row", "left").select(
+            "row",
+            "doc_id",
+            "n_tokens",
+            (F.col("n_known") + F.coalesce("cold_known", F.lit(0))).alias("n_known"),
+            (F.col("log_counts") + F.coalesce("cold_logs", F.lit(0.0))).alias("log_counts"),
+            F.arrow_udf(_fill_gaps, "binary")("symbols", "gaps").alias("symbols"),
+        )
 
 
-def _score(texts: pa.Array, symbols: pd.Index, counts: np.ndarray, tree: SuffixTree) -> pa.Array:
-    """All that a score needs but the counts of the words without a symbol, which are listed."""
+def _encode(texts: pa.Array, hot: pd.Index, counts: np.ndarray) -> pa.Array:
+    """The texts' symbols between boundaries and their totals, but for the listed cold words."""
     words = _tokens(texts)
-    symbol_of, sequence, offsets = _encode(words, symbols)
+    symbol_of = hot.get_indexer(pd.Index(words.strings(), dtype=object)).astype(np.int32)
+    symbols = symbol_of[words.codes]
     seen, ends = np.where(symbol_of == RARE, 0, counts[symbol_of]), counts[BOUNDARY]
-    rare = np.flatnonzero(symbol_of[words.codes] == RARE)
+    cold = np.flatnonzero(symbols == RARE)
+    cold_offsets = np.searchsorted(cold, words.offsets)
+    places = cold - words.offsets[owners_of(cold_offsets)] + 1
     return records(
-        n_tokens=np.diff(offsets) - 1,
+        n_tokens=np.diff(words.offsets) + 1,
         n_known=words.totals(seen > 0) + int(ends > 0),
         log_counts=words.totals(np.log10(seen + 1)) + math.log10(ends + 1),
-        log_ratio=run_sums(tree.log_ratios(sequence, offsets[:-1]), offsets),
-        rare=pa.ListArray.from_arrays(
-            np.searchsorted(rare, words.offsets), words.distinct.take(words.codes[rare])
+        symbols=binary_values(
+            np.insert(symbols, np.repeat(words.offsets, 2)[1:-1], BOUNDARY),
+            words.offsets + 2 * np.arange(len(words.offsets)),
+        ),
+        cold=pa.ListArray.from_arrays(
+            cold_offsets, records(place=places, word=words.distinct.take(words.codes[cold]))
         ),
     )
+
+
+def _fill_gaps(sequences: pa.Array, gaps: pa.Array) -> pa.Array:
+    symbols, offsets = unpack(sequences)
+    places, found = (field.to_numpy() for field in gaps.flatten().flatten())
+    starts = np.repeat(offsets[:-1], gaps.value_lengths().fill_null(0).to_numpy())
+    filled = symbols.copy()
+    filled[starts + places] = found
+    return binary_values(filled, offsets)

@@ -1,130 +1,252 @@
-"""A probabilistic suffix tree over word symbols (Ron, Singer and Tishby, 1996), as flat arrays.
+"""A probabilistic suffix tree over word symbols (Ron, Singer and Tishby, 1996), as a table.
 
-Level ``d`` holds the contexts of ``d`` symbols and the symbols that often follow them. An entry of
-one level is a context of the next, so a sequence is followed with one lookup per level. A context's
-distribution is stored relative to that of its suffix: the entries have a ratio each, and all other
-symbols share the ratio that makes the total one. The root's distribution is kept by the caller.
+A context's distribution is stored relative to that of its suffix: the symbols that often follow it,
+its entries, have a ratio each, and all others share the *escape*, the ratio that makes the total
+one. The root's distribution is kept by the caller.
+
+A node is a sequence of symbols, its ``gram``. It has an ``escape`` if it is a retained context, and
+a ``gain`` over its context's escape if it is an entry of one. Both are logarithms, so a text's
+ratio to the root is their sum over its sequences, and each sequence can be looked up on its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.tables import stored, union_all
+from tallyhouse.llm.tasks import per_text, records, sliced_texts
+from tallyhouse.llm.words import binary_values, mixed, offsets_of, raw_bytes, run_sums
+from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 
 # Stands before each text, and after it as its last token.
 BOUNDARY = 0
-# A word too rare to have a symbol, or a sequence too rare to be a node.
+# A word too rare to have a symbol.
 RARE = -1
 
+_SYMBOL_BYTES = 4
+_GRAMS_PER_BUCKET = 2**18
+_SYMBOLS_AT_ONCE = 2**16
+_SLOT_BITS = 27
 
-@dataclass
-class Level:
-    """The entries of one depth, keyed by context and symbol, with what is known of each context."""
 
-    keys: pd.Index
-    log_ratios: np.ndarray
-    log_escapes: np.ndarray
-    context_suffixes: np.ndarray
-    retained: np.ndarray
+class Level(NamedTuple):
+    """The hot nodes of one length."""
 
+    digests: pd.Index
+    grams: np.ndarray
+    gains: np.ndarray
+    escapes: np.ndarray
 
-@dataclass
-class SuffixTree:
-    """The levels below the root, for symbols from 0 to ``symbol_count`` - 1."""
 
-    symbol_count: int
-    levels: list[Level] = field(default_factory=list)
+class HotTree:
+    """The part of a tree that tasks hold: the hot nodes, and a bit at the hash of every node.
+
+    A sequence whose bit is clear is no node. Any other that is not hot is left to a join.
+    """
 
-    def extensions(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The key of each occurrence of a sequence that could be an entry of one more level."""
-        nodes = symbols
-        for _, _, nodes in self._walk(symbols, starts):
-            pass
-        return self._keys(_preceding(nodes, starts), nodes, symbols)[1]
+    def __init__(self, nodes: DataFrame, is_hot: Column, max_depth: int):
+        self._levels = []
+        for length in range(1, max_depth + 2):
+            hot = nodes.where(is_hot & (F.length("gram") == length * _SYMBOL_BYTES)).toArrow()
+            grams = unpack(hot["gram"].combine_chunks())[0].reshape(-1, length).T
+            digests, firsts = np.unique(_digests(grams), return_index=True)
+            weights = (hot[name].to_numpy()[firsts] for name in ("gain", "escape"))
+            self._levels.append(Level(pd.Index(digests), grams[:, firsts], *weights))
+
+        slots = nodes.select(per_text(_slots_of_packed, "long", F.col("gram")).alias("slot"))
+        limbs = slots.groupBy(F.shiftright("slot", 6).alias("limb"))
+        limbs = limbs.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits")).toArrow()
+        bits = np.zeros(2**_SLOT_BITS // 64, "<i8")
+        bits[limbs["limb"].to_numpy()] = limbs["bits"].to_numpy()
+        self._bits = bits.view(np.uint8)
 
     def log_ratios(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Log10 of each symbol's probability in its longest retained context over the root's.
+        """The hot nodes' part of the log10 of each symbol's probability over the root's.
 
         ``starts`` are the places of the boundaries that open the texts, which get zero.
         """
-        ratios = np.zeros(len(symbols))
-        for level, contexts, entries in self._walk(symbols, starts):
-            places = np.flatnonzero(contexts != RARE)
-            places = places[level.retained[contexts[places]]]
-            ratio, entries = level.log_escapes[contexts[places]], entries[places]
-            ratio[entries != RARE] = level.log_ratios[entries[entries != RARE]]
-            ratios[places] += ratio
-        return ratios
+        return self._walk(symbols, starts)[0]
+
+    def partial_scores(self, sequences: pa.Array) -> pa.Array:
+        """For each packed text, the hot nodes' ``log_ratio`` and the ``cold`` grams to look up."""
+        cuts = np.flatnonzero(np.diff(unpack(sequences)[1][1:] // _SYMBOLS_AT_ONCE)) + 1
+        parts = pairwise([0, *cuts.tolist(), len(sequences)])
+        return pa.concat_arrays([self._scores(sequences[start:stop]) for start, stop in parts])
+
+    def _scores(self, sequences: pa.Array) -> pa.Array:
+        symbols, offsets = unpack(sequences)
+        ratios, places, grams = self._walk(symbols, offsets[:-1])
+        order = np.argsort(places, kind="stable")
+        cold = pa.ListArray.from_arrays(np.searchsorted(places[order], offsets), grams.take(order))
+        return records(log_ratio=run_sums(ratios, offsets), cold=cold)
 
     def _walk(
         self, symbols: np.ndarray, starts: np.ndarray
-    ) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-        """Each level, with the context before and the entry that ends at each place."""
-        nodes = symbols
-        for level in self.levels:
-            contexts = _preceding(nodes, starts)
-            places, keys = self._keys(contexts, nodes, symbols)
-            nodes = np.full(len(symbols), RARE)
-            nodes[places] = level.keys.get_indexer(keys)
-            yield level, contexts, nodes
-
-    def _keys(
-        self, contexts: np.ndarray, suffixes: np.ndarray, symbols: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        # A sequence can be frequent only if it is so without its first and without its last symbol.
-        places = np.flatnonzero((contexts != RARE) & (suffixes != RARE))
-        return places, contexts[places].astype(np.int64) * self.symbol_count + symbols[places]
-
-
-class TreeGrower:
-    """Adds levels to a tree from the counts of their entries.
+    ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The log ratios, the places at which cold grams end, and those grams."""
+        ratios, cold_places, cold_grams = np.zeros(len(symbols) + 1), [], []
+        for length, (level, places) in enumerate(zip(self._levels, _ends(symbols, starts)), 1):
+            grams = _grams(symbols, places, length)
+            digests = _digests(grams)
+            slots = _slots(digests)
+            likely = np.flatnonzero(self._bits[slots >> 3] >> (slots & 7) & 1)
+            places, grams = places[likely], grams[:, likely]
+            nodes = level.digests.get_indexer(digests[likely])
+            hot = nodes >= 0
+            hot[hot] = (level.grams[:, nodes[hot]] == grams[:, hot]).all(axis=0)
+            ratios[places[hot]] += level.gains[nodes[hot]]
+            ratios[places[hot] + 1] += level.escapes[nodes[hot]]
+            cold_places.append(places[~hot])
+            cold_grams.append(pack(grams[:, ~hot]))
+        return ratios[:-1], np.concatenate(cold_places), pa.concat_arrays(cold_grams)
+
+
+def count_grams(sequences: DataFrame, length: int, min_count: int, tokens: int) -> DataFrame:
+    """The ``gram`` and ``count`` of all runs of ``length`` symbols seen ``min_count`` times.
+
+    Most runs occur once, so their tallies are shuffled in packed buckets rather than as rows.
+    """
+    partitions = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_count = max(math.ceil(tokens / _GRAMS_PER_BUCKET), 4 * partitions)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, offsets in map(unpack, sliced_texts(batches)):
+            places = next(islice(_ends(symbols, offsets[:-1]), length - 1, None))
+            grams, counts = _summed(_grams(symbols, places, length), np.ones(len(places), np.int32))
+            buckets = (_digests(grams) % bucket_count).astype(np.min_scalar_type(bucket_count))
+            rows = np.stack([*grams, counts], axis=1, dtype=np.int32)
+            rows = rows.take(np.argsort(buckets, kind="stable"), axis=0)
+            filled = np.flatnonzero(sizes := np.bincount(buckets))
+            tallies = binary_values(rows.ravel(), offsets_of(sizes[filled]) * (length + 1))
+            yield pa.record_batch({"bucket": filled, "tallies": tallies})
+
+    def add(bucket: pa.Table) -> pa.Table:
+        rows = unpack(bucket["tallies"].combine_chunks())[0].reshape(-1, length + 1).T
+        grams, counts = _summed(rows[:-1], rows[-1])
+        frequent = counts >= min_count
+        return pa.table({"gram": pack(grams[:, frequent]), "count": counts[frequent]})
+
+    tallies = sequences.mapInArrow(tally, "bucket long, tallies binary")
+    return tallies.groupBy("bucket").applyInArrow(add, "gram binary, count long")
+
+
+def grow_tree(
+    root: DataFrame, counts: list[DataFrame], prior_weight: float, penalty: float
+) -> DataFrame:
+    """The nodes' ``gram``, ``count``, ``gain`` and ``escape``.
+
+    ``root`` has each symbol's ``gram``, ``count`` and ``probability``, and ``counts`` are those of
+    the grams of two symbols, three and so on.
 
     An entry's probability is its count smoothed with ``prior_weight`` observations of the suffix's
     distribution. A context is retained if its count times its Kullback-Leibler divergence from the
     suffix exceeds ``penalty`` for each entry, or if a longer context that ends in it is retained.
     """
-
-    def __init__(
-        self, counts: np.ndarray, probabilities: np.ndarray, prior_weight: float, penalty: float
-    ):
-        self.tree = SuffixTree(len(counts))
-        self._prior_weight, self._penalty = prior_weight, penalty
-        self._counts, self._probabilities = counts, probabilities
-        self._suffixes = np.zeros(len(counts), np.int64)
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Take the ascending keys of the frequent extensions, and their counts."""
-        levels, totals = self.tree.levels, np.maximum(self._counts, 1)
-        contexts, symbols = np.divmod(keys, self.tree.symbol_count)
-        suffixes = self._suffixes[contexts] * self.tree.symbol_count + symbols
-        if levels:
-            suffixes = levels[-1].keys.get_indexer(suffixes)
-
-        def per_context(values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(contexts, values, len(totals))
-
-        def smoothed(seen: np.ndarray, among: np.ndarray, prior: np.ndarray) -> np.ndarray:
-            return (seen + self._prior_weight * prior) / (among + self._prior_weight)
-
-        priors = self._probabilities[suffixes]
-        probabilities = smoothed(counts, totals[contexts], priors)
-        others = totals - per_context(counts)
-        other_priors = np.maximum(1 - per_context(priors), 1e-15)
-        log_ratios = np.log10(probabilities / priors)
-        log_escapes = np.log10(smoothed(others, totals, other_priors) / other_priors)
-        divergences = per_context(counts * log_ratios) + others * log_escapes
-        retained = (per_context() > 0) & (divergences > self._penalty * per_context())
-
-        levels.append(Level(pd.Index(keys), log_ratios, log_escapes, self._suffixes, retained))
-        for longer, shorter in zip(levels[::-1], levels[-2::-1]):
-            shorter.retained[longer.context_suffixes[longer.retained]] = True
-        self._counts, self._probabilities, self._suffixes = counts, probabilities, suffixes
-
-
-def _preceding(nodes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    before = np.roll(nodes, 1)
-    before[starts] = RARE
-    return before
+    count, total, prior = F.col("count"), F.col("total"), F.col("prior")
+    no_gain, no_escape = F.lit(0.0).alias("gain"), F.lit(0.0).alias("escape")
+    if not counts:
+        return root.select("gram", "count", no_gain, no_escape).limit(0)
+
+    def smoothed(seen: Column, expected: Column) -> Column:
+        return (seen + prior_weight * expected) / (total + prior_weight)
+
+    levels = [root]
+    for depth, grams in enumerate(counts, 1):
+        grams = grams.withColumn("context", F.substring("gram", 1, depth * _SYMBOL_BYTES))
+        grams = grams.withColumn("suffix", _last("gram", depth))
+        totals = levels[-1].selectExpr("gram AS context", "count AS total")
+        priors = levels[-1].selectExpr("gram AS suffix", "probability AS prior")
+        grams = lookup_all(grams, [Lookup(totals, ["context"]), Lookup(priors, ["suffix"])])
+        grams = grams.withColumn("probability", smoothed(count, prior))
+        levels.append(stored(grams.drop("suffix")))
+
+    entries = union_all(levels[1:]).withColumn("ratio", F.log10(F.col("probability") / prior))
+    contexts = entries.groupBy("context", "total").agg(
+        (total - F.sum(count)).alias("others"),
+        F.greatest(1 - F.sum(prior), F.lit(1e-15)).alias("spare"),
+        F.sum(count * F.col("ratio") - penalty).alias("surplus"),
+    )
+    others, spare = F.col("others"), F.col("spare")
+    contexts = stored(contexts.withColumn("escape", F.log10(smoothed(others, spare) / spare)))
+    diverging = contexts.where(F.col("surplus") + others * F.col("escape") > 0)
+    suffixes = F.array(*[_last("context", depth) for depth in range(1, len(levels))])
+    retained = diverging.select(F.explode(suffixes).alias("context")).distinct()
+    retained = stored(contexts.join(retained, "context").select("context", "total", "escape"))
+
+    gains = lookup(entries, retained.drop("total"), ["context"]).select(
+        "gram", "count", (F.col("ratio") - F.col("escape")).alias("gain"), no_escape
+    )
+    escapes = retained.select(
+        F.col("context").alias("gram"), total.alias("count"), no_gain, "escape"
+    )
+    nodes = gains.unionByName(escapes).groupBy("gram", "count")
+    return stored(nodes.agg(F.sum("gain").alias("gain"), F.sum("escape").alias("escape")))
+
+
+def pack(grams: np.ndarray) -> pa.Array:
+    """Each column of symbols as one binary value."""
+    return binary_values(grams.T.ravel(), len(grams) * np.arange(grams.shape[1] + 1))
+
+
+def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of binary values end to end, and the offsets between the values."""
+    data, offsets = raw_bytes(values)
+    return data.view(np.int32), offsets // _SYMBOL_BYTES
+
+
+def _last(column: str, symbols: int) -> Column:
+    return F.substring(column, -symbols * _SYMBOL_BYTES, symbols * _SYMBOL_BYTES)
+
+
+def _ends(symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length from one, where the runs end that lie in one text and hold no rare word."""
+    continues = np.ones(len(symbols), bool)
+    continues[starts] = False
+    whole = symbols != RARE
+    # A single symbol counts only as a context, which the last of a text is not.
+    yield np.flatnonzero(whole & np.roll(continues, -1))
+    continues &= whole
+    while True:
+        whole = np.roll(whole, 1) & continues
+        yield np.flatnonzero(whole)
+
+
+def _grams(symbols: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    return np.stack([symbols[ends - back] for back in reversed(range(length))])
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of symbols, and the sum of the counts of each."""
+    keys = [str(place) for place in range(len(grams))]
+    groups = pa.table([*grams, counts], [*keys, "count"]).group_by(keys, use_threads=False)
+    sums = groups.aggregate([("count", "sum")])
+    return np.stack([sums[key].to_numpy() for key in keys]), sums["count_sum"].to_numpy()
+
+
+def _digests(grams: np.ndarray) -> np.ndarray:
+    state = np.full(grams.shape[1], len(grams) << 32, np.uint64)
+    for symbols in grams:
+        state = mixed(state + symbols.astype(np.uint64), state)
+    return state
+
+
+def _slots(digests: np.ndarray) -> np.ndarray:
+    return (digests >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
+def _slots_of_packed(grams: pa.Array) -> pa.Array:
+    symbols, offsets = unpack(grams)
+    slots, lengths = np.empty(len(grams), np.int64), np.diff(offsets)
+    for length in np.unique(lengths):
+        alike = lengths == length
+        slots[alike] = _slots(_digests(_grams(symbols, offsets[1:][alike] - 1, length)))
+    return pa.array(slots)

@@ -110,6 +110,24 @@ def test_every_state_has_a_distribution_and_long_contexts_count(model):
     assert next_symbols("a x y")[b] > 0.95 and next_symbols("c x y")[b] < 0.05
 
 
+@pytest.mark.parametrize("hot", [0, 12])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, training, hot):
+    model = fit_language_model(documents(spark, training), TreeRules(hot_words=hot, hot_nodes=hot))
+    assert len(model.symbols) <= hot + 1 < model.nodes.count()
+    texts = [*map(phrases, range(280, 320)), None, "unseen"]
+    score = plain_scorer([text for _, text in training])
+    found = sorted(model.score(documents(spark, list(enumerate(texts)))).collect())
+    assert np.array(found)[:, 1:] == pytest.approx(np.array([*map(score, texts)]), rel=1e-9)
+
+
+def test_a_context_seen_four_times_counts_among_twenty_million_tokens(spark):
+    filler = spark.range(2000).selectExpr("repeat('a ', 10000) AS text")
+    phrase = spark.range(4).selectExpr("'open sesame' AS text")
+    model = fit_language_model(filler.union(phrase))
+    scored = model.score(documents(spark, [(1, "open sesame")])).first()
+    assert scored.score - scored.base_score > 9
+
+
 def test_empty_tables(spark, model):
     assert model.score(documents(spark, [])).collect() == []
     untrained = fit_language_model(documents(spark, []))
