@@ -2,8 +2,9 @@
 
 Every passage of every document is compared with the benchmark's passages in a latent semantic
 space. Where the cosine is high, the words around the passage are checked against the whole item by
-their longest common subsequence, and for a looser match also for the item's answer. The documents
-are only scanned, never shuffled.
+their longest common subsequence, and for a looser match also for the item's answer. A short quote
+barely moves a cosine, so every run of words is also looked up exactly, and checked in the same way
+if an item has it. The documents are only scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,8 @@ _MATCH_LISTS = pa.list_(
 _COSINES_AT_ONCE = 2**18
 _CANDIDATES_AT_ONCE = 20_000
 _WORDS_AT_ONCE = 2**18
+_RUNS_AT_ONCE = 2**15
+_SLOTS_PER_RUN = 16
 # An item without a stated answer is taken to end in it.
 _CLOSING_WORDS = 3
 
@@ -46,10 +50,11 @@ class LeakRules:
     """What counts as a leak.
 
     A passage is a candidate if its cosine with an item's passage is ``candidate_share`` of what a
-    verbatim copy would have. It is a leak if ``copy_overlap`` of the item's words occur around it
-    in order, or ``paraphrase_overlap`` of them and the answer, or ``quoted_words`` of them without
-    a gap. Fewer than ``fewest_words`` words in common prove nothing, so shorter items are never
-    found. The benchmark is broadcast in blocks of about ``block_bytes``.
+    verbatim copy would have, or if it shares with an item the shortest run that can be a leak.
+    It is a leak if ``copy_overlap`` of the item's words occur around it in order, or
+    ``paraphrase_overlap`` of them and the answer, or ``quoted_words`` of them without a gap.
+    Fewer than ``fewest_words`` words in common prove nothing, so shorter items are never found.
+    The benchmark is broadcast in blocks of about ``block_bytes``.
     """
 
     rank: int = 128
@@ -146,6 +151,41 @@ def _matched_bits(masks: np.ndarray, carries: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~unmatched)
 
 
+class _RunIndex:
+    """Every run of ``width`` words in some items, by its hash."""
+
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray, width: int):
+        runs, owners = sliding(hashes, width, mixed), owners_of(offsets)
+        places = np.flatnonzero(owners[: len(runs)] == owners[width - 1 :])
+        places = places[np.argsort(runs[places])]
+        keys, counts = np.unique(runs[places], return_counts=True)
+        self.width, self._keys, self._offsets = width, pd.Index(keys), offsets_of(counts)
+        self._items, self._starts = owners[places], places - offsets[owners[places]]
+        # Rules out most runs of a text more cheaply than the index does.
+        self._taken = np.zeros(2 ** (_SLOTS_PER_RUN * len(keys)).bit_length(), bool)
+        self._taken[self._slots(keys)] = True
+
+    def matches(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of equal runs: the start in ``hashes``, the item and the start in that."""
+        found = []
+        for first in range(0, len(hashes), _RUNS_AT_ONCE):
+            some = hashes[first : first + _RUNS_AT_ONCE + self.width - 1]
+            runs = sliding(some, self.width, mixed)
+            likely = np.flatnonzero(self._taken.take(self._slots(runs)))
+            numbers = self._keys.get_indexer(runs[likely])
+            found.append(np.stack([first + likely, numbers])[:, numbers >= 0])
+        places, numbers = np.hstack(found)
+        pairs = offsets_of(self._offsets[numbers + 1] - self._offsets[numbers])
+        for first in range(0, pairs[-1], _CANDIDATES_AT_ONCE):
+            batch = np.arange(first, min(first + _CANDIDATES_AT_ONCE, pairs[-1]))
+            hits = np.searchsorted(pairs, batch, side="right") - 1
+            entries = self._offsets[numbers[hits]] + batch - pairs[hits]
+            yield places[hits], self._items[entries], self._starts[entries]
+
+    def _slots(self, runs: np.ndarray) -> np.ndarray:
+        return runs.view(np.int64) & (len(self._taken) - 1)
+
+
 class _ItemIndex:
     """A block of the benchmark: its items, and the latent direction of each of their passages."""
 
@@ -154,6 +194,7 @@ class _ItemIndex:
         self._rules, self._ids = rules, rows["item_id"].to_pylist()
         self._matcher = SubsequenceMatcher(*texts)
         self._quotes = pd.Index(np.unique(self._grams(*texts, np.arange(len(rows)))[0]))
+        self._runs = _RunIndex(*texts, max(min(rules.fewest_words, rules.quoted_words), 1))
         self._answers = [
             _words_of(*answers, row) or _words_of(*texts, row)[-_CLOSING_WORDS:]
             for row in range(len(rows))
@@ -179,8 +220,10 @@ class _ItemIndex:
         hashes, offsets = word_hashes(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for passages in Passages.of(hashes, offsets):
-            for candidates in self._candidates(space.project(passages)):
-                for text, item, verdict in self._confirmed(hashes, offsets, passages, *candidates):
+            vectors = space.project(passages)
+            quoting = self._quoting(hashes, offsets, passages, vectors)
+            for candidates in chain(self._similar(offsets, passages, vectors), quoting):
+                for text, item, verdict in self._confirmed(hashes, offsets, *candidates):
                     best[text][item] = max(best[text].get(item, ()), verdict)
         lists = [
             [
@@ -191,7 +234,36 @@ class _ItemIndex:
         ]
         return pa.array(lists, _MATCH_LISTS)
 
-    def _candidates(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _similar(
+        self, offsets: np.ndarray, passages: Passages, vectors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Candidates by cosine: the text, the item, where that would start, and the cosine."""
+        for rows, columns, cosines in self._close_pairs(vectors):
+            texts = passages.owners[rows]
+            expected = offsets[texts] + passages.starts[rows] - self._starts[columns]
+            yield texts, self._items[columns], expected, cosines
+
+    def _quoting(
+        self, hashes: np.ndarray, offsets: np.ndarray, passages: Passages, vectors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Like :meth:`_similar`, for the texts that share a run with an item, at any cosine."""
+        firsts, width = offsets[passages.owners] + passages.starts, self._runs.width
+        covered = hashes[firsts[0] : firsts[-1] + PASSAGE_WORDS + width]
+        for places, items, starts in self._runs.matches(covered):
+            places = firsts[0] + places
+            rows = np.searchsorted(firsts, places, side="right") - 1
+            texts = passages.owners[rows]
+            whole = np.flatnonzero(places + width <= offsets[texts + 1])
+            aligned = np.stack([texts, items, places - starts])[:, whole]
+            aligned, kept = np.unique(aligned, axis=1, return_index=True)
+            rows, items, starts = (each[whole[kept]] for each in (rows, items, starts))
+            columns = np.minimum(
+                np.searchsorted(self._items, items) + starts // (PASSAGE_WORDS // 2),
+                np.searchsorted(self._items, items, side="right") - 1,
+            )
+            yield *aligned, np.vecdot(vectors[rows], self._directions.T[columns])
+
+    def _close_pairs(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of close pairs: the text's passage, the item's passage and their cosine."""
         step, found, size = _COSINES_AT_ONCE // max(len(self._items), 1) + 1, [], 0
         for first in range(0, len(vectors), step):
@@ -207,15 +279,13 @@ class _ItemIndex:
         self,
         hashes: np.ndarray,
         offsets: np.ndarray,
-        passages: Passages,
-        rows: np.ndarray,
-        columns: np.ndarray,
+        texts: np.ndarray,
+        items: np.ndarray,
+        expected: np.ndarray,
         cosines: np.ndarray,
     ) -> Iterator[tuple[int, int, tuple[float, bool, float]]]:
         """The text, the item and the verdict of each candidate whose surroundings bear it out."""
-        rules, texts, items = self._rules, passages.owners[rows], self._items[columns]
-        sizes = self._matcher.sizes[items]
-        expected = offsets[texts] + passages.starts[rows] - self._starts[columns]
+        rules, sizes = self._rules, self._matcher.sizes[items]
         leeway = PASSAGE_WORDS // 2 + sizes // 4
         starts = np.maximum(expected - leeway, offsets[texts])
         stops = np.minimum(expected + sizes + leeway, offsets[texts + 1])

@@ -105,6 +105,32 @@ def test_copies_and_paraphrases_are_found_and_odd_rows_are_not(spark):
     assert leaked_items(found) == Counter(expected)
 
 
+def test_verbatim_leaks_are_found_at_any_cosine(spark):
+    short, quote = words(8000, 8), ITEMS[11][40:53]
+    rows = [(1, inside(1, quote)), (2, inside(2, short)), (3, inside(3, quote[:-1]))]
+    rows += [(4, " ".join(quote[:9])), (5, " ".join(quote[9:])), (6, " ".join(quote))]
+    items = benchmark(spark, [(50, " ".join(short)), (51, inside(51, quote))])
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = with_leaks(table, items, LeakRules(candidate_share=100))
+    assert leaked_items(found) == Counter([(1, 11), (1, 51), (2, 50), (6, 11), (6, 51)])
+
+
+def test_every_short_quote_in_a_realistic_text_is_found(spark, sample_dir):
+    # These documents are made up for the test, by planting parts of items in stored texts.
+    hosts = [text.split() for (text,) in stored_rows(sample_dir, "documents", "text")]
+    hosts, rows, planted = [host for host in hosts if len(host) >= 100], [], {}
+    for number, item in stored_rows(sample_dir, "benchmark", "item_id", "text"):
+        for size in range(13, min(len(item.split()), 20) + 1):
+            host, cut = hosts[len(rows) % len(hosts)], 30 + len(rows) % 37
+            quote = item.split()[len(rows) % (len(item.split()) - size + 1) :][:size]
+            planted[len(rows), number] = size
+            rows.append((len(rows), " ".join([*host[:cut], *quote, *host[cut:200]])))
+    items = queries.read_table(spark, sample_dir, "benchmark")
+    found = leaked_items(with_leaks(documents(spark, rows), items))
+    missed = Counter(size for pair, size in planted.items() if pair not in found)
+    assert planted and not missed, f"missed {missed} of {Counter(planted.values())}"
+
+
 def test_a_stated_answer_confirms_a_paraphrase(spark):
     items = spark.createDataFrame(
         [(1, " ".join(ITEMS[9]), "Forty-two")], ["item_id", "text", "answer"]
