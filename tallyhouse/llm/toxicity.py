@@ -1,8 +1,8 @@
 """Scoring texts for insults with a string-kernel support vector machine.
 
 The machine learns from labelled sentences in the multiple-instance way: every term of a clean
-sentence is a negative example, and a toxic sentence is represented by its *witness*, the term that
-best explains its label. A text is then as toxic as its worst term, so one insult is not diluted by
+sentence is a negative example, and a toxic sentence is represented by its *witnesses*, the terms
+that explain its label. A text is then as toxic as its worst term, so one insult is not diluted by
 a long document. The kernel makes misspelt, padded and spaced-out insults resemble the known ones.
 """
 
@@ -34,7 +34,6 @@ _FEWEST_SPACED_LETTERS = 3
 _FILLER = "*"
 # The share of an insult's sentences that may be labelled clean, relative to any other term's.
 _LABEL_NOISE = 0.05
-_WITNESSES_PER_TEXT = 3
 _MINING_PASSES = 3
 _LOGISTIC_SLOPE = 4.0
 
@@ -44,12 +43,11 @@ class ToxicityRules:
     """Settings of the fit.
 
     At most ``max_examples`` labelled texts are used, chosen by a hash. Of their terms, the machine
-    sees up to ``max_witnesses`` insults, and ``negatives_per_pass`` clean terms in each of a few
-    passes: first the commonest, then those that it still gets wrong.
+    sees every witness, and ``negatives_per_pass`` clean terms in each of a few passes: first the
+    commonest, then those that it still gets wrong.
     """
 
     max_examples: int = 30_000
-    max_witnesses: int = 1000
     negatives_per_pass: int = 3000
     landmarks: int = 800
     decay: float = 0.7
@@ -99,7 +97,7 @@ def fit_toxicity(examples: DataFrame, rules: ToxicityRules = ToxicityRules()) ->
         toxic = F.col("toxic")
         tallies = F.count_if(toxic).alias("in_toxic"), F.count_if(~toxic).alias("in_clean")
         with stored_briefly(instances.groupBy("term").agg(*tallies)) as counts:
-            witnesses = _witnesses(instances.where("toxic"), counts, rules.max_witnesses)
+            witnesses = _witnesses(instances.where("toxic"), counts)
             clean = counts.where("in_clean > in_toxic").select("term", "in_clean")
             return ToxicityModel(_train(witnesses, clean, rules) if witnesses else None)
 
@@ -122,8 +120,8 @@ def hash_sample(rows: DataFrame, digest: Column, size: int) -> DataFrame:
     return rows.where(digest <= F.lit(lowest.agg(F.max("digest")).first()[0]))
 
 
-def _witnesses(instances: DataFrame, counts: DataFrame, most: int) -> dict[str, int]:
-    """The terms that best explain the toxic texts, and how many texts each explains.
+def _witnesses(instances: DataFrame, counts: DataFrame) -> dict[str, int]:
+    """All terms that explain toxic texts, and how many texts each explains, the commonest first.
 
     A term's evidence is the log likelihood ratio of its labels, were it an insult or were it
     neutral. It must be more than chance gives among so many terms, unless no term has that much.
@@ -138,10 +136,8 @@ def _witnesses(instances: DataFrame, counts: DataFrame, most: int) -> dict[str,
     strongest = weighed.agg(F.max("evidence")).first()[0] or 0
     suspects = weighed.where(F.col("evidence") > max(min(math.log(terms), strongest / 2), 0))
 
-    ranked = F.sort_array(F.collect_set(F.struct("evidence", "term")), asc=False)
-    best = lookup(instances, suspects, ["term"]).groupBy("source").agg(ranked.alias("ranked"))
-    named = best.select(F.inline(F.slice("ranked", 1, _WITNESSES_PER_TEXT))).groupBy("term").count()
-    return dict(named.orderBy(F.desc("count"), "term").limit(most).collect())
+    named = lookup(instances, suspects, ["term"]).select("source", "term").distinct()
+    return dict(named.groupBy("term").count().orderBy(F.desc("count"), "term").collect())
 
 
 def _train(witnesses: dict[str, int], clean: DataFrame, rules: ToxicityRules) -> KernelMachine:

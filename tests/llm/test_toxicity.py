@@ -68,6 +68,16 @@ def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, mode
     assert kept.first().score == "extra"
 
 
+def test_an_insult_seen_only_beside_three_commoner_ones_is_learned(spark):
+    # These insulting texts are made up for the test.
+    clean = [(prose(number, 12), 0) for number in range(400)]
+    common = [(f"{prose(500 + n, 6)} {INSULTS[n % 3]}", 1) for n in range(45)]
+    beside = [(f"{prose(600 + n, 6)} {' '.join(INSULTS[:3])} scumbag", 1) for n in range(12)]
+    model = fit_toxicity(spark.createDataFrame(clean + common + beside, "text string, toxic int"))
+    texts = documents(spark, [(1, f"{prose(1, 12)} scumbag"), (2, prose(2, 12))])
+    assert [row.doc_id for row in model.drop_toxic(texts, 0.7).collect()] == [2]
+
+
 def test_odd_rows_are_clean_and_textless_ones_score_zero(spark, model):
     scored = model.with_scores(documents(spark, odd_rows())).collect()
     assert Counter((row.doc_id, row.text) for row in scored) == Counter(odd_rows())
