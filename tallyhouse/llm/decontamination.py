@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
-from tallyhouse.llm.tables import stored, text_of
+from tallyhouse.llm.tables import stored, stored_briefly, text_of, unpacked
 from tallyhouse.llm.tasks import Shared, per_text
 from tallyhouse.llm.words import mixed, offsets_of, owners_of, ranges, sliding, word_hashes
 
@@ -54,7 +56,7 @@ class LeakRules:
     It is a leak if ``copy_overlap`` of the item's words occur around it in order, or
     ``paraphrase_overlap`` of them and the answer, or ``quoted_words`` of them without a gap.
     Fewer than ``fewest_words`` words in common prove nothing, so shorter items are never found.
-    The benchmark is broadcast in blocks of about ``block_bytes``.
+    The benchmark is indexed by tasks in blocks of about ``block_bytes``, broadcast one at a time.
     """
 
     rank: int = 128
@@ -76,17 +78,19 @@ def with_leaks(
     ignored. The list is empty for a clean, empty or null text, and for an empty benchmark. Repeated
     benchmark rows count once, and an item with a null id is reported under that.
     """
-    return documents.withColumn("leaks", _leaks(documents, benchmark, rules))
+    rows = _searched(documents, benchmark, rules)
+    return unpacked(rows.select("document", F.struct("leaks").alias("added")))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The documents in which :func:`with_leaks` finds nothing."""
-    return documents.where(F.size(_leaks(documents, benchmark, rules)) == 0)
+    return _searched(documents, benchmark, rules).where(F.size("leaks") == 0).select("document.*")
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
+def _searched(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``document`` and its ``leaks``, from one pass for each block of the benchmark."""
     spark = documents.sparkSession
     answer = text_of("answer") if "answer" in benchmark.columns else F.lit("")
     columns = F.col("item_id").cast("long"), text_of().alias("text"), answer.alias("answer")
@@ -95,15 +99,35 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Colu
     space = fit_latent_space(texts, rules.rank, rules.power_iterations)
     shared = Shared(spark, space)
 
-    def search(block: DataFrame) -> Column:
-        index = Shared(spark, _ItemIndex(block.toArrow(), space, rules))
-        return per_text(lambda some: index.value.find(some, shared.value), _MATCHES, text_of())
+    def indexed(block: pa.Table) -> pa.Table:
+        index = cloudpickle.dumps(_ItemIndex(block, shared.value, rules))
+        return pa.table({"block": block["block"][:1], "index": [index]})
+
+    def search(rows: DataFrame, index: Shared) -> DataFrame:
+        text = text_of("document.text")
+        found = per_text(lambda some: index.value.find(some, shared.value), _MATCHES, text)
+        return rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
 
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0]
-    blocks = math.ceil((size or 1) / rules.block_bytes)
-    block_no = F.pmod(F.xxhash64("item_id", "text"), blocks)
-    found = [search(items.where(block_no == number)) for number in range(blocks)]
-    return F.sort_array(F.concat(*found))
+    block_no = F.pmod(F.xxhash64("item_id", "text"), math.ceil((size or 1) / rules.block_bytes))
+    blocks = items.withColumn("block", block_no).groupBy("block")
+    no_leaks = F.array().cast(_MATCHES).alias("leaks")
+    rows = documents.select(F.struct("*").alias("document"), no_leaks)
+    with (
+        stored_briefly(blocks.applyInArrow(indexed, "block long, index binary")) as indexes,
+        ExitStack() as held,
+    ):
+        left = [row.block for row in indexes.select("block").collect()]
+        while left:
+            [(pickled,)] = indexes.where(F.col("block") == left.pop()).select("index").collect()
+            index = Shared(spark, pickled, is_pickled=True)
+            rows = search(rows, index)
+            if left:
+                # A pass's files go once the next is stored; only the result's input has to last.
+                with held.pop_all():
+                    rows = held.enter_context(stored_briefly(rows)) if left[1:] else stored(rows)
+                index.release()
+    return rows
 
 
 class SubsequenceMatcher:

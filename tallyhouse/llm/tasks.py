@@ -22,8 +22,13 @@ _SLICES_PER_BATCH = 3
 class Shared:
     """A broadcast object that each worker unpacks once, so its caches last from task to task."""
 
-    def __init__(self, spark: SparkSession, value: Any):
-        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+    def __init__(self, spark: SparkSession, value: Any, is_pickled: bool = False):
+        pickled = value if is_pickled else cloudpickle.dumps(value)
+        self._broadcast = spark.sparkContext.broadcast({"pickled": pickled})
+
+    def release(self) -> None:
+        """Free all copies. No task may ask for the value afterwards."""
+        self._broadcast.destroy()
 
     @property
     def value(self) -> Any:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from tallyhouse.llm import latent, queries
 from tallyhouse.llm.decontamination import (
@@ -131,6 +132,15 @@ def test_every_short_quote_in_a_realistic_text_is_found(spark, sample_dir):
     assert planted and not missed, f"missed {missed} of {Counter(planted.values())}"
 
 
+def test_blocks_are_searched_and_released_one_at_a_time(spark, monkeypatch):
+    released, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda self: released.append(destroy(self)))
+    table = documents(spark, [(number, inside(number, item)) for number, item in ITEMS.items()])
+    found = with_leaks(table, benchmark(spark), LeakRules(block_bytes=1200))
+    assert len(released) == 2 and found.columns == [*table.columns, "leaks"]
+    assert leaked_items(found) == Counter(zip(ITEMS, ITEMS))
+
+
 def test_a_stated_answer_confirms_a_paraphrase(spark):
     items = spark.createDataFrame(
         [(1, " ".join(ITEMS[9]), "Forty-two")], ["item_id", "text", "answer"]
