@@ -115,7 +115,8 @@ def test_the_query_finds_held_out_insults(spark, sample_dir):
     labels = [
         row for row in stored_rows(sample_dir, "labels", "doc_id", "toxic") if fold(row[0], 3) == 1
     ]
-    # In these tables only the English documents show their toxicity in the text.
+    # The other languages spell insults in too many ways for so few labels, and are missed here.
+    assert np.mean([scored[i].predicted for i, toxic in labels if toxic]) >= 0.75
     assert np.mean(
         [scored[i].predicted for i, toxic in labels if toxic and languages[i] == "en"]
     ) >= 0.9
