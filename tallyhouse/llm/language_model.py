@@ -5,14 +5,14 @@ root is the add-one estimate over *all* words. Contexts grow from it a word at a
 they are frequent, and are kept only if they predict differently from their suffix.
 
 The words and the tree stay in tables that grow with the corpus. Their commonest rows are broadcast
-and the others are joined, so the joins are spared the hot keys and most of the tokens.
+and the others are joined, packed by blocks of texts, so no token ever becomes a row of its own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import batched
 
@@ -20,23 +20,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.suffix_tree import BOUNDARY, RARE, HotTree, count_grams, grow_tree, pack, unpack
+from tallyhouse.llm.packed_join import ASKING, answered, asking, carrying
+from tallyhouse.llm.suffix_tree import (
+    BOUNDARY,
+    RARE,
+    HotTree,
+    count_levels,
+    grow_tree,
+    pack,
+    unpack,
+)
 from tallyhouse.llm.tables import stored, stored_briefly, text_of
-from tallyhouse.llm.tasks import Shared, per_text, records, sliced_texts
-from tallyhouse.llm.words import Words, binary_values, owners_of, split_words
-from tallyhouse.operators.joins import lookup
+from tallyhouse.llm.tasks import Shared, per_text, records, sliced_texts, text_slices
+from tallyhouse.llm.words import Words, binary_values, run_sums, split_words, value_hashes
 
 # No word is empty, so the empty string can name the end token.
 _END = ""
 _SLICES_PER_TALLY = 8
-_ENCODED = (
-    "struct<n_tokens: long, n_known: long, log_counts: double, symbols: binary,"
-    " cold: array<struct<place: long, word: string>>>"
-)
-_PARTIAL_SCORE = "struct<log_ratio: double, cold: array<binary>>"
+_ENCODED = "start long, symbols struct<size: long, planes: binary>"
+_TOTALS = "n_tokens long, n_known long, log_counts double, log_ratio double"
 
 
 @dataclass(frozen=True)
@@ -74,24 +80,26 @@ class LanguageModel:
         The scores are log10 probabilities of the whole text, under the root alone and under the
         tree. A null or empty text is its end token. A model without training tokens scores zero.
         """
-        tree = Shared(documents.sparkSession, self.tree)
-        with _encoded(documents, self.word_counts, self.symbols, self.symbol_counts) as rows:
-            partial = per_text(
-                lambda some: tree.value.partial_scores(some), _PARTIAL_SCORE, F.col("symbols")
+        hot = Shared(documents.sparkSession, (self.tree, self.symbol_counts))
+        totals = f"{_id_field(documents)}, {_TOTALS}"
+        with stored_briefly(_encoded(documents, self.symbols)) as encoded:
+            partial = answered(
+                encoded,
+                _word_table(self.word_counts, len(self.symbols)),
+                lambda block, words: _hot_scores(block, words, *hot.value),
+                f"{totals}, cold binary, {ASKING}",
             )
-            rows = rows.withColumn("partial", partial).drop("symbols")
-            rows = stored(rows.select("*", "partial.*").drop("partial"))
+            partial = stored(partial)
 
-        cold = lookup(rows.select("row", F.explode("cold").alias("gram")), self.nodes, ["gram"])
-        cold = cold.groupBy("row").agg(F.sum(F.col("gain") + F.col("escape")).alias("cold_ratio"))
+        weights = self.nodes.selectExpr("gram AS key", "gain + escape AS weight")
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base_score = F.col("log_counts") - F.col("n_tokens") * log_total
-        return rows.join(cold, "row", "left").select(
+        return answered(partial, weights, _whole_scores, totals).select(
             "doc_id",
             "n_tokens",
             "n_known",
             base_score.alias("base_score"),
-            (base_score + F.col("log_ratio") + F.coalesce("cold_ratio", F.lit(0.0))).alias("score"),
+            (base_score + F.col("log_ratio")).alias("score"),
         )
 
 
@@ -111,25 +119,45 @@ def fit_language_model(documents: DataFrame, rules: TreeRules = TreeRules()) ->
     words = stored(_with_symbols(words, symbols, rules.min_count))
 
     unnamed = texts.withColumn("doc_id", F.lit(0))
-    with (
-        _encoded(unnamed, words.where(F.isnotnull("symbol")), symbols, counts) as rows,
-        stored_briefly(rows.select("symbols")) as sequences,
-    ):
-        grams = [
-            stored(count_grams(sequences, depth + 2, rules.min_count, tokens))
-            for depth in range(rules.max_depth)
-        ]
+    frequent = _word_table(words.where(F.isnotnull("symbol")), len(symbols)).drop("count")
     root = words.where(F.isnotnull("symbol")).select(
         F.arrow_udf(_as_grams, "binary")("symbol").alias("gram"),
         "count",
         ((F.col("count") + 1) / (tokens + distinct + 1)).alias("probability"),
     )
     penalty = rules.strictness * math.log10(tokens + 1) / 2
-    nodes = grow_tree(stored(root), grams, rules.prior_weight, penalty)
+    with ExitStack() as steps:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return steps.enter_context(stored_briefly(rows))
+
+        with stored_briefly(_encoded(unnamed, symbols)) as encoded:
+            sequences = keep(answered(encoded, frequent, _sequences, "symbols binary"))
+        grams = count_levels(sequences, rules.max_depth, rules.min_count, tokens, keep)
+        nodes = grow_tree(keep(root), grams, rules.prior_weight, penalty, keep)
     tree = HotTree(nodes, _among_commonest(nodes, rules.hot_nodes), rules.max_depth)
     return LanguageModel(words, tokens, distinct, symbols, counts, nodes, tree)
 
 
+class _Vocabulary:
+    """Finds words by their hashes, without making a Python string of each."""
+
+    def __init__(self, words: pd.Index):
+        self._words = pa.array(words, pa.string())
+        hashes, self._firsts = np.unique(value_hashes(self._words), return_index=True)
+        self._hashes = pd.Index(hashes)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the vocabulary, or -1."""
+        places = self._hashes.get_indexer(value_hashes(words))
+        met = np.flatnonzero(places >= 0)
+        places[met] = self._firsts[places[met]]
+        differs = pc.not_equal(self._words.take(places[met]), words.take(met))
+        if len(clashes := met[differs.to_numpy(zero_copy_only=False)]):
+            places[clashes] = pc.index_in(words.take(clashes), self._words).fill_null(-1).to_numpy()
+        return places
+
+
 def _tokens(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
@@ -156,10 +184,10 @@ def _among_commonest(rows: DataFrame, most: int) -> Column:
 
 def _with_symbols(words: DataFrame, hot: pd.Index, min_count: int) -> DataFrame:
     """Add ``symbol``: a hot word's place, a higher number for another frequent word, or null."""
-    shared, is_frequent = Shared(words.sparkSession, hot), F.col("count") >= min_count
+    shared, is_frequent = Shared(words.sparkSession, _Vocabulary(hot)), F.col("count") >= min_count
 
     def places(some: pa.Array) -> pa.Array:
-        found = shared.value.get_indexer(pd.Index(some.to_pylist(), dtype=object))
+        found = shared.value.places(some)
         return pa.array(found, mask=found < 0)
 
     # An id holds a partition and a rank in it. Interleaving the partitions keeps symbols small.
@@ -177,60 +205,91 @@ def _as_grams(symbols: pa.Array) -> pa.Array:
     return pack(symbols.to_numpy()[None])
 
 
-@contextmanager
-def _encoded(
-    documents: DataFrame, words: DataFrame, hot: pd.Index, hot_counts: np.ndarray
-) -> Iterator[DataFrame]:
-    """Each document's unique ``row``, packed ``symbols`` and word totals, for a block's length."""
-    shared = Shared(documents.sparkSession, (hot, hot_counts))
-    partial = per_text(lambda texts: _encode(texts, *shared.value), _ENCODED, text_of())
-    row = F.monotonically_increasing_id().alias("row")
-    partials = documents.select("doc_id", partial.alias("partial"))
-    with stored_briefly(partials.select(row, "doc_id", "partial.*")) as rows:
-        cold = lookup(rows.select("row", F.inline("cold")), words, ["word"])
-        gap = F.when(F.isnotnull("symbol"), F.struct("place", "symbol"))
-        cold = cold.groupBy("row").agg(
-            F.count("*").alias("cold_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("cold_logs"),
-            F.collect_list(gap).alias("gaps"),
-        )
-        yield rows.join(cold, "row", "left").select(
-            "row",
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.coalesce("cold_known", F.lit(0))).alias("n_known"),
-            (F.col("log_counts") + F.coalesce("cold_logs", F.lit(0.0))).alias("log_counts"),
-            F.arrow_udf(_fill_gaps, "binary")("symbols", "gaps").alias("symbols"),
-        )
+def _id_field(documents: DataFrame) -> str:
+    return f"doc_id {documents.select('doc_id').dtypes[0][1]}"
+
 
+def _word_table(words: DataFrame, hot_words: int) -> DataFrame:
+    """The words that are not hot, with symbols counted from ``RARE``, so that zero means rare."""
+    cold = words.where(F.isnull("symbol") | (F.col("symbol") >= hot_words))
+    above_rare = F.coalesce(F.col("symbol").cast("long") - RARE, F.lit(0))
+    return cold.select(F.col("word").alias("key"), above_rare.alias("above_rare"), "count")
 
-def _encode(texts: pa.Array, hot: pd.Index, counts: np.ndarray) -> pa.Array:
-    """The texts' symbols between boundaries and their totals, but for the listed cold words."""
+
+def _encoded(documents: DataFrame, hot: pd.Index) -> DataFrame:
+    """Blocks of ``symbols`` that ask for their cold words, and each text's ``start`` in them."""
+    shared = Shared(documents.sparkSession, _Vocabulary(hot))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+        for block, rows in enumerate(slices, TaskContext.get().partitionId() << 32):
+            symbols, starts, cold = _encode(rows["text"], shared.value)
+            rows = pa.record_batch({"doc_id": rows["doc_id"], "start": starts})
+            yield asking(carrying(rows, "symbols", _compressed(symbols)), block, cold)
+
+    texts = documents.select("doc_id", text_of().alias("text"))
+    return texts.mapInArrow(encode, f"{_id_field(documents)}, {_ENCODED}, {ASKING}")
+
+
+def _encode(texts: pa.Array, hot: _Vocabulary) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The texts' symbols between boundaries, their starts, and the cold words; the nth is ~n."""
     words = _tokens(texts)
-    symbol_of = hot.get_indexer(pd.Index(words.strings(), dtype=object)).astype(np.int32)
-    symbols = symbol_of[words.codes]
-    seen, ends = np.where(symbol_of == RARE, 0, counts[symbol_of]), counts[BOUNDARY]
-    cold = np.flatnonzero(symbols == RARE)
-    cold_offsets = np.searchsorted(cold, words.offsets)
-    places = cold - words.offsets[owners_of(cold_offsets)] + 1
-    return records(
-        n_tokens=np.diff(words.offsets) + 1,
-        n_known=words.totals(seen > 0) + int(ends > 0),
-        log_counts=words.totals(np.log10(seen + 1)) + math.log10(ends + 1),
-        symbols=binary_values(
-            np.insert(symbols, np.repeat(words.offsets, 2)[1:-1], BOUNDARY),
-            words.offsets + 2 * np.arange(len(words.offsets)),
-        ),
-        cold=pa.ListArray.from_arrays(
-            cold_offsets, records(place=places, word=words.distinct.take(words.codes[cold]))
-        ),
-    )
+    symbol_of = hot.places(words.distinct).astype(np.int32)
+    cold = np.flatnonzero(symbol_of < 0)
+    symbol_of[cold] = ~np.arange(len(cold))
+    symbols = np.insert(symbol_of[words.codes], np.repeat(words.offsets, 2)[1:-1], BOUNDARY)
+    return symbols, words.offsets[:-1] + 2 * np.arange(len(texts)), words.distinct.take(cold)
 
 
-def _fill_gaps(sequences: pa.Array, gaps: pa.Array) -> pa.Array:
-    symbols, offsets = unpack(sequences)
-    places, found = (field.to_numpy() for field in gaps.flatten().flatten())
-    starts = np.repeat(offsets[:-1], gaps.value_lengths().fill_null(0).to_numpy())
-    filled = symbols.copy()
-    filled[starts + places] = found
+def _compressed(symbols: np.ndarray) -> pa.Array:
+    # The high bytes hardly vary, so they compress far better apart from the low ones.
+    planes = symbols.view(np.uint8).reshape(-1, symbols.itemsize).T.tobytes()
+    return records(size=[len(planes)], planes=[pa.compress(planes, "zstd", asbytes=True)])
+
+
+def _symbols(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of a block, and the offsets between its texts."""
+    (packed,) = block["symbols"].drop_null().to_pylist()
+    planes = np.frombuffer(pa.decompress(packed["planes"], packed["size"], "zstd"), np.uint8)
+    symbols = np.stack(planes.reshape(np.int32().itemsize, -1), axis=1).view(np.int32).ravel()
+    return symbols, np.append(np.sort(block["start"].to_numpy()), len(symbols))
+
+
+def _filled(symbols: np.ndarray, offsets: np.ndarray, cold_words: np.ndarray) -> pa.Array:
+    """Each text's packed symbols, with those of the cold words filled in."""
+    filled, gaps = symbols.copy(), np.flatnonzero(symbols < 0)
+    filled[gaps] = cold_words[~symbols[gaps], 0] + RARE
     return binary_values(filled, offsets)
+
+
+def _sequences(block: pa.Table, cold_words: np.ndarray) -> pa.Table:
+    return pa.table({"symbols": _filled(*_symbols(block), cold_words)})
+
+
+def _hot_scores(
+    block: pa.Table, cold_words: np.ndarray, tree: HotTree, hot_counts: np.ndarray
+) -> pa.Table:
+    """The texts' totals but for the ``cold`` grams, which the block goes on to ask for."""
+    symbols, offsets = _symbols(block)
+    # Reversed at the end, the count of the nth cold word stands at ``~n``.
+    counts = np.append(hot_counts, cold_words[::-1, 1])
+    tokens, bounds = np.delete(symbols, offsets[:-1]), offsets - np.arange(len(offsets))
+    partial = tree.partial_scores(_filled(symbols, offsets, cold_words))
+    cold = partial.field("cold")
+    grams = cold.flatten().dictionary_encode()
+    columns = {
+        "doc_id": block["doc_id"].take(pc.sort_indices(block["start"])).combine_chunks(),
+        "n_tokens": np.diff(bounds),
+        "n_known": run_sums((counts > 0)[tokens], bounds),
+        "log_counts": run_sums(np.log10(counts + 1)[tokens], bounds),
+        "log_ratio": partial.field("log_ratio"),
+        "cold": binary_values(grams.indices.to_numpy(), cold.offsets.to_numpy()),
+    }
+    return pa.table(asking(pa.record_batch(columns), block["block"][0].as_py(), grams.dictionary))
+
+
+def _whole_scores(block: pa.Table, cold_weights: np.ndarray) -> pa.Table:
+    grams, offsets = unpack(block["cold"].combine_chunks())
+    ratios = block["log_ratio"].to_numpy() + run_sums(cold_weights[grams, 0], offsets)
+    totals = block.select(["doc_id", "n_tokens", "n_known", "log_counts"])
+    return totals.append_column("log_ratio", pa.array(ratios))

@@ -12,18 +12,19 @@ ratio to the root is their sum over its sequences, and each sequence can be look
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import stored, union_all
-from tallyhouse.llm.tasks import per_text, records, sliced_texts
+from tallyhouse.llm.tasks import Shared, records, sliced_texts
 from tallyhouse.llm.words import binary_values, mixed, offsets_of, raw_bytes, run_sums
 from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 
@@ -35,16 +36,55 @@ RARE = -1
 _SYMBOL_BYTES = 4
 _GRAMS_PER_BUCKET = 2**18
 _SYMBOLS_AT_ONCE = 2**16
-_SLOT_BITS = 27
+_LISTED_SYMBOLS = 2**18
+_BITS_PER_GRAM = 16
+_MOST_SLOT_BITS = 28
+_STRIPE_BITS = 20
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+class GramFilter:
+    """A bit at the hash of each ``gram`` of a table. A gram whose bit is clear is not in it.
+
+    The bits are limited in number. As they fill up they rule out less, but never wrongly.
+    """
+
+    def __init__(self, grams: DataFrame):
+        wanted = (grams.count() * _BITS_PER_GRAM).bit_length()
+        self._width = width = min(max(wanted, _STRIPE_BITS), _MOST_SLOT_BITS)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = np.sort(_slots(_digests_of_packed(batch["gram"]), width).astype(np.int32))
+                stripes, sizes = np.unique(slots >> _STRIPE_BITS, return_counts=True)
+                slots = binary_values(slots % 2**_STRIPE_BITS, offsets_of(sizes))
+                yield pa.record_batch({"stripe": stripes, "slots": slots})
+
+        def mark(stripe: pa.Table) -> pa.Table:
+            marked = np.zeros(2**_STRIPE_BITS, bool)
+            marked[unpack(stripe["slots"].combine_chunks())[0]] = True
+            bits = np.packbits(marked, bitorder="little").tobytes()
+            return pa.table({"stripe": stripe["stripe"][:1], "bits": [bits]})
+
+        stripes = grams.select("gram").mapInArrow(deal, "stripe int, slots binary")
+        stripes = stripes.groupBy("stripe").applyInArrow(mark, "stripe int, bits binary")
+        bits = np.zeros((2 ** (width - _STRIPE_BITS), 2**_STRIPE_BITS // 8), np.uint8)
+        for row in stripes.collect():
+            bits[row.stripe] = np.frombuffer(row.bits, np.uint8)
+        self._bits = bits.ravel()
+
+    def may_hold(self, digests: np.ndarray) -> np.ndarray:
+        """Whether the bit of each digest is set."""
+        slots = _slots(digests, self._width)
+        return (self._bits.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool)
 
 
 class Level(NamedTuple):
-    """The hot nodes of one length."""
+    """The hot nodes of one length. A node's ``gram``, ``gain`` and ``escape`` lie side by side."""
 
     digests: pd.Index
-    grams: np.ndarray
-    gains: np.ndarray
-    escapes: np.ndarray
+    nodes: np.ndarray
 
 
 class HotTree:
@@ -59,15 +99,19 @@ class HotTree:
             hot = nodes.where(is_hot & (F.length("gram") == length * _SYMBOL_BYTES)).toArrow()
             grams = unpack(hot["gram"].combine_chunks())[0].reshape(-1, length).T
             digests, firsts = np.unique(_digests(grams), return_index=True)
-            weights = (hot[name].to_numpy()[firsts] for name in ("gain", "escape"))
-            self._levels.append(Level(pd.Index(digests), grams[:, firsts], *weights))
-
-        slots = nodes.select(per_text(_slots_of_packed, "long", F.col("gram")).alias("slot"))
-        limbs = slots.groupBy(F.shiftright("slot", 6).alias("limb"))
-        limbs = limbs.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits")).toArrow()
-        bits = np.zeros(2**_SLOT_BITS // 64, "<i8")
-        bits[limbs["limb"].to_numpy()] = limbs["bits"].to_numpy()
-        self._bits = bits.view(np.uint8)
+            fields = [("gram", np.int32, (length,)), ("gain", float), ("escape", float)]
+            table = np.empty(len(hot), fields)
+            table["gram"] = grams.T
+            table["gain"], table["escape"] = hot["gain"].to_numpy(), hot["escape"].to_numpy()
+            self._levels.append(Level(pd.Index(digests), table[firsts]))
+        self._filter = GramFilter(nodes)
+
+        # The escapes of the lowest symbols need no search. NaN leaves a symbol to the search.
+        listed, singles = np.arange(_LISTED_SYMBOLS), self._levels[0].nodes
+        singles = singles[singles["gram"][:, 0] < _LISTED_SYMBOLS]
+        is_open = np.append(self._filter.may_hold(_digests(listed[None])), True)
+        self._listed_escapes = np.where(is_open, np.nan, 0.0)
+        self._listed_escapes[singles["gram"][:, 0]] = singles["escape"]
 
     def log_ratios(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The hot nodes' part of the log10 of each symbol's probability over the root's.
@@ -94,43 +138,77 @@ class HotTree:
     ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """The log ratios, the places at which cold grams end, and those grams."""
         ratios, cold_places, cold_grams = np.zeros(len(symbols) + 1), [], []
-        for length, (level, places) in enumerate(zip(self._levels, _ends(symbols, starts)), 1):
+        possible = np.ones(len(symbols), bool)
+        for length, (level, ends) in enumerate(zip(self._levels, _ends(symbols, starts)), 1):
+            if length == 1:
+                escapes = self._listed_escapes.take(symbols, mode="clip")
+                is_open = np.isnan(escapes)
+                ratios[1:] = np.where(ends & ~is_open, escapes, 0.0)
+                ends = ends & is_open
+            places = np.flatnonzero(ends & possible)
             grams = _grams(symbols, places, length)
             digests = _digests(grams)
-            slots = _slots(digests)
-            likely = np.flatnonzero(self._bits[slots >> 3] >> (slots & 7) & 1)
-            places, grams = places[likely], grams[:, likely]
+            is_likely = self._filter.may_hold(digests)
+            if length > 1:
+                # Down to two symbols, every suffix of a node is a node.
+                possible[places] = is_likely
+            likely = np.flatnonzero(is_likely)
+            places, grams = places[likely], grams.take(likely, axis=1)
             nodes = level.digests.get_indexer(digests[likely])
             hot = nodes >= 0
-            hot[hot] = (level.grams[:, nodes[hot]] == grams[:, hot]).all(axis=0)
-            ratios[places[hot]] += level.gains[nodes[hot]]
-            ratios[places[hot] + 1] += level.escapes[nodes[hot]]
-            cold_places.append(places[~hot])
-            cold_grams.append(pack(grams[:, ~hot]))
+            met = np.flatnonzero(hot)
+            found, nodes = places[met], level.nodes.take(nodes[met])
+            pairs = zip(nodes["gram"].T, grams.take(met, axis=1))
+            hot[met] = same = np.all([ours == theirs for ours, theirs in pairs], axis=0)
+            ratios[found] += nodes["gain"] * same
+            ratios[found + 1] += nodes["escape"] * same
+            cold_places.append(places.compress(~hot))
+            cold_grams.append(pack(grams.compress(~hot, axis=1)))
         return ratios[:-1], np.concatenate(cold_places), pa.concat_arrays(cold_grams)
 
 
-def count_grams(sequences: DataFrame, length: int, min_count: int, tokens: int) -> DataFrame:
+def count_levels(
+    sequences: DataFrame, depth: int, min_count: int, tokens: int, keep: Store
+) -> list[DataFrame]:
+    """The :func:`count_grams` of two symbols, three and so on, each stored with ``keep``."""
+    levels = []
+    for length in range(2, depth + 2):
+        shorter = Shared(sequences.sparkSession, GramFilter(levels[-1]) if levels else None)
+        levels.append(keep(count_grams(sequences, length, min_count, tokens, shorter)))
+        shorter.release()
+    return levels
+
+
+def count_grams(
+    sequences: DataFrame, length: int, min_count: int, tokens: int, shorter: Shared
+) -> DataFrame:
     """The ``gram`` and ``count`` of all runs of ``length`` symbols seen ``min_count`` times.
 
-    Most runs occur once, so their tallies are shuffled in packed buckets rather than as rows.
+    A run is no commoner than its parts. So if ``shorter`` holds a filter of the frequent runs of
+    one symbol less, only runs that both start and end with one of those are counted. Many still
+    occur once, so their tallies are shuffled in packed buckets rather than as rows.
     """
     partitions = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_count = max(math.ceil(tokens / _GRAMS_PER_BUCKET), 4 * partitions)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbols, offsets in map(unpack, sliced_texts(batches)):
-            places = next(islice(_ends(symbols, offsets[:-1]), length - 1, None))
-            grams, counts = _summed(_grams(symbols, places, length), np.ones(len(places), np.int32))
-            buckets = (_digests(grams) % bucket_count).astype(np.min_scalar_type(bucket_count))
-            rows = np.stack([*grams, counts], axis=1, dtype=np.int32)
-            rows = rows.take(np.argsort(buckets, kind="stable"), axis=0)
-            filled = np.flatnonzero(sizes := np.bincount(buckets))
+            places = _candidates(symbols, offsets[:-1], length, shorter.value)
+            hashes, order = _sorted_hashes(_digests(_grams(symbols, places, length)) >> 32)
+            grams = _grams(symbols, places[order], length)
+            # Grams that share a hash may alternate and get several tallies, which add up later.
+            firsts = np.flatnonzero(np.diff(grams, prepend=np.int32(RARE)).any(axis=0))
+            counts = np.diff(firsts, append=len(places))
+            rows = np.stack([*grams.take(firsts, axis=1), counts], axis=1, dtype=np.int32)
+            filled = np.flatnonzero(sizes := np.bincount(hashes[firsts] * bucket_count >> 32))
             tallies = binary_values(rows.ravel(), offsets_of(sizes[filled]) * (length + 1))
             yield pa.record_batch({"bucket": filled, "tallies": tallies})
 
     def add(bucket: pa.Table) -> pa.Table:
-        rows = unpack(bucket["tallies"].combine_chunks())[0].reshape(-1, length + 1).T
+        rows = unpack(bucket["tallies"].combine_chunks())[0].reshape(-1, length + 1)
+        # Summing by a hash is cheap and never too low, so it leaves few rows for the exact sums.
+        cells = (_digests(rows.T[:-1]) % (2 * len(rows))).view(np.int64)
+        rows = rows.compress(np.bincount(cells, rows[:, -1])[cells] >= min_count, axis=0).T
         grams, counts = _summed(rows[:-1], rows[-1])
         frequent = counts >= min_count
         return pa.table({"gram": pack(grams[:, frequent]), "count": counts[frequent]})
@@ -140,12 +218,12 @@ def count_grams(sequences: DataFrame, length: int, min_count: int, tokens: int)
 
 
 def grow_tree(
-    root: DataFrame, counts: list[DataFrame], prior_weight: float, penalty: float
+    root: DataFrame, counts: list[DataFrame], prior_weight: float, penalty: float, keep: Store
 ) -> DataFrame:
     """The nodes' ``gram``, ``count``, ``gain`` and ``escape``.
 
     ``root`` has each symbol's ``gram``, ``count`` and ``probability``, and ``counts`` are those of
-    the grams of two symbols, three and so on.
+    the grams of two symbols, three and so on. ``keep`` stores the steps on the way.
 
     An entry's probability is its count smoothed with ``prior_weight`` observations of the suffix's
     distribution. A context is retained if its count times its Kullback-Leibler divergence from the
@@ -167,7 +245,7 @@ def grow_tree(
         priors = levels[-1].selectExpr("gram AS suffix", "probability AS prior")
         grams = lookup_all(grams, [Lookup(totals, ["context"]), Lookup(priors, ["suffix"])])
         grams = grams.withColumn("probability", smoothed(count, prior))
-        levels.append(stored(grams.drop("suffix")))
+        levels.append(keep(grams.drop("suffix")))
 
     entries = union_all(levels[1:]).withColumn("ratio", F.log10(F.col("probability") / prior))
     contexts = entries.groupBy("context", "total").agg(
@@ -176,11 +254,11 @@ def grow_tree(
         F.sum(count * F.col("ratio") - penalty).alias("surplus"),
     )
     others, spare = F.col("others"), F.col("spare")
-    contexts = stored(contexts.withColumn("escape", F.log10(smoothed(others, spare) / spare)))
+    contexts = keep(contexts.withColumn("escape", F.log10(smoothed(others, spare) / spare)))
     diverging = contexts.where(F.col("surplus") + others * F.col("escape") > 0)
     suffixes = F.array(*[_last("context", depth) for depth in range(1, len(levels))])
     retained = diverging.select(F.explode(suffixes).alias("context")).distinct()
-    retained = stored(contexts.join(retained, "context").select("context", "total", "escape"))
+    retained = keep(contexts.join(retained, "context").select("context", "total", "escape"))
 
     gains = lookup(entries, retained.drop("total"), ["context"]).select(
         "gram", "count", (F.col("ratio") - F.col("escape")).alias("gain"), no_escape
@@ -208,16 +286,36 @@ def _last(column: str, symbols: int) -> Column:
 
 
 def _ends(symbols: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each length from one, where the runs end that lie in one text and hold no rare word."""
+    """For each length from one, a mask of the ends of runs in one text without a rare word."""
     continues = np.ones(len(symbols), bool)
     continues[starts] = False
     whole = symbols != RARE
     # A single symbol counts only as a context, which the last of a text is not.
-    yield np.flatnonzero(whole & np.roll(continues, -1))
+    yield whole & np.roll(continues, -1)
     continues &= whole
     while True:
         whole = np.roll(whole, 1) & continues
-        yield np.flatnonzero(whole)
+        yield whole
+
+
+def _candidates(
+    symbols: np.ndarray, starts: np.ndarray, length: int, shorter: GramFilter | None
+) -> np.ndarray:
+    """Where the runs of ``length`` end whose two longest parts may both be in ``shorter``."""
+    ends = next(islice(_ends(symbols, starts), length - 1, None))
+    if shorter:
+        for first in range(length - 1, len(symbols), _SYMBOLS_AT_ONCE):
+            stop = first + _SYMBOLS_AT_ONCE
+            parts = sliding_window_view(symbols[first - length + 1 : stop], length - 1)
+            held = shorter.may_hold(_digests(parts.T))
+            ends[first:stop] &= held[:-1] & held[1:]
+    return np.flatnonzero(ends)
+
+
+def _sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of 32 bits in ascending order, and where each stood. This outruns ``argsort``."""
+    keys = np.sort(hashes << 32 | np.arange(len(hashes), dtype=np.uint64))
+    return (keys >> 32).view(np.int64), (keys & (2**32 - 1)).view(np.int64)
 
 
 def _grams(symbols: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
@@ -239,14 +337,14 @@ def _digests(grams: np.ndarray) -> np.ndarray:
     return state
 
 
-def _slots(digests: np.ndarray) -> np.ndarray:
-    return (digests >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+def _slots(digests: np.ndarray, width: int) -> np.ndarray:
+    return (digests >> np.uint64(64 - width)).view(np.int64)
 
 
-def _slots_of_packed(grams: pa.Array) -> pa.Array:
+def _digests_of_packed(grams: pa.Array) -> np.ndarray:
     symbols, offsets = unpack(grams)
-    slots, lengths = np.empty(len(grams), np.int64), np.diff(offsets)
+    digests, lengths = np.empty(len(grams), np.uint64), np.diff(offsets)
     for length in np.unique(lengths):
         alike = lengths == length
-        slots[alike] = _slots(_digests(_grams(symbols, offsets[1:][alike] - 1, length)))
-    return pa.array(slots)
+        digests[alike] = _digests(_grams(symbols, offsets[1:][alike] - 1, length))
+    return digests

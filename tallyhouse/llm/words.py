@@ -75,7 +75,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     in_word[ranges(leads[breaks], widths[breaks])] = False
 
     starts, stops = true_runs(in_word)
-    lengths = stops - starts
+    text_starts = offsets + np.arange(len(offsets))
+    return _run_hashes(eights, starts, stops - starts), np.searchsorted(starts, text_starts)
+
+
+def value_hashes(values: pa.Array) -> np.ndarray:
+    """A hash of all the bytes of each text or binary value."""
+    data, offsets = raw_bytes(values)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    return _run_hashes(eights, offsets[:-1], np.diff(offsets))
+
+
+def _run_hashes(eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     hashes = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
     long = np.flatnonzero(lengths > 8)
     counts = (lengths[long] - 1) // 8
@@ -83,8 +94,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     remaining = np.minimum(lengths[owners] - skipped, 8)
     rest = eights[starts[owners] + skipped] & _LOW_BYTES[remaining]
     np.add.at(hashes, owners, mixed(mixed(rest, skipped.view(np.uint64)), rest))
-    text_starts = offsets + np.arange(len(offsets))
-    return mixed(mixed(hashes, hashes), hashes), np.searchsorted(starts, text_starts)
+    return mixed(mixed(hashes, hashes), hashes)
 
 
 def code_points(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

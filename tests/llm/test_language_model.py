@@ -6,9 +6,11 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import language_model, queries, suffix_tree
 from tallyhouse.llm.language_model import TreeRules, fit_language_model
 from tests.llm.corpus import documents, fold, odd_rows, stored_rows, words
 
@@ -128,6 +130,25 @@ def test_a_context_seen_four_times_counts_among_twenty_million_tokens(spark):
     assert scored.score - scored.base_score > 9
 
 
+def test_cold_grams_are_joined_without_a_row_for_each(spark, model):
+    scores = model.score(documents(spark, [(1, phrases(1))]))
+    assert "Generate" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_runs_made_of_frequent_parts_are_counted(spark):
+    pairs = suffix_tree.pack(np.array([[1, 2], [2, 3]], np.int32)).to_pylist()
+    frequent = suffix_tree.GramFilter(spark.createDataFrame(zip(pairs), "gram binary"))
+    symbols = np.array([0, *[1, 2, 3, 1, 2, 4, 5] * 20_000, 0], np.int32)
+    ends = suffix_tree._candidates(symbols, np.array([0]), 3, frequent)
+    assert ends.tolist() == np.flatnonzero(symbols == 3).tolist()
+
+
+def test_words_with_the_same_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(language_model, "value_hashes", lambda some: np.zeros(len(some), np.uint64))
+    vocabulary = language_model._Vocabulary(pd.Index(["", "a", "b"], dtype=object))
+    assert vocabulary.places(pa.array(["b", "c", "", "a"])).tolist() == [2, -1, 0, 1]
+
+
 def test_empty_tables(spark, model):
     assert model.score(documents(spark, [])).collect() == []
     untrained = fit_language_model(documents(spark, []))
