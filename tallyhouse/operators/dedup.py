@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.grouping import aggregate_in_parts
+
 ROW_ORDER = ("row_id",)
 
 
@@ -34,5 +36,6 @@ def first_per_key(
 def collapse_copies(rows: DataFrame, order: str = "row_id") -> DataFrame:
     """The first of each set of rows that differ only in ``order``, and the set's ``copies``."""
     values = [name for name in rows.columns if name != order]
-    grouped = rows.groupBy(*values).agg(F.min(order).alias(order), F.count("*").alias("copies"))
+    figures = F.min(order).alias(order), F.count("*").alias("copies")
+    grouped = aggregate_in_parts(rows, values, lambda some: some.groupBy(*values).agg(*figures))
     return grouped.select(*rows.columns, "copies")
