@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import Lookup, fits_broadcast, lookup_all, orphan_ids
+from tallyhouse.operators.joins import Lookup, fits_broadcast, lookup, lookup_all, orphan_ids
 from tallyhouse.operators.ranking import number_rows, sort_evenly
 from tallyhouse.schemas import DATE, DOUBLE, INT, LONG, MONEY, TEXT, Star, schema_of
 from tallyhouse.scratch import materialize
@@ -91,6 +91,18 @@ def select_sales(
     return sales.select(*[name for name in SALES.names if name in sales.columns])
 
 
+def dated_orders(star: Star) -> DataFrame:
+    """The ``total_price`` of all sales per timestamp, invoice and customer, with ``invoice_date``.
+
+    The lines of an order are summed first, so it meets the time dimension as a single row.
+    """
+    sales = select_sales(star, dates=False, products=False)
+    total = F.sum("total_price").alias("total_price")
+    orders = sales.groupBy("time_id", "invoice_no", "customer_id").agg(total)
+    days = star.times.select("time_id", F.col("invoice_date").cast("date"))
+    return lookup(orders, days, ["time_id"], source=star.facts)
+
+
 def _narrowed(members: DataFrame, selection: Selection) -> DataFrame:
     """The selected members, stored if the dimension is large so that Spark sees how few remain."""
     for name, condition in selection.conditions().items():

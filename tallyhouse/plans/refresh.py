@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import CleaningRules
 from tallyhouse.operators.metrics import kpis, with_sales_month
-from tallyhouse.operators.sales import select_sales
+from tallyhouse.operators.sales import dated_orders
 from tallyhouse.plans.clean import clean_batch, order_of, take_in_workbooks
 from tallyhouse.plans.load import MERGE, Outcome, load_batch
 from tallyhouse.sources.inbox import Inbox
@@ -50,5 +50,5 @@ def nightly_run(
 ) -> DataFrame:
     """Merge a new export in, and replace the monthly key figures at ``report``."""
     clean_and_merge(raw, warehouse, rules)
-    sales = with_sales_month(select_sales(warehouse.read(), products=False))
-    return publish(kpis(sales, ["month"]), report)
+    orders = with_sales_month(dated_orders(warehouse.read()))
+    return publish(kpis(orders, ["month"]), report)

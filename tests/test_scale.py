@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.cleaning import clean_lines
-from tallyhouse.operators.facts import contemporaries
+from tallyhouse.operators.dimensions import ProductMatch
+from tallyhouse.operators.facts import build_facts, contemporaries
 from tallyhouse.operators.joins import Lookup, lookup, lookup_all
-from tallyhouse.operators.sales import select_sales
+from tallyhouse.operators.sales import dated_orders, select_sales
 from tallyhouse.plans.load import load_batch
 from tallyhouse.queries import dashboard, inputs, streams
 from tallyhouse.sources.warehouse import Warehouse
@@ -150,6 +151,33 @@ def test_cleaning_stays_in_the_jvm_and_shuffles_whole_lines_once(spark, sample_d
     assert "Python" not in plan
 
 
+def test_lines_become_facts_in_two_shuffles_of_which_one_has_their_texts(
+    spark, sample_dir, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 3000, "spark.sql.shuffle.partitions": 2})
+    lines, star = inputs.staged_lines(spark, sample_dir), inputs.star(spark, sample_dir)
+    execution = build_facts(lines, star, ProductMatch.VARIANT)._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*quantity.*", plan)
+    assert ["description" in columns for columns in shuffled] == [True, False]
+
+
+def test_repeated_and_unknown_members_change_no_sum(spark, sample_dir):
+    lines, star = inputs.staged_lines(spark, sample_dir), inputs.star(spark, sample_dir)
+    once = build_facts(lines, star, ProductMatch.VARIANT)
+    sales = lines.dropna(subset="invoice_no").drop("row_id", "quantity").distinct()
+    assert once.count() == sales.count()
+    doubled = star._replace(products=star.products.union(star.products))
+    twice = build_facts(lines, doubled, ProductMatch.VARIANT)
+    assert rows_of(twice) == rows_of(once.union(once.dropna(subset="product_id")))
+
+
+def test_orders_are_summed_before_they_are_shuffled_for_their_date(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 3000})
+    plan = plan_of(dated_orders(inputs.star(spark, sample_dir)))
+    assert plan.index("SortMergeJoin [time_id") < plan.index("sum(total_price")
+
+
 def test_rankings_drop_rows_before_the_shuffle(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(dashboard.top_products(spark, sample_dir))
     grouped = plan_of(dashboard.top_customers_per_product(spark, sample_dir))
