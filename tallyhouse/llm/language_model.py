@@ -14,34 +14,40 @@ import math
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.packed_join import ASKING, answered, asking, carrying
+from tallyhouse.llm.packed_join import (
+    ASKING,
+    answered,
+    asking,
+    carrying,
+    key_counts,
+    numbered,
+    slots_for_sums,
+)
 from tallyhouse.llm.suffix_tree import (
     BOUNDARY,
     RARE,
     HotTree,
     count_levels,
     grow_tree,
+    narrowed,
     pack,
     unpack,
 )
 from tallyhouse.llm.tables import stored, stored_briefly, text_of
-from tallyhouse.llm.tasks import Shared, per_text, records, sliced_texts, text_slices
+from tallyhouse.llm.tasks import Shared, per_text, records, text_slices
 from tallyhouse.llm.words import Words, binary_values, run_sums, split_words, value_hashes
 
 # No word is empty, so the empty string can name the end token.
 _END = ""
-_SLICES_PER_TALLY = 8
-_ENCODED = "start long, symbols struct<size: long, planes: binary>"
+_ENCODED = "start long, symbols struct<size: long, planes: binary>, tallies binary"
 _TOTALS = "n_tokens long, n_known long, log_counts double, log_ratio double"
 
 
@@ -82,16 +88,19 @@ class LanguageModel:
         """
         hot = Shared(documents.sparkSession, (self.tree, self.symbol_counts))
         totals = f"{_id_field(documents)}, {_TOTALS}"
-        with stored_briefly(_encoded(documents, self.symbols)) as encoded:
+        last_symbol = self.word_counts.agg(F.max("symbol")).first()[0] or 1
+        width = math.ceil(last_symbol.bit_length() / 8)
+        with stored_briefly(_encoded(documents, self.symbols).drop("tallies")) as encoded:
             partial = answered(
                 encoded,
                 _word_table(self.word_counts, len(self.symbols)),
-                lambda block, words: _hot_scores(block, words, *hot.value),
+                lambda block, words: _hot_scores(block, words, *hot.value, width),
                 f"{totals}, cold binary, {ASKING}",
             )
             partial = stored(partial)
 
-        weights = self.nodes.selectExpr("gram AS key", "gain + escape AS weight")
+        nodes = self.nodes.withColumn("key", self.tree.narrowed_gram(width))
+        weights = nodes.selectExpr("key", "gain + escape AS weight")
         log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base_score = F.col("log_counts") - F.col("n_tokens") * log_total
         return answered(partial, weights, _whole_scores, totals).select(
@@ -105,35 +114,30 @@ class LanguageModel:
 
 def fit_language_model(documents: DataFrame, rules: TreeRules = TreeRules()) -> LanguageModel:
     """Count every token of every row, repeated rows included, and grow the tree level by level."""
-    texts = documents.select(text_of().alias("text"))
-    tallies = texts.mapInArrow(_tally_words, "word string, count long")
-    words = tallies.groupBy("word").agg(F.sum("count").alias("count"))
-    words = words.sortWithinPartitions(F.desc("count"))
-    words = stored(words.withColumn("id", F.monotonically_increasing_id()))
-    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    is_hot = _among_commonest(words, rules.hot_words) & (F.col("count") >= rules.min_count)
-    hot = words.where(is_hot | (F.col("word") == _END)).drop("id").toArrow().sort_by("word")
-    symbols = pd.Index(hot["word"].to_pylist() or [_END], dtype=object)
-    counts = np.array(hot["count"].to_pylist() or [0])
-    words = stored(_with_symbols(words, symbols, rules.min_count))
-
-    unnamed = texts.withColumn("doc_id", F.lit(0))
-    frequent = _word_table(words.where(F.isnotnull("symbol")), len(symbols)).drop("count")
-    root = words.where(F.isnotnull("symbol")).select(
-        F.arrow_udf(_as_grams, "binary")("symbol").alias("gram"),
-        "count",
-        ((F.col("count") + 1) / (tokens + distinct + 1)).alias("probability"),
-    )
-    penalty = rules.strictness * math.log10(tokens + 1) / 2
-    with ExitStack() as steps:
+    unnamed = documents.select(F.lit(0).alias("doc_id"), "text")
+    with ExitStack() as steps, ExitStack() as counting:
 
         def keep(rows: DataFrame) -> DataFrame:
             return steps.enter_context(stored_briefly(rows))
 
-        with stored_briefly(_encoded(unnamed, symbols)) as encoded:
-            sequences = keep(answered(encoded, frequent, _sequences, "symbols binary"))
+        # No word is hot yet, so the blocks list all their words and the texts are read only once.
+        only_end = pd.Index([_END], dtype=object)
+        with stored_briefly(_encoded(unnamed, only_end)) as encoded:
+            words, symbols, counts = _count_words(encoded, rules)
+            frequent = words.where(F.isnotnull("symbol"))
+            table = _word_table(frequent, len(only_end)).drop("count")
+            sequences = answered(encoded.drop("tallies"), table, _sequences, "symbols binary")
+            sequences = counting.enter_context(stored_briefly(sequences))
+        tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         grams = count_levels(sequences, rules.max_depth, rules.min_count, tokens, keep)
+        counting.close()
+
+        root = frequent.select(
+            F.arrow_udf(_as_grams, "binary")("symbol").alias("gram"),
+            "count",
+            ((F.col("count") + 1) / (tokens + distinct + 1)).alias("probability"),
+        )
+        penalty = rules.strictness * math.log10(tokens + 1) / 2
         nodes = grow_tree(keep(root), grams, rules.prior_weight, penalty, keep)
     tree = HotTree(nodes, _among_commonest(nodes, rules.hot_nodes), rules.max_depth)
     return LanguageModel(words, tokens, distinct, symbols, counts, nodes, tree)
@@ -162,16 +166,17 @@ def _tokens(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
-def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def tally(texts: pa.Array) -> pa.Table:
-        words = _tokens(texts)
-        names = pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([_END])])
-        return pa.table({"word": names, "count": np.append(words.frequencies(), len(texts))})
-
-    for tallies in batched(map(tally, sliced_texts(batches)), _SLICES_PER_TALLY):
-        groups = pa.concat_tables(tallies).group_by("word", use_threads=False)
-        sums = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-        yield from sums.select(["word", "count"]).to_batches()
+def _count_words(encoded: DataFrame, rules: TreeRules) -> tuple[DataFrame, pd.Index, np.ndarray]:
+    """The stored ``word``, ``count`` and ``symbol`` of all words, the hot ones and their counts."""
+    words = key_counts(encoded, "tallies").selectExpr("CAST(key AS string) AS word", "count")
+    ends = encoded.groupBy(F.lit(_END).alias("word")).count()
+    words = words.sortWithinPartitions(F.desc("count")).unionByName(ends)
+    with stored_briefly(words.withColumn("id", F.monotonically_increasing_id())) as words:
+        is_hot = _among_commonest(words, rules.hot_words) & (F.col("count") >= rules.min_count)
+        hot = words.where(is_hot | (F.col("word") == _END)).drop("id").toArrow().sort_by("word")
+        symbols = pd.Index(hot["word"].to_pylist() or [_END], dtype=object)
+        counts = np.array(hot["count"].to_pylist() or [0])
+        return stored(_with_symbols(words, symbols, rules.min_count)), symbols, counts
 
 
 def _among_commonest(rows: DataFrame, most: int) -> Column:
@@ -217,28 +222,30 @@ def _word_table(words: DataFrame, hot_words: int) -> DataFrame:
 
 
 def _encoded(documents: DataFrame, hot: pd.Index) -> DataFrame:
-    """Blocks of ``symbols`` that ask for their cold words, and each text's ``start`` in them."""
+    """Blocks of ``symbols`` that tally and ask for their cold words, and each text's ``start``."""
     shared = Shared(documents.sparkSession, _Vocabulary(hot))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
-        for block, rows in enumerate(slices, TaskContext.get().partitionId() << 32):
-            symbols, starts, cold = _encode(rows["text"], shared.value)
+        for block, rows in numbered(slices):
+            words = _tokens(rows["text"])
+            symbols, starts, cold = _encode(words, shared.value)
+            tallies = pa.array([words.frequencies()[cold].astype(np.int32).tobytes()])
             rows = pa.record_batch({"doc_id": rows["doc_id"], "start": starts})
-            yield asking(carrying(rows, "symbols", _compressed(symbols)), block, cold)
+            rows = carrying(carrying(rows, "symbols", _compressed(symbols)), "tallies", tallies)
+            yield asking(rows, block, words.distinct.take(cold))
 
     texts = documents.select("doc_id", text_of().alias("text"))
     return texts.mapInArrow(encode, f"{_id_field(documents)}, {_ENCODED}, {ASKING}")
 
 
-def _encode(texts: pa.Array, hot: _Vocabulary) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def _encode(words: Words, hot: _Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' symbols between boundaries, their starts, and the cold words; the nth is ~n."""
-    words = _tokens(texts)
     symbol_of = hot.places(words.distinct).astype(np.int32)
     cold = np.flatnonzero(symbol_of < 0)
     symbol_of[cold] = ~np.arange(len(cold))
     symbols = np.insert(symbol_of[words.codes], np.repeat(words.offsets, 2)[1:-1], BOUNDARY)
-    return symbols, words.offsets[:-1] + 2 * np.arange(len(texts)), words.distinct.take(cold)
+    return symbols, words.offsets[:-1] + 2 * np.arange(len(words.offsets) - 1), cold
 
 
 def _compressed(symbols: np.ndarray) -> pa.Array:
@@ -258,7 +265,7 @@ def _symbols(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _filled(symbols: np.ndarray, offsets: np.ndarray, cold_words: np.ndarray) -> pa.Array:
     """Each text's packed symbols, with those of the cold words filled in."""
     filled, gaps = symbols.copy(), np.flatnonzero(symbols < 0)
-    filled[gaps] = cold_words[~symbols[gaps], 0] + RARE
+    filled[gaps] = (cold_words[:, 0] + RARE).astype(np.int32).take(~symbols[gaps])
     return binary_values(filled, offsets)
 
 
@@ -267,7 +274,7 @@ def _sequences(block: pa.Table, cold_words: np.ndarray) -> pa.Table:
 
 
 def _hot_scores(
-    block: pa.Table, cold_words: np.ndarray, tree: HotTree, hot_counts: np.ndarray
+    block: pa.Table, cold_words: np.ndarray, tree: HotTree, hot_counts: np.ndarray, width: int
 ) -> pa.Table:
     """The texts' totals but for the ``cold`` grams, which the block goes on to ask for."""
     symbols, offsets = _symbols(block)
@@ -276,20 +283,20 @@ def _hot_scores(
     tokens, bounds = np.delete(symbols, offsets[:-1]), offsets - np.arange(len(offsets))
     partial = tree.partial_scores(_filled(symbols, offsets, cold_words))
     cold = partial.field("cold")
-    grams = cold.flatten().dictionary_encode()
+    grams, slots, terms = slots_for_sums(narrowed(cold.flatten(), width), cold.offsets.to_numpy())
     columns = {
         "doc_id": block["doc_id"].take(pc.sort_indices(block["start"])).combine_chunks(),
         "n_tokens": np.diff(bounds),
         "n_known": run_sums((counts > 0)[tokens], bounds),
         "log_counts": run_sums(np.log10(counts + 1)[tokens], bounds),
         "log_ratio": partial.field("log_ratio"),
-        "cold": binary_values(grams.indices.to_numpy(), cold.offsets.to_numpy()),
+        "cold": terms,
     }
-    return pa.table(asking(pa.record_batch(columns), block["block"][0].as_py(), grams.dictionary))
+    return pa.table(asking(pa.record_batch(columns), block["block"][0].as_py(), grams, slots))
 
 
 def _whole_scores(block: pa.Table, cold_weights: np.ndarray) -> pa.Table:
-    grams, offsets = unpack(block["cold"].combine_chunks())
-    ratios = block["log_ratio"].to_numpy() + run_sums(cold_weights[grams, 0], offsets)
+    slots, offsets = unpack(block["cold"].combine_chunks())
+    ratios = block["log_ratio"].to_numpy() + run_sums(cold_weights[slots, 0], offsets)
     totals = block.select(["doc_id", "n_tokens", "n_known", "log_counts"])
     return totals.append_column("log_ratio", pa.array(ratios))

@@ -3,33 +3,54 @@
 A row for each key would cost far more than the key itself. So a block asks for each of its keys
 once, and keys and answers are shuffled packed, in one row for each block and bucket of the table.
 No key is hot, as it comes at most once from a block, and the buckets multiply with the keys.
+
+Each key names the *slot* of its answer. Answers that share a slot are added up before they return.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import SLICE_BYTES, records
-from tallyhouse.llm.words import binary_values, offsets_of, raw_bytes, value_hashes
+from tallyhouse.llm.words import binary_values, offsets_of, owners_of, raw_bytes, value_hashes
 
-ASKING = "block long, asked struct<size: long, keys: binary, lengths: binary>"
+ASKING = (
+    "block long,"
+    " asked struct<size: long, slot_count: long, keys: binary, lengths: binary, slots: binary>"
+)
 
 _KEYS_PER_BUCKET = 2**19
 _PACKET = "bucket long, keys binary, lengths binary, payload binary"
 
+Store = Callable[[DataFrame], DataFrame]
+
+
+def numbered(blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The blocks of this task, each with a number that no other task gives out."""
+    return enumerate(blocks, TaskContext.get().partitionId() << 32)
+
 
-def asking(rows: pa.RecordBatch, block: int, keys: pa.Array) -> pa.RecordBatch:
-    """The rows of one block with the columns of ``ASKING``. The first row carries all the keys."""
+def asking(
+    rows: pa.RecordBatch, block: int, keys: pa.Array, slots: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """The rows of one block with the columns of ``ASKING``. The first row carries all the keys.
+
+    ``slots`` must not descend. Without them, the nth key has the nth slot.
+    """
     data, offsets = raw_bytes(keys)
+    slots, whole = np.arange(len(keys)) if slots is None else slots, np.array([0, len(keys)])
     asked = records(
         size=[len(keys)],
+        slot_count=[int(slots.max(initial=-1)) + 1],
         keys=[data.tobytes()],
-        lengths=[np.diff(offsets).astype(np.int32).tobytes()],
+        lengths=_as_varints(np.diff(offsets), whole),
+        slots=_as_steps(slots, whole),
     )
     return carrying(rows.append_column("block", pa.repeat(block, len(rows))), "asked", asked)
 
@@ -39,6 +60,28 @@ def carrying(rows: pa.RecordBatch, name: str, value: pa.Array) -> pa.RecordBatch
     return rows.append_column(name, pa.concat_arrays([value, pa.nulls(len(rows) - 1, value.type)]))
 
 
+def slots_for_sums(keys: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """How to ask if only the sum over each run of keys is wanted.
+
+    Returns the distinct keys, their slots, and for each run the packed slots to add up. A key that
+    recurs has a slot of its own, and all other keys of a run share one.
+    """
+    encoded, runs = keys.dictionary_encode(), len(offsets) - 1
+    codes = encoded.indices.to_numpy()
+    recurs = np.bincount(codes) > 1
+    is_listed = recurs[codes]
+    singles, recurring = np.flatnonzero(~is_listed), np.flatnonzero(recurs)
+    owners = owners_of(offsets)[singles]
+    is_listed[singles[np.diff(owners, prepend=-1) > 0]] = True
+
+    order = np.append(codes[singles], recurring)
+    slots = np.append(owners, runs + np.arange(len(recurring)))
+    slot_of, listed = np.empty(len(order), np.int32), np.flatnonzero(is_listed)
+    slot_of[order] = slots
+    terms = binary_values(slot_of[codes[listed]], np.searchsorted(listed, offsets))
+    return encoded.dictionary.take(order), slots, terms
+
+
 def answered(
     rows: DataFrame,
     table: DataFrame,
@@ -48,55 +91,124 @@ def answered(
     """What ``finish`` makes of each block of stored :func:`asking` rows and of its answers.
 
     ``table`` has a unique ``key`` and then numbers. The answers hold a row of those numbers, as
-    doubles, for each key in the order asked; a key that the table lacks gets zeros.
+    doubles, for each slot: their sums over its keys. A key that the table lacks adds zeros.
     """
     names = table.columns[1:]
     table = table.select("key", *[F.col(name).cast("double") for name in names])
-    size = table.count() + (rows.agg(F.sum("asked.size")).first()[0] or 0)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(size / _KEYS_PER_BUCKET), cores)
+    buckets = _bucket_count(rows, table.count())
 
     def deal_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-            keys = _keys(pa.table(block))
-            packets = _packets(keys, np.arange(len(keys), dtype=np.int32)[:, None], buckets)
+        for block in _single_rows(batches):
+            packets, order, bounds = _packets(_keys(block), buckets)
+            slots = _as_steps(_from_steps(block["slots"])[0][order], bounds)
+            packets = packets.append_column("payload", slots)
             yield packets.append_column("block", pa.repeat(block["block"][0], len(packets)))
 
     def deal_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _enlarged(batches):
             numbers = np.stack([some[name].to_numpy() for name in names], axis=1)
-            yield _packets(some["key"], numbers, buckets)
+            yield _packets_with(some["key"], numbers, buckets)
 
     def match(questions: pa.Table, entries: pa.Table) -> pa.Table:
-        slots, offsets = _numbers(questions["payload"], np.int32)
+        slots, offsets = _from_steps(questions["payload"])
         numbers = _numbers(entries["payload"], np.float64)[0].reshape(-1, len(names))
         places = pc.index_in(_keys(questions), _keys(entries)).fill_null(-1).to_numpy()
         found = np.flatnonzero(places >= 0)
-        offsets = np.searchsorted(found, offsets)
+        slots, offsets = slots[found], np.searchsorted(found, offsets)
+        is_first = np.diff(slots, prepend=-1, append=-1) != 0
+        is_first[offsets] = True
+        firsts, numbers = np.flatnonzero(is_first[:-1]), numbers.take(places[found], axis=0)
+        sums = np.stack([np.add.reduceat(column, firsts) for column in numbers.T], axis=1)
+        offsets = np.searchsorted(firsts, offsets)
         answers = {
             "block": questions["block"],
-            "slots": binary_values(slots[found], offsets),
-            "numbers": binary_values(numbers[places[found]].ravel(), offsets * len(names)),
+            "source": questions["bucket"],
+            "slots": _as_steps(slots[firsts], offsets),
+            "sums": binary_values(sums.ravel(), offsets * len(names)),
         }
         return pa.table(answers)
 
     def deliver(block: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = np.zeros((pc.sum(block["size"]).as_py(), len(names)))
-        numbers = _numbers(replies["numbers"], np.float64)[0]
-        answers[_numbers(replies["slots"], np.int32)[0]] = numbers.reshape(-1, len(names))
-        return finish(block, answers)
+        # Sorted, the replies add up to the same doubles in whatever order they arrive.
+        replies, size = replies.sort_by("source"), pc.sum(block["slot_count"]).as_py()
+        slots = _from_steps(replies["slots"])[0]
+        sums = _numbers(replies["sums"], np.float64)[0].reshape(-1, len(names))
+        answers = [np.bincount(slots, column, size) for column in sums.T]
+        return finish(block, np.stack(answers, axis=1, dtype=np.float64))
 
     questions = rows.where(F.col("asked.size") > 0).select("block", "asked.*")
     questions = questions.mapInArrow(deal_questions, f"{_PACKET}, block long").groupBy("bucket")
     entries = table.mapInArrow(deal_entries, _PACKET).groupBy("bucket")
-    reply = "block long, slots binary, numbers binary"
+    reply = "block long, source long, slots binary, sums binary"
     replies = questions.cogroup(entries).applyInArrow(match, reply).groupBy("block")
-    blocks = rows.withColumn("size", F.col("asked.size")).drop("asked").groupBy("block")
+    blocks = rows.select("*", "asked.slot_count").drop("asked").groupBy("block")
     return blocks.cogroup(replies).applyInArrow(deliver, schema)
 
 
-def _packets(keys: pa.Array, payload: np.ndarray, bucket_count: int) -> pa.RecordBatch:
-    """A row for each bucket that gets keys, with those keys and their rows of ``payload``."""
+def looked_up(
+    rows: DataFrame,
+    keys: Mapping[str, Callable[[pa.RecordBatch], pa.Array]],
+    table: DataFrame,
+    keep: Store,
+) -> DataFrame:
+    """The rows with the numbers that :func:`answered` finds for each of their ``keys``.
+
+    The new columns are named after both: the ``count`` of ``suffix`` is ``suffix_count``. On the
+    way each block of rows is a single row, which ``keep`` stores.
+    """
+    names = table.columns[1:]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, some in numbered(_enlarged(batches)):
+            encoded = pa.concat_arrays([key(some) for key in keys.values()]).dictionary_encode()
+            for key, codes in zip(keys, np.split(encoded.indices.to_numpy(), len(keys))):
+                some = some.append_column(key, pa.array(codes))
+            yield asking(pa.record_batch({"rows": [_serialized(some)]}), block, encoded.dictionary)
+
+    def finish(block: pa.Table, answers: np.ndarray) -> pa.Table:
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        some = pa.ipc.open_stream(block["rows"][0].as_py(), options=options).read_all()
+        found = some.select(range(some.num_columns - len(keys)))
+        for key, codes in zip(keys, some.columns[found.num_columns :]):
+            for name, column in zip(names, answers.take(codes.to_numpy(), axis=0).T):
+                found = found.append_column(f"{key}_{name}", pa.array(column))
+        return found
+
+    added = ", ".join(f"{key}_{name} double" for key in keys for name in names)
+    blocks = keep(rows.mapInArrow(ask, f"rows binary, {ASKING}"))
+    return answered(blocks, table, finish, f"{rows.schema.toDDL()}, {added}")
+
+
+def key_counts(rows: DataFrame, tallies: str) -> DataFrame:
+    """Each ``key`` that stored :func:`asking` rows ask for, and the ``count`` over all blocks.
+
+    A block is :func:`carrying` its ``tallies``, a 32-bit integer for each of its keys.
+    """
+    buckets = _bucket_count(rows)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            counts = _numbers(block[tallies], np.int32)[0]
+            yield _packets_with(_keys(block), counts[:, None], buckets)
+
+    def add(bucket: pa.Table) -> pa.Table:
+        keys = _keys(bucket).dictionary_encode()
+        counts = np.bincount(keys.indices.to_numpy(), _numbers(bucket["payload"], np.int32)[0])
+        return pa.table({"key": keys.dictionary, "count": counts.astype(np.int64)})
+
+    blocks = rows.where(F.col("asked.size") > 0).select("asked.keys", "asked.lengths", tallies)
+    packets = blocks.mapInArrow(deal, _PACKET)
+    return packets.groupBy("bucket").applyInArrow(add, "key binary, count long")
+
+
+def _bucket_count(rows: DataFrame, entries: int = 0) -> int:
+    size = entries + (rows.agg(F.sum("asked.size")).first()[0] or 0)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / _KEYS_PER_BUCKET), cores)
+
+
+def _packets(keys: pa.Array, bucket_count: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """A row for each bucket that gets keys, the keys' order in them, and the offsets between."""
     buckets = (value_hashes(keys) % bucket_count).astype(np.min_scalar_type(bucket_count))
     order = np.argsort(buckets, kind="stable")
     filled = np.flatnonzero(sizes := np.bincount(buckets))
@@ -105,14 +217,20 @@ def _packets(keys: pa.Array, payload: np.ndarray, bucket_count: int) -> pa.Recor
     columns = {
         "bucket": filled,
         "keys": binary_values(data, offsets[bounds]),
-        "lengths": binary_values(np.diff(offsets).astype(np.int32), bounds),
-        "payload": binary_values(payload[order].ravel(), bounds * payload.shape[1]),
+        "lengths": _as_varints(np.diff(offsets), bounds),
     }
-    return pa.record_batch(columns)
+    return pa.record_batch(columns), order, bounds
+
+
+def _packets_with(keys: pa.Array, payload: np.ndarray, bucket_count: int) -> pa.RecordBatch:
+    """A row for each bucket that gets keys, with those keys and their rows of ``payload``."""
+    packets, order, bounds = _packets(keys, bucket_count)
+    values = binary_values(payload.take(order, axis=0).ravel(), bounds * payload.shape[1])
+    return packets.append_column("payload", values)
 
 
 def _keys(packets: pa.Table) -> pa.Array:
-    lengths = _numbers(packets["lengths"], np.int32)[0]
+    lengths = _from_varints(packets["lengths"])[0]
     return binary_values(_numbers(packets["keys"], np.uint8)[0], offsets_of(lengths))
 
 
@@ -121,6 +239,51 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarra
     return data.view(kind), offsets // np.dtype(kind).itemsize
 
 
+def _as_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of numbers as a value: seven bits to a byte, and the eighth set if more follow."""
+    data, places = numbers.astype(np.uint8) & 127, np.flatnonzero(numbers > 127)
+    rest = numbers[places] >> 7
+    while len(places):
+        data = np.insert(data, places, rest.astype(np.uint8) | 128)
+        offsets, longer = offsets + np.searchsorted(places, offsets), np.flatnonzero(rest > 127)
+        places, rest = places[longer] + longer, rest[longer] >> 7
+    return binary_values(data, offsets)
+
+
+def _from_varints(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = _numbers(column, np.uint8)
+    leads, numbers = np.flatnonzero(data > 127), data[data <= 127].astype(np.int64)
+    owners = leads - np.arange(len(leads))
+    following = np.searchsorted(owners, owners, side="right") - np.arange(len(leads))
+    np.add.at(numbers, owners, (data[leads] & 127) << 7 * following)
+    return numbers, offsets - np.searchsorted(leads, offsets)
+
+
+def _as_steps(slots: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of slots as the steps up from zero, most of which take one byte."""
+    steps, starts = np.diff(slots, prepend=0), offsets[offsets < len(slots)]
+    steps[starts] = slots[starts]
+    return _as_varints(steps, offsets)
+
+
+def _from_steps(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    steps, offsets = _from_varints(column)
+    climbed = offsets_of(steps)
+    return climbed[1:] - np.repeat(climbed[offsets[:-1]], np.diff(offsets)), offsets
+
+
+def _serialized(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (pa.table(batch[at : at + 1]) for batch in batches for at in range(len(batch)))
+
+
 def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches joined up to the size of a slice, so that each packet gets many keys."""
     held, size = [], 0

@@ -12,21 +12,22 @@ ratio to the root is their sum over its sequences, and each sequence can be look
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.packed_join import Store, looked_up
 from tallyhouse.llm.tables import stored, union_all
 from tallyhouse.llm.tasks import Shared, records, sliced_texts
 from tallyhouse.llm.words import binary_values, mixed, offsets_of, raw_bytes, run_sums
-from tallyhouse.operators.joins import Lookup, lookup, lookup_all
 
 # Stands before each text, and after it as its last token.
 BOUNDARY = 0
@@ -41,8 +42,6 @@ _BITS_PER_GRAM = 16
 _MOST_SLOT_BITS = 28
 _STRIPE_BITS = 20
 
-Store = Callable[[DataFrame], DataFrame]
-
 
 class GramFilter:
     """A bit at the hash of each ``gram`` of a table. A gram whose bit is clear is not in it.
@@ -126,6 +125,11 @@ class HotTree:
         parts = pairwise([0, *cuts.tolist(), len(sequences)])
         return pa.concat_arrays([self._scores(sequences[start:stop]) for start, stop in parts])
 
+    def narrowed_gram(self, width: int) -> Column:
+        """The ``gram`` of a node, as :func:`narrowed` spells it."""
+        starts = range(1, len(self._levels) * _SYMBOL_BYTES, _SYMBOL_BYTES)
+        return F.concat(*[F.substring("gram", start, width) for start in starts])
+
     def _scores(self, sequences: pa.Array) -> pa.Array:
         symbols, offsets = unpack(sequences)
         ratios, places, grams = self._walk(symbols, offsets[:-1])
@@ -237,17 +241,18 @@ def grow_tree(
     def smoothed(seen: Column, expected: Column) -> Column:
         return (seen + prior_weight * expected) / (total + prior_weight)
 
-    levels = [root]
-    for depth, grams in enumerate(counts, 1):
-        grams = grams.withColumn("context", F.substring("gram", 1, depth * _SYMBOL_BYTES))
-        grams = grams.withColumn("suffix", _last("gram", depth))
-        totals = levels[-1].selectExpr("gram AS context", "count AS total")
-        priors = levels[-1].selectExpr("gram AS suffix", "probability AS prior")
-        grams = lookup_all(grams, [Lookup(totals, ["context"]), Lookup(priors, ["suffix"])])
-        grams = grams.withColumn("probability", smoothed(count, prior))
-        levels.append(keep(grams.drop("suffix")))
-
-    entries = union_all(levels[1:]).withColumn("ratio", F.log10(F.col("probability") / prior))
+    levels, longest_context = [root], len(counts) * _SYMBOL_BYTES
+    for grams in counts:
+        shorter = levels[-1].selectExpr("gram AS key", "count", "probability")
+        grams = looked_up(grams, {"context": _contexts, "suffix": _suffixes}, shorter, keep)
+        grams = grams.selectExpr(
+            "gram", "count", "context_count AS total", "suffix_probability AS prior"
+        )
+        levels.append(keep(grams).withColumn("probability", smoothed(count, prior)))
+
+    context = F.substring("gram", 1, F.length("gram") - _SYMBOL_BYTES)
+    ratio = F.log10(F.col("probability") / prior)
+    entries = union_all(levels[1:]).withColumns({"context": context, "ratio": ratio})
     contexts = entries.groupBy("context", "total").agg(
         (total - F.sum(count)).alias("others"),
         F.greatest(1 - F.sum(prior), F.lit(1e-15)).alias("spare"),
@@ -258,16 +263,20 @@ def grow_tree(
     diverging = contexts.where(F.col("surplus") + others * F.col("escape") > 0)
     suffixes = F.array(*[_last("context", depth) for depth in range(1, len(levels))])
     retained = diverging.select(F.explode(suffixes).alias("context")).distinct()
-    retained = keep(contexts.join(retained, "context").select("context", "total", "escape"))
+    retained = contexts.join(retained, "context")
+    retained = keep(retained.selectExpr("context AS key", "escape", "1 AS retained"))
 
-    gains = lookup(entries, retained.drop("total"), ["context"]).select(
-        "gram", "count", (F.col("ratio") - F.col("escape")).alias("gain"), no_escape
-    )
-    escapes = retained.select(
-        F.col("context").alias("gram"), total.alias("count"), no_gain, "escape"
-    )
-    nodes = gains.unionByName(escapes).groupBy("gram", "count")
-    return stored(nodes.agg(F.sum("gain").alias("gain"), F.sum("escape").alias("escape")))
+    def as_contexts(rows: pa.RecordBatch) -> pa.Array:
+        # The longest grams are no contexts, so they share the empty key, which finds nothing.
+        is_longest = pc.greater(pc.binary_length(rows["gram"]), longest_context)
+        return pc.if_else(is_longest, b"", rows["gram"])
+
+    grams = entries.unionByName(root, allowMissingColumns=True).select("gram", "count", "ratio")
+    grams = looked_up(grams, {"context": _contexts, "own": as_contexts}, retained, keep)
+    is_entry, is_context = F.col("context_retained") > 0, F.col("own_retained") > 0
+    gain = F.when(is_entry, F.col("ratio") - F.col("context_escape")).otherwise(0.0)
+    nodes = grams.where(is_entry | is_context).withColumnRenamed("own_escape", "escape")
+    return stored(nodes.select("gram", "count", gain.alias("gain"), "escape"))
 
 
 def pack(grams: np.ndarray) -> pa.Array:
@@ -281,6 +290,21 @@ def unpack(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.int32), offsets // _SYMBOL_BYTES
 
 
+def narrowed(grams: pa.Array, width: int) -> pa.Array:
+    """Packed grams with only the ``width`` low bytes of each symbol."""
+    data, offsets = raw_bytes(grams)
+    low_bytes = np.stack([data[at::_SYMBOL_BYTES] for at in range(width)], axis=1)
+    return binary_values(low_bytes.ravel(), offsets // _SYMBOL_BYTES * width)
+
+
+def _contexts(rows: pa.RecordBatch) -> pa.Array:
+    return pc.binary_slice(rows["gram"], 0, -_SYMBOL_BYTES)
+
+
+def _suffixes(rows: pa.RecordBatch) -> pa.Array:
+    return pc.binary_replace_slice(rows["gram"], 0, _SYMBOL_BYTES, b"")
+
+
 def _last(column: str, symbols: int) -> Column:
     return F.substring(column, -symbols * _SYMBOL_BYTES, symbols * _SYMBOL_BYTES)
 

@@ -135,6 +135,31 @@ def test_cold_grams_are_joined_without_a_row_for_each(spark, model):
     assert "Generate" not in scores._jdf.queryExecution().executedPlan().toString()
 
 
+def test_training_reads_texts_once_and_copies_no_row_for_a_common_context(
+    spark, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    read, plans, store = spark.sparkContext.accumulator(0), [], language_model.stored_briefly
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(language_model, "stored_briefly", recorded)
+    texts = [f"the w{number % 300} v{number % 300}" for number in range(1500)]
+    rows = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    model = fit_language_model(rows.mapInArrow(counted, rows.schema), TreeRules(hot_nodes=0))
+    assert read.value == len(texts)
+    assert plans and not any("_salt" in plan for plan in plans)
+    found, score = sorted(model.score(rows).collect()), plain_scorer(texts)
+    assert np.array(found)[:, 1:] == pytest.approx(np.array([*map(score, texts)]), rel=1e-9)
+
+
 def test_only_runs_made_of_frequent_parts_are_counted(spark):
     pairs = suffix_tree.pack(np.array([[1, 2], [2, 3]], np.int32)).to_pylist()
     frequent = suffix_tree.GramFilter(spark.createDataFrame(zip(pairs), "gram binary"))
